@@ -1,6 +1,7 @@
 """Helpers for jobs that take more than one Spark action."""
 
-from collections.abc import Callable, Iterable, Sequence
+import contextlib
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -51,6 +52,19 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in running]
 
 
+@contextlib.contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterator[None]:
+    """Apply performance settings for the length of a block, unless the session has its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, str(settings[key]))
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows, such as verdicts or audit counts, as a frame that needs no Python workers."""
     struct = StructType.fromDDL(schema)

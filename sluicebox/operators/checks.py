@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.errors import DataQualityError
-from sluicebox.execution import checkpoint_with_totals
+from sluicebox.execution import checkpoint_with_totals, materialize
 from sluicebox.functions.numbers import first_label, sum_or_zero
 from sluicebox.functions.text import is_missing_text
 from sluicebox.operators.combine import stack
@@ -220,14 +220,13 @@ def run_suite(
     return results
 
 
-def screen_with_checks(rows: DataFrame, checks: Iterable[Check]) -> Screened:
-    """Reject the rows that fail any of the row checks, giving the first of them as the reason."""
-    failed = {f"failed: {c.name}": c.violated() for c in checks if isinstance(c, RowCheck)}
-    return screen(rows, first_label(failed))
+def screen_with_checks(rows: DataFrame, checks: Iterable[RowCheck]) -> Screened:
+    """Reject the rows that fail any of the checks, giving the first of them as the reason."""
+    return screen(rows.withColumn("reason", _first_failure(checks)))
 
 
 def admit(rows: DataFrame, checks: Sequence[Check], strict: bool = False) -> Screened:
-    """Let an input into a job, setting aside the rows that fail a row check.
+    """Read a job's input once into Parquet, setting aside the rows that fail a row check.
 
     Raises:
         DataQualityError: A check fails that setting rows aside can't mend, or, with ``strict``,
@@ -235,8 +234,10 @@ def admit(rows: DataFrame, checks: Sequence[Check], strict: bool = False) -> Scr
     """
     columns = rows.columns
     mendable = [c for c in checks if not strict and isinstance(c, RowCheck) and c.column in columns]
-    require(run_checks(rows, [c for c in checks if c not in mendable]), first_only=True)
-    return screen_with_checks(rows, mendable)
+    marked = materialize(rows.withColumn("reason", _first_failure(mendable)))
+    fatal = [check for check in checks if check not in mendable]
+    require(run_checks(marked.drop("reason"), fatal), first_only=True)
+    return screen(marked)
 
 
 def list_offenders(
@@ -288,3 +289,7 @@ def log_results(subject: str, results: Iterable[CheckResult]) -> None:
 def verdict(*violations: str) -> Column:
     """``passed`` where all the named counts are 0, otherwise ``failed``."""
     return F.expr(f"if({' + '.join(violations)} = 0, '{PASSED}', '{FAILED}')")
+
+
+def _first_failure(checks: Iterable[RowCheck]) -> Column:
+    return first_label({f"failed: {check.name}": check.violated() for check in checks})

@@ -1,11 +1,13 @@
 """Putting results together without a join."""
 
 import functools
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.text import quote_name
+
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of the frames, matched by column name, each led by its frame's name in ``label``."""
@@ -19,6 +21,21 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     return stacked.selectExpr(*[f"max(`{name}`) AS `{name}`" for name in stacked.columns])
 
 
+def aggregate_each(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **figures: str
+) -> DataFrame:
+    """The same aggregates of several columns in one pass: a row per group and ``column_name``.
+
+    Each figure is SQL in which ``{0}`` stands for the column.
+    """
+    template = ", ".join(f"{sql} AS {name}" for name, sql in figures.items())
+    results = ", ".join(f"struct({template.format(quote_name(name))})" for name in columns)
+    by_name = F.map_from_arrays(F.lit(list(columns)), F.expr(f"array({results})"))
+    wide = rows.groupBy(*by).agg(by_name.alias("_results"))
+    tall = wide.select(*by, F.explode("_results").alias("column_name", "_figures"))
+    return tall.select(*by, "column_name", "_figures.*")
+
+
 def bag_differences(frames: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct rows that don't occur equally often in all frames, with a count per frame.
 

@@ -13,7 +13,7 @@ from sluicebox.operators.conform import conform, split_conformed
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.loading import require_unique
 from sluicebox.operators.screening import Screened, screen
-from sluicebox.sources import catalog
+from sluicebox.sources import catalog, files
 from sluicebox.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -63,7 +63,7 @@ def load_with_constraints(
         rows_inserted=F.count_if(fits & orphaned.isNull() & unseen),
     )
     typed = split_conformed(marked)
-    linked = screen(typed.accepted, orphaned)
+    linked = screen(typed.accepted.withColumn("reason", orphaned))
     rejected = typed.rejected.unionByName(_cast_like(linked.rejected, typed.rejected))
     Screened(linked.accepted, rejected.select(*spec.names, "reason")).quarantine(quarantine, strict)
     if counts["rows_inserted"]:
@@ -74,6 +74,29 @@ def load_with_constraints(
     return audit
 
 
+def replace_with_fitting_rows(
+    rows: DataFrame, table: str, spec: TableSpec, quarantine: str, strict: bool = False
+) -> int:
+    """Make the rows that fit ``spec`` all rows of the table, and return their number.
+
+    The others go to ``quarantine``, or with ``strict`` raise before the table is touched. ``rows``
+    are computed only once: a single write sorts them into two folders, and the table takes one.
+    """
+    spark = rows.sparkSession
+    folder = catalog.new_version(spark, table)
+    staged = conform(rows.select(*spec.names), spec, keep_source=True)
+    staged.withColumn("fits", F.isnull("bad_column")).write.partitionBy("fits").parquet(folder)
+    files.make_folder(spark, f"{folder}/fits=false")
+    misfits = spark.read.schema(staged.schema).parquet(f"{folder}/fits=false")
+    split_conformed(misfits).quarantine(quarantine, strict)
+    catalog.create_table(spark, table, spec)
+    catalog.require_columns(staged, table)
+    catalog.point_at(spark, table, f"{folder}/fits=true")
+    loaded = spark.table(table).count()
+    log.info("%s now holds %d rows", table, loaded)
+    return loaded
+
+
 def _cast_like(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Cast typed rows back to the types that they came in, which may have been text."""
     return rows.selectExpr(*[f"CAST({name} AS {sql_type})" for name, sql_type in model.dtypes])

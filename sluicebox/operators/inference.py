@@ -1,35 +1,16 @@
 """Working out what undeclared text columns hold, from all of their values."""
 
 import itertools
-import json
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.parsing import is_numeral, parse_instant
+from sluicebox.functions.parsing import is_numeral
 from sluicebox.functions.text import quote_name
-from sluicebox.operators.joins import lookup
 
 # The inferred types, from the narrowest, with the SQL types that store them.
 STORED_AS = {"integer": "bigint", "number": "double", "text": "string"}
 
-# Date layouts in order of preference, each with its pattern and the way to rewrite it as ISO 8601.
-_DATES = {
-    "yyyy-MM-dd": (r"(\d{4})-(\d\d)-(\d\d)", "$1-$2-$3"),
-    "yyyy/MM/dd": (r"(\d{4})/(\d\d)/(\d\d)", "$1-$2-$3"),
-    "yyyyMMdd": (r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3"),
-    "MM/dd/yyyy": (r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2"),
-    "dd/MM/yyyy": (r"(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1"),
-    "dd.MM.yyyy": (r"(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1"),
-}
-_TIMES = {
-    "HH:mm:ss.S": (r"(\d\d:\d\d:\d\d\.\d{1,6})\d{0,3}", "$4"),
-    "HH:mm:ss": (r"(\d\d:\d\d:\d\d)", "$4"),
-    "HH:mm": (r"(\d\d:\d\d)", "$4:00"),
-}
-_ZONES = {"XXX": (r"(Z|[+-]\d\d:\d\d)", "$5"), "": ("", "")}
-
 
 def infer_types(text: DataFrame) -> DataFrame:
     """A row per text column, with the narrowest type that holds all of its non-null values.
@@ -65,53 +46,6 @@ def infer_types(text: DataFrame) -> DataFrame:
 
 def with_inferred_types(text: DataFrame) -> DataFrame:
     """Cast every text column to the type that :func:`infer_types` finds for it."""
-    kinds: Mapping[str, str] = dict(infer_types(text).select("column_name", "inferred_type").collect())
+    kinds = dict(infer_types(text).select("column_name", "inferred_type").collect())
     casts = [F.col(quote_name(name)).cast(STORED_AS[kinds[name]]) for name in text.columns]
     return text.select(*casts)
-
-
-def parse_guessed_times(
-    rows: DataFrame, column: str, group: str, order_by: str, name: str
-) -> DataFrame:
-    """Parse a time column whose layout is undeclared and may differ from group to group.
-
-    A group's ``layout`` is guessed from its first present value, and text in any other layout gives
-    null. If that first value fits no known layout, ``layout`` is null and each value is read in
-    whichever layout it fits. The result, in ``name``, is UTC clock time; no offset means UTC.
-    """
-    text = F.col(column)
-    openers = rows.where(text != "").groupBy(group).agg(F.min_by(text, order_by).alias(column))
-    guesses = openers.select(group, _guess_layout(text).alias("_guess")).select(group, "_guess.*")
-    guessed = lookup(rows, guesses, [group], nulls_match=True, derived=True)
-    fallback = F.when(F.col("layout").isNull() & text.rlike(r"\A\d"), _guess_layout(text))
-    chosen = guessed.withColumn("_own", fallback)
-    pattern, rewrite = (F.coalesce(part, f"_own.{part}") for part in ("_pattern", "_rewrite"))
-    return chosen.select(*rows.columns, "layout", _parse_as(text, pattern, rewrite).alias(name))
-
-
-def _guess_layout(text: Column) -> Column:
-    schema = "array<struct<layout: string, _pattern: string, _rewrite: string>>"
-    layouts = F.from_json(F.lit(json.dumps(_known_layouts())), schema)
-    fitting = F.filter(layouts, lambda it: _parse_as(text, it["_pattern"], it["_rewrite"]).isNotNull())
-    return F.get(fitting, 0)
-
-
-def _parse_as(text: Column, pattern: Column, rewrite: Column) -> Column:
-    iso = F.when(F.regexp_like(text, pattern), F.regexp_replace(text, pattern, rewrite))
-    return parse_instant(iso)
-
-
-def _known_layouts() -> list[dict[str, str]]:
-    clocks = [
-        (joiner + time + zone, joiner + _TIMES[time][0] + _ZONES[zone][0], _TIMES[time][1] + _ZONES[zone][1])
-        for joiner, time, zone in itertools.product(" T", _TIMES, _ZONES)
-    ]
-    return [
-        {
-            "layout": date + clock,
-            "_pattern": rf"\A{date_pattern}{clock_pattern}\z",
-            "_rewrite": f"{date_rewrite} {clock_rewrite}",
-        }
-        for date, (date_pattern, date_rewrite) in _DATES.items()
-        for clock, clock_pattern, clock_rewrite in [*clocks, ("", "", "00:00:00")]
-    ]

@@ -1,17 +1,20 @@
 """Exact column profiles."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from sluicebox.execution import small_frame
+from sluicebox.functions.parsing import parse_number
 from sluicebox.functions.text import quote_name
-from sluicebox.operators.quantiles import IN_MEMORY_VALUES, summarize_values
+from sluicebox.operators.quantiles import summarize_columns
 from sluicebox.operators.ranking import top_per_group
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+QUARTILE_COLUMNS = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
@@ -19,25 +22,20 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 
 def describe(
-    rows: DataFrame,
-    columns: Sequence[str] | None = None,
-    by: Sequence[str] = (),
-    in_memory: int = IN_MEMORY_VALUES,
+    rows: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles: a row per group and numeric column.
+    """Count, mean, deviation, extremes and exact quartiles: a row per group and column.
 
-    Null and NaN are left out. Without ``by``, an empty table still gives a row per column.
+    By default all numeric columns are described, leaving out null and NaN. A text column that is
+    named is read as plain numbers, and has no row in a group where it holds any other text.
     """
     columns = columns or [name for name in numeric_columns(rows) if name not in by]
-    quoted = [quote_name(name) for name in columns]
-    doubles = rows.selectExpr(*by, *[f"nanvl(double({name}), NULL) AS {name}" for name in quoted])
-    values = doubles.unpivot(list(by), quoted, "column_name", "value")
-    if not by:
-        values = _with_every_column(values, columns)
-    summary = summarize_values(values, [*by, "column_name"], list(QUARTILES.values()), in_memory)
-    quartiles = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
-    figures = ["value_count", "mean", "stddev", "minimum", *quartiles, "maximum"]
-    return summary.selectExpr(*by, "column_name", *figures)
+    texts = [name for name, sql_type in rows.dtypes if name in columns and sql_type == "string"]
+    numbers = rows.withColumns({name: _number_or_nan(F.col(quote_name(name))) for name in texts})
+    summary = summarize_columns(numbers, columns, list(QUARTILES.values()), by)
+    numeric = summary.where(~F.col("column_name").isin(texts) | (F.col("nan_count") == 0))
+    figures = ["value_count", "mean", "stddev", "minimum", *QUARTILE_COLUMNS, "maximum"]
+    return numeric.selectExpr(*by, "column_name", *figures)
 
 
 def count_rows(rows: DataFrame) -> DataFrame:
@@ -95,6 +93,5 @@ def outlier_fences(rows: DataFrame, column: str, reach: float = 1.5) -> tuple[fl
     return lower - reach * (upper - lower), upper + reach * (upper - lower)
 
 
-def _with_every_column(values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    nulls = [(name, None) for name in columns]
-    return values.union(small_frame(values.sparkSession, nulls, "column_name string, value double"))
+def _number_or_nan(text: Column) -> Column:
+    return F.when(text != "", F.coalesce(parse_number(text), F.lit(math.nan)))

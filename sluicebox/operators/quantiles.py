@@ -14,59 +14,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.execution import checkpoint, checkpoint_with_totals
+from sluicebox.functions.text import quote_name
+from sluicebox.operators.combine import aggregate_each
 from sluicebox.operators.joins import join_on, lookup
 from sluicebox.operators.ranking import running_total
 
-IN_MEMORY_VALUES = 500_000
+IN_MEMORY_ROWS = 100_000
 
 _SKETCH_ACCURACY = 2_000
 
+_VALUE = "nanvl({0}, NULL)"
+_MOMENTS = {
+    "value_count": f"count({_VALUE})",
+    "nan_count": "count_if(isnan({0}))",
+    "mean": f"avg({_VALUE})",
+    "minimum": f"min({_VALUE})",
+    "maximum": f"max({_VALUE})",
+}
 
-def summarize_values(
-    values: DataFrame,
-    groups: Sequence[str],
+
+def summarize_columns(
+    rows: DataFrame,
+    columns: Sequence[str],
     shares: Sequence[float],
-    in_memory: int = IN_MEMORY_VALUES,
+    by: Sequence[str] = (),
+    in_memory: int = IN_MEMORY_ROWS,
 ) -> DataFrame:
-    """Describe the double column ``value`` for each group, ignoring nulls.
+    """Describe numeric columns, with a row per group and ``column_name``.
 
     Gives ``value_count``, ``mean``, ``stddev`` (of a sample), ``minimum``, ``maximum`` and the
     array ``quantiles``: for each of the ascending ``shares`` p, the value at position p (n - 1) of
-    the sorted group, interpolated linearly.
+    the sorted values, interpolated linearly. Null and NaN are left out; ``nan_count`` counts NaN.
     """
-    is_large = F.col("size") > in_memory
+    is_large = F.col("count") > in_memory
     sizes, found = checkpoint_with_totals(
-        values.groupBy(*groups).agg(F.count("value").alias("size")),
-        large=F.count_if(is_large),
-        small=F.count_if(~is_large),
+        rows.groupBy(*by).count(), large=F.count_if(is_large), small=F.count_if(~is_large)
     )
-    # Beyond the sketch's error, a bracket must reach the neighbour that is interpolated with.
-    margin = 2 / _SKETCH_ACCURACY + 2 / in_memory
+
+    def numbers(how: str | None = None) -> DataFrame:
+        doubles = [f"double({quote_name(name)}) AS {quote_name(name)}" for name in columns]
+        narrow = rows.selectExpr(*by, *doubles)
+        return lookup(narrow, sizes.where(is_large), by, how, nulls_match=True) if how else narrow
+
     if not found["large"]:
-        summary = _sorted_in_memory(values, groups, shares)
+        summary = _sorted_in_memory(numbers(), columns, shares, by)
     elif not found["small"]:
-        summary = _bracketed(values, groups, shares, margin)
+        summary = _bracketed(numbers(), columns, shares, by, in_memory)
     else:
-        marked = lookup(values, sizes.where(is_large), groups, nulls_match=True)
-        small = _sorted_in_memory(marked.where("size IS NULL"), groups, shares)
-        summary = small.unionByName(_bracketed(marked.where(is_large), groups, shares, margin))
+        small = _sorted_in_memory(numbers("left_anti"), columns, shares, by)
+        large = _bracketed(numbers("left_semi"), columns, shares, by, in_memory)
+        summary = small.unionByName(large)
     variance = "(squares - drift * drift / value_count) / (value_count - 1)"
     stddev = F.expr(f"if(value_count > 1, sqrt(greatest({variance}, 0)), NULL)")
     return summary.withColumn("stddev", stddev).drop("squares", "drift")
 
 
 def _sorted_in_memory(
-    values: DataFrame, groups: Sequence[str], shares: Sequence[float]
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], by: Sequence[str]
 ) -> DataFrame:
-    gathered = values.groupBy(*groups).agg(
-        F.expr("sort_array(collect_list(value)) AS sorted"),
-        F.expr("count(value) AS value_count"),
-        F.expr("avg(value) AS mean"),
-    )
-    return gathered.selectExpr(
+    in_order = f"sort_array(collect_list({_VALUE}))"
+    return aggregate_each(rows, columns, by, **_MOMENTS, sorted=in_order).selectExpr(
         "* EXCEPT (sorted)",
-        "get(sorted, 0) AS minimum",
-        "get(sorted, size(sorted) - 1) AS maximum",
         "aggregate(sorted, 0D, (total, it) -> total + (it - mean)) AS drift",
         "aggregate(sorted, 0D, (total, it) -> total + (it - mean) * (it - mean)) AS squares",
         _quantiles(shares, lambda index: f"get(sorted, int({index}))"),
@@ -74,28 +82,27 @@ def _sorted_in_memory(
 
 
 def _bracketed(
-    values: DataFrame, groups: Sequence[str], shares: Sequence[float], margin: float
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], by: Sequence[str], least: int
 ) -> DataFrame:
-    values = values.where("value IS NOT NULL")
-    edges = [min(max(share + side, 0.0), 1.0) for share in shares for side in (-margin, margin)]
-    moments = checkpoint(
-        values.groupBy(*groups).agg(
-            F.expr("count(*) AS value_count"),
-            F.expr("avg(value) AS mean"),
-            F.expr("min(value) AS minimum"),
-            F.expr("max(value) AS maximum"),
-            F.percentile_approx("value", edges, _SKETCH_ACCURACY).alias("edges"),
-        )
-    )
+    # Beyond the sketch's error, a bracket must reach the neighbour that is interpolated with. This
+    # margin does for columns with at least `least` values; sparser ones are not merged at all.
+    margin = 2 / _SKETCH_ACCURACY + 2 / least
+    edges = [f"{min(max(share + side, 0), 1)}D" for share in shares for side in (-margin, margin)]
+    sketch = f"percentile_approx({_VALUE}, array({', '.join(edges)}), {_SKETCH_ACCURACY})"
+    moments = checkpoint(aggregate_each(rows, columns, by, **_MOMENTS, edges=sketch))
+
     # This mapping keeps the order and is the identity inside a bracket, so it keeps the quantiles.
     brackets = " ".join(
         f"WHEN value <= edges[{low + 1}] THEN greatest(value, edges[{low}])"
         for low in range(0, len(edges), 2)
     )
-    merged = F.expr(f"CASE {brackets} ELSE edges[{len(edges) - 1}] END AS merged")
+    merged = f"CASE WHEN value_count < {least} THEN value {brackets} ELSE array_max(edges) END"
+    groups = [*by, "column_name"]
+    values = rows.unpivot(list(by), [quote_name(name) for name in columns], "column_name", "value")
     placed = lookup(values, moments, groups, "inner", nulls_match=True)
-    counts = placed.groupBy(*groups, "value_count", merged).agg(
-        F.expr("count(*) AS copies"),
+    placed = placed.withColumn("value", F.expr(_VALUE.format("value")))
+    counts = placed.groupBy(*groups, "value_count", F.expr(f"nvl2(value, {merged}, NULL) AS merged")).agg(
+        F.expr("count(value) AS copies"),
         F.expr("sum(value - mean) AS drift"),
         F.expr("sum((value - mean) * (value - mean)) AS squares"),
     )

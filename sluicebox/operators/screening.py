@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from sluicebox.errors import DataQualityError
 from sluicebox.execution import count_written
@@ -50,7 +50,7 @@ class Screened:
         return count
 
 
-def screen(rows: DataFrame, reason: Column) -> Screened:
-    """Reject the rows for which ``reason`` is not null."""
-    rejected = rows.withColumn("reason", reason).where("reason IS NOT NULL")
-    return Screened(rows.where(reason.isNull()), rejected)
+def screen(marked: DataFrame) -> Screened:
+    """Reject the rows whose ``reason`` is not null."""
+    accepted = marked.where("reason IS NULL").drop("reason")
+    return Screened(accepted, marked.where("reason IS NOT NULL"))

@@ -6,8 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.text import quote_name
-from sluicebox.operators.profile import QUARTILES, numeric_columns
+from sluicebox.operators.combine import aggregate_each
+from sluicebox.operators.profile import QUARTILE_COLUMNS, QUARTILES, numeric_columns
 
 
 def describe_roughly(rows: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -16,22 +16,15 @@ def describe_roughly(rows: DataFrame, rank_error: float = 0.001) -> DataFrame:
     Each quartile is a value of the column whose rank is off by at most ``rank_error`` of all rows.
     """
     shares = ", ".join(map(str, QUARTILES.values()))
-    accuracy = math.ceil(2 / rank_error)
-
-    def figures(name: str) -> Column:
-        value = f"double({quote_name(name)})"
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"count({value}) AS value_count"),
-            F.expr(f"min({value}) AS minimum"),
-            F.expr(f"percentile_approx({value}, array({shares}), {accuracy}) AS quantiles"),
-            F.expr(f"max({value}) AS maximum"),
-        )
-
-    summary = rows.agg(F.array(*map(figures, numeric_columns(rows))).alias("columns"))
-    quartiles = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
-    per_column = summary.select(F.inline("columns"))
-    return per_column.selectExpr("column_name", "value_count", "minimum", *quartiles, "maximum")
+    summary = aggregate_each(
+        rows,
+        numeric_columns(rows),
+        value_count="count({0})",
+        minimum="double(min({0}))",
+        maximum="double(max({0}))",
+        quantiles=f"percentile_approx(double({{0}}), array({shares}), {math.ceil(2 / rank_error)})",
+    )
+    return summary.selectExpr("column_name", "value_count", "minimum", *QUARTILE_COLUMNS, "maximum")
 
 
 def estimate_distinct(
@@ -61,15 +54,8 @@ def frequent_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     """
     # A frequent-items sketch of m slots overcounts by at most 3.5 / m of its input.
     listed, slots = math.ceil(2 / share), math.ceil(16 / share)
-
-    def sketch(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"count({quote_name(name)}) AS total"),
-            F.expr(f"approx_top_k({quote_name(name)}, {listed}, {slots}) AS leaders"),
-        )
-
-    per_column = rows.agg(F.array(*map(sketch, columns)).alias("columns")).select(F.inline("columns"))
-    leaders = per_column.select("column_name", "total", F.inline("leaders"))
+    sketch = f"approx_top_k({{0}}, {listed}, {slots})"
+    sketched = aggregate_each(rows, columns, total="count({0})", leaders=sketch)
+    leaders = sketched.select("column_name", "total", F.inline("leaders"))
     frequent = leaders.where(f"item IS NOT NULL AND count > {0.75 * share}D * total")
     return frequent.selectExpr("column_name", "item AS key_value", "count AS estimated_rows")

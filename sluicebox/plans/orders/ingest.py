@@ -124,8 +124,9 @@ def order_loader(spark: SparkSession, table: str, journal_dir: str) -> BatchLoad
 
 def stage_landed(spark: SparkSession, path: str, only: Collection[str] | None = None) -> DataFrame:
     """Parse landed batches once, keeping each row both typed and, in ``sent``, as it was written."""
-    text = landing.read_batches(spark, path, ORDERS.names, only)
-    return materialize(stage_orders(text.withColumn("sent", F.struct(*ORDERS.names))))
+    with landing.many_small_files(spark):
+        text = landing.read_batches(spark, path, ORDERS.names, only)
+        return materialize(stage_orders(text.withColumn("sent", F.struct(*ORDERS.names))))
 
 
 def read_any_layout(spark: SparkSession, landing_dir: str) -> DataFrame:

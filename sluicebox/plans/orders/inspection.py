@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.execution import concurrently, materialize
-from sluicebox.functions.parsing import is_plain_number, matches, parse_instant, parse_number
+from sluicebox.functions.parsing import is_plain_number, matches, parse_instant
 from sluicebox.functions.times import format_utc
 from sluicebox.operators.checks import repeated_keys, verdict
 from sluicebox.operators.joins import lookup
@@ -16,8 +16,6 @@ from sluicebox.plans.orders.model import MINIMUM_AMOUNT, stage_orders
 from sluicebox.sources.landing import BATCH_CSV
 from sluicebox.sources.reports import write_json
 
-NUMERIC_COLUMNS = ("order_id", "customer_id", "amount")
-
 
 def first_rows(batches: DataFrame, count: int = 5, order_by: Sequence[str] = ("line_no",)) -> DataFrame:
     """The first rows of every batch, with their ``place`` in it."""
@@ -29,14 +27,7 @@ def describe_batches(batches: DataFrame) -> DataFrame:
 
     A column that holds text other than a plain number is not numeric in that batch, and has no row.
     """
-    texts = [name for name, sql_type in batches.dtypes if name in NUMERIC_COLUMNS and sql_type == "string"]
-    numbers = batches.withColumns({name: parse_number(F.col(name)) for name in texts})
-    described = describe(numbers, NUMERIC_COLUMNS, by=["batch_file"])
-    if not texts:
-        return described
-    values, text = batches.unpivot(["batch_file"], texts, "column_name", "text"), F.col("text")
-    wordy = values.where((text != "") & ~is_plain_number(text)).drop("text").distinct()
-    return described.join(wordy, ["batch_file", "column_name"], "left_anti")
+    return describe(batches, ["order_id", "customer_id", "amount"], by=["batch_file"])
 
 
 def time_ranges(batches: DataFrame) -> DataFrame:

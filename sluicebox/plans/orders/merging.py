@@ -63,12 +63,13 @@ def merge_latest(batches: DataFrame, table: str, quarantine: str) -> DataFrame:
 def find_changed_resends(batches: DataFrame, ledger: DataFrame) -> DataFrame:
     """Valid batch rows that differ from their stored order, which an append would skip unnoticed."""
     stored = ledger.withColumnsRenamed({name: f"stored_{name}" for name in ORDERS.value_names})
-    valid = stage_orders(batches).where("bad_column IS NULL")
+    resent = stage_orders(lookup(batches, stored, [ORDERS.key], "inner"))
     changed = [f"if({name} <=> stored_{name}, NULL, '{name}')" for name in ORDERS.value_names]
-    compared = lookup(valid, stored, [ORDERS.key], "inner").selectExpr(
+    # A filter of its own on bad_column would be pushed below the join, and parse every row.
+    compared = resent.selectExpr(
         *DELIVERY_ORDER,
         ORDERS.key,
-        f"concat_ws(',', {', '.join(changed)}) AS changed_columns",
+        f"if(bad_column IS NULL, concat_ws(',', {', '.join(changed)}), '') AS changed_columns",
         "amount - stored_amount AS amount_change",
     )
-    return compared.where("changed_columns != ''")
+    return compared.where("length(changed_columns) > 0")

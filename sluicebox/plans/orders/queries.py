@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.execution import concurrently
-from sluicebox.operators.inference import parse_guessed_times
 from sluicebox.operators.loading import unseen_rows
 from sluicebox.operators.sketches import describe_roughly
+from sluicebox.operators.time_layouts import parse_guessed_times
 from sluicebox.plans.orders import exports, ingest, inspection, merging
 from sluicebox.plans.orders.model import DELIVERY_ORDER, ORDERS, stage_orders
 from sluicebox.sources import catalog

@@ -1,20 +1,15 @@
 """Orders with their customer and product, row by row."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.parsing import parse_month
 from sluicebox.operators.checks import screen_with_checks
-from sluicebox.operators.conform import screen_for_table
+from sluicebox.operators.constraints import replace_with_fitting_rows
 from sluicebox.operators.joins import enrich, join_on, lookup
 from sluicebox.plans.sales.model import CUSTOMER_ORDERS, READABLE_ORDER_DATE, Sales
-from sluicebox.sources import catalog
 from sluicebox.sources.delimited import export_csv
 
-log = logging.getLogger(__name__)
-
 
 def enrich_orders(sales: Sales) -> DataFrame:
     """Every order with its customer's and product's columns, ``total_spent`` and ``order_month``.
@@ -41,12 +36,7 @@ def load_customer_orders(
     shaped = enriched.withColumns(
         {"product": F.col("product_name"), "order_month": F.expr("int(replace(order_month, '-'))")}
     )
-    screened = screen_for_table(shaped.select(*CUSTOMER_ORDERS.names), CUSTOMER_ORDERS)
-    screened.quarantine(quarantine, strict)
-    catalog.create_table(enriched.sparkSession, table, CUSTOMER_ORDERS)
-    loaded = catalog.replace_rows(screened.accepted, table).count()
-    log.info("%s holds %d enriched orders", table, loaded)
-    return loaded
+    return replace_with_fitting_rows(shaped, table, CUSTOMER_ORDERS, quarantine, strict)
 
 
 def reconcile_stages(sales: Sales) -> DataFrame:

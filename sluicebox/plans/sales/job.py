@@ -1,8 +1,5 @@
 """The whole sales job, from three CSV inputs to a table and two reports."""
 
-import functools
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.execution import checkpoint, concurrently, materialize
@@ -20,8 +17,6 @@ from sluicebox.plans.sales.model import (
 from sluicebox.plans.sales.reports import write_detail_report, write_summary_report
 from sluicebox.sources.delimited import read_csv, write_csv
 
-log = logging.getLogger(__name__)
-
 
 def run_sales_job(
     spark: SparkSession, input_dir: str, output_dir: str, table: str, strict: bool = False
@@ -35,21 +30,22 @@ def run_sales_job(
         strict: Stop at the first failed check instead of setting rows aside. Empty customers or
             orders stop the job either way.
     """
-    extracts = [functools.partial(_extract, spark, input_dir, output_dir, name) for name in INPUT_SCHEMAS]
-    raw = Sales(*concurrently(spark, *extracts))
 
-    customers = checks.admit(raw.customers, CUSTOMER_CHECKS, strict)
-    orders = checks.admit(raw.orders, [*ORDER_CHECKS, READABLE_ORDER_DATE], strict)
-    valid_orders, *_ = concurrently(
+    def source(name: str) -> DataFrame:
+        return read_csv(spark, f"{input_dir}/{name}.csv", INPUT_SCHEMAS[name])
+
+    customers, orders, products, *_ = concurrently(
         spark,
-        lambda: materialize(orders.accepted),
-        lambda: customers.quarantine(f"{output_dir}/quarantine/customers"),
-        lambda: orders.quarantine(f"{output_dir}/quarantine/orders"),
+        lambda: checks.admit(source("customers"), CUSTOMER_CHECKS, strict),
+        lambda: checks.admit(source("orders"), [*ORDER_CHECKS, READABLE_ORDER_DATE], strict),
+        lambda: materialize(source("products")),
+        lambda: write_csv(source("customers"), f"{output_dir}/extracted/customers.csv"),
+        lambda: write_csv(source("orders"), f"{output_dir}/extracted/orders.csv"),
     )
-    sales = Sales(valid_orders, customers.accepted, raw.products)
+    sales = Sales(orders.accepted, customers.accepted, products)
 
     def publish_rows() -> None:
-        enriched = materialize(enrich_orders(sales))
+        enriched = enrich_orders(sales)
         misfits = f"{output_dir}/quarantine/customer_orders"
         concurrently(
             spark,
@@ -67,6 +63,8 @@ def run_sales_job(
         publish_summary,
         publish_rows,
         lambda: write_detail_report(sales, f"{output_dir}/detail_report.txt"),
+        lambda: customers.quarantine(f"{output_dir}/quarantine/customers"),
+        lambda: orders.quarantine(f"{output_dir}/quarantine/orders"),
     )
     return metrics
 
@@ -84,10 +82,3 @@ def require_valid_inputs(customers: DataFrame, orders: DataFrame) -> None:
     """Raise ``DataQualityError`` naming the first failed check; those on customers come first."""
     for results in check_inputs(customers, orders):
         checks.require(results, first_only=True)
-
-
-def _extract(spark: SparkSession, input_dir: str, output_dir: str, name: str) -> DataFrame:
-    """Parse an input once, keep a copy of it as delivered, and return the parsed rows."""
-    rows = materialize(read_csv(spark, f"{input_dir}/{name}.csv", INPUT_SCHEMAS[name]))
-    log.info("%d %s extracted", write_csv(rows, f"{output_dir}/extracted/{name}.csv"), name)
-    return rows

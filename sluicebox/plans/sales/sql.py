@@ -214,7 +214,7 @@ SELECT column_name, {STATISTICS_OF_VALUE}
 FROM (
     SELECT unnest(['order_id', 'customer_id', 'product_id', 'amount']) AS column_name,
            unnest([order_id, customer_id, product_id, amount])::DOUBLE AS value
-    FROM shop_orders
+    FROM (FROM shop_orders UNION ALL BY NAME SELECT NULL AS amount)
 )
 GROUP BY column_name
 """

@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 def create_table(spark: SparkSession, table: str, spec: TableSpec) -> None:
     """Create an empty table if there is none of that name; an existing one is left alone."""
     if not spark.catalog.tableExists(table):
-        folder = _new_version(spark, table)
+        folder = new_version(spark, table)
         files.make_folder(spark, folder)
         _register(spark, table, spec, folder)
 
@@ -58,7 +58,7 @@ def seed_table(rows: DataFrame, table: str, spec: TableSpec) -> str:
     """
     spark = rows.sparkSession
     if not spark.catalog.tableExists(table):
-        folder = _new_version(spark, table)
+        folder = new_version(spark, table)
         rows.select(*spec.names).write.parquet(folder)
         _register(spark, table, spec, folder)
     return table
@@ -79,19 +79,22 @@ def replace_rows(rows: DataFrame, table: str, folder: str | None = None) -> Data
     merge, stay in the files and in the result, but are not visible through the table.
     """
     spark = rows.sparkSession
-    if missing := sorted(set(spark.table(table).dtypes) - set(rows.dtypes)):
-        raise SchemaMismatchError(f"the new rows of {table} lack the columns {missing}")
-    folder = folder or _new_version(spark, table)
+    require_columns(rows, table)
+    folder = folder or new_version(spark, table)
     written = materialize(rows, folder)
-    _point_at(spark, table, folder)
+    point_at(spark, table, folder)
     return written
 
 
+def require_columns(rows: DataFrame, table: str) -> None:
+    """Raise ``SchemaMismatchError`` unless files of these rows can serve as the table's."""
+    if missing := sorted(set(rows.sparkSession.table(table).dtypes) - set(rows.dtypes)):
+        raise SchemaMismatchError(f"the new rows of {table} lack the columns {missing}")
+
+
 def truncate_table(spark: SparkSession, table: str) -> None:
     """Empty an unpartitioned table, keeping its schema and properties."""
-    folder = _new_version(spark, table)
-    files.make_folder(spark, folder)
-    _point_at(spark, table, folder)
+    point_at(spark, table, new_version(spark, table))
 
 
 def replace_table(rows: DataFrame, table: str) -> None:
@@ -99,7 +102,7 @@ def replace_table(rows: DataFrame, table: str) -> None:
     spark = rows.sparkSession
     token = uuid.uuid4().hex[:12]
     incoming, retired = f"{table}_incoming_{token}", f"{table}_retired_{token}"
-    rows.write.saveAsTable(incoming, format="parquet", path=_new_version(spark, table))
+    rows.write.saveAsTable(incoming, format="parquet", path=new_version(spark, table))
     if not spark.catalog.tableExists(table):
         _rename(spark, incoming, table)
         return
@@ -141,12 +144,20 @@ def set_table_property(spark: SparkSession, table: str, key: str, value: str) ->
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES (:key = :value)", {"key": key, "value": value})
 
 
-def _new_version(spark: SparkSession, table: str) -> str:
+def new_version(spark: SparkSession, table: str) -> str:
+    """An unused folder for a table's next contents, inside the folder of its database."""
     database, _, name = table.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     return f"{home}/{name}.versions/{uuid.uuid4().hex[:12]}"
 
 
+def point_at(spark: SparkSession, table: str, folder: str) -> None:
+    """Make the files in ``folder``, if there are any, the rows of an unpartitioned table."""
+    files.make_folder(spark, folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": folder})
+    spark.catalog.refreshTable(table)
+
+
 def _register(spark: SparkSession, table: str, spec: TableSpec, folder: str) -> None:
     layout = f"PARTITIONED BY ({spec.partitioned_by})" if spec.partitioned_by else ""
     spark.sql(
@@ -155,10 +166,5 @@ def _register(spark: SparkSession, table: str, spec: TableSpec, folder: str) ->
     )
 
 
-def _point_at(spark: SparkSession, table: str, folder: str) -> None:
-    spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": folder})
-    spark.catalog.refreshTable(table)
-
-
 def _rename(spark: SparkSession, table: str, new_name: str) -> None:
     spark.sql(f"ALTER TABLE {table} RENAME TO {new_name}")

@@ -6,6 +6,7 @@ of any size is written and read by many tasks.
 """
 
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from sluicebox.errors import SchemaMismatchError
-from sluicebox.execution import checkpoint_with_totals, materialize
+from sluicebox.execution import checkpoint_with_totals, default_settings, materialize
 from sluicebox.functions.text import quote_name
 from sluicebox.operators.joins import lookup
 from sluicebox.sources import files
@@ -26,6 +27,25 @@ POSITION = ("_file", "_split", "_row")
 
 _FOLDER_PREFIX = "batch="
 
+_LANDED_NAME = """
+    if(startswith(_metadata.file_name, 'part-'),
+       substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1),
+       _metadata.file_name)"""
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings under which to list and scan a landing folder.
+
+    Spark lists each subfolder in a task of its own, and weighs every file as 4 MB at least. Among
+    thousands of small batches, that packs all parts of a large one into a single task.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    tuned = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": 32 << 10,
+    }
+    return default_settings(spark, tuned)
+
 
 def land_batches(rows: DataFrame, folder: str) -> None:
     """Write rows as one batch per ``batch_file``, in ``line_no`` order; other batches are kept."""
@@ -87,8 +107,9 @@ def read_mixed_layouts(
     # One field more than the widest layout, so that a longer header can't pass for it.
     fields = [f"field_{index}" for index in range(max(map(len, layouts)) + 1)]
     options = {**PLAIN_CSV.read_options(), "header": False, "recursiveFileLookup": True}
-    scan = spark.read.options(**options).csv(folder, _text_schema(fields))
-    records = materialize(with_row_order(with_origin(scan)))
+    with many_small_files(spark):
+        scan = spark.read.options(**options).csv(folder, _text_schema(fields))
+        records = materialize(with_row_order(with_origin(scan)))
 
     padded = [[*layout, *[None] * (len(fields) - len(layout))] for layout in layouts]
     known = F.lit(padded).cast("array<array<string>>")
@@ -113,22 +134,22 @@ def read_mixed_layouts(
 
 def with_origin(scan: DataFrame) -> DataFrame:
     """Add to a file scan the batch, the file and the byte range that each row comes from."""
-    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    marker = f"/{_FOLDER_PREFIX}"
-    landed = F.substring_index(F.substring_index(path, marker, -1), "/", 1)
-    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    batch = (
-        # Escaped twice: once to make a folder name and once more to make a URL.
-        F.when(path.contains(marker), _unescape(landed, times=2))
-        .when(name.startswith("part-"), _unescape(parent))
-        .otherwise(_unescape(name))
+    located = scan.withColumns(
+        {
+            "_file": F.col("_metadata.file_path"),
+            "_split": F.col("_metadata.file_block_start"),
+            "batch_file": F.expr(_LANDED_NAME),
+        }
     )
-    origin = {"batch_file": batch, "_file": path, "_split": F.col("_metadata.file_block_start")}
-    return scan.withColumns(origin)
+    name = F.col("batch_file")
+    # The name in a batch= folder is escaped twice: to make a folder name, and to make a URL.
+    in_folder = _unescape(F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1)), times=2)
+    batch = F.when(name.startswith(_FOLDER_PREFIX), in_folder).otherwise(_unescape(name))
+    return located.withColumn("batch_file", batch)
 
 
 def with_row_order(scan: DataFrame) -> DataFrame:
-    """Complete :data:`POSITION`. Nothing may shuffle or filter the scanned rows before this."""
+    """Complete :data:`POSITION`. Until then, the rows of a file must not be shuffled or thinned."""
     return scan.withColumn("_row", F.monotonically_increasing_id())
 
 

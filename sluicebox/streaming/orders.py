@@ -69,8 +69,9 @@ def ingest_continuously(
         files.mark_complete(session, planned)
         catalog.append_rows(fresh.drop("batch_file"), table)
 
-    arriving = landing.stream_batches(spark, landing_dir, ORDERS.names, files_per_trigger)
-    run_stream(arriving, handle, state_dir, every)
+    with landing.many_small_files(spark):
+        arriving = landing.stream_batches(spark, landing_dir, ORDERS.names, files_per_trigger)
+        run_stream(arriving, handle, state_dir, every)
     schema = catalog.read_table(spark, table).selectExpr("*", "'' AS batch_file").schema
     return spark.read.schema(schema).parquet(journal).drop("epoch")
 
@@ -116,7 +117,8 @@ def total_by_hour(
     files.make_folder(spark, journal)
 
     def handle(rows: DataFrame, epoch: int) -> None:
-        arrived = checkpoint(rows.groupBy("order_id").agg(F.min("sent").alias("sent")))
+        earliest = rows.groupBy("order_id").agg(F.min("sent").alias("sent"))
+        arrived = checkpoint(earliest.where("sent IS NOT NULL"))
         history = rows.sparkSession.read.schema(arrived.selectExpr("*", "0L AS epoch").schema)
         counted = history.parquet(journal).where(F.col("epoch") < epoch)
         resent = lookup(counted, arrived.select("order_id"), ["order_id"], "left_semi")
@@ -128,10 +130,9 @@ def total_by_hour(
         )
         totals.add(changes.where("hour_start IS NOT NULL"), epoch)
 
-    valid = stage_orders(deliveries).where("bad_column IS NULL")
     hour = start_of_hour(F.col("order_ts")).alias("hour_start")
-    sent = valid.select("order_id", F.struct(*DELIVERY_ORDER, hour, "amount").alias("sent"))
-    run_stream(sent, handle, state_dir, every)
+    sent = F.when(F.isnull("bad_column"), F.struct(*DELIVERY_ORDER, hour, "amount")).alias("sent")
+    run_stream(stage_orders(deliveries).select("order_id", sent), handle, state_dir, every)
     return catalog.read_table(spark, table)
 
 
