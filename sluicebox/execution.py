@@ -21,7 +21,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_with_totals(
+    rows: DataFrame, /, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`checkpoint`, also evaluating some aggregates in the same pass."""
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
@@ -52,6 +54,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in running]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextlib.contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterator[None]:
     """Apply performance settings for the length of a block, unless the session has its own."""

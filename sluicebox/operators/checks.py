@@ -194,7 +194,7 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> list[CheckResult]:
         measured = iter(rows.agg(*aggregates).first())
         counts = [next(measured) if isinstance(count, Column) else count for count in counts]
     return [
-        CheckResult(check.name, count, check.offenders(rows) if count and ok else None)
+        CheckResult(check.name, count, check.offenders(rows if count else rows.limit(0)) if ok else None)
         for check, count, ok in zip(checks, counts, runnable, strict=True)
     ]
 
@@ -222,7 +222,7 @@ def run_suite(
 
 def screen_with_checks(rows: DataFrame, checks: Iterable[RowCheck]) -> Screened:
     """Reject the rows that fail any of the checks, giving the first of them as the reason."""
-    return screen(rows.withColumn("reason", _first_failure(checks)))
+    return screen(rows.withColumn("reject_reason", _first_failure(checks)))
 
 
 def admit(rows: DataFrame, checks: Sequence[Check], strict: bool = False) -> Screened:
@@ -234,9 +234,9 @@ def admit(rows: DataFrame, checks: Sequence[Check], strict: bool = False) -> Scr
     """
     columns = rows.columns
     mendable = [c for c in checks if not strict and isinstance(c, RowCheck) and c.column in columns]
-    marked = materialize(rows.withColumn("reason", _first_failure(mendable)))
+    marked = materialize(rows.withColumn("reject_reason", _first_failure(mendable)))
     fatal = [check for check in checks if check not in mendable]
-    require(run_checks(marked.drop("reason"), fatal), first_only=True)
+    require(run_checks(marked.drop("reject_reason"), fatal), first_only=True)
     return screen(marked)
 
 

@@ -54,7 +54,7 @@ def split_conformed(staged: DataFrame) -> Screened:
     converted = staged.schema["source"].dataType.names
     columns = [name for name in staged.columns if name not in ("bad_column", "source")]
     originals = [f"source.`{name}`" if name in converted else f"`{name}`" for name in columns]
-    reason = "'bad value for ' || bad_column AS reason"
+    reason = "'bad value for ' || bad_column AS reject_reason"
     return Screened(
         accepted=staged.where("bad_column IS NULL").drop("bad_column", "source"),
         rejected=staged.where("bad_column IS NOT NULL").selectExpr(*originals, reason),

@@ -63,9 +63,9 @@ def load_with_constraints(
         rows_inserted=F.count_if(fits & orphaned.isNull() & unseen),
     )
     typed = split_conformed(marked)
-    linked = screen(typed.accepted.withColumn("reason", orphaned))
+    linked = screen(typed.accepted.withColumn("reject_reason", orphaned))
     rejected = typed.rejected.unionByName(_cast_like(linked.rejected, typed.rejected))
-    Screened(linked.accepted, rejected.select(*spec.names, "reason")).quarantine(quarantine, strict)
+    Screened(linked.accepted, rejected.select(*spec.names, "reject_reason")).quarantine(quarantine, strict)
     if counts["rows_inserted"]:
         fresh = linked.accepted.where(unseen).select(*spec.names)
         catalog.append_rows(require_unique(fresh, spec.key), table)

@@ -11,15 +11,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-from sluicebox.execution import checkpoint, checkpoint_with_totals
+from sluicebox.execution import checkpoint_with_totals, shuffle_partitions
 from sluicebox.functions.draws import hash_bucket
 from sluicebox.functions.text import quote_name
 
-# A hot key is cut into slices of at most this part of an average shuffle partition.
+# Hot keys are cut into slices, which are hashed to partitions; many small ones fall evenly.
 _SLICES_PER_PARTITION = 8
-_BUCKETS_PER_SLICE = 16
+_MIN_SLICES = 1 << 10
+_MIN_BUCKETS = 1 << 16
 
 
 def lookup(
@@ -60,10 +61,10 @@ def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
         return join_on(facts, F.broadcast(dimension), [key], "left", nulls_match=True)
 
     # The dimension rows of a crowded key are dealt into pieces, and its facts visit every piece.
-    counts = checkpoint(dimension.groupBy(key).count())
-    crowded = F.broadcast(checkpoint(_oversized(counts, "_pieces")))
+    crowded = _oversized(dimension.groupBy(key).count(), "_pieces")
+    piece = _one_of("_pieces", dimension, [key])
     dimension = join_on(dimension, crowded, [key], "left", nulls_match=True)
-    dimension = dimension.withColumns({"_piece": _one_of("_pieces"), "_found": F.lit(True)})
+    dimension = dimension.withColumns({"_piece": piece, "_found": F.lit(True)})
     facts = join_on(facts, crowded, [key], "left", nulls_match=True)
     facts = facts.withColumn("_piece", _each_of("_pieces"))
     joined = _salted_join(facts, dimension.drop("_pieces"), [key, "_piece"], "left", True)
@@ -90,30 +91,38 @@ def _salted_join(
     Hot keys are found in an exact histogram of key hashes, whose size depends on the number of
     partitions and not on the data. Only the side's rows in hot buckets are copied.
     """
-    bucket = hash_bucket(_slices(facts.sparkSession) * _BUCKETS_PER_SLICE, *keys).alias("_bucket")
-    hot = F.broadcast(checkpoint(_oversized(facts.groupBy(bucket).count(), "_salts")))
+    bucket = hash_bucket(max(_slices(facts.sparkSession), _MIN_BUCKETS), *keys).alias("_bucket")
+    hot = _oversized(facts.groupBy(bucket).count(), "_salts")
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = join_on(rows.select("*", bucket), hot, ["_bucket"], "left")
         return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
 
-    facts, side = salted(facts, _one_of("_salts")), salted(side, _each_of("_salts"))
+    facts, side = salted(facts, _one_of("_salts", facts, keys)), salted(side, _each_of("_salts"))
     return join_on(facts, side, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def _oversized(counts: DataFrame, name: str) -> DataFrame:
-    """The groups that exceed one slice, with the number of slices that each needs.
+    """The groups that would fill half an average partition, with the slices that each needs.
 
-    There are fewer of them than slices, which is what makes them safe to broadcast.
+    There can't be more than two per partition, which is what makes them safe to broadcast.
     """
-    total = counts.agg(F.sum("count")).scalar()
-    needed = F.least(F.ceil(F.col("count") / total * _slices(counts.sparkSession)), "count")
-    return counts.withColumn(name, needed.cast("int")).where(F.col(name) > 1).drop("count")
+    spark = counts.sparkSession
+    counts, totals = checkpoint_with_totals(counts, rows=F.sum("count"))
+    share = F.col("count") / F.lit(totals["rows"])
+    slices = F.least(F.ceil(share * _slices(spark)), "count").cast("int")
+    hot = counts.where(share > 0.5 / shuffle_partitions(spark)).withColumn(name, slices)
+    return F.broadcast(hot.drop("count"))
 
 
-def _one_of(count: str) -> Column:
-    # By input partition: identical rows are spread too, and a retried task salts as before.
-    return F.expr(f"spark_partition_id() % coalesce({count}, 1)")
+def _one_of(count: str, rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A slice for each row, which a retried task picks again; a random one could lose rows.
+
+    It depends on a couple of the row's numbers, and on its input partition so that copies part too.
+    """
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    varying = [quote_name(name) for name in numbers if name not in keys][:2]
+    return hash_bucket(F.coalesce(count, F.lit(1)), F.spark_partition_id(), *varying).cast("int")
 
 
 def _each_of(count: str) -> Column:
@@ -121,7 +130,7 @@ def _each_of(count: str) -> Column:
 
 
 def _slices(spark: SparkSession) -> int:
-    return _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MIN_SLICES)
 
 
 def _measure(side: DataFrame, derived: bool) -> tuple[DataFrame, bool]:

@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Screened:
-    """The rows that may go on, and the others as they came, with a ``reason`` column."""
+    """The rows that may go on, and the others as they came, with a ``reject_reason`` column."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -24,7 +24,7 @@ class Screened:
         """The accepted rows, or ``DataQualityError`` with an example if any row was rejected."""
         if (example := self.rejected.first()) is not None:
             values = example.asDict()
-            raise DataQualityError(f"{values.pop('reason')}: {values}")
+            raise DataQualityError(f"{values.pop('reject_reason')}: {values}")
         return self.accepted
 
     def quarantine(self, path: str, strict: bool = False) -> int:
@@ -51,6 +51,6 @@ class Screened:
 
 
 def screen(marked: DataFrame) -> Screened:
-    """Reject the rows whose ``reason`` is not null."""
-    accepted = marked.where("reason IS NULL").drop("reason")
-    return Screened(accepted, marked.where("reason IS NOT NULL"))
+    """Reject the rows whose ``reject_reason`` is not null."""
+    accepted = marked.where("reject_reason IS NULL").drop("reject_reason")
+    return Screened(accepted, marked.where("reject_reason IS NOT NULL"))

@@ -44,8 +44,8 @@ def csv_scan_typed(spark: SparkSession, data_dir: str, work: Workspace | None =
 def passenger_survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger's chance of survival; each fifth line is held out to test the model on."""
     lines = read_dataset(spark, data_dir, "passenger_lines").where("line_text != ''")
-    parsed = records.parse_leniently(lines, HEADER).where("reason IS NULL")
-    passengers = parsed.drop("line_text", "reason", "Name")
+    parsed = records.parse_leniently(lines, HEADER).where("reject_reason IS NULL")
+    passengers = parsed.drop("line_text", "reject_reason", "Name")
     return predict_survival(passengers, held_out=F.col("line_no") % 5 == 0)
 
 

@@ -16,7 +16,8 @@ split AS (
 _RECORDS = f"""
 {_SPLIT},
 records AS (
-    SELECT [if(field IN {("", *MISSING_MARKERS)}, NULL, field) FOR field IN fields] AS fields
+    SELECT file_name, line_no,
+           [if(field IN {("", *MISSING_MARKERS)}, NULL, field) FOR field IN fields] AS fields
     FROM split WHERE line_text != '' AND well_quoted AND len(fields) <= 6
 )"""
 
@@ -70,3 +71,18 @@ typed AS (
 )
 SELECT * EXCLUDE (sound) FROM typed QUALIFY bool_and(sound) OVER (PARTITION BY file_name)
 """
+
+# What a survival model has to match: the training rate of the same sex and class.
+SURVIVAL_RATES = f"""
+WITH {_RECORDS},
+passengers AS (
+    SELECT file_name, line_no, fields[4] AS sex, fields[2] AS class, line_no % 5 = 0 AS held_out,
+           {_numeral("fields[1]")} AS label, if(label IN (0, 1), label, NULL)::INT AS survived,
+           if(held_out, NULL, survived) AS seen
+    FROM records
+)
+SELECT file_name, line_no, survived, held_out,
+       coalesce(avg(seen) FILTER (sex || class IS NOT NULL) OVER (PARTITION BY sex, class),
+                avg(seen) OVER ()) AS rate
+FROM passengers
+"""

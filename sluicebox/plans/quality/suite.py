@@ -26,7 +26,7 @@ def check_orders_table(
     """Run the five checks and log their statuses and the verdict. Failures don't raise.
 
     Args:
-        findings_dir: Gets the offenders of each failed check, in a folder named after it.
+        findings_dir: Gets the repeated keys and the low amounts, in folders named after the checks.
         gated: Skip what comes after a failed gate. Otherwise one run shows all problems.
     """
     results = checks.run_suite(spark, table, ORDERS_SUITE, gated)

@@ -10,6 +10,7 @@ One writer per table is assumed. Table names are SQL identifiers from the caller
 
 import logging
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,7 +149,7 @@ def new_version(spark: SparkSession, table: str) -> str:
     """An unused folder for a table's next contents, inside the folder of its database."""
     database, _, name = table.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{home}/{name}.versions/{uuid.uuid4().hex[:12]}"
+    return f"{unquote(home)}/{name}.versions/{uuid.uuid4().hex[:12]}"
 
 
 def point_at(spark: SparkSession, table: str, folder: str) -> None:

@@ -84,10 +84,13 @@ def read_csv(
 def read_csv_by_header(
     spark: SparkSession, path: str, known: str, csv_format: CsvFormat = PLAIN_CSV
 ) -> DataFrame:
-    """Read whatever columns the header names: those in the ``known`` schema typed, others text."""
+    """Read whatever columns the header names: those of ``known`` typed, and others as text.
+
+    A file that lacks even a header gives no rows, in the known columns.
+    """
     files.require(spark, path)
     types = {field.name: field.dataType for field in StructType.fromDDL(known)}
-    header = spark.read.options(**csv_format.read_options()).csv(path).columns
+    header = spark.read.options(**csv_format.read_options()).csv(path).columns or list(types)
     schema = StructType([StructField(name, types.get(name, StringType())) for name in header])
     return read_csv(spark, path, schema, csv_format)
 

@@ -52,7 +52,10 @@ class RunningTable:
         catalog.replace_rows(self.combine(rows), self.table, f"{self.folder}/through-{through}")
 
     def _published(self, spark: SparkSession) -> int:
-        version = re.search(r"/through-(\d+)/?$", catalog.table_location(spark, self.table))
+        location = catalog.table_location(spark, self.table)
+        version = re.search(r"/through-(\d+)/?$", location)
+        if version and not files.exists(spark, self.folder + version[0]):
+            raise ValueError(f"{self.table} is kept by another stream, in {location}")
         return int(version[1]) if version else -1
 
     def _waiting(self, epoch: int) -> str:

@@ -1,7 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
+from sluicebox.execution import small_frame
 from sluicebox.session import build_session
 from sluicebox.workspace import Workspace
+from tests.awkward import write_awkward, write_empty
 from tests.support import settings
 
 
@@ -21,6 +24,37 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def awkward_dataset(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dataset(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    write_empty(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a DataFrame from a schema and rows."""
+    return lambda schema, rows: small_frame(spark, rows, schema)
+
+
+@pytest.fixture(scope="session")
+def evaluate(frame):
+    """Applies a column function to a list of values."""
+
+    def apply(function, values, sql_type="string"):
+        rows = frame(f"value {sql_type}", zip(values)).select(function(F.col("value")))
+        return [row[0] for row in rows.collect()]
+
+    return apply
+
+
 @pytest.fixture
 def work(spark, tmp_path):
     """A workspace whose files the test can also reach through ``tmp_path``."""

@@ -2,12 +2,16 @@
 
 import contextlib
 import io
+import itertools
 import math
 import os
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 
@@ -32,16 +36,50 @@ def text_of(folder):
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
 
 
+def write_file(path, *lines, end="\n"):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(line + end for line in lines).encode())
+    return str(path)
+
+
+def largest_partition_share(frame):
+    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+class Stop(Exception):
+    """Stands for a lost process in tests of recovery."""
+
+
+@contextlib.contextmanager
+def stopping_at(owner, name, call=1, after=False):
+    """Makes the given call of a function raise ``Stop``, before or after it has had its effect."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stop("stopped on purpose")
+
+    with mock.patch.object(owner, name, stopping), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
 @contextlib.contextmanager
 def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_duckdb(sql, data_dir):
