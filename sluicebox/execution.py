@@ -1,7 +1,8 @@
 """Helpers for jobs that take more than one Spark action."""
 
 import contextlib
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+import functools
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -49,11 +50,17 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them are waited for; the results come in argument order, or the first error is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
 
 
+def for_each(spark: SparkSession, names: Collection[str], action: Callable[[str], Any]) -> dict:
+    """The result of ``action`` for every name, run :func:`concurrently`."""
+    results = concurrently(spark, *[functools.partial(action, name) for name in names])
+    return dict(zip(names, results, strict=True))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,8 +1,8 @@
 """Loading many batches at once, with the result of loading them one by one, each all or nothing.
 
-In name order, a batch is ``invalid`` if it has a bad row and a ``duplicate_key`` if it repeats a key
-that the table lacks at its turn. Otherwise it is ``loaded``, and adds its unseen keys. A loop over
-the batches would scan the table once for each; this takes a fixed number of passes over the data.
+In name order, a batch is ``invalid`` if it has a bad row, and a ``duplicate_key`` if it repeats a
+key that the table lacks at its turn. Otherwise it is ``loaded``, and adds its unseen keys. A loop
+over the batches would scan the table once for each; this takes a fixed number of passes.
 """
 
 import logging
@@ -23,7 +23,7 @@ from sluicebox.spec import TableSpec
 log = logging.getLogger(__name__)
 
 BATCH = "batch_file"
-AUDIT_SCHEMA = f"{BATCH} string, outcome string, rows_read bigint, rows_inserted bigint"
+AUDIT_SCHEMA = f"{BATCH} string, outcome string, rows_read long, rows_inserted long, cause string"
 
 
 @dataclass(frozen=True)
@@ -50,20 +50,20 @@ class BatchLoader:
         """
         key, run = self.spec.key, self.next_run()
         batches = checkpoint(self._count_rows(staged, names))
-        invalid = batches.where("bad_rows > 0").select(BATCH)
+        invalid = batches.where("bad_column IS NOT NULL").select(BATCH)
         valid = lookup(staged.select(BATCH, *self.spec.names), invalid, [BATCH], "left_anti")
         fresh = materialize(unseen_rows(valid, catalog.read_table(self.spark, self.table), [key]))
 
         refused = batches_repeating_keys(fresh, key)
-        added = first_per_key(lookup(fresh, refused, [BATCH], "left_anti"), [key], [BATCH])
-        inserted = materialize(added, self._path(run, "rows")).groupBy(BATCH).count()
-        outcomes = batches.join(refused.withColumn("refused", F.lit(True)), BATCH, "left")
-        audit = outcomes.join(inserted, BATCH, "left").selectExpr(
+        loading = lookup(fresh, refused.select(BATCH), [BATCH], "left_anti")
+        added = materialize(first_per_key(loading, [key], [BATCH]), self._path(run, "rows"))
+        outcomes = batches.join(refused, BATCH, "left")
+        audit = outcomes.join(added.groupBy(BATCH).count(), BATCH, "left").selectExpr(
             BATCH,
-            """CASE WHEN bad_rows > 0 THEN 'invalid' WHEN refused THEN 'duplicate_key'
-                    ELSE 'loaded' END AS outcome""",
+            "nvl2(bad_column, 'invalid', nvl2(repeated_key, 'duplicate_key', 'loaded')) AS outcome",
             "rows_read",
             "coalesce(count, 0L) AS rows_inserted",
+            f"coalesce('bad value for ' || bad_column, 'repeats {key} ' || repeated_key) AS cause",
         )
         audit.write.parquet(self._path(run, "audit"), mode="overwrite")
         files.mark_complete(self.spark, self._path(run, "audit"))
@@ -97,20 +97,26 @@ class BatchLoader:
         offered = small_frame(self.spark, zip(names), f"{BATCH} string")
         return sorted(row[0] for row in offered.join(self.audit(), BATCH, "left_anti").collect())
 
-    def audit(self) -> DataFrame:
-        """The outcome, rows read and rows inserted of every recorded batch."""
-        paths = [self._path(run, "audit") for run in range(self.next_run())]
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(*paths)
+    def audit(self, run: int | None = None) -> DataFrame:
+        """The outcome and row counts of every recorded batch, or of those in one planned run.
+
+        A refused batch has one of its faults as the ``cause``.
+        """
+        runs = range(self.next_run()) if run is None else [run]
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(*[self._path(n, "audit") for n in runs])
 
     def origins(self) -> DataFrame:
         """Every key that a recorded run inserted, with the batch that brought it."""
         return self._rows(range(self.next_run())).select(self.spec.key, BATCH)
 
     def _count_rows(self, staged: DataFrame, names: Sequence[str]) -> DataFrame:
-        rows = staged.selectExpr(BATCH, "1L AS rows", "if(bad_column IS NULL, 0L, 1L) AS bad")
-        zeros = [(name, 0, 0) for name in names]
-        padded = rows.union(small_frame(self.spark, zeros, f"{BATCH} string, rows long, bad long"))
-        return padded.groupBy(BATCH).agg(F.sum("rows").alias("rows_read"), F.sum("bad").alias("bad_rows"))
+        zeros = [(name, 0, None) for name in names]
+        unread = small_frame(self.spark, zeros, f"{BATCH} string, rows long, bad_column string")
+        rows = staged.selectExpr(BATCH, "1L AS rows", "bad_column").union(unread)
+        by_fault = rows.groupBy(BATCH, "bad_column").agg(F.expr("sum(rows) AS rows"))
+        return by_fault.groupBy(BATCH).agg(
+            F.expr("sum(rows) AS rows_read"), F.expr("min(bad_column) AS bad_column")
+        )
 
     def _rows(self, runs: Sequence[int]) -> DataFrame:
         schema = f"{self.spark.table(self.table).schema.toDDL()}, {BATCH} string"
@@ -121,7 +127,7 @@ class BatchLoader:
 
 
 def batches_repeating_keys(fresh: DataFrame, key: str) -> DataFrame:
-    """The batches that repeat a key which no earlier batch has loaded.
+    """The batches that repeat keys which no earlier one loads, with the least ``repeated_key``.
 
     ``fresh`` holds the rows of valid batches whose key is not stored. A repeat is harmless if an
     earlier batch loads the key, and the first to do so must hold it exactly once. So every batch is
@@ -138,8 +144,11 @@ def batches_repeating_keys(fresh: DataFrame, key: str) -> DataFrame:
     live, struck = suppliers, 0
     while True:
         firsts = live.groupBy(key).agg(F.min(BATCH).alias("supplier"))
-        unsupplied = repeats.join(firsts, key, "left").where(f"supplier IS NULL OR supplier > {BATCH}")
-        refused, found = checkpoint_with_totals(unsupplied.select(BATCH).distinct(), count=F.count("*"))
+        too_late = f"supplier IS NULL OR supplier > {BATCH}"
+        unsupplied = repeats.join(firsts, key, "left").where(too_late)
+        refused, found = checkpoint_with_totals(
+            unsupplied.groupBy(BATCH).agg(F.min(key).alias("repeated_key")), count=F.count("*")
+        )
         if found["count"] == struck:
             return refused
         live, struck = suppliers.join(refused, BATCH, "left_anti"), found["count"]

@@ -66,7 +66,7 @@ class HasColumn(Check):
 
 @dataclass(frozen=True)
 class HasSchema(Check):
-    """Column names, order and type families are those of ``spec``; precision and length are free."""
+    """Column names, order and types are those of ``spec``, whatever the precision and length."""
 
     spec: TableSpec
 
@@ -188,15 +188,17 @@ class CheckResult:
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> list[CheckResult]:
     """Run every check on the whole table, whatever the others find."""
     columns = set(rows.columns)
-    runnable = [columns.issuperset(check.needs()) for check in checks]
-    counts = [check.violations(rows) if ok else 1 for check, ok in zip(checks, runnable, strict=True)]
+    counts = [check.violations(rows) if columns >= set(check.needs()) else None for check in checks]
     if aggregates := [count for count in counts if isinstance(count, Column)]:
         measured = iter(rows.agg(*aggregates).first())
         counts = [next(measured) if isinstance(count, Column) else count for count in counts]
-    return [
-        CheckResult(check.name, count, check.offenders(rows if count else rows.limit(0)) if ok else None)
-        for check, count, ok in zip(checks, counts, runnable, strict=True)
-    ]
+
+    def result(check: Check, count: int | None) -> CheckResult:
+        if count is None:
+            return CheckResult(check.name, 1)
+        return CheckResult(check.name, count, check.offenders(rows if count else rows.limit(0)))
+
+    return list(map(result, checks, counts))
 
 
 def run_suite(
@@ -271,7 +273,7 @@ def require(results: Iterable[CheckResult], first_only: bool = False) -> None:
 
 
 def gate_rows(results: Sequence[CheckResult]) -> list[tuple]:
-    """Each result's number and :data:`GATE_COLUMNS`; the first failure is the one that stops a job."""
+    """Each result's number and :data:`GATE_COLUMNS`; the first failure is what stops a job."""
     stopper = next(iter(failures(results)), None)
     return [
         (number, result.name, result.violations, result.status, result is stopper)

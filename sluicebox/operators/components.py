@@ -1,18 +1,17 @@
 """Grouping rows that are linked through chains of shared keys.
 
-Uses the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014). Neither step adds edges, each is one aggregate and one join, and a chain of n links
-takes about log n of them.
+Connected components by hooking and pointer jumping: every node hooks onto its smallest neighbour,
+the resulting trees are flattened, and the search goes on among their roots alone. There are at most
+about log n such levels, of about log n joins each. Edges only get fewer; finished groups drop out.
 """
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.execution import checkpoint, checkpoint_with_totals
-from sluicebox.operators.joins import lookup
+from sluicebox.operators.joins import lookup, size_of
 
 
 def link_rows(rows: DataFrame, row_id: str, keys: Sequence[str]) -> DataFrame:
@@ -23,16 +22,15 @@ def link_rows(rows: DataFrame, row_id: str, keys: Sequence[str]) -> DataFrame:
     """
     anchored = rows.select(row_id, *keys)
     for key in keys:
-        holders = rows.dropna(subset=[key]).groupBy(key).agg(F.min(row_id).alias(f"_first_{key}"))
+        holders = rows.groupBy(key).agg(F.min(row_id).alias(f"_first_{key}"))
         anchored = checkpoint(lookup(anchored, holders, [key], derived=True).drop(key))
     firsts = [f"_first_{key}" for key in keys]
     anchored = anchored.withColumn("node", F.least(row_id, *firsts))
 
     # Only a row whose keys have different first holders joins two groups.
     bridges = anchored.select(F.explode(F.array(*firsts)).alias("high"), F.col("node").alias("low"))
-    roots = find_roots(bridges.where("high > low"))
-    group = F.coalesce("root", "node").alias("group_id")
-    grouped = checkpoint(lookup(anchored, roots, ["node"]).select(row_id, group))
+    rooted = _relabel(anchored, "node", find_roots(bridges.where("high > low")))
+    grouped = checkpoint(rooted.select(row_id, F.col("node").alias("group_id")))
     sizes = grouped.groupBy("group_id").count().where("count > 1")
     sized = lookup(grouped, sizes, ["group_id"], derived=True)
     return sized.selectExpr(row_id, "group_id", "coalesce(count, 1L) AS group_size")
@@ -41,37 +39,38 @@ def link_rows(rows: DataFrame, row_id: str, keys: Sequence[str]) -> DataFrame:
 def find_roots(edges: DataFrame) -> DataFrame:
     """For edges ``(high, low)`` with high > low: each ``node`` and its component's smallest node.
 
-    The smallest nodes themselves are not listed.
+    That smallest node is the ``root``, and is not listed itself.
     """
-    for step in itertools.count():
-        edges = checkpoint(edges.distinct())
-        ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-        neighbourhoods = ends.groupBy("node").agg(
-            F.expr("min(other) AS root"),
-            F.expr("max(other) > node AS is_relay"),
-            F.expr("max(if(other < node, other, NULL)) > min(other) AS is_fork"),
-        )
-        inner, left = checkpoint_with_totals(
-            neighbourhoods.where("root < node"),
-            relays=F.count_if("is_relay"),
-            forks=F.count_if("is_fork"),
-        )
-        roots = inner.select("node", "root")
-        if not left["relays"] and not left["forks"]:
-            return roots
-        if left["forks"] and (step % 2 or not left["relays"]):
-            edges = _small_star(edges, roots)
-        else:
-            edges = _large_star(edges, roots)
-
-
-def _large_star(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """Hand every node's larger neighbours on to its smallest one."""
-    joined = lookup(edges.withColumnRenamed("low", "node"), roots, ["node"])
-    return joined.selectExpr("high", "coalesce(root, node) AS low")
-
-
-def _small_star(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tie every node and its smaller neighbours to the smallest of them."""
-    joined = lookup(edges.withColumnRenamed("high", "node"), roots, ["node"], "inner")
-    return joined.selectExpr("if(low = root, node, low) AS high", "root AS low")
+    hooks = edges.groupBy(F.col("high").alias("node")).agg(
+        F.expr("min(low) AS root"), F.expr("max(low) > min(low) AS forks")
+    )
+    hooks, found = checkpoint_with_totals(hooks, size=size_of(hooks), forks=F.count_if("forks"))
+    roots = _flatten(hooks.drop("forks"), found["size"])
+    if not found["forks"]:
+        return roots
+
+    for end in ("high", "low"):
+        edges = _relabel(edges, end, roots, found["size"])
+    between_trees = edges.where("high != low").selectExpr(
+        "greatest(high, low) AS high", "least(high, low) AS low"
+    )
+    merged = find_roots(checkpoint(between_trees.distinct()))
+    return checkpoint(_relabel(roots, "root", merged).unionByName(merged))
+
+
+def _flatten(parents: DataFrame, size: int) -> DataFrame:
+    """Point every node of a forest at the top of its tree, halving the depth with each join."""
+    while size:
+        jumped = _relabel(parents.withColumn("before", F.col("root")), "root", parents, size)
+        jumped, found = checkpoint_with_totals(jumped, moved=F.expr("count_if(root != before)"))
+        if not found["moved"]:
+            break
+        parents = jumped.drop("before")
+    return parents
+
+
+def _relabel(rows: DataFrame, column: str, roots: DataFrame, size: int | None = None) -> DataFrame:
+    """Replace the nodes in ``column`` with their roots."""
+    labels = roots.selectExpr(f"node AS {column}", "root AS _label")
+    labelled = lookup(rows, labels, [column], size=size)
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -29,7 +29,7 @@ def conform(
     through, and keys are not checked.
 
     Args:
-        keep_source: Bad rows keep their values in the struct ``source``, for :func:`split_conformed`.
+        keep_source: Bad rows keep their values in a ``source`` struct, for :func:`split_conformed`.
         malformed: Marks rows that are bad as a whole; their ``bad_column`` is ``the record``.
     """
     types = dict(rows.dtypes)
@@ -43,7 +43,8 @@ def conform(
     if malformed is not None:
         bad_column = F.when(malformed, "the record").otherwise(bad_column)
     marked = converted.withColumn("bad_column", bad_column)
-    values = [f"`_typed_{name}` AS `{name}`" if name in spec.names else f"`{name}`" for name in types]
+    typed = {name: f"`_typed_{name}` AS `{name}`" for name in spec.names}
+    values = [typed.get(name, f"`{name}`") for name in types]
     originals = ", ".join(f"`{name}`" for name in spec.names)
     source = [f"if(bad_column IS NULL, NULL, struct({originals})) AS source"] if keep_source else []
     return marked.selectExpr(*values, "bad_column", *source)

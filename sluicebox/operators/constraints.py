@@ -51,9 +51,8 @@ def load_with_constraints(
         known = catalog.read_table(spark, holder).selectExpr(column, f"true AS _known_{column}")
         marked = lookup(marked, known, [column])
 
-    orphaned = first_label(
-        {f"unknown {name}": F.expr(f"{name} IS NOT NULL AND _known_{name} IS NULL") for name in parents}
-    )
+    dangling = "{0} IS NOT NULL AND _known_{0} IS NULL"
+    orphaned = first_label({f"unknown {name}": F.expr(dangling.format(name)) for name in parents})
     fits, unseen = F.col("bad_column").isNull(), F.col(f"_known_{spec.key}").isNull()
     marked, counts = checkpoint_with_totals(
         marked,
@@ -65,9 +64,10 @@ def load_with_constraints(
     typed = split_conformed(marked)
     linked = screen(typed.accepted.withColumn("reject_reason", orphaned))
     rejected = typed.rejected.unionByName(_cast_like(linked.rejected, typed.rejected))
-    Screened(linked.accepted, rejected.select(*spec.names, "reject_reason")).quarantine(quarantine, strict)
+    screened = Screened(linked.accepted, rejected.select(*spec.names, "reject_reason"))
+    screened.quarantine(quarantine, strict)
     if counts["rows_inserted"]:
-        fresh = linked.accepted.where(unseen).select(*spec.names)
+        fresh = screened.accepted.where(unseen).select(*spec.names)
         catalog.append_rows(require_unique(fresh, spec.key), table)
     audit = ConstraintAudit(**counts)
     log.info("%s: %s", table, audit)

@@ -28,7 +28,8 @@ def infer_types(text: DataFrame) -> DataFrame:
     def summary(index: int, name: str) -> Column:
         value, width = f"value_{index}", f"width_{index}"
         kinds = ", ".join(f"'{kind}'" for kind in STORED_AS)
-        total = f"if(max({width}) = 2, sum(length({value})), sum(if({width} < 2, double({value}), 0)))"
+        numbers = f"sum(if({width} < 2, double({value}), 0))"
+        total = f"if(max({width}) = 2, sum(length({value})), {numbers})"
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(index + 1).alias("column_no"),

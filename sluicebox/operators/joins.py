@@ -31,6 +31,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     derived: bool = False,
+    size: int | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a side that has few rows per key.
 
@@ -38,9 +39,12 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         nulls_match: Treat null as a key like any other.
         derived: The side is costly to compute, so checkpoint it while it is measured.
+        size: The side's :func:`size_of`, or a bound on it, if the caller has already measured it.
     """
-    side, fits = _measure(side, derived)
-    if fits:
+    if derived:
+        side, totals = checkpoint_with_totals(side, size=size_of(side))
+        size = totals["size"]
+    if _fits_broadcast(side, size):
         return join_on(facts, F.broadcast(side), keys, how, nulls_match)
     return _salted_join(facts, side, keys, how, nulls_match)
 
@@ -56,8 +60,7 @@ def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     if shared:
         facts = facts.withColumnsRenamed({name: f"{name}_x" for name in shared})
         dimension = dimension.withColumnsRenamed({name: f"{name}_y" for name in shared})
-    dimension, fits = _measure(dimension, derived=False)
-    if fits:
+    if _fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), [key], "left", nulls_match=True)
 
     # The dimension rows of a crowded key are dealt into pieces, and its facts visit every piece.
@@ -83,6 +86,15 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def size_of(rows: DataFrame) -> Column:
+    """Aggregate: about how many bytes the rows take in memory, which file sizes don't tell."""
+    terms = [f"{8 * (len(rows.columns) + 1)}L"]
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
+            terms.append(f"coalesce(octet_length(string({quote_name(field.name)})), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
+
+
 def _salted_join(
     facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
@@ -133,28 +145,8 @@ def _slices(spark: SparkSession) -> int:
     return max(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MIN_SLICES)
 
 
-def _measure(side: DataFrame, derived: bool) -> tuple[DataFrame, bool]:
-    """The side, and whether its uncompressed rows fit the session's broadcast limit."""
-    size = F.expr(f"coalesce(sum({_row_bytes(side.schema)}), 0)")
-    limit = _broadcast_limit(side.sparkSession)
-    if derived:
-        side, totals = checkpoint_with_totals(side, size=size)
-        return side, totals["size"] <= limit
-    return side, limit >= 0 and side.agg(size).first()[0] <= limit
-
-
-def _row_bytes(schema: StructType) -> str:
-    terms = [f"{8 * (len(schema) + 1)}L"]
-    for field in schema:
-        name = quote_name(field.name)
-        if isinstance(field.dataType, StringType | BinaryType):
-            terms.append(f"coalesce(octet_length({name}), 0)")
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            terms.append(f"coalesce(octet_length(string({name})), 0)")
-    return " + ".join(terms)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+def _fits_broadcast(side: DataFrame, size: int | None = None) -> bool:
+    setting = side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return limit >= 0 and (side.agg(size_of(side)).first()[0] if size is None else size) <= limit

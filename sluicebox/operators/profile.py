@@ -72,9 +72,10 @@ def count_values(rows: DataFrame) -> DataFrame:
         F.expr(f"sum(if({present}, count, 0)) AS present_count"),
         F.expr(f"count_if({present}) AS distinct_count"),
     )
-    names = small_frame(rows.sparkSession, enumerate(rows.columns, 1), "column_no int, column_name string")
+    numbered = [(name, number) for number, name in enumerate(rows.columns, 1)]
+    names = small_frame(rows.sparkSession, numbered, "column_name string, column_no int")
     counted = names.join(totals, "column_no", "left").fillna(0)
-    return counted.select("column_name", "column_no", "row_count", "present_count", "distinct_count")
+    return counted.select("column_name", *totals.columns)
 
 
 def most_frequent(rows: DataFrame, columns: Sequence[str], count: int = 5) -> DataFrame:
@@ -86,7 +87,7 @@ def most_frequent(rows: DataFrame, columns: Sequence[str], count: int = 5) -> Da
 
 
 def outlier_fences(rows: DataFrame, column: str, reach: float = 1.5) -> tuple[float, float] | None:
-    """The bounds that lie ``reach`` interquartile ranges outside the quartiles, if there are any."""
+    """The bounds ``reach`` interquartile ranges outside the quartiles; None without values."""
     lower, upper = describe(rows, [column]).select("q25", "q75").first()
     if lower is None:
         return None

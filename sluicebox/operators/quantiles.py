@@ -101,7 +101,8 @@ def _bracketed(
     values = rows.unpivot(list(by), [quote_name(name) for name in columns], "column_name", "value")
     placed = lookup(values, moments, groups, "inner", nulls_match=True)
     placed = placed.withColumn("value", F.expr(_VALUE.format("value")))
-    counts = placed.groupBy(*groups, "value_count", F.expr(f"nvl2(value, {merged}, NULL) AS merged")).agg(
+    placed = placed.withColumn("merged", F.expr(f"nvl2(value, {merged}, NULL)"))
+    counts = placed.groupBy(*groups, "value_count", "merged").agg(
         F.expr("count(value) AS copies"),
         F.expr("sum(value - mean) AS drift"),
         F.expr("sum((value - mean) * (value - mean)) AS squares"),

@@ -28,7 +28,9 @@ def top_rows(rows: DataFrame, count: int, order_by: Ordering) -> DataFrame:
     return rows.orderBy(*order_by).limit(count).select(place, "*")
 
 
-def top_per_group(rows: DataFrame, groups: Sequence[str], count: int, order_by: Ordering) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, groups: Sequence[str], count: int, order_by: Ordering
+) -> DataFrame:
     """The first ``count`` rows of every group, with their ``place``.
 
     Spark applies the limit within each input partition first, so a group of any size sends at most
@@ -44,10 +46,9 @@ def number_rows(rows: DataFrame, order_by: Ordering, name: str, start: int = 1)
     The rows are sorted into ranges, and each range counts on from the sizes of those before it.
     """
     ranged = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     # Range bounds come from a sample, so the ranges must be pinned before they are counted.
-    ranged = checkpoint(
-        ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    ranged = checkpoint(ranged.withColumns(places))
     sizes = dict(ranged.groupBy("_range").count().collect())
     before = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = ", ".join(f"{first}L" for first in itertools.accumulate(before, initial=start))
@@ -63,8 +64,9 @@ def running_total(
 
     A large group is cut into ranges that are summed side by side.
     """
-    ranged = rows.repartitionByRange(*groups, *order_by).withColumn("_range", F.spark_partition_id())
-    ranged, pieces = checkpoint(ranged), [*groups, "_range"]
+    ranged = rows.repartitionByRange(*groups, *order_by)
+    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    pieces = [*groups, "_range"]
     up_to_range = F.sum("_weight").over(Window.partitionBy(*groups).orderBy("_range"))
     totals = ranged.groupBy(*pieces).agg(F.sum(weight).alias("_weight"))
     earlier = totals.select(*pieces, (up_to_range - F.col("_weight")).alias("_earlier"))

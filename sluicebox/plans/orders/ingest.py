@@ -19,6 +19,7 @@ from sluicebox.plans.orders.model import MINIMUM_AMOUNT, ORDERS, stage_orders
 from sluicebox.plans.quality.suite import check_orders_table
 from sluicebox.sources import catalog, files, landing
 from sluicebox.sources.delimited import archive_csv
+from sluicebox.workspace import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +60,13 @@ def ingest_orders(
     return loader.audit()
 
 
+def rehearse_load(batches: DataFrame, table: str) -> DataFrame:
+    """The audit that loading these batch rows would give. The table is only read."""
+    spark = batches.sparkSession
+    loader = BatchLoader(spark, table, ORDERS, scratch_path(spark))
+    return loader.audit(loader.plan(materialize(stage_orders(batches))))
+
+
 def load_batch_file(
     spark: SparkSession, path: str, table: str, profile_dir: str | None = None
 ) -> LoadAudit:
@@ -84,7 +92,7 @@ def load_batch_file(
 def generate_and_load(
     spark: SparkSession, rows: int, seed: int, run_at: datetime, folder: str, table: str
 ) -> tuple[str, LoadAudit]:
-    """Land a generated batch in ``folder``, profile it and load it; return its path and the audit."""
+    """Land a generated batch in ``folder``, profile and load it; return its path and the audit."""
     path = archive_csv(generate_orders(spark, rows, seed, run_at), folder, "orders", run_at)
     profile_dir = f"{folder}/_profiles/{path.rpartition('/')[2]}"
     return path, load_batch_file(spark, path, table, profile_dir)
@@ -123,7 +131,7 @@ def order_loader(spark: SparkSession, table: str, journal_dir: str) -> BatchLoad
 
 
 def stage_landed(spark: SparkSession, path: str, only: Collection[str] | None = None) -> DataFrame:
-    """Parse landed batches once, keeping each row both typed and, in ``sent``, as it was written."""
+    """Parse landed batches once, keeping each row both typed and, in ``sent``, as written."""
     with landing.many_small_files(spark):
         text = landing.read_batches(spark, path, ORDERS.names, only)
         return materialize(stage_orders(text.withColumn("sent", F.struct(*ORDERS.names))))
@@ -136,4 +144,5 @@ def read_any_layout(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _profile(staged: DataFrame, folder: str) -> None:
-    write_profile(staged.select("batch_file", *landing.POSITION, "sent.*"), folder, landing.POSITION)
+    as_sent = staged.select("batch_file", *landing.POSITION, "sent.*")
+    write_profile(as_sent, folder, landing.POSITION)

@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.execution import concurrently, materialize
+from sluicebox.execution import checkpoint, concurrently, materialize
 from sluicebox.functions.parsing import is_plain_number, matches, parse_instant
 from sluicebox.functions.times import format_utc
 from sluicebox.operators.checks import repeated_keys, verdict
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.profile import describe
 from sluicebox.operators.ranking import top_per_group
-from sluicebox.plans.orders.model import MINIMUM_AMOUNT, stage_orders
+from sluicebox.plans.orders.model import MINIMUM_AMOUNT, ORDERS, stage_orders
 from sluicebox.sources.landing import BATCH_CSV
 from sluicebox.sources.reports import write_json
 
 
-def first_rows(batches: DataFrame, count: int = 5, order_by: Sequence[str] = ("line_no",)) -> DataFrame:
+def first_rows(
+    batches: DataFrame, count: int = 5, order_by: Sequence[str] = ("line_no",)
+) -> DataFrame:
     """The first rows of every batch, with their ``place`` in it."""
     return top_per_group(batches, ["batch_file"], count, order_by)
 
@@ -73,6 +75,21 @@ def score_batches(batches: DataFrame) -> DataFrame:
     return scored.withColumn("verdict", verdict(*rules, "repeated_ids"))
 
 
+def find_resent_batches(batches: DataFrame) -> DataFrame:
+    """Every batch that has the same rows as an earlier one, in any order, with the first of those.
+
+    Batches are compared by their row count and two sums of 64-bit row hashes, which each task adds
+    up on its own; no rows are shuffled and no pairs of batches are formed.
+    """
+    row = F.to_json(F.struct(*ORDERS.names))
+    sums = [F.sum(F.xxhash64(F.lit(name), row).cast("decimal(28,0)")).alias(name) for name in "ab"]
+    prints = checkpoint(batches.groupBy("batch_file").agg(F.count("*").alias("row_count"), *sums))
+    content = ["row_count", "a", "b"]
+    originals = prints.groupBy(*content).agg(F.min("batch_file").alias("first_sent_as"))
+    copies = lookup(prints, originals, content, derived=True).where("batch_file != first_sent_as")
+    return copies.select("batch_file", "first_sent_as", "row_count")
+
+
 def route_batches(batches: DataFrame, folder: str) -> DataFrame:
     """Copy every batch to ``rows/route=...`` by its amounts; record and return the routes.
 

@@ -1,4 +1,4 @@
-"""Loads that judge each row on its own, and the comparison of re-sent orders with stored ones."""
+"""Loads that take each row on its own, and the comparison of re-sent orders with stored ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,12 @@ def load_with_quarantine(batches: DataFrame, table: str, quarantine: str) -> Dat
     stored = catalog.read_table(spark, table).select(ORDERS.key, F.lit(True).alias("stored"))
     staged = materialize(lookup(stage_orders(batches, keep_source=True), stored, [ORDERS.key]))
     unseen = staged.where("bad_column IS NULL AND stored IS NULL")
-    firsts = first_per_key(unseen.select(*DELIVERY_ORDER, *ORDERS.names), [ORDERS.key], DELIVERY_ORDER)
+    unseen = unseen.select(*DELIVERY_ORDER, *ORDERS.names)
+    screened = split_conformed(staged.drop("stored"))
     inserted, _ = concurrently(
         spark,
-        lambda: materialize(firsts),
-        lambda: split_conformed(staged.drop("stored")).add_to_quarantine(quarantine, DELIVERY_ORDER),
+        lambda: materialize(first_per_key(unseen, [ORDERS.key], DELIVERY_ORDER)),
+        lambda: screened.add_to_quarantine(quarantine, DELIVERY_ORDER),
     )
     catalog.append_rows(inserted.drop(*DELIVERY_ORDER), table)
 
@@ -61,7 +62,7 @@ def merge_latest(batches: DataFrame, table: str, quarantine: str) -> DataFrame:
 
 
 def find_changed_resends(batches: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Valid batch rows that differ from their stored order, which an append would skip unnoticed."""
+    """Valid batch rows that differ from their stored order; an append skips them unnoticed."""
     stored = ledger.withColumnsRenamed({name: f"stored_{name}" for name in ORDERS.value_names})
     resent = stage_orders(lookup(batches, stored, [ORDERS.key], "inner"))
     changed = [f"if({name} <=> stored_{name}, NULL, '{name}')" for name in ORDERS.value_names]

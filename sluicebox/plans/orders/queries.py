@@ -22,8 +22,8 @@ SELECT status,
        count(*) AS order_count,
        sum(amount) AS revenue,
        CAST(
-           if(sum(amount) < 0, -0.01, 0.01) * ((abs(sum(amount)) * 200 + count(*)) div (2 * count(*)))
-           AS decimal(12,2)
+           ((abs(sum(amount)) * 200 + count(*)) div (2 * count(*)))
+           * if(sum(amount) < 0, -0.01, 0.01) AS decimal(12,2)
        ) AS mean_amount
 FROM order_ledger
 GROUP BY status
@@ -56,7 +56,20 @@ def land_dataset(work: Workspace, data_dir: str) -> tuple[str, str]:
 
 def orders_ingest(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Land the batches, profile and load them, and return the audit of each."""
-    return ingest.ingest_orders(spark, *land_dataset(work or Workspace.scratch(spark), data_dir))
+    folder, table = land_dataset(work or Workspace.scratch(spark), data_dir)
+    return ingest.ingest_orders(spark, folder, table).drop("cause")
+
+
+def refused_batches(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
+    """A dry run of the load: the batches that it would refuse, and why."""
+    table = ledger_table(work or Workspace.scratch(spark), data_dir)
+    audit = ingest.rehearse_load(read_batches(spark, data_dir), table)
+    return audit.where("outcome != 'loaded'").drop("rows_inserted")
+
+
+def resent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches that are an earlier one sent again whole."""
+    return inspection.find_resent_batches(read_batches(spark, data_dir))
 
 
 def orders_generate_and_load(
@@ -66,7 +79,7 @@ def orders_generate_and_load(
     seed: int = 42,
     run_at: datetime = datetime(2026, 1, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """A load test as large as the ledger: generate a batch, load it, and load it again as a retry."""
+    """A load test as large as the ledger: generate a batch, load it, and retry that load."""
     work = work or Workspace.scratch(spark)
     rows, table = read_ledger(spark, data_dir).count(), work.table("generated_orders")
     path, _ = ingest.generate_and_load(spark, rows, seed, run_at, work.path("generated"), table)
@@ -141,7 +154,9 @@ def batch_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.score_batches(read_batches(spark, data_dir))
 
 
-def batch_review_route(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
+def batch_review_route(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """Send every batch to processing, manual review or rejection, and return the routes."""
     work = work or Workspace.scratch(spark)
     return inspection.route_batches(read_batches(spark, data_dir), work.path("review"))
@@ -174,6 +189,8 @@ def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_roughly(read_ledger(spark, data_dir))
 
 
-def sql_query_source(spark: SparkSession, data_dir: str, text: str = REVENUE_BY_STATUS) -> DataFrame:
+def sql_query_source(
+    spark: SparkSession, data_dir: str, text: str = REVENUE_BY_STATUS
+) -> DataFrame:
     """Run SQL text in which the ledger is known as ``order_ledger``."""
     return run_sql(spark, text, {"order_ledger": read_ledger(spark, data_dir)})

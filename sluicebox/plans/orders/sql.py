@@ -70,6 +70,30 @@ SELECT batch_file,
 FROM batches
 """
 
+REFUSED_BATCHES = f"""
+WITH {LOADED_IN_TURN},
+faults AS (SELECT batch_file, min(bad_column) AS bad_column FROM staged GROUP BY ALL),
+clashes AS (
+    SELECT batch_file, min(order_id) AS order_id
+    FROM (SELECT batch_file, order_id FROM valid WHERE NOT stored GROUP BY ALL HAVING count(*) > 1)
+    LEFT JOIN final USING (order_id) WHERE origin IS NULL OR origin > batch_file GROUP BY ALL
+)
+SELECT batch_file, if(invalid, 'invalid', 'duplicate_key') AS outcome, rows_read,
+       if(invalid, 'bad value for ' || bad_column, 'repeats order_id ' || order_id) AS cause
+FROM batches ANTI JOIN loaded USING (batch_file)
+JOIN faults USING (batch_file) LEFT JOIN clashes USING (batch_file)
+"""
+
+RESENT_BATCHES = f"""
+SELECT batch_file, min(batch_file) OVER (PARTITION BY content) AS first_sent_as,
+       len(content) AS row_count
+FROM (
+    SELECT batch_file, list_sort(list(row({ORDER_COLUMNS}))) AS content
+    FROM order_batches GROUP BY batch_file
+)
+QUALIFY batch_file != first_sent_as
+"""
+
 LOW_AMOUNTS_BY_ORIGIN = f"""
 WITH {LOADED_IN_TURN}
 SELECT origin, count(*) AS row_count, {count_if("amount < 0.01")} AS low_amounts,
@@ -112,7 +136,8 @@ UNSEEN_ROWS = "SELECT * FROM order_batches ANTI JOIN order_ledger USING (order_i
 STAGED_ROWS = f"WITH {STAGED} SELECT * FROM staged"
 
 FIRST_ROWS = """
-SELECT * FROM order_batches QUALIFY row_number() OVER (PARTITION BY batch_file ORDER BY line_no) <= 5
+SELECT * FROM order_batches
+QUALIFY row_number() OVER (PARTITION BY batch_file ORDER BY line_no) <= 5
 """
 
 BATCH_STATISTICS = f"""

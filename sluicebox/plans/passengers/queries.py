@@ -12,7 +12,9 @@ from sluicebox.sources.reports import write_json
 from sluicebox.workspace import Workspace
 
 
-def pivot_materialize(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
+def pivot_materialize(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """Land the manifests, run the pivot job, and return classes 1 to 3 of its result table."""
     work = work or Workspace.scratch(spark)
     tables = work.table("passengers"), work.table("passengers_by_class")
@@ -25,7 +27,9 @@ def pivot_materialize(spark: SparkSession, data_dir: str, work: Workspace | None
     return pivot.selectExpr("string(Sex) AS sex", *classes)
 
 
-def csv_scan_inferred(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
+def csv_scan_inferred(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """Land the manifests, read them without a schema, and report every column's type and counts."""
     work = work or Workspace.scratch(spark)
     read = records.read_leniently(spark, _land(work, data_dir), records.CRLF)

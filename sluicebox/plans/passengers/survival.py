@@ -5,6 +5,7 @@ corrects it for age and fare.
 """
 
 import logging
+import operator
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -21,6 +22,16 @@ log = logging.getLogger(__name__)
 # A sex and class with few passengers is pulled towards the overall rate by this many imagined ones.
 PRIOR_PASSENGERS = 4
 
+# Missing ages and fares count as 0 and get a term of their own.
+FEATURES = (
+    "ln(rate / (1 - rate))",
+    "coalesce(Age, 0D)",
+    "double(coalesce(Age < 13, false))",
+    "double(Age IS NULL)",
+    "coalesce(Fare, 0D)",
+    "double(Fare IS NULL)",
+)
+
 
 def predict_survival(passengers: DataFrame, held_out: Column) -> DataFrame:
     """Add ``survived``, ``held_out`` and the ``probability`` of survival to text records.
@@ -50,29 +61,19 @@ def predict_survival(passengers: DataFrame, held_out: Column) -> DataFrame:
 
     has_both_outcomes = 0 < totals["survivors"] < totals["trained"]
     probability = _fit(rated.where(trains)) if has_both_outcomes else F.col("rate")
-    scored = rated.withColumn("probability", probability).drop("Pclass", "Sex", "Age", "Fare", "rate")
     scored, tested = checkpoint_with_totals(
-        scored, error=F.expr("avg(if(held_out, pow(probability - survived, 2), NULL))")
+        rated.withColumn("probability", probability).drop("Pclass", "Sex", "Age", "Fare", "rate"),
+        error=F.expr("avg(if(held_out, pow(probability - survived, 2), NULL))"),
     )
     log.info("survival model: mean squared error %s on held-out passengers", tested["error"])
     return scored
 
 
-# Missing ages and fares count as 0 and get a term of their own.
-_FEATURES = (
-    "ln(rate / (1 - rate))",
-    "coalesce(Age, 0D)",
-    "double(coalesce(Age < 13, false))",
-    "double(Age IS NULL)",
-    "coalesce(Fare, 0D)",
-    "double(Fare IS NULL)",
-)
-
-
 def _fit(training: DataFrame) -> Column:
     """Train the regression and return it as an expression, so that scoring is a projection."""
-    features = [F.expr(feature) for feature in _FEATURES]
+    features = [F.expr(feature) for feature in FEATURES]
     examples = training.select(array_to_vector(F.array(*features)).alias("features"), "survived")
-    model = LogisticRegression(labelCol="survived", regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
+    learner = LogisticRegression(labelCol="survived", regParam=1e-3, maxIter=30, tol=1e-4)
+    model = learner.fit(examples)
+    terms = map(operator.mul, features, model.coefficients.toArray().tolist())
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -25,7 +25,7 @@ CITIES = (
     "Самара Тверь Томск"
 ).split()
 STREETS = "Береговая Вокзальная Заводская Кленовая Луговая Почтовая Речная Садовая Школьная".split()
-OCCUPATIONS = "Аналитик Бухгалтер Водитель Диспетчер Инженер Кладовщик Механик Технолог Юрист".split()
+OCCUPATIONS = "Аналитик Бухгалтер Водитель Диспетчер Инженер Кладовщик Механик Юрист".split()
 EDUCATION_LEVELS = "Школа Колледж Бакалавриат Магистратура Аспирантура".split()
 DEPARTMENTS = "Бухгалтерия Закупки Кадры Логистика Производство Сбыт Сервис".split()
 
@@ -39,9 +39,8 @@ def generate_staff(spark: SparkSession, rows: int, seed: int) -> DataFrame:
     last_name = draw.choice("last name", LAST_NAMES)
     female = _words(draw.choice("first name", FEMALE_NAMES), F.concat(last_name, F.lit("а")))
     male = _words(draw.choice("first name", MALE_NAMES), last_name)
-    persons = spark.range(1, rows + 1).withColumns(
-        {"name": F.when(F.col("id") % 3 == 0, female).otherwise(male), "age": draw.integer("age", 18, 65)}
-    )
+    name = F.when(F.col("id") % 3 == 0, female).otherwise(male).alias("name")
+    persons = spark.range(1, rows + 1).select("id", name, draw.integer("age", 18, 65).alias("age"))
     age, offset = F.col("age"), Draws(F.col("name"), seed).integer("offset", -5_000, 9_999)
     street = _words(F.lit("ул."), draw.choice("street", STREETS), draw.integer("house", 1, 300))
     return persons.withColumns(

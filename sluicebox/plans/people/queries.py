@@ -30,7 +30,9 @@ def people_input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, checks.gate_rows(results), f"check_no int, {checks.GATE_COLUMNS}")
 
 
-def people_transform(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
+def people_transform(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """Everybody with their bands and city, exported as CSV."""
     work = work or Workspace.scratch(spark)
     return export_csv(categorize(_people(spark, data_dir)), work.path("processed.csv"))
@@ -66,7 +68,9 @@ def department_stats_json(
     return read_json(spark, path, statistics.schema)
 
 
-def department_files(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
+def department_files(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """Split the file by department, redo the largest as a retry would, and total every output."""
     folder = (work or Workspace.scratch(spark)).path("departments")
     people = _people(spark, data_dir)
@@ -110,10 +114,13 @@ def generate_people(
     return export_csv(invented, work.path("generated_people.csv"))
 
 
-def csv_json_compare(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
+def csv_json_compare(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """The rows that come out differently from a trip through CSV and one through JSON."""
     work = work or Workspace.scratch(spark)
-    people, as_csv, as_json = _people(spark, data_dir), work.path("people.csv"), work.path("people.json")
+    people = _people(spark, data_dir)
+    as_csv, as_json = work.path("people.csv"), work.path("people.json")
     concurrently(spark, lambda: write_csv(people, as_csv), lambda: write_json(people, as_json))
     return exports.compare_branches(spark, as_csv, as_json).differences
 

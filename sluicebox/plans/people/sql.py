@@ -59,7 +59,9 @@ SELECT * FROM summary
 
 SUMMARY_LINES = f"""
 WITH {_PROCESSED}, kept AS (FROM processed), {_SUMMARY_OF_KEPT},
-ranking AS (SELECT string_agg(printf('''%s'': %d', city, n), ', ' ORDER BY n DESC, city) FROM cities),
+ranking AS (
+    SELECT string_agg(printf('''%s'': %d', city, n), ', ' ORDER BY n DESC, city) FROM cities
+),
 report AS (
     SELECT [
         'Сводка по обработанным данным:',
@@ -153,8 +155,10 @@ FROM ranked WHERE repeated_id OR impossible_experience OR salary_outlier
 
 BRANCH_DIFFERENCES = f"""
 SELECT * FROM (
-    SELECT * EXCLUDE (is_csv), {count_if("is_csv")} AS csv_rows, {count_if("NOT is_csv")} AS json_rows
-    FROM (SELECT {_AS_READ_FROM_CSV}, true AS is_csv FROM people UNION ALL SELECT *, false FROM people)
+    SELECT * EXCLUDE (is_csv), {count_if("is_csv")} AS csv_rows,
+           {count_if("NOT is_csv")} AS json_rows
+    FROM (SELECT {_AS_READ_FROM_CSV}, true AS is_csv FROM people
+          UNION ALL SELECT *, false FROM people)
     GROUP BY ALL
 )
 WHERE csv_rows != json_rows

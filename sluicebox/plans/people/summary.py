@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sluicebox.execution import checkpoint
 from sluicebox.functions.numbers import format_fixed
 from sluicebox.operators.combine import side_by_side
-from sluicebox.sources.reports import render_lines, write_text_report
+from sluicebox.sources.reports import write_figures
 
 BAND_COUNTS = {
     "high_salary_count": "salary_category = 'High'",
@@ -40,7 +40,8 @@ def summarize(processed: DataFrame, cities: int = 5) -> DataFrame:
     The rows are read once, into totals per city, from which both parts follow.
     """
     sums = ["count(*) AS people"]
-    sums += [f"{how}({name}) AS {name}_{how}" for name in ("salary", "age") for how in ("sum", "count")]
+    for name in ("salary", "age"):
+        sums += [f"sum({name}) AS {name}_sum", f"count({name}) AS {name}_count"]
     sums += [f"count_if({member}) AS {name}" for name, member in BAND_COUNTS.items()]
     by_city = checkpoint(processed.groupBy("city").agg(*map(F.expr, sums)))
     overall = by_city.selectExpr(
@@ -63,7 +64,7 @@ def write_summary(summary: DataFrame, path: str) -> DataFrame:
         return F.coalesce(format_fixed(F.col(name)), F.lit("nan"))
 
     entries = F.zip_with(
-        "top_cities", "top_city_counts", lambda city, count: F.format_string("'%s': %s", city, count)
+        "top_cities", "top_city_counts", lambda city, rows: F.format_string("'%s': %s", city, rows)
     )
     printable = summary.withColumns(
         {
@@ -72,7 +73,7 @@ def write_summary(summary: DataFrame, path: str) -> DataFrame:
             "top_cities": F.array_join(entries, ", "),
         }
     )
-    return write_text_report(render_lines(printable, SUMMARY_LINES), path)
+    return write_figures(printable, SUMMARY_LINES, path)
 
 
 def salaries_by_age(processed: DataFrame) -> DataFrame:

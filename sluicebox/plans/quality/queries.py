@@ -5,16 +5,15 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.execution import concurrently
 from sluicebox.operators import checks
 from sluicebox.operators.combine import stack
 from sluicebox.operators.profile import count_values
 from sluicebox.plans.orders.queries import ledger_table
 from sluicebox.plans.quality.routing import QUALIFYING_ROWS, route_inputs
 from sluicebox.plans.quality.suite import NO_LOW_AMOUNT, check_orders_table, suite_report
+from sluicebox.plans.sales.queries import land_shop
 from sluicebox.sources import catalog
 from sluicebox.sources.datasets import read_dataset
-from sluicebox.sources.delimited import write_csv
 from sluicebox.workspace import Workspace
 
 # The input files and the column that ought to identify each of their rows.
@@ -53,12 +52,7 @@ def quality_suite_run_all(
 def quality_route(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Land customers and orders as CSV, and route those that are fit to their branches."""
     work = work or Workspace.scratch(spark)
-
-    def land(name: str) -> None:
-        write_csv(read_dataset(spark, data_dir, f"shop_{name}"), work.path(f"sales_input/{name}.csv"))
-
-    concurrently(spark, *[functools.partial(land, name) for name in QUALIFYING_ROWS])
-    return route_inputs(spark, work.path("sales_input"), work.path("routed"))
+    return route_inputs(spark, land_shop(work, data_dir, QUALIFYING_ROWS), work.path("routed"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Deciding which of the sales inputs are fit to be processed."""
 
-import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.execution import concurrently, small_frame
+from sluicebox.execution import for_each, small_frame
 from sluicebox.plans.sales.model import INPUT_SCHEMAS
 from sluicebox.sources.delimited import read_csv
 from sluicebox.sources.reports import write_json
@@ -36,12 +35,13 @@ def route_inputs(
 
     def route(name: str) -> tuple[str, bool, int, int]:
         rows = read_csv(spark, f"{input_dir}/{name}.csv", INPUT_SCHEMAS[name])
-        total, qualifying = rows.selectExpr("count(*)", f"count_if({QUALIFYING_ROWS[name]})").first()
+        counts = rows.selectExpr("count(*)", f"count_if({QUALIFYING_ROWS[name]})")
+        total, qualifying = counts.first()
         if qualifying:
             (process or store)(name, rows)
         return f"process_{name}_branch", qualifying > 0, total, qualifying
 
-    routes = concurrently(spark, *[functools.partial(route, name) for name in QUALIFYING_ROWS])
+    routes = list(for_each(spark, QUALIFYING_ROWS, route).values())
     routes.append((FALLBACK_ROUTE, not any(selected for _, selected, *_ in routes), None, None))
     schema = "route string, selected boolean, row_count bigint, qualifying_rows bigint"
     record = small_frame(spark, routes, schema)

@@ -11,15 +11,18 @@ def suite_results(rows: str, exists: bool = True, fits: bool = True, gated: bool
         VALUES (1, 'table_exists', {int(not exists)}), (2, 'schema', {int(not fits)}),
                (3, 'has_rows', (SELECT (count(*) = 0)::BIGINT FROM target)),
                (4, 'no_duplicates',
-                (SELECT count(*) FROM (SELECT 1 FROM target GROUP BY order_id HAVING count(*) > 1))),
+                (SELECT count(*)
+                 FROM (SELECT 1 FROM target GROUP BY order_id HAVING count(*) > 1))),
                (4, 'amount', (SELECT count(*) FROM target WHERE amount < 0.01))
     ),
     run AS (
         SELECT check_name,
-               if({gated} AND stage > min(stage) FILTER (found > 0) OVER (), NULL, found) AS violations
+               if({gated} AND stage > min(stage) FILTER (found > 0) OVER (), NULL, found)
+                   AS violations
         FROM checks
     )
-    SELECT check_name, if(violations IS NULL, 'skipped', {verdict("violations")}) AS status, violations
+    SELECT check_name, if(violations IS NULL, 'skipped', {verdict("violations")}) AS status,
+           violations
     FROM (FROM run UNION ALL SELECT 'summary', {count_if("violations > 0")} FROM run)
     """
 

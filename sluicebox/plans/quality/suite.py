@@ -1,11 +1,10 @@
 """The quality suite of the stored orders table."""
 
-import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.execution import concurrently, small_frame
+from sluicebox.execution import for_each, small_frame
 from sluicebox.operators import checks
 from sluicebox.operators.checks import CheckResult, HasRows, HasSchema, RowCheck, UniqueKey
 from sluicebox.operators.combine import stack
@@ -39,9 +38,8 @@ def check_orders_table(
 
 def check_orders_tables(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     """The gated :func:`suite_report` of every ``target`` table; no failure stops another's run."""
-    runs = [functools.partial(check_orders_table, spark, table) for table in tables.values()]
-    reports = [suite_report(spark, results) for results in concurrently(spark, *runs)]
-    return stack(dict(zip(tables, reports, strict=True)), "target")
+    runs = for_each(spark, tables, lambda target: check_orders_table(spark, tables[target]))
+    return stack({target: suite_report(spark, run) for target, run in runs.items()}, "target")
 
 
 def require_sound_orders_table(spark: SparkSession, table: str) -> None:

@@ -29,12 +29,12 @@ def weigh_orders(sales: Sales) -> DataFrame:
 
 
 def sales_metrics(sales: Sales) -> DataFrame:
-    """One row: order and revenue totals, distinct ids, and the best customer and product by name."""
+    """One row: orders, revenue, distinct ids, and the best customer and product by name."""
     weighted = weigh_orders(sales)
     by_customer, by_product = concurrently(
         weighted.sparkSession,
-        lambda: checkpoint(_totals(weighted, ["customer_id"], "product_copies")),
-        lambda: checkpoint(_totals(weighted, ["product_id", "product_copies"], "customer_copies")),
+        lambda: _totals(weighted, ["customer_id"], "product_copies"),
+        lambda: _totals(weighted, ["product_id", "product_copies"], "customer_copies"),
     )
     overall = by_product.selectExpr(
         "coalesce(sum(order_rows * product_copies), 0) AS total_orders",
@@ -74,16 +74,16 @@ def largest_orders(sales: Sales, count: int = 3) -> DataFrame:
     order = [F.desc("amount"), *map(F.asc_nulls_last, rank[1:])]
     priced = sales.orders.where("amount IS NOT NULL")
     leaders = priced.select(*rank).orderBy(*order).limit(count)
-    rows = checkpoint(join_on(priced, F.broadcast(leaders), rank, "left_semi", nulls_match=True))
-
-    def names(dimension: DataFrame, key: str, name: str) -> DataFrame:
-        wanted = join_on(dimension.select(key, name), rows.select(key).distinct(), [key], "left_semi", True)
-        return top_per_group(wanted, [key], count, [F.asc_nulls_last(name)]).drop("place")
-
-    customers = names(sales.customers, "customer_id", "name")
-    products = names(sales.products, "product_id", "product_name")
-    named = join_on(rows, customers, ["customer_id"], "left", nulls_match=True)
-    named = join_on(named, products, ["product_id"], "left", nulls_match=True)
+    tied = join_on(priced, F.broadcast(leaders), rank, "left_semi", nulls_match=True)
+    named = rows = checkpoint(top_per_group(tied, tied.columns, count, rank).drop("place"))
+    for dimension, key, name in (
+        (sales.customers, "customer_id", "name"),
+        (sales.products, "product_id", "product_name"),
+    ):
+        ids = rows.select(key).distinct()
+        wanted = lookup(dimension.select(key, name), ids, [key], "left_semi", nulls_match=True)
+        names = top_per_group(wanted, [key], count, [F.asc_nulls_last(name)]).drop("place")
+        named = join_on(named, names, [key], "left", nulls_match=True)
     shown = named.select("order_id", "order_date", "name", "product_name", "amount")
     return top_rows(shown, count, [*order, *map(F.asc_nulls_last, ["name", "product_name"])])
 
@@ -114,7 +114,8 @@ def spending_by_customer(orders: DataFrame, customers: DataFrame, weight: str =
 
 def revenue_by_product(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders and revenue for every product name, with ``is_top`` marking the best seller."""
-    totals = checkpoint(_by_name(_totals(orders, ["product_id"]), products, "product_id", "product_name"))
+    by_id = _totals(orders, ["product_id"])
+    totals = checkpoint(_by_name(by_id, products, "product_id", "product_name"))
     best = _best(totals, "product_name").select("product_name").scalar()
     return totals.select(
         "product_name", "order_rows", "revenue", (F.col("product_name") == best).alias("is_top")
@@ -132,17 +133,18 @@ def orders_by_category_and_month(orders: DataFrame, products: DataFrame) -> Data
 
 
 def _totals(orders: DataFrame, keys: list[str], weight: str = "1L") -> DataFrame:
-    return orders.groupBy(*keys).agg(
+    totals = orders.groupBy(*keys).agg(
         F.expr(f"sum({weight}) AS order_rows"),
         F.expr(f"sum(nvl2(amount, {weight}, 0)) AS priced_orders"),
         F.expr(f"coalesce(sum(amount * {weight}), 0) AS revenue"),
     )
+    return checkpoint(totals)
 
 
 def _by_name(totals: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
     """Credit an id's totals to every dimension row that has it, and add them up per name."""
     named = dimension.select(key, name).where(F.col(name).isNotNull())
-    credited = join_on(named, totals, [key], "inner", nulls_match=True)
+    credited = lookup(named, totals, [key], "inner", nulls_match=True)
     figures = ("order_rows", "priced_orders", "revenue")
     return credited.groupBy(name).agg(*[F.expr(f"sum({figure}) AS {figure}") for figure in figures])
 

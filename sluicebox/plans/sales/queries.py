@@ -1,13 +1,12 @@
 """The sales jobs on a dataset's ``shop_orders``, ``shop_customers`` and ``shop_products``."""
 
-import functools
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.execution import concurrently, small_frame
+from sluicebox.execution import for_each, small_frame
 from sluicebox.functions.numbers import sum_or_zero
 from sluicebox.functions.parsing import parse_month
 from sluicebox.operators import checks, profile, sketches
@@ -34,16 +33,22 @@ def read_sales(spark: SparkSession, data_dir: str) -> Sales:
     return Sales(*(read_shop(spark, data_dir, name) for name in INPUT_SCHEMAS))
 
 
-def sales_report(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
-    """Land the three inputs as CSV, run the whole sales job on them and return its metrics."""
-    work = work or Workspace.scratch(spark)
+def land_shop(work: Workspace, data_dir: str, names: Collection[str] = tuple(INPUT_SCHEMAS)) -> str:
+    """Write the dataset's sales inputs as CSV, and return their folder."""
+    spark, folder = work.spark, work.path("sales_input")
 
     def land(name: str) -> None:
-        write_csv(read_shop(spark, data_dir, name), work.path(f"sales_input/{name}.csv"))
+        write_csv(read_shop(spark, data_dir, name), f"{folder}/{name}.csv")
+
+    for_each(spark, names, land)
+    return folder
+
 
-    concurrently(spark, *[functools.partial(land, name) for name in INPUT_SCHEMAS])
+def sales_report(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
+    """Land the three inputs as CSV, run the whole sales job on them and return its metrics."""
+    work = work or Workspace.scratch(spark)
     table = work.table("customer_orders")
-    return job.run_sales_job(spark, work.path("sales_input"), work.path("sales"), table)
+    return job.run_sales_job(spark, land_shop(work, data_dir), work.path("sales"), table)
 
 
 def sales_input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +79,9 @@ def load_enriched_orders(
     return spark.table(table)
 
 
-def sales_report_text(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
+def sales_report_text(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """The lines of the summary report over all orders, unvalidated."""
     work = work or Workspace.scratch(spark)
     figures = metrics.sales_metrics(read_sales(spark, data_dir))
@@ -147,18 +154,17 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_extract(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Copy the three CSV sources to a landing area, with control figures from every copy."""
     work = work or Workspace.scratch(spark)
+    sources = land_shop(work, data_dir)
 
     def extract(name: str) -> DataFrame:
-        source, copy = work.path(f"sales_input/{name}.csv"), work.path(f"extracted/{name}.csv")
-        write_csv(read_shop(spark, data_dir, name), source)
-        extracted = extract_csv(spark, source, copy, INPUT_SCHEMAS[name])
-        figures = profile.count_rows(read_csv(spark, copy, INPUT_SCHEMAS[name]))
-        return figures.selectExpr(
-            f"{extracted}L AS rows_extracted", "row_count AS rows_in_copy", "distinct_rows", "missing_values"
+        copy, schema = work.path(f"extracted/{name}.csv"), INPUT_SCHEMAS[name]
+        extracted = extract_csv(spark, f"{sources}/{name}.csv", copy, schema)
+        return profile.count_rows(read_csv(spark, copy, schema)).selectExpr(
+            f"{extracted}L AS rows_extracted", "row_count AS rows_in_copy", "* EXCEPT (row_count)"
         )
 
-    copies = concurrently(spark, *[functools.partial(extract, name) for name in INPUT_SCHEMAS])
-    return stack({f"shop_{name}": copy for name, copy in zip(INPUT_SCHEMAS, copies, strict=True)}, "table_name")
+    copies = for_each(spark, INPUT_SCHEMAS, extract)
+    return stack({f"shop_{name}": figures for name, figures in copies.items()}, "table_name")
 
 
 def csv_batch_sink(

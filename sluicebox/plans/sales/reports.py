@@ -1,16 +1,16 @@
-"""The two text reports of the sales job. Their readers expect this Russian wording to the letter."""
+"""The sales job's two text reports. The summary's readers expect its wording to the letter."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.execution import concurrently, small_frame
+from sluicebox.execution import checkpoint, concurrently, small_frame
 from sluicebox.functions.numbers import format_fixed
 from sluicebox.functions.text import fill_template
 from sluicebox.operators.combine import stack
 from sluicebox.operators.ranking import number_rows
 from sluicebox.plans.sales import metrics
 from sluicebox.plans.sales.model import Sales
-from sluicebox.sources.reports import render_lines, write_text_report
+from sluicebox.sources.reports import write_figures, write_lines
 
 RULE = "=" * 30
 
@@ -42,7 +42,7 @@ def write_summary_report(sales_metrics: DataFrame, path: str) -> DataFrame:
     """Write the row of :func:`metrics.sales_metrics` as labelled lines, and return them."""
     printable = sales_metrics.fillna(0, ["top_customer_spending", "top_product_revenue"])
     printable = printable.withColumn("avg_order_value", format_fixed(F.col("avg_order_value")))
-    return write_text_report(render_lines(printable, SUMMARY_LINES), path)
+    return write_figures(printable, SUMMARY_LINES, path)
 
 
 def write_detail_report(sales: Sales, path: str) -> DataFrame:
@@ -64,11 +64,12 @@ def write_detail_report(sales: Sales, path: str) -> DataFrame:
     headings = small_frame(spark, frame, "section string, line_no long, line string")
     section_no = F.array_position(F.lit(["title", *DETAIL_HEADINGS]), F.col("section"))
     lines = body.unionByName(headings, allowMissingColumns=True)
-    return write_text_report(lines, path, [section_no, "line_no"]).where("line_no > 0")
+    write_lines(lines, path, [section_no, "line_no"])
+    return body
 
 
 def _top_order_lines(sales: Sales) -> DataFrame:
-    orders = metrics.largest_orders(sales).withColumnRenamed("place", "line_no")
+    orders = checkpoint(metrics.largest_orders(sales)).withColumnRenamed("place", "line_no")
     line = "{order_id}: {amount} ({order_date}, {name}, {product_name})"
     return _section(orders, "order_id", "amount", line)
 

@@ -13,7 +13,8 @@ from sluicebox.functions.sql import (
 def _joined(orders: str = "true", customers: str = "true") -> str:
     return f"""
 joined AS (
-    SELECT o.order_id, o.customer_id, o.product_id, o.amount, nullif(o.order_date, '') AS order_date,
+    SELECT o.order_id, o.customer_id, o.product_id, o.amount,
+           nullif(o.order_date, '') AS order_date,
            nullif(c.name, '') AS name, nullif(c.email, '') AS email,
            nullif(c.join_date, '') AS join_date, nullif(p.product_name, '') AS product_name,
            nullif(p.category, '') AS category, p.base_price, o.amount AS total_spent,

@@ -1,12 +1,11 @@
 """Setting up the three school tables, with their lengths, keys and foreign keys enforced."""
 
-import dataclasses
-import functools
 from collections.abc import Mapping
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 
-from sluicebox.execution import concurrently, small_frame
+from sluicebox.execution import for_each, small_frame
 from sluicebox.operators.constraints import load_with_constraints
 from sluicebox.spec import TableSpec
 
@@ -50,12 +49,11 @@ def load_school(
     spark = sources["students"].sparkSession
 
     def load(name: str, **parents: str) -> tuple:
-        audit = load_with_constraints(
-            sources[name], f"{database}.{name}", TABLES[name], f"{quarantine_dir}/{name}", parents, strict
-        )
-        return name, *dataclasses.astuple(audit)
+        table, quarantine = f"{database}.{name}", f"{quarantine_dir}/{name}"
+        rows, spec = sources[name], TABLES[name]
+        return name, *astuple(load_with_constraints(rows, table, spec, quarantine, parents, strict))
 
-    audits = concurrently(spark, *[functools.partial(load, name) for name in ("students", "courses")])
+    audits = list(for_each(spark, ["students", "courses"], load).values())
     audits.append(
         load("enrollments", student_id=f"{database}.students", course_id=f"{database}.courses")
     )

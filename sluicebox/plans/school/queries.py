@@ -18,10 +18,8 @@ def school_database_load(
     tables = {name: work.table(name) for name in TABLES}
     counts = load_school(sources, work.database, work.path("rejected_school_rows"))
     load_school(sources, work.database, work.path("rejected_school_rows"))
-    stored = {
-        name: spark.table(table).selectExpr("count(*) AS rows_stored") for name, table in tables.items()
-    }
-    return counts.join(stack(stored, "table_name"), "table_name")
+    stored = {name: spark.table(table).groupBy().count() for name, table in tables.items()}
+    return counts.join(stack(stored, "table_name").toDF("table_name", "rows_stored"), "table_name")
 
 
 def course_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ def grades_by_course(courses: DataFrame, enrollments: DataFrame) -> DataFrame:
     return courses.select("course_id", "course_name").join(counts, "course_id", "left").fillna(0)
 
 
-def credits_by_student(students: DataFrame, enrollments: DataFrame, courses: DataFrame) -> DataFrame:
+def credits_by_student(
+    students: DataFrame, enrollments: DataFrame, courses: DataFrame
+) -> DataFrame:
     """For every student: the known courses taken, their credits, and the latest enrollment date.
 
     A course that was taken twice counts once.

@@ -13,7 +13,5 @@ def group_signups(signups: DataFrame) -> DataFrame:
     People change their email and their phone in turn, so a shared email or phone links two signups,
     and a group is everything that a chain of links reaches.
     """
-    contacts = signups.select(
-        "signup_no", email_key(F.col("email")).alias("email"), phone_key(F.col("phone")).alias("phone")
-    )
-    return link_rows(contacts, "signup_no", ["email", "phone"])
+    keys = {"email": email_key(F.col("email")), "phone": phone_key(F.col("phone"))}
+    return link_rows(signups.withColumns(keys), "signup_no", list(keys))

@@ -8,7 +8,7 @@ from sluicebox.functions.numbers import format_fixed, rounded_mean
 from sluicebox.functions.text import fill_template
 from sluicebox.sources import catalog
 from sluicebox.sources.delimited import CsvFormat, export_csv
-from sluicebox.sources.reports import write_text_report
+from sluicebox.sources.reports import write_lines
 
 # The labels that the export's readers match on: the first ends in a space, and the second starts
 # with a Latin C.
@@ -38,11 +38,13 @@ def report_age_distribution(students: DataFrame, path: str) -> DataFrame:
     mean_age = "unknown" if totals["mean_age"] is None else f"{totals['mean_age']:.2f}"
     opening = [(1, f"Students: {totals['students']}"), (2, f"Mean age: {mean_age}")]
     head = small_frame(students.sparkSession, opening, "part int, line string")
-    printable = distribution.withColumns(
-        {"shown": F.expr("nvl(string(age), 'unknown')"), "percent": format_fixed(F.col("share") * 100)}
+    printable = distribution.select(
+        "*",
+        F.expr("nvl(string(age), 'unknown') AS shown"),
+        format_fixed(F.col("share") * 100).alias("percent"),
     )
     line = fill_template("Age {shown}: {student_count} ({percent}%)").alias("line")
     body = printable.select(F.lit(3).alias("part"), "age", line)
     lines = body.unionByName(head, allowMissingColumns=True)
-    write_text_report(lines, path, ["part", F.asc_nulls_last("age")])
+    write_lines(lines, path, ["part", F.asc_nulls_last("age")])
     return distribution

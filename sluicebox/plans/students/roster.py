@@ -60,7 +60,8 @@ def insert_signups(
         loading.truncate_keeping_ids(spark, table, ROSTER.key)
     taken = screened.accepted
     if unique is not None:
-        taken = loading.without_conflicts(taken, catalog.read_table(spark, table), unique, ["signup_no"])
+        stored = catalog.read_table(spark, table)
+        taken = loading.without_conflicts(taken, stored, unique, ["signup_no"])
     defaults = {"created_at": clock_time(loaded_at)}
     inserted = loading.insert_with_ids(taken, table, ROSTER.key, ["signup_no"], defaults)
 

@@ -8,16 +8,15 @@ fitting AS (
     WHERE greatest(length(name), length(email), 0) <= 100 AND coalesce(length(phone), 0) <= 15
 )"""
 
-_EMAIL_KEY = f"""
-    nullif(nullif(translate(trim(email, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
-                  ''), 'none@campus.example')"""
+_LOWER_EMAIL = f"translate(email, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_EMAIL_KEY = f"nullif(nullif(trim({_LOWER_EMAIL}, ' '), ''), 'none@campus.example')"
 
 
 def _numbered_signups(loaded_at: str) -> str:
     return f"""
     WITH {_FITTING}
-    SELECT (SELECT coalesce(max(id), 0) FROM student_roster) + row_number() OVER (ORDER BY signup_no)
-               AS id,
+    SELECT (SELECT coalesce(max(id), 0) FROM student_roster)
+               + row_number() OVER (ORDER BY signup_no) AS id,
            name, age, TIMESTAMP '{loaded_at}' AS created_at, email, phone, registration_date
     FROM fitting
     """

@@ -68,8 +68,8 @@ def seed_table(rows: DataFrame, table: str, spec: TableSpec) -> str:
 def replace_partition(rows: DataFrame, table: str, column: str, value: int) -> DataFrame:
     """Make ``rows`` the partition ``column = value`` of a table, and return that partition."""
     spark = rows.sparkSession
-    statement = f"INSERT OVERWRITE {table} PARTITION ({column} = {value:d}) BY NAME SELECT * FROM {{rows}}"
-    spark.sql(statement, rows=rows)
+    partition = f"{table} PARTITION ({column} = {value:d})"
+    spark.sql(f"INSERT OVERWRITE {partition} BY NAME SELECT * FROM {{rows}}", rows=rows)
     return read_table(spark, table).where(F.col(column) == value)
 
 
@@ -142,7 +142,7 @@ def table_property(spark: SparkSession, table: str, key: str) -> str | None:
 
 
 def set_table_property(spark: SparkSession, table: str, key: str, value: str) -> None:
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES (:key = :value)", {"key": key, "value": value})
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES (? = ?)", [key, value])
 
 
 def new_version(spark: SparkSession, table: str) -> str:

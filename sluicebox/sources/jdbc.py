@@ -76,7 +76,9 @@ class Database:
             log.warning("%s holds %d rows instead of %d", table, stored, expected)
         raise DataQualityError(f"{table} does not hold the {expected} rows that were written")
 
-    def _bounds(self, spark: SparkSession, table: str, column: str) -> tuple[int | None, int | None]:
+    def _bounds(
+        self, spark: SparkSession, table: str, column: str
+    ) -> tuple[int | None, int | None]:
         quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         name = quote + column + quote
         text = f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}"

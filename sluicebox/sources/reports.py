@@ -10,23 +10,23 @@ from sluicebox.execution import checkpoint
 from sluicebox.functions.text import fill_template
 
 
-def render_lines(metrics: DataFrame, templates: Sequence[str]) -> DataFrame:
-    """Turn one row of metrics into ``(line_no, line)`` rows, one per ``{column}`` template."""
-    lines = F.array(*map(fill_template, templates))
-    exploded = metrics.select(F.posexplode(lines).alias("index", "line"))
-    return exploded.select((F.col("index") + 1).alias("line_no"), "line")
+def write_figures(figures: DataFrame, templates: Sequence[str], path: str) -> DataFrame:
+    """Replace a UTF-8 report with one row of figures, as a line per ``{column}`` template.
 
+    Returns the ``(line_no, line)`` rows that were written.
+    """
+    filled = F.posexplode(F.array(*map(fill_template, templates))).alias("index", "line")
+    lines = checkpoint(figures.select(filled).selectExpr("index + 1 AS line_no", "line"))
+    lines.select("line").write.mode("overwrite").text(path)
+    return lines
 
-def write_text_report(
-    lines: DataFrame, path: str, order_by: Sequence[Column | str] = ("line_no",)
-) -> DataFrame:
-    """Replace a UTF-8 report with the ``line`` column, and return the rows that were written.
+
+def write_lines(lines: DataFrame, path: str, order_by: Sequence[Column | str]) -> None:
+    """Replace a UTF-8 report of any length with the ``line`` column, in the given order.
 
     A long report is spread over several files, which give the lines in order when read by name.
     """
-    lines = checkpoint(lines)
     lines.orderBy(*order_by).select("line").write.mode("overwrite").text(path)
-    return lines
 
 
 def write_json(rows: DataFrame, path: str) -> None:

@@ -77,7 +77,11 @@ def ingest_continuously(
 
 
 def track_status(
-    deliveries: DataFrame, table: str, state_dir: str, every: str | None = None, publish_every: int = 10
+    deliveries: DataFrame,
+    table: str,
+    state_dir: str,
+    every: str | None = None,
+    publish_every: int = 10,
 ) -> DataFrame:
     """Keep a row per order in ``table``, from a stream of batch rows; return the current statuses.
 
@@ -123,9 +127,11 @@ def total_by_hour(
         counted = history.parquet(journal).where(F.col("epoch") < epoch)
         resent = lookup(counted, arrived.select("order_id"), ["order_id"], "left_semi")
         previous = resent.groupBy("order_id").agg(F.min("sent").alias("replaced"))
-        firsts = arrived.join(previous, "order_id", "left").where("replaced IS NULL OR sent < replaced")
+        firsts = arrived.join(previous, "order_id", "left")
+        firsts = firsts.where("replaced IS NULL OR sent < replaced")
         changes = materialize(firsts, f"{journal}/epoch={epoch}").selectExpr(
-            """stack(2, sent.hour_start, 1L, sent.amount, replaced.hour_start, -1L, -replaced.amount)
+            """stack(2, sent.hour_start, 1L, sent.amount,
+                        replaced.hour_start, -1L, -replaced.amount)
                AS (hour_start, order_count, revenue)"""
         )
         totals.add(changes.where("hour_start IS NOT NULL"), epoch)

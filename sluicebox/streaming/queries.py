@@ -1,4 +1,4 @@
-"""The streaming jobs on a dataset's tables. Each takes all that has arrived and returns its table."""
+"""The streaming jobs on a dataset's tables. Each takes all that has arrived, then returns."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -62,11 +62,13 @@ def monitor_quality(
         if isinstance(check, RowCheck)
     ]
     counts = orders.groupBy(day).agg(F.count("*").alias("row_count"), *failures)
-    judged = counts.withColumn("verdict", verdict(*FAILURE_COUNTS.values()))
+    verdicts = counts.withColumn("verdict", verdict(*FAILURE_COUNTS.values()))
 
-    columns = [f"{name} {sql_type}" for name, sql_type in judged.dtypes]
+    columns = [f"{name} {sql_type}" for name, sql_type in verdicts.dtypes]
     catalog.create_table(orders.sparkSession, table, TableSpec.of(*columns))
-    run_stream(judged, lambda rows, _: catalog.replace_rows(rows, table), state_dir, every, "complete")
+    run_stream(
+        verdicts, lambda rows, _: catalog.replace_rows(rows, table), state_dir, every, "complete"
+    )
     return catalog.read_table(orders.sparkSession, table)
 
 

@@ -15,7 +15,8 @@ from tests.support import dataset
 
 TEXTS = [
     *(None, "", " ", "NA", "null", "Ann", "ann", " Ann ", "Ёж", "é", "é", "～", "😀"),
-    *('"', '""', 'a "b", c', "a;b", "back\\", '\\"', "two\nlines", "cr\rlf\r\n", "#x", "100%", "a/b"),
+    *('"', '""', 'a "b", c', "a;b", "back\\", '\\"', "two\nlines", "cr\rlf\r\n"),
+    *("#x", "100%", "a/b"),
     *(" Old Town", "\tO'Hare 5", "{x}", "\x00", "я" * 100, "x" * 101, "😀" * 50, "y" * 51),
 ]
 DAYS = [
@@ -48,7 +49,7 @@ SOUND_LINES = [
     *("0,2,,nobody,1,1", "1,4,Cy,female,1,1", '0,1,"' + 'a""' * 3000 + '",male,1,1'),
 ]
 UNSOUND_LINES = [
-    *("", " ", "1,1", "1,1,A,male,1,1,", '1,1,A"b,male,1,1', '1,1,"Ab"c,male,1,1', '1,1,"open,male'),
+    *("", " ", "1,1", "1,1,A,male,1,1,", '1,1,A"b,male,1,1', '1,1,"Ab"c,male,1,1', '1,"open'),
     *('NA,"N/A",null,male,#N/A N/A,""', "2,1.0,Di,male,1e1,.5", "1,1,Ed,male,1,99999999.995"),
     *("Survived,Pclass,Name,Sex,Age,Fare", "1,pclass,Flo,female,1,9223372036854775808"),
 ]
@@ -69,7 +70,8 @@ def write_awkward(folder, seed=0):
     ages = [None, 15, 16, 29, 30, 49, 50, 100, 101]
     salaries = [None, 19_999, 20_000, 49_999, 50_000, 69_999, 70_000, 150_000, 900_000]
     experience = [None, -1, 0, 2, 3, 4, 6, 7, 48, 49]
-    emails = EMAILS + [f"{case}{n}@x.test{pad}" for case in "aA" for n in range(25) for pad in ("", " ")]
+    spellings = ("a{}@x.test", "a{}@x.test ", "A{}@x.test", "A{}@x.test ")
+    emails = EMAILS + [spelling.format(n) for spelling in spellings for n in range(25)]
     phones = PHONES + [layout.format(n) for layout in ("+7({})", "7-{}") for n in range(60)]
     clocks, dates = [None, *CLOCKS], [None, date(2024, 9, 1), date(1, 1, 1), date(2025, 2, 3)]
     parents = [None, *range(-5, 60)]
@@ -85,7 +87,9 @@ def write_awkward(folder, seed=0):
         ),
         order_ledger=keyed(30, CLOCKS, [1, 2], prices, STATUSES),
         order_batches=_batches(rng),
-        student_roster=keyed(40, TEXTS[:-3], ages, clocks, emails[:7] + emails[8:], phones[7:], clocks),
+        student_roster=keyed(
+            40, _up_to(100, TEXTS), ages, clocks, _up_to(100, emails), _up_to(15, phones), clocks
+        ),
         student_signups=keyed(60, TEXTS, ages, emails, phones, clocks),
         students=keyed(20, TEXTS, TEXTS, TEXTS, dates, ages),
         courses=keyed(20, TEXTS, TEXTS, [None, 0, 3, 6]),
@@ -102,6 +106,10 @@ def write_empty(folder):
     _write(folder, **dict.fromkeys(tables.split(), []))
 
 
+def _up_to(length, texts):
+    return [text for text in texts if len(text or "") <= length]
+
+
 def _batches(rng):
     """Short batches over a sliding range of ids, so that each one's fate hangs on those before."""
     names = [f"orders_{n:02}.csv" for n in range(30)] + ["a b+c%41.csv", "x/y=z:1", "_пачка.csv"]
@@ -121,6 +129,7 @@ def _batches(rng):
         lines.append(line(f"orders_{at % 4:02}_flawed.csv", at + 1, rng.randrange(40)))
         lines[-1][column] = value
     lines.append(["orders_blank.csv", 1, None, None, None, None, None])
+    lines += [["orders_again.csv", 99 - at, *rest] for name, at, *rest in lines if name == names[5]]
     rng.shuffle(lines)
     return lines
 
@@ -128,7 +137,7 @@ def _batches(rng):
 def _manifests(rng):
     files = {"sound 1.csv": SOUND_LINES * 2, "sound/2.csv": SOUND_LINES[:3]}
     files |= {f"unsound_{n}.csv": [SOUND_LINES[0], line] for n, line in enumerate(UNSOUND_LINES)}
-    lines = [[name, 5 * at + 5 - at % 2, text] for name in files for at, text in enumerate(files[name])]
+    lines = [[name, 3 * at, text] for name in files for at, text in enumerate(files[name], 1)]
     rng.shuffle(lines)
     return lines
 

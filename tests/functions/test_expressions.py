@@ -37,7 +37,9 @@ def test_format_fixed_prints_as_python_does(evaluate, values):
     assert evaluate(numbers.format_fixed, values, "double") == [f"{v:.2f}" for v in values]
 
 
-@pytest.mark.parametrize("values", [[21] * 200 + [22], [1] + [0] * 7, [-1] + [0] * 7, [2**31 - 1] * 3])
+@pytest.mark.parametrize(
+    "values", [[21] * 200 + [22], [1] + [0] * 7, [-1] + [0] * 7, [2**31 - 1] * 3]
+)
 def test_rounded_mean_rounds_once(frame, values):
     exact = (Decimal(sum(values)) / len(values)).quantize(Decimal("0.01"), ROUND_HALF_UP)
     assert frame("n int", zip([*values, None])).agg(numbers.rounded_mean("n")).first()[0] == exact

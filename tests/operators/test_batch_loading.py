@@ -22,7 +22,8 @@ def loader(spark, frame, work):
 def plan(frame, loader):
     def plan_batches(batches):
         rows = [(name, key, name) for name, keys in batches.items() for key in keys]
-        return loader.plan(conform(frame(f"batch_file string, {SPEC.ddl}", rows), SPEC), list(batches))
+        staged = conform(frame(f"batch_file string, {SPEC.ddl}", rows), SPEC)
+        return loader.plan(staged, list(batches))
 
     return plan_batches
 
@@ -38,7 +39,7 @@ def assert_as_if_loaded_in_turn(loader, batches):
         else:
             audit.append((name, "loaded", len(keys), len(new)))
             table |= dict.fromkeys(new, name)
-    assert bag(loader.audit()) == bag(audit)
+    assert bag(loader.audit().drop("cause")) == bag(audit)
     assert bag(catalog.read_table(loader.spark, loader.table)) == bag(table.items())
 
 
@@ -51,8 +52,8 @@ def load(loader, run):
 def test_random_batches(loader, plan, either_join, seed):
     rng = random.Random(seed)
     batches = {
-        f"b{turn:03}": rng.choices([None, *range(turn, turn + 5)], [1, *[6] * 5], k=rng.randrange(5))
-        for turn in range(200)
+        f"b{at:03}": rng.choices([None, *range(at, at + 5)], [1, *[6] * 5], k=rng.randrange(5))
+        for at in range(200)
     }
     load(loader, plan(batches))
     assert_as_if_loaded_in_turn(loader, batches)
@@ -65,7 +66,7 @@ def test_a_chain_in_which_each_batch_repeats_a_key_of_the_one_before(loader, pla
     assert_as_if_loaded_in_turn(loader, batches)
 
 
-@pytest.mark.parametrize("written", [[], [(5, "b")], [(5, "b"), (7, "b")]], ids=["none", "some", "all"])
+@pytest.mark.parametrize("written", [[], [(5, "b")], [(5, "b"), (7, "b")]], ids=len)
 def test_a_stopped_run_ends_as_an_undisturbed_one(frame, loader, plan, written):
     # Planned afresh once key 5 is in the table, batch a would load and bring key 6.
     batches = {"a": [5, 5, 6], "b": [5, 7]}

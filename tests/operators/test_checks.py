@@ -4,7 +4,14 @@ import pytest
 
 from sluicebox.errors import DataQualityError
 from sluicebox.operators import checks
-from sluicebox.operators.checks import ForeignKey, HasColumn, HasRows, HasSchema, RowCheck, UniqueKey
+from sluicebox.operators.checks import (
+    ForeignKey,
+    HasColumn,
+    HasRows,
+    HasSchema,
+    RowCheck,
+    UniqueKey,
+)
 from sluicebox.spec import TableSpec
 from tests.support import bag
 
@@ -19,7 +26,7 @@ def test_each_kind_of_check_counts_its_violations(frame, rows):
     expected = {
         HasRows("rows"): 0,
         HasColumn("exact case", "Name"): 1,
-        HasSchema("lengths are free", TableSpec.of("id bigint", "name varchar(9)", "amount double")): 0,
+        HasSchema("any length", TableSpec.of("id bigint", "name varchar(9)", "amount double")): 0,
         HasSchema("order matters", TableSpec.of("name string", "id bigint", "amount double")): 1,
         HasSchema("types matter", TableSpec.of("id int", "name string", "amount double")): 1,
         checks.not_null("id"): 2,
@@ -42,7 +49,8 @@ def test_failed_checks_list_their_offenders(rows):
 
 
 def test_require_names_all_failures_or_the_first(rows):
-    results = checks.run_checks(rows, [HasRows("rows"), checks.not_null("id"), checks.has_text("name")])
+    rules = [HasRows("rows"), checks.not_null("id"), checks.has_text("name")]
+    results = checks.run_checks(rows, rules)
     with pytest.raises(DataQualityError, match="id is present.*name is present"):
         checks.require(results)
     with pytest.raises(DataQualityError, match=r"failed: id is present \(2 violations\)$"):

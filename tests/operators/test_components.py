@@ -2,6 +2,8 @@ import random
 from collections import Counter
 from unittest import mock
 
+import pytest
+
 from sluicebox.operators import components
 from tests.support import bag
 
@@ -34,9 +36,13 @@ def test_random_links_with_a_hot_key(frame, either_join):
     assert linked(frame, rows) == grouped_by_flooding(rows)
 
 
-def test_a_long_chain_in_random_order_takes_few_steps(frame):
-    ids = random.Random(4).sample(range(1000), 1000)
+@pytest.mark.parametrize(
+    "ids, most_joins",
+    [(range(1000), 20), (random.Random(4).sample(range(1000), 1000), 50)],
+    ids=["in order", "shuffled"],
+)
+def test_a_long_chain_takes_few_joins(frame, ids, most_joins):
     rows = [(row_id, at // 2, (at + 1) // 2) for at, row_id in enumerate(ids)]
-    with mock.patch.object(components, "checkpoint", wraps=components.checkpoint) as checkpoints:
+    with mock.patch.object(components, "lookup", wraps=components.lookup) as joins:
         assert linked(frame, rows) == bag((row_id, 0, 1000) for row_id in ids)
-    assert checkpoints.call_count < 30
+    assert joins.call_count < most_joins

@@ -24,7 +24,8 @@ def test_enrich_follows_the_rules_of_a_merge(frame, either_join):
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, frame, how, nulls_match):
-    facts, side = skewed(spark, "fact"), frame("key long, x int", [(None, 1), (1, 2), (1, 3), (2, 4)])
+    facts = skewed(spark, "fact")
+    side = frame("key long, x int", [(None, 1), (1, 2), (1, 3), (2, 4)])
     with settings(spark, SHUFFLED):
         salted = bag(lookup(facts, side, ["key"], how, nulls_match=nulls_match))
     assert salted == bag(join_on(facts, side, ["key"], how, nulls_match))

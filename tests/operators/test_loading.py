@@ -19,7 +19,8 @@ def table(frame, work):
 
 
 def test_rejected_rows_keep_the_values_that_they_came_with(frame):
-    text = frame("id string, note string, line int", [(" 1", "abc", 1), ("x", "long", 2), ("2", "abc ", 3)])
+    rows = [(" 1", "abc", 1), ("x", "long", 2), ("2", "abc ", 3)]
+    text = frame("id string, note string, line int", rows)
     screened = screen_for_table(text, SPEC)
     assert bag(screened.accepted) == bag([(1, "abc", 1)])
     assert bag(screened.rejected) == bag(

@@ -13,8 +13,8 @@ SHARES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
 def test_quartiles_are_interpolated_and_missing_values_left_out(frame):
-    rows = frame("`a.b` double, one int, none int, word string", [(1.0, 7, None, "x")])
-    rows = rows.union(frame(rows.schema.toDDL(), [(v, None, None, "") for v in (2.0, 3.0, 4.0, math.nan)]))
+    others = [(value, None, None, "") for value in (2.0, 3.0, 4.0, math.nan)]
+    rows = frame("`a.b` double, one int, none int, word string", [(1.0, 7, None, "x"), *others])
     assert bag(profile.describe(rows)) == bag(
         [
             ("a.b", 4, 2.5, statistics.stdev([1, 2, 3, 4]), 1, 1.75, 2.5, 3.25, 4),
@@ -41,7 +41,8 @@ def test_large_groups_get_exact_quantiles_too(frame, either_join, in_memory):
         values = [v for v in groups[row.g] if v is not None and not math.isnan(v)]
         assert row.quantiles == pytest.approx(np.quantile(values, SHARES), rel=1e-15)
         assert row.stddev == pytest.approx(statistics.stdev(values), rel=1e-12)
-        assert (row.value_count, row.minimum, row.maximum) == (len(values), min(values), max(values))
+        assert row.value_count == len(values)
+        assert (row.minimum, row.maximum) == (min(values), max(values))
 
 
 def test_a_large_table_is_never_gathered_in_one_task(spark):

@@ -8,7 +8,8 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def test_first_and_last_row_of_a_key_keep_their_nulls(frame):
-    rows = frame("v string, k int, at int", [(None, 1, 1), ("b", 1, 2), ("c", None, 4), (None, None, 5)])
+    values = [(None, 1, 1), ("b", 1, 2), ("c", None, 4), (None, None, 5)]
+    rows = frame("v string, k int, at int", values)
     assert bag(ranking.first_per_key(rows, ["k"], ["at"])) == bag([(None, 1, 1), ("c", None, 4)])
     assert bag(ranking.last_per_key(rows, ["k"], ["at"])) == bag([("b", 1, 2), (None, None, 5)])
 
@@ -21,10 +22,10 @@ def test_numbering_is_gapless_and_stays_distributed(spark):
 
 
 def test_running_totals_equal_those_of_a_window(spark):
-    rows = spark.range(3000).selectExpr("id", "nullif(least(id % 9, 2), 2) AS k", "id % 5 AS weight")
-    window = F.sum("weight").over(Window.partitionBy("k").orderBy("id"))
+    rows = spark.range(3000).selectExpr("id", "nullif(least(id % 9, 2), 2) AS k", "id % 5 AS n")
+    window = F.sum("n").over(Window.partitionBy("k").orderBy("id"))
     with settings(spark, MANY_PARTITIONS):
-        totals = ranking.running_total(rows, ["k"], ["id"], "weight", "total")
+        totals = ranking.running_total(rows, ["k"], ["id"], "n", "total")
     assert bag(totals) == bag(rows.withColumn("total", window))
 
 

@@ -33,7 +33,7 @@ def test_rough_quartiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
-    counts = "count(*), " + ", ".join(f"count(DISTINCT {n}_id)" for n in ("order", "customer", "product"))
+    counts = "count(*), count(DISTINCT COLUMNS('.*_id'))"
     exact = run_duckdb(
         f"""SELECT {month("order_date")} AS period, {counts} FROM shop_orders
             WHERE period IS NOT NULL GROUP BY period
@@ -50,10 +50,10 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 def test_frequent_keys_are_all_found_and_rare_ones_never(spark, data_dir):
     found = approx_frequent_keys(spark, data_dir).collect()
     for column in ("customer_id", "product_id"):
-        sql = f"SELECT {column} AS key, count(*) FROM shop_orders WHERE key IS NOT NULL GROUP BY key"
+        sql = f"SELECT {column} AS key, count(*) FROM shop_orders WHERE key NOTNULL GROUP BY key"
         exact = dict(row.values() for row in run_duckdb(sql, data_dir).to_pylist())
         total = sum(exact.values())
-        estimates = {row.key_value: row.estimated_rows for row in found if row.column_name == column}
+        estimates = {key: estimate for name, key, estimate in found if name == column}
         assert {key for key, count in exact.items() if count > 0.002 * total} <= set(estimates)
         for key, estimate in estimates.items():
             assert exact[key] >= 0.001 * total >= abs(estimate - exact[key])

@@ -31,8 +31,12 @@ def test_a_landing_folder_is_profiled_and_loaded_batch_by_batch(spark, work, tmp
     write_file(landing / "2.csv", HEADER, order(3), order(9, amount=""))
     write_file(landing / "3.csv", HEADER, order(3), order(2) + ",extra")
     write_file(landing / "4.csv", HEADER)
-    audit = [("1.csv", "loaded", 6, 6), ("2.csv", "invalid", 2, 0), ("3.csv", "invalid", 2, 0)]
-    audit += [("4.csv", "loaded", 0, 0)]
+    audit = [
+        ("1.csv", "loaded", 6, 6, None),
+        ("2.csv", "invalid", 2, 0, "bad value for amount"),
+        ("3.csv", "invalid", 2, 0, "bad value for the record"),
+        ("4.csv", "loaded", 0, 0, None),
+    ]
     assert bag(ingest.ingest_orders(spark, str(landing), table)) == bag(audit)
 
     profile = landing / "_journal" / table / "profiles" / "run=0"
@@ -40,14 +44,15 @@ def test_a_landing_folder_is_profiled_and_loaded_batch_by_batch(spark, work, tmp
         part: [row for row in json_in(profile / part) if row["batch_file"] == "1.csv"]
         for part in ("preview", "statistics", "time_range")
     }
-    assert {row["place"]: row["order_id"] for row in first["preview"]} == dict(enumerate("98765", 1))
+    preview = {row["place"]: row["order_id"] for row in first["preview"]}
+    assert preview == dict(enumerate("98765", 1))
     assert {row["column_name"]: row["q25"] for row in first["statistics"]}["order_id"] == 5.25
     assert first["time_range"][0]["latest_iso"] == "2025-01-01T07:00:00+00:00"
 
     write_file(landing / "5.csv", HEADER, order(9), order(9), order(3, status=""))
     for _ in range(2):
         found = ingest.ingest_orders(spark, str(landing), table)
-        assert bag(found) == bag([*audit, ("5.csv", "loaded", 3, 1)])
+        assert bag(found) == bag([*audit, ("5.csv", "loaded", 3, 1, None)])
     assert stored(spark, table) == {3: None} | dict.fromkeys(range(4, 10), "")
 
 
@@ -66,7 +71,9 @@ def test_a_stopped_load_resumes(spark, work, tmp_path, step):
     with stopping_at(BatchLoader, step):
         ingest.ingest_orders(spark, work.path("in"), table)
     audit = ingest.ingest_orders(spark, work.path("in"), table)
-    assert bag(audit) == bag([("1.csv", "duplicate_key", 3, 0), ("2.csv", "loaded", 1, 1)])
+    assert bag(audit) == bag(
+        [("1.csv", "duplicate_key", 3, 0, "repeats order_id 1"), ("2.csv", "loaded", 1, 1, None)]
+    )
     assert bag(spark.table(table).select("order_id", "status")) == bag([(1, "second")])
 
 
@@ -123,7 +130,8 @@ def test_strict_staging_fails_on_any_bad_row(spark, awkward_dataset):
 
 def test_batches_are_copied_unchanged_to_their_routes(frame, tmp_path):
     rows = [("a", "1.0"), ("a", "-5"), ("b", "1"), ("b", ""), ("c", " 1.00000000000000000001")]
-    routes = inspection.route_batches(frame("batch_file string, amount string", rows), str(tmp_path))
+    batches = frame("batch_file string, amount string", rows)
+    routes = inspection.route_batches(batches, str(tmp_path))
     assert dict(routes.select("batch_file", "route").collect()) == {
         "a": "reject",
         "b": "manual_review",

@@ -81,7 +81,8 @@ def test_generated_people_follow_their_rules(spark):
     generated = queries.generate_people(spark, dataset("sf0.01"))
     require_valid_people(generated)
     people = generated.toPandas()
-    assert sorted(people.id) == list(range(1, run_duckdb("FROM people", dataset("sf0.01")).num_rows + 1))
+    count = run_duckdb("FROM people", dataset("sf0.01")).num_rows
+    assert sorted(people.id) == list(range(1, count + 1))
     assert people.notna().all(axis=None) and people.department.nunique() == 7
     assert set(people.age) == set(range(18, 66))
     assert people.experience_years.between(1, people.age - 17).all()

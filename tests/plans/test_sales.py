@@ -1,5 +1,7 @@
 """The shop, its customers and their emails are made up for the tests."""
 
+from unittest import mock
+
 import pytest
 
 from sluicebox.errors import DataQualityError
@@ -25,7 +27,8 @@ def run(spark, work, tmp_path):
     def run_job(orders=ORDERS, customers=CUSTOMERS, strict=False):
         for name, lines in zip(INPUT_SCHEMAS, (orders, customers, PRODUCTS)):
             write_file(tmp_path / "in" / f"{name}.csv", *lines)
-        return job.run_sales_job(spark, work.path("in"), work.path("out"), work.table("sales"), strict)
+        table = work.table("sales")
+        return job.run_sales_job(spark, work.path("in"), work.path("out"), table, strict)
 
     return run_job
 
@@ -87,10 +90,9 @@ def test_a_strict_export_fails_on_an_unreadable_date(spark, awkward_dataset, wor
 
 def test_figures_do_not_build_the_rows_that_repeated_ids_would_multiply(spark):
     copies = spark.range(100_000)
+    ids = [f"1L AS {name}_id" for name in ("order", "customer", "product")]
     sales = Sales(
-        orders=copies.selectExpr(
-            "1L AS order_id", "1L AS customer_id", "1L AS product_id", "2L AS amount", "'' AS order_date"
-        ),
+        orders=copies.selectExpr(*ids, "2L AS amount", "'2025-01-01' AS order_date"),
         customers=copies.selectExpr("1L AS customer_id", "'Ida' AS name"),
         products=copies.selectExpr("1L AS product_id", "'Kiln' AS product_name"),
     )
@@ -102,6 +104,7 @@ def test_figures_do_not_build_the_rows_that_repeated_ids_would_multiply(spark):
 
 
 def test_only_the_needed_columns_are_read(spark):
-    plan = plan_of(queries.customer_spending(spark, dataset("sf0.001")))
-    assert "struct<customer_id:bigint,amount:bigint>" in plan
-    assert "struct<customer_id:bigint,name:string>" in plan
+    with mock.patch.object(metrics, "checkpoint", wraps=metrics.checkpoint) as summed_orders:
+        spending = queries.customer_spending(spark, dataset("sf0.001"))
+    assert "struct<customer_id:bigint,amount:bigint>" in plan_of(*summed_orders.call_args.args)
+    assert "struct<customer_id:bigint,name:string>" in plan_of(spending)

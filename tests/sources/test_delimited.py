@@ -6,7 +6,7 @@ import pytest
 
 from sluicebox.sources import delimited, files
 from sluicebox.sources.delimited import CsvFormat
-from sluicebox.sources.reports import write_text_report
+from sluicebox.sources.reports import write_lines
 from tests.support import bag, settings, text_of, write_file
 
 # Every short string of the characters that CSV treats specially; made up to break the format.
@@ -44,7 +44,8 @@ def test_other_encodings(frame, tmp_path, encoding):
 
 def test_windows_line_ends_are_read(spark, tmp_path):
     path = write_file(tmp_path / "in.csv", "\ufeffid,name", "1,Ann", "2,", end="\r\n")
-    assert bag(delimited.read_csv(spark, path, "id int, name string")) == bag([(1, "Ann"), (2, None)])
+    read = delimited.read_csv(spark, path, "id int, name string")
+    assert bag(read) == bag([(1, "Ann"), (2, None)])
 
 
 @pytest.mark.parametrize("lines", [["name,id", "1,2"], ["id,name", "one,Ann"]])
@@ -77,6 +78,6 @@ def test_a_run_replaces_only_its_own_archive(spark, work):
 def test_a_long_report_is_in_order_across_its_files(spark, tmp_path):
     lines = spark.range(500).selectExpr("499 - id AS line_no", "string(499 - id) AS line")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_text_report(lines, str(tmp_path / "report"))
+        write_lines(lines, str(tmp_path / "report"), ["line_no"])
     assert len(list(tmp_path.glob("report/part-*"))) > 1
     assert text_of(tmp_path / "report").split() == [str(number) for number in range(500)]

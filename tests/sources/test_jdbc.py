@@ -32,5 +32,6 @@ def test_rows_doubled_by_a_retried_task_are_written_again(spark, frame, database
     doubled, right = frame("n int", [(4,)]), frame("n int", [(3,)])
     with mock.patch.object(Database, "query", side_effect=[doubled, right]):
         assert database.replace_table(spark.range(3), "numbers") == 3
-    with mock.patch.object(Database, "query", return_value=doubled), pytest.raises(DataQualityError):
-        database.replace_table(spark.range(3), "numbers", attempts=2)
+    with mock.patch.object(Database, "query", return_value=doubled):
+        with pytest.raises(DataQualityError):
+            database.replace_table(spark.range(3), "numbers", attempts=2)

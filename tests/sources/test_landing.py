@@ -46,16 +46,16 @@ def test_records_of_the_wrong_width_are_marked(spark, tmp_path):
 def test_batches_that_are_not_asked_for_are_not_opened(spark, tmp_path):
     write_file(tmp_path / "wanted.csv", "a", "1")
     write_file(tmp_path / "other.csv.gz", "made-up text that fails as gzip if it is ever read")
-    assert bag(numbered(spark, tmp_path, ["a"], only=["wanted.csv"])) == bag([("wanted.csv", 1, "1")])
+    rows = numbered(spark, tmp_path, ["a"], only=["wanted.csv"])
+    assert bag(rows) == bag([("wanted.csv", 1, "1")])
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     write_file(tmp_path / "old.csv", "b,a", "1,2", "b,a")
     write_file(tmp_path / "new.csv", "a,b,c", "3,4,5")
     rows = landing.read_mixed_layouts(spark, str(tmp_path), ["abc", "ba"])
-    assert bag(rows) == bag(
-        [("old.csv", 2, "2", "1", None), ("old.csv", 2, "a", "b", None), ("new.csv", 3, "3", "4", "5")]
-    )
+    old = [("old.csv", 2, "2", "1", None), ("old.csv", 2, "a", "b", None)]
+    assert bag(rows) == bag([*old, ("new.csv", 3, "3", "4", "5")])
 
 
 @pytest.mark.parametrize("header", ["a", "b,a", "a,b,c,d", "a,B"])

@@ -36,7 +36,11 @@ def arrivals(spark, awkward_dataset, tmp_path):
 
 @pytest.mark.parametrize(
     "owner, step, after",
-    [(files, "mark_complete", False), (catalog, "append_rows", False), (catalog, "append_rows", True)],
+    [
+        (files, "mark_complete", False),
+        (catalog, "append_rows", False),
+        (catalog, "append_rows", True),
+    ],
     ids=["while planning", "before the append", "after the append"],
 )
 def test_ingest(spark, work, awkward_dataset, tmp_path, owner, step, after):
@@ -52,9 +56,9 @@ def test_ingest(spark, work, awkward_dataset, tmp_path, owner, step, after):
     with stopping_at(owner, step, call=2, after=after):
         run()
     assert_matches_sql(run(), sql.APPENDED_ORDERS, awkward_dataset)
-    whole = f"FROM order_ledger UNION ALL SELECT * EXCLUDE (batch_file) FROM ({sql.APPENDED_ORDERS})"
+    whole = f"FROM order_ledger UNION ALL SELECT {sql.ORDER_COLUMNS} FROM ({sql.APPENDED_ORDERS})"
     assert_matches_sql(spark.table(table), whole, awkward_dataset)
-    invalid = run_duckdb(f"WITH {sql.STAGED} FROM staged WHERE bad_column IS NOT NULL", awkward_dataset)
+    invalid = run_duckdb(f"WITH {sql.STAGED} FROM staged WHERE bad_column > ''", awkward_dataset)
     assert spark.read.parquet(work.path("state/quarantine")).count() == invalid.num_rows
 
 
@@ -99,7 +103,8 @@ def test_enrichment(spark, work, awkward_dataset, arrivals, after):
         sales.enrich_continuously(inputs, enriched, monthly, work.root)
     figures = sales.enrich_continuously(inputs, enriched, monthly, work.root)
     assert_matches_sql(figures, sql.MONTHLY_SALES, awkward_dataset)
-    assert_matches_sql(spark.table(enriched).drop("epoch"), f"WITH {JOINED} FROM joined", awkward_dataset)
+    stored = spark.table(enriched).drop("epoch")
+    assert_matches_sql(stored, f"WITH {JOINED} FROM joined", awkward_dataset)
 
 
 def test_a_table_is_not_fed_from_a_second_state_folder(work, arrivals):
