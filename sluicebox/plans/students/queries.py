@@ -91,7 +91,8 @@ def database_table_roundtrip(
     students = read_dataset(spark, data_dir, "student_roster")
     database.replace_table(students, table)
     database.replace_table(students, table)
-    return database.read_table(spark, table, split_by=ROSTER.key)
+    stored = database.read_table(spark, table, split_by=ROSTER.key)
+    return stored.selectExpr(*[f"CAST({name} AS {sql_type})" for name, sql_type in students.dtypes])
 
 
 def _roster_table(work: Workspace, data_dir: str) -> str:

@@ -62,9 +62,12 @@ class Database:
 
         Every task commits on its own, so one that is lost right after its commit inserts its rows
         again. The stored count exposes that, and the table is then written afresh.
+
+        JDBC passes zoneless timestamps through the JVM's time zone, which shifts them and merges
+        the hour that daylight saving repeats. Unless that zone is UTC, they are stored as text.
         """
         expected = rows.count()
-        writer = rows.write.format("jdbc").options(
+        writer = _with_safe_times(rows).write.format("jdbc").options(
             url=self.url, dbtable=table, numPartitions=self.max_connections, batchsize=10_000
         )
         for _ in range(attempts):
@@ -87,3 +90,15 @@ class Database:
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         defaults = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True}
         return spark.read.format("jdbc").options(**{**defaults, **self.options})
+
+
+def _with_safe_times(rows: DataFrame) -> DataFrame:
+    times = [name for name, sql_type in rows.dtypes if sql_type == "timestamp_ntz"]
+    if not times or _jvm_is_in_utc(rows.sparkSession):
+        return rows
+    log.warning("storing %s as text; start Spark with -Duser.timezone=UTC to keep the type", times)
+    return rows.withColumns({name: F.col(name).cast("string") for name in times})
+
+
+def _jvm_is_in_utc(spark: SparkSession) -> bool:
+    return spark._jvm.java.time.ZoneId.systemDefault().normalized().getId() == "Z"

@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 
 from sluicebox.errors import DataQualityError
+from sluicebox.sources import jdbc
 from sluicebox.sources.jdbc import Database
 from tests.support import bag
 
@@ -23,6 +24,16 @@ def test_replacing_a_table_replaces_its_schema(spark, frame, database):
     assert read.rdd.getNumPartitions() == database.max_connections
 
 
+@pytest.mark.parametrize("in_utc, stored_as", [(True, "timestamp_ntz"), (False, "string")])
+def test_clock_times_bypass_a_time_zone_that_would_shift_them(spark, database, in_utc, stored_as):
+    times = spark.sql("SELECT TIMESTAMP_NTZ'2024-07-01 05:30:00.000001' AS t")
+    with mock.patch.object(jdbc, "_jvm_is_in_utc", return_value=in_utc):
+        database.replace_table(times, "times")
+    read = database.read_table(spark, "times")
+    assert read.dtypes == [("t", stored_as)]
+    assert bag(read.selectExpr("CAST(t AS timestamp_ntz)")) == bag(times)
+
+
 def test_the_database_runs_sql_text(spark, database):
     database.replace_table(spark.range(5), "numbers")
     assert bag(database.query(spark, 'SELECT SUM("id") AS total FROM numbers')) == bag([(10,)])
