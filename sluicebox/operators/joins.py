@@ -2,8 +2,11 @@
 
 Adaptive execution splits a skewed partition only when both sides come straight from a shuffle, so
 not when one is an aggregate on the join key, and never on the right of an outer join. These joins
-measure the smaller side and broadcast it if it fits the session's limit; otherwise they spread the
-hot keys themselves. The result is the same either way.
+measure their sides against the session's broadcast limit, and give the same result in each case:
+
+* The side fits: it is broadcast.
+* Only the facts' keys fit, as when a batch meets a large table: they thin the side where it lies.
+* Neither fits: both are shuffled, with the hot keys salted.
 """
 
 import re
@@ -15,12 +18,13 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 
 from sluicebox.execution import checkpoint_with_totals, shuffle_partitions
 from sluicebox.functions.draws import hash_bucket
+from sluicebox.functions.numbers import sum_or_zero
 from sluicebox.functions.text import quote_name
 
 # Hot keys are cut into slices, which are hashed to partitions; many small ones fall evenly.
 _SLICES_PER_PARTITION = 8
 _MIN_SLICES = 1 << 10
-_MIN_BUCKETS = 1 << 16
+_MIN_BUCKETS = 1 << 13
 
 
 def lookup(
@@ -46,7 +50,7 @@ def lookup(
         size = totals["size"]
     if _fits_broadcast(side, size):
         return join_on(facts, F.broadcast(side), keys, how, nulls_match)
-    return _salted_join(facts, side, keys, how, nulls_match)
+    return _shuffled_join(facts, side, keys, how, nulls_match)
 
 
 def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -56,21 +60,25 @@ def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     its facts, and other columns that both sides have get the suffixes ``_x`` and ``_y``. Either
     side may be skewed.
     """
-    shared = (set(facts.columns) & set(dimension.columns)) - {key}
-    if shared:
+    if shared := (set(facts.columns) & set(dimension.columns)) - {key}:
         facts = facts.withColumnsRenamed({name: f"{name}_x" for name in shared})
         dimension = dimension.withColumnsRenamed({name: f"{name}_y" for name in shared})
     if _fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), [key], "left", nulls_match=True)
 
     # The dimension rows of a crowded key are dealt into pieces, and its facts visit every piece.
-    crowded = _oversized(dimension.groupBy(key).count(), "_pieces")
-    piece = _one_of("_pieces", dimension, [key])
-    dimension = join_on(dimension, crowded, [key], "left", nulls_match=True)
-    dimension = dimension.withColumns({"_piece": piece, "_found": F.lit(True)})
-    facts = join_on(facts, crowded, [key], "left", nulls_match=True)
+    counts = dimension.groupBy(key).count()
+    crowded, found = checkpoint_with_totals(
+        _hot_groups(counts, dimension.count(), "_pieces"), keys=F.count("*")
+    )
+    if not found["keys"]:
+        return _shuffled_join(facts, dimension, [key], "left", nulls_match=True)
+    dealt = {"_piece": _one_of("_pieces", dimension, [key]), "_found": F.lit(True)}
+    dimension = join_on(dimension, F.broadcast(crowded), [key], "left", nulls_match=True)
+    dimension = dimension.withColumns(dealt).drop("_pieces")
+    facts = join_on(facts, F.broadcast(crowded), [key], "left", nulls_match=True)
     facts = facts.withColumn("_piece", _each_of("_pieces"))
-    joined = _salted_join(facts, dimension.drop("_pieces"), [key, "_piece"], "left", True)
+    joined = _shuffled_join(facts, dimension, [key, "_piece"], "left", nulls_match=True)
     # A crowded key always has a match, so a miss there only means that its piece stayed empty.
     return joined.where("_found OR _pieces IS NULL").drop("_pieces", "_piece", "_found")
 
@@ -95,7 +103,7 @@ def size_of(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
 
 
-def _salted_join(
+def _shuffled_join(
     facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
     """Shuffle on the keys and a salt that is 0 for all but the hot ones.
@@ -103,28 +111,37 @@ def _salted_join(
     Hot keys are found in an exact histogram of key hashes, whose size depends on the number of
     partitions and not on the data. Only the side's rows in hot buckets are copied.
     """
-    bucket = hash_bucket(max(_slices(facts.sparkSession), _MIN_BUCKETS), *keys).alias("_bucket")
-    hot = _oversized(facts.groupBy(bucket).count(), "_salts")
+    wanted = facts.select(*keys)
+    # Equal numbers of different types hash differently, so both sides hash in the facts' types.
+    typed = [F.col(key).try_cast(sql_type) for key, sql_type in wanted.dtypes]
+    bucket = hash_bucket(max(_slices(facts.sparkSession), _MIN_BUCKETS), *typed).alias("_bucket")
+    histogram, totals = checkpoint_with_totals(
+        wanted.groupBy(bucket).agg(F.count("*").alias("count"), size_of(wanted).alias("size")),
+        rows=sum_or_zero("count"),
+        size=sum_or_zero("size"),
+    )
+    if _fits_broadcast(wanted, totals["size"]):
+        side = join_on(side, F.broadcast(wanted), keys, "left_semi", nulls_match)
+    hot = F.broadcast(_hot_groups(histogram.drop("size"), totals["rows"], "_salts"))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = join_on(rows.select("*", bucket), hot, ["_bucket"], "left")
         return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
 
-    facts, side = salted(facts, _one_of("_salts", facts, keys)), salted(side, _each_of("_salts"))
+    facts = salted(facts, _one_of("_salts", facts, keys))
+    side = salted(side, _each_of("_salts"))
     return join_on(facts, side, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
-def _oversized(counts: DataFrame, name: str) -> DataFrame:
+def _hot_groups(counts: DataFrame, total: int, name: str) -> DataFrame:
     """The groups that would fill half an average partition, with the slices that each needs.
 
     There can't be more than two per partition, which is what makes them safe to broadcast.
     """
-    spark = counts.sparkSession
-    counts, totals = checkpoint_with_totals(counts, rows=F.sum("count"))
-    share = F.col("count") / F.lit(totals["rows"])
-    slices = F.least(F.ceil(share * _slices(spark)), "count").cast("int")
-    hot = counts.where(share > 0.5 / shuffle_partitions(spark)).withColumn(name, slices)
-    return F.broadcast(hot.drop("count"))
+    spark, count = counts.sparkSession, F.col("count")
+    slices = F.least(F.ceil(count * (_slices(spark) / max(total, 1))), count).cast("int")
+    hot = counts.where(count > total / (2 * shuffle_partitions(spark)))
+    return hot.withColumn(name, slices).drop("count")
 
 
 def _one_of(count: str, rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -145,8 +162,8 @@ def _slices(spark: SparkSession) -> int:
     return max(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MIN_SLICES)
 
 
-def _fits_broadcast(side: DataFrame, size: int | None = None) -> bool:
-    setting = side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+def _fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return limit >= 0 and (side.agg(size_of(side)).first()[0] if size is None else size) <= limit
+    return limit >= 0 and (rows.agg(size_of(rows)).first()[0] if size is None else size) <= limit

@@ -38,7 +38,7 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
 def append_unseen(rows: DataFrame, table: str, keys: Sequence[str]) -> int:
     """Append the rows whose key the table lacks. Repeating this completes a broken-off append."""
     stored = catalog.read_table(rows.sparkSession, table)
-    return catalog.append_rows(rows.join(stored.select(*keys), list(keys), "left_anti"), table)
+    return catalog.append_rows(unseen_rows(rows, stored, keys), table)
 
 
 def require_unique(rows: DataFrame, key: str) -> DataFrame:

@@ -24,8 +24,8 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 
 def top_rows(rows: DataFrame, count: int, order_by: Ordering) -> DataFrame:
     """The first ``count`` rows in the given order, numbered from 1 by a leading ``place``."""
-    place = F.row_number().over(Window.orderBy(*order_by)).alias("place")
-    return rows.orderBy(*order_by).limit(count).select(place, "*")
+    leaders = rows.orderBy(*order_by).limit(count).coalesce(1).sortWithinPartitions(*order_by)
+    return leaders.selectExpr("int(monotonically_increasing_id()) + 1 AS place", "*")
 
 
 def top_per_group(

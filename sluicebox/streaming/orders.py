@@ -7,7 +7,7 @@ from sluicebox.execution import checkpoint, concurrently, materialize
 from sluicebox.functions.times import start_of_hour
 from sluicebox.operators.conform import split_conformed
 from sluicebox.operators.joins import lookup
-from sluicebox.operators.loading import append_unseen
+from sluicebox.operators.loading import append_unseen, unseen_rows
 from sluicebox.operators.ranking import first_per_key
 from sluicebox.plans.orders.model import DELIVERY_ORDER, ORDERS, stage_orders
 from sluicebox.sources import catalog, files, landing
@@ -61,9 +61,11 @@ def ingest_continuously(
         staged = materialize(stage_orders(landing.with_row_order(text), keep_source=True))
         screened = split_conformed(landing.with_line_numbers(staged))
         valid = screened.accepted.select(*ORDERS.names, *DELIVERY_ORDER)
+        unseen = unseen_rows(valid, catalog.read_table(session, table), [ORDERS.key])
+        firsts = first_per_key(unseen, [ORDERS.key], DELIVERY_ORDER).drop("line_no")
         fresh, _ = concurrently(
             session,
-            lambda: materialize(_unseen_firsts(valid, catalog.read_table(session, table)), planned),
+            lambda: materialize(firsts, planned),
             lambda: screened.quarantine(f"{state_dir}/quarantine/epoch={epoch}"),
         )
         files.mark_complete(session, planned)
@@ -142,17 +144,6 @@ def total_by_hour(
     return catalog.read_table(spark, table)
 
 
-def _unseen_firsts(valid: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first row of every order that is not stored.
-
-    A micro-batch is small and the table is not, so the table is probed with the batch's keys and
-    never shuffled.
-    """
-    firsts = checkpoint(first_per_key(valid, [ORDERS.key], DELIVERY_ORDER).drop("line_no"))
-    resent = lookup(stored.select(ORDERS.key), firsts.select(ORDERS.key), [ORDERS.key], "left_semi")
-    return firsts.join(resent, ORDERS.key, "left_anti")
-
-
 def _combine_statuses(rows: DataFrame) -> DataFrame:
     return rows.groupBy("order_id").agg(
         F.expr("sum(deliveries) AS deliveries"),

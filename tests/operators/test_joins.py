@@ -54,6 +54,21 @@ def test_a_hot_key_of_the_dimension_is_spread_too(spark):
         assert bag(enriched) == bag(facts.join(dimension, "key", "left"))
 
 
+def test_keys_of_different_types_still_meet_when_salted(spark):
+    facts = skewed(spark, "fact", "0").selectExpr("int(key)", "fact")
+    with settings(spark, SHUFFLED):
+        matched = lookup(facts, spark.range(1).withColumnRenamed("id", "key"), ["key"], "inner")
+        assert matched.count() == 10_000
+
+
+def test_a_few_facts_thin_a_large_side_before_it_is_shuffled(spark, frame):
+    facts, side = frame("id long", [(5,), (5,), (-1,), (None,)]), spark.range(100_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        unseen = lookup(facts, side, ["id"], "left_anti")
+        assert "LeftSemi, BuildRight" in plan_of(unseen)
+        assert bag(unseen) == bag([(-1,), (None,)])
+
+
 def test_broadcasting_goes_by_measured_size_and_not_by_the_estimate(spark):
     facts = spark.range(10).withColumnRenamed("id", "key")
 
