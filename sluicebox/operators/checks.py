@@ -230,16 +230,21 @@ def screen_with_checks(rows: DataFrame, checks: Iterable[RowCheck]) -> Screened:
 def admit(rows: DataFrame, checks: Sequence[Check], strict: bool = False) -> Screened:
     """Read a job's input once into Parquet, setting aside the rows that fail a row check.
 
+    Records that the reader has marked as ``malformed`` are set aside too, with their text.
+
     Raises:
         DataQualityError: A check fails that setting rows aside can't mend, or, with ``strict``,
             any check does. The first of them is named.
     """
     columns = rows.columns
+    if "malformed" in columns:
+        checks = [RowCheck("the record is readable", "malformed", F.isnotnull), *checks]
     mendable = [c for c in checks if not strict and isinstance(c, RowCheck) and c.column in columns]
     marked = materialize(rows.withColumn("reject_reason", _first_failure(mendable)))
     fatal = [check for check in checks if check not in mendable]
     require(run_checks(marked.drop("reject_reason"), fatal), first_only=True)
-    return screen(marked)
+    screened = screen(marked)
+    return Screened(screened.accepted.drop("malformed"), screened.rejected)
 
 
 def list_offenders(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.execution import checkpoint
+from sluicebox.execution import checkpoint, shuffle_partitions
 from sluicebox.operators.joins import join_on
 
 Ordering = Sequence[Column | str]
@@ -40,6 +40,13 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def sort_into_files(rows: DataFrame, order_by: Ordering) -> DataFrame:
+    """Sort rows so that the files written from them are in order when taken by name."""
+    # Part numbers have five digits, and part-100000 would sort before part-20000.
+    capped = [100_000] if shuffle_partitions(rows.sparkSession) > 100_000 else []
+    return rows.repartitionByRange(*capped, *order_by).sortWithinPartitions(*order_by)
+
+
 def number_rows(rows: DataFrame, order_by: Ordering, name: str, start: int = 1) -> DataFrame:
     """Number all rows from ``start`` without gaps, in an order that should leave no ties.
 

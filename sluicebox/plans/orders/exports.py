@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluicebox.execution import materialize
+from sluicebox.operators.ranking import sort_into_files
 from sluicebox.sources import landing
 from sluicebox.sources.delimited import read_csv, write_csv
 
 
 def export_newest_first(orders: DataFrame, path: str) -> int:
     """Write orders as CSV files that form one sequence in name order; return their number."""
-    return write_csv(orders.orderBy(F.desc("order_ts"), "order_id"), path)
+    return write_csv(sort_into_files(orders, [F.desc("order_ts"), "order_id"]), path)
 
 
 def read_in_file_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -11,7 +11,7 @@ from sluicebox.operators.checks import CheckResult, log_results
 from sluicebox.operators.combine import bag_differences
 from sluicebox.plans.people.model import PEOPLE_SCHEMA
 from sluicebox.sources import files
-from sluicebox.sources.delimited import PLAIN_CSV, read_csv, read_csv_by_header
+from sluicebox.sources.delimited import PLAIN_CSV, read_csv, schema_from_header
 from sluicebox.sources.reports import read_json
 
 
@@ -76,7 +76,7 @@ def _read_branch(spark: SparkSession, kind: str, path: str) -> tuple[list[CheckR
     if not files.exists(spark, path):
         return list(map(CheckResult, names, [1, None, None])), nothing
     if kind == "csv":
-        rows = read_csv_by_header(spark, path, PEOPLE_SCHEMA)
+        rows = read_csv(spark, path, schema_from_header(spark, path, PEOPLE_SCHEMA))
         empty, columns = rows.isEmpty(), rows.columns
     else:
         # JSON has no header; its first record stands in, since null fields are spelled out.

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.execution import checkpoint, concurrently, materialize
+from sluicebox.execution import checkpoint, concurrently
 from sluicebox.operators import checks
 from sluicebox.plans.people.model import PEOPLE_CHECKS, PEOPLE_SCHEMA, categorize
 from sluicebox.plans.people.summary import summarize, write_summary
-from sluicebox.sources.delimited import read_csv_by_header, write_csv
+from sluicebox.sources.delimited import read_csv, schema_from_header, write_csv
 
 
 def run_people_job(
@@ -20,7 +20,8 @@ def run_people_job(
         strict: Stop at the first failed check instead of setting rows aside. An empty file or a
             missing column stops the job either way.
     """
-    people = materialize(read_csv_by_header(spark, source, PEOPLE_SCHEMA))
+    schema = schema_from_header(spark, source, PEOPLE_SCHEMA)
+    people = read_csv(spark, source, schema, mark_malformed=True)
     screened = checks.admit(people, PEOPLE_CHECKS, strict)
     processed = categorize(screened.accepted)
 

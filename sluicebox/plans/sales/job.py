@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.execution import checkpoint, concurrently, materialize
+from sluicebox.execution import checkpoint, concurrently, for_each
 from sluicebox.operators import checks
 from sluicebox.operators.checks import CheckResult
 from sluicebox.plans.sales.enrichment import enrich_orders, load_customer_orders
@@ -15,7 +15,14 @@ from sluicebox.plans.sales.model import (
     Sales,
 )
 from sluicebox.plans.sales.reports import write_detail_report, write_summary_report
-from sluicebox.sources.delimited import read_csv, write_csv
+from sluicebox.sources.delimited import extract_csv, read_csv, write_csv
+
+# In the order in which their failures are reported.
+ADMISSION_CHECKS = {
+    "customers": CUSTOMER_CHECKS,
+    "orders": (*ORDER_CHECKS, READABLE_ORDER_DATE),
+    "products": (),
+}
 
 
 def run_sales_job(
@@ -31,18 +38,18 @@ def run_sales_job(
             orders stop the job either way.
     """
 
-    def source(name: str) -> DataFrame:
-        return read_csv(spark, f"{input_dir}/{name}.csv", INPUT_SCHEMAS[name])
+    def take_in(name: str) -> DataFrame:
+        source, schema = f"{input_dir}/{name}.csv", INPUT_SCHEMAS[name]
+        rows = read_csv(spark, source, schema, mark_malformed=True)
+        screened, _ = concurrently(
+            spark,
+            lambda: checks.admit(rows, ADMISSION_CHECKS[name], strict),
+            lambda: extract_csv(spark, source, f"{output_dir}/extracted/{name}.csv", schema),
+        )
+        screened.quarantine(f"{output_dir}/quarantine/{name}")
+        return screened.accepted
 
-    customers, orders, products, *_ = concurrently(
-        spark,
-        lambda: checks.admit(source("customers"), CUSTOMER_CHECKS, strict),
-        lambda: checks.admit(source("orders"), [*ORDER_CHECKS, READABLE_ORDER_DATE], strict),
-        lambda: materialize(source("products")),
-        lambda: write_csv(source("customers"), f"{output_dir}/extracted/customers.csv"),
-        lambda: write_csv(source("orders"), f"{output_dir}/extracted/orders.csv"),
-    )
-    sales = Sales(orders.accepted, customers.accepted, products)
+    sales = Sales(**for_each(spark, ADMISSION_CHECKS, take_in))
 
     def publish_rows() -> None:
         enriched = enrich_orders(sales)
@@ -63,8 +70,6 @@ def run_sales_job(
         publish_summary,
         publish_rows,
         lambda: write_detail_report(sales, f"{output_dir}/detail_report.txt"),
-        lambda: customers.quarantine(f"{output_dir}/quarantine/customers"),
-        lambda: orders.quarantine(f"{output_dir}/quarantine/orders"),
     )
     return metrics
 

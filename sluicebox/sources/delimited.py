@@ -73,26 +73,36 @@ def write_csv(rows: DataFrame, path: str, csv_format: CsvFormat = PLAIN_CSV) ->
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, csv_format: CsvFormat = PLAIN_CSV
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    csv_format: CsvFormat = PLAIN_CSV,
+    mark_malformed: bool = False,
 ) -> DataFrame:
-    """Read files of a known layout. A wrong header or a value of the wrong type is an error."""
+    """Read files of a known layout. A wrong header is an error.
+
+    So is a record of the wrong width or with a value of the wrong type, unless ``mark_malformed``
+    adds the column ``malformed``, which then holds that record as it was written.
+    """
     files.require(spark, path)
-    reader = spark.read.options(**csv_format.read_options())
-    return reader.csv(path, schema, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(enforceSchema=False, **csv_format.read_options())
+    if not mark_malformed:
+        return reader.csv(path, schema, mode="FAILFAST")
+    marked = StructType([*_as_struct(schema), StructField("malformed", StringType())])
+    return reader.csv(path, marked, columnNameOfCorruptRecord="malformed")
 
 
-def read_csv_by_header(
-    spark: SparkSession, path: str, known: str, csv_format: CsvFormat = PLAIN_CSV
-) -> DataFrame:
-    """Read whatever columns the header names: those of ``known`` typed, and others as text.
+def schema_from_header(
+    spark: SparkSession, path: str, known: StructType | str, csv_format: CsvFormat = PLAIN_CSV
+) -> StructType:
+    """Whatever columns the header names: those of ``known`` in its types, and others as text.
 
-    A file that lacks even a header gives no rows, in the known columns.
+    A file that lacks even a header is taken to have the known columns.
     """
     files.require(spark, path)
-    types = {field.name: field.dataType for field in StructType.fromDDL(known)}
+    types = {field.name: field.dataType for field in _as_struct(known)}
     header = spark.read.options(**csv_format.read_options()).csv(path).columns or list(types)
-    schema = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    return read_csv(spark, path, schema, csv_format)
+    return StructType([StructField(name, types.get(name, StringType())) for name in header])
 
 
 def export_csv(rows: DataFrame, path: str, csv_format: CsvFormat = PLAIN_CSV) -> DataFrame:
@@ -102,8 +112,9 @@ def export_csv(rows: DataFrame, path: str, csv_format: CsvFormat = PLAIN_CSV) ->
 
 
 def extract_csv(spark: SparkSession, source: str, target: str, schema: StructType | str) -> int:
-    """Copy a CSV source to a landing area, replacing an earlier copy; return the row count."""
-    return write_csv(read_csv(spark, source, schema), target)
+    """Copy a source's columns to a landing area as unchecked text, and return the row count."""
+    text = StructType([StructField(name, StringType()) for name in _as_struct(schema).names])
+    return write_csv(read_csv(spark, source, text, mark_malformed=True).drop("malformed"), target)
 
 
 def archive_csv(rows: DataFrame, folder: str, prefix: str, run_at: datetime) -> str:
@@ -114,3 +125,7 @@ def archive_csv(rows: DataFrame, folder: str, prefix: str, run_at: datetime) ->
     path = f"{folder}/{prefix}_{to_utc(run_at):%Y%m%d_%H%M%S}"
     write_csv(rows, path)
     return path
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -17,6 +17,7 @@ from sluicebox.errors import SchemaMismatchError
 from sluicebox.execution import checkpoint_with_totals, default_settings, materialize
 from sluicebox.functions.text import quote_name
 from sluicebox.operators.joins import lookup
+from sluicebox.operators.ranking import sort_into_files
 from sluicebox.sources import files
 from sluicebox.sources.delimited import PLAIN_CSV, CsvFormat
 
@@ -49,8 +50,7 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
 
 def land_batches(rows: DataFrame, folder: str) -> None:
     """Write rows as one batch per ``batch_file``, in ``line_no`` order; other batches are kept."""
-    rows = rows.withColumnRenamed("batch_file", "batch")
-    ordered = rows.repartitionByRange("batch", "line_no").sortWithinPartitions("batch", "line_no")
+    ordered = sort_into_files(rows.withColumnRenamed("batch_file", "batch"), ["batch", "line_no"])
     writer = ordered.drop("line_no").write.partitionBy("batch")
     writer.options(partitionOverwriteMode="dynamic", **BATCH_CSV.write_options())
     writer.csv(folder, mode="overwrite")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from sluicebox.execution import checkpoint
 from sluicebox.functions.text import fill_template
+from sluicebox.operators.ranking import sort_into_files
 
 
 def write_figures(figures: DataFrame, templates: Sequence[str], path: str) -> DataFrame:
@@ -26,7 +27,7 @@ def write_lines(lines: DataFrame, path: str, order_by: Sequence[Column | str]) -
 
     A long report is spread over several files, which give the lines in order when read by name.
     """
-    lines.orderBy(*order_by).select("line").write.mode("overwrite").text(path)
+    sort_into_files(lines, order_by).select("line").write.mode("overwrite").text(path)
 
 
 def write_json(rows: DataFrame, path: str) -> None:

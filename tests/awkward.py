@@ -45,7 +45,7 @@ EMAILS = [None, "", " ", "NONE@campus.example ", "É@x.test", "é@x.test", "\ta0
 PHONES = [None, "", "n/a", "+999 000000000", "٣٣", "1" * 15, "1" * 16]
 SOUND_LINES = [
     *("1,1,Ann,female,30,7.255", '0,3,"Poe, ""Al""",male,,8', '"1"," 2 ","",male,"4.5",'),
-    *(",,,,,", "0,+3, Bo\\ ,Male,1,2", "1,03,NA,female ,2,3", '1,2,"two\nlines",female,5,6'),
+    *(",,,,,", "0,+3, Bo\\ ,Male,1,2", "1,03,NA,female ,2,3", '1,2,"two\r\nlines",female,5,6'),
     *("0,2,,nobody,1,1", "1,4,Cy,female,1,1", '0,1,"' + 'a""' * 3000 + '",male,1,1'),
 ]
 UNSOUND_LINES = [

@@ -35,12 +35,12 @@ def run(spark, work, tmp_path):
 
 def test_the_job_writes_every_output_and_a_rerun_replaces_them(spark, work, run):
     run()
-    bad_orders = [",1,10,5,", "7,1,10,0,", "8,1,10,5,2025-02-30"]
+    bad_orders = [",1,10,5,", "7,1,10,0,", "8,1,10,5,2025-02-30", "9,1,10,five,"]
     figures = run([*ORDERS, *bad_orders], [*CUSTOMERS, "9,,,"])
 
     assert bag(figures) == bag([(8, 2433, 304.125, 4, "Ida", 1463, 3, 8, "Loom", 950)])
     assert spark.table(work.table("sales")).count() == 8
-    assert spark.read.csv(work.path("out/extracted/orders.csv"), header=True).count() == 11
+    assert spark.read.csv(work.path("out/extracted/orders.csv"), header=True).count() == 12
     assert spark.read.csv(work.path("out/extracted/customers.csv"), header=True).count() == 4
     enriched = spark.read.csv(work.path("out/enriched.csv"), header=True)
     assert (enriched.count(), len(enriched.columns)) == (8, 13)
@@ -49,6 +49,7 @@ def test_the_job_writes_every_output_and_a_rerun_replaces_them(spark, work, run)
         None: "failed: order_id is present",
         7: "failed: amount is at least 1",
         8: "failed: order_date is a date",
+        9: "failed: the record is readable",
     }
     assert spark.read.parquet(work.path("out/quarantine/customers")).count() == 1
 

@@ -62,7 +62,8 @@ def test_a_missing_file_is_an_error(spark, work):
 
 def test_reading_by_header_takes_any_order_and_extra_columns(spark, tmp_path):
     path = write_file(tmp_path / "in.csv", "extra,id", "007,1")
-    assert bag(delimited.read_csv_by_header(spark, path, "id int, age int")) == bag([("007", 1)])
+    schema = delimited.schema_from_header(spark, path, "id int, age int")
+    assert bag(delimited.read_csv(spark, path, schema)) == bag([("007", 1)])
 
 
 def test_a_run_replaces_only_its_own_archive(spark, work):

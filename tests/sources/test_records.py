@@ -54,7 +54,9 @@ def test_lenient_reading_pads_skips_and_reports(spark, tmp_path):
 
 def test_lenient_reading_refuses_files_with_different_headers(spark, tmp_path):
     write_file(tmp_path / "a.csv", "x,y", "1,2")
-    write_file(tmp_path / "b.csv", "y,x", "1,2")
+    write_file(tmp_path / "b.csv", '"x","y"', "1,2")
+    assert records.read_leniently(spark, str(tmp_path)).accepted.count() == 2
+    write_file(tmp_path / "c.csv", "y,x", "1,2")
     with pytest.raises(SchemaMismatchError):
         records.read_leniently(spark, str(tmp_path))
 
