@@ -27,8 +27,8 @@ def first_word(text: Column) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case the letters A to Z and nothing else."""
-    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_letter)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def digits_of(text: Column) -> Column:

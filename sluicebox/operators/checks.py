@@ -17,6 +17,7 @@ from sluicebox.execution import checkpoint_with_totals, materialize
 from sluicebox.functions.numbers import first_label, sum_or_zero
 from sluicebox.functions.text import is_missing_text
 from sluicebox.operators.combine import stack
+from sluicebox.operators.joins import lookup
 from sluicebox.operators.screening import Screened, screen
 from sluicebox.sources.catalog import read_table
 from sluicebox.spec import ColumnSpec, TableSpec
@@ -156,11 +157,12 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def conflicting_keys(rows: DataFrame, key: str) -> DataFrame:
     """Every repeated ``key_value``; ``distinct_rows`` is 1 where all its rows are exact copies."""
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    counted = variants.groupBy(F.col(key).alias("key_value")).agg(
+    repeated = repeated_keys(rows, [key]).select(key)
+    suspects = lookup(rows, repeated, [key], "left_semi", nulls_match=True, derived=True)
+    variants = suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return variants.groupBy(F.col(key).alias("key_value")).agg(
         F.sum("_copies").alias("occurrences"), F.count("*").alias("distinct_rows")
     )
-    return counted.where("occurrences > 1")
 
 
 def missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

@@ -26,6 +26,9 @@ _SLICES_PER_PARTITION = 8
 _MIN_SLICES = 1 << 10
 _MIN_BUCKETS = 1 << 13
 
+# Spark's broadcast limit is meant for compressed files, whose rows take several times that space.
+_TYPICAL_COMPRESSION = 4
+
 
 def lookup(
     facts: DataFrame,
@@ -48,9 +51,11 @@ def lookup(
     if derived:
         side, totals = checkpoint_with_totals(side, size=size_of(side))
         size = totals["size"]
-    if _fits_broadcast(side, size):
+    elif size is None:
+        size = side.agg(size_of(side)).first()[0]
+    if size <= _memory_limit(side.sparkSession):
         return join_on(facts, F.broadcast(side), keys, how, nulls_match)
-    return _shuffled_join(facts, side, keys, how, nulls_match)
+    return _shuffled_join(facts, side, size, keys, how, nulls_match)
 
 
 def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -63,22 +68,21 @@ def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     if shared := (set(facts.columns) & set(dimension.columns)) - {key}:
         facts = facts.withColumnsRenamed({name: f"{name}_x" for name in shared})
         dimension = dimension.withColumnsRenamed({name: f"{name}_y" for name in shared})
-    if _fits_broadcast(dimension):
+    count, size = dimension.agg(F.count("*"), size_of(dimension)).first()
+    if size <= _memory_limit(dimension.sparkSession):
         return join_on(facts, F.broadcast(dimension), [key], "left", nulls_match=True)
 
     # The dimension rows of a crowded key are dealt into pieces, and its facts visit every piece.
-    counts = dimension.groupBy(key).count()
-    crowded, found = checkpoint_with_totals(
-        _hot_groups(counts, dimension.count(), "_pieces"), keys=F.count("*")
-    )
+    crowded = _hot_groups(dimension.groupBy(key).count(), count, "_pieces")
+    crowded, found = checkpoint_with_totals(crowded, keys=F.count("*"))
     if not found["keys"]:
-        return _shuffled_join(facts, dimension, [key], "left", nulls_match=True)
+        return _shuffled_join(facts, dimension, size, [key], "left", nulls_match=True)
     dealt = {"_piece": _one_of("_pieces", dimension, [key]), "_found": F.lit(True)}
     dimension = join_on(dimension, F.broadcast(crowded), [key], "left", nulls_match=True)
     dimension = dimension.withColumns(dealt).drop("_pieces")
     facts = join_on(facts, F.broadcast(crowded), [key], "left", nulls_match=True)
     facts = facts.withColumn("_piece", _each_of("_pieces"))
-    joined = _shuffled_join(facts, dimension, [key, "_piece"], "left", nulls_match=True)
+    joined = _shuffled_join(facts, dimension, size, [key, "_piece"], "left", nulls_match=True)
     # A crowded key always has a match, so a miss there only means that its piece stayed empty.
     return joined.where("_found OR _pieces IS NULL").drop("_pieces", "_piece", "_found")
 
@@ -104,23 +108,23 @@ def size_of(rows: DataFrame) -> Column:
 
 
 def _shuffled_join(
-    facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
+    facts: DataFrame, side: DataFrame, size: int, keys: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
     """Shuffle on the keys and a salt that is 0 for all but the hot ones.
 
     Hot keys are found in an exact histogram of key hashes, whose size depends on the number of
     partitions and not on the data. Only the side's rows in hot buckets are copied.
     """
-    wanted = facts.select(*keys)
+    spark, wanted = facts.sparkSession, facts.select(*keys)
     # Equal numbers of different types hash differently, so both sides hash in the facts' types.
     typed = [F.col(key).try_cast(sql_type) for key, sql_type in wanted.dtypes]
-    bucket = hash_bucket(max(_slices(facts.sparkSession), _MIN_BUCKETS), *typed).alias("_bucket")
+    bucket = hash_bucket(max(_slices(spark), _MIN_BUCKETS), *typed).alias("_bucket")
     histogram, totals = checkpoint_with_totals(
         wanted.groupBy(bucket).agg(F.count("*").alias("count"), size_of(wanted).alias("size")),
         rows=sum_or_zero("count"),
         size=sum_or_zero("size"),
     )
-    if _fits_broadcast(wanted, totals["size"]):
+    if totals["size"] <= _memory_limit(spark):
         side = join_on(side, F.broadcast(wanted), keys, "left_semi", nulls_match)
     hot = F.broadcast(_hot_groups(histogram.drop("size"), totals["rows"], "_salts"))
 
@@ -130,6 +134,9 @@ def _shuffled_join(
 
     facts = salted(facts, _one_of("_salts", facts, keys))
     side = salted(side, _each_of("_salts"))
+    if size / shuffle_partitions(spark) <= _memory_limit(spark):
+        # Each task can hold its share of the side, so the facts need not be sorted.
+        side = side.hint("shuffle_hash")
     return join_on(facts, side, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
@@ -162,8 +169,8 @@ def _slices(spark: SparkSession) -> int:
     return max(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MIN_SLICES)
 
 
-def _fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+def _memory_limit(spark: SparkSession) -> int:
+    """How many bytes of rows a task may hold for a join; negative where broadcasts are off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return limit >= 0 and (rows.agg(size_of(rows)).first()[0] if size is None else size) <= limit
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit) * _TYPICAL_COMPRESSION

@@ -5,6 +5,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.execution import for_each
 from sluicebox.operators import checks
 from sluicebox.operators.combine import stack
 from sluicebox.operators.profile import count_values
@@ -63,11 +64,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated key of the input files, telling exact copies from conflicting rows."""
-    repeats = {
-        table: checks.conflicting_keys(read_dataset(spark, data_dir, table), key)
-        for table, key in INPUT_KEYS.items()
-    }
-    offenders, results = checks.list_offenders(repeats, "table_name")
+
+    def repeats(table: str) -> DataFrame:
+        return checks.conflicting_keys(read_dataset(spark, data_dir, table), INPUT_KEYS[table])
+
+    offenders, results = checks.list_offenders(for_each(spark, INPUT_KEYS, repeats), "table_name")
     checks.log_results("unique key", results)
     return offenders
 

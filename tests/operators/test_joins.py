@@ -76,5 +76,5 @@ def test_broadcasting_goes_by_measured_size_and_not_by_the_estimate(spark):
         side = spark.range(100).selectExpr("id AS key", f"repeat(string(id % 10), {width}) AS text")
         return "_salt" in plan_of(lookup(facts, side, ["key"]))
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}):
         assert (is_salted(10), is_salted(1000)) == (False, True)
