@@ -4,6 +4,7 @@ The exit status is 0 on success, and 1 if the data stopped the job or failed its
 """
 
 import argparse
+import importlib
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -11,6 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from sluicebox.errors import DataQualityError
+from sluicebox.execution import materialize
 from sluicebox.operators import checks
 from sluicebox.plans.orders.ingest import generate_and_load, ingest_orders
 from sluicebox.plans.passengers.manifests import run_pivot_job
@@ -32,6 +34,7 @@ log = logging.getLogger(__name__)
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
 _ARGUMENTS = {
+    "query": {"help": "subject and function, e.g. sales.top_orders"},
     "source": {"help": "input file or folder"},
     "output": {"help": "output folder"},
     "table": {"help": "catalog table"},
@@ -117,6 +120,14 @@ def _pivot(spark: SparkSession, args: argparse.Namespace) -> None:
     run_pivot_job(spark, args.source, *tables, args.quarantine, args.strict).show()
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a function of a queries module on a dataset, and store its result as Parquet."""
+    subject, _, name = args.query.partition(".")
+    package = "sluicebox.streaming" if subject == "streaming" else f"sluicebox.plans.{subject}"
+    query = getattr(importlib.import_module(f"{package}.queries"), name)
+    materialize(query(spark, args.source), args.output).show()
+
+
 _COMMANDS: dict[str, tuple[Job, str]] = {
     "sales": (_sales, "source output table --strict"),
     "staff": (_staff, "source output --strict"),
@@ -130,6 +141,7 @@ _COMMANDS: dict[str, tuple[Job, str]] = {
     "report-students": (_report_students, "table output"),
     "load-school": (_load_school, "source database quarantine --strict"),
     "pivot": (_pivot, "source table pivot_table quarantine --strict"),
+    "query": (_query, "query source output"),
 }
 
 

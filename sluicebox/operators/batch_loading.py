@@ -5,6 +5,7 @@ key that the table lacks at its turn. Otherwise it is ``loaded``, and adds its u
 over the batches would scan the table once for each; this takes a fixed number of passes.
 """
 
+import itertools
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 BATCH = "batch_file"
 AUDIT_SCHEMA = f"{BATCH} string, outcome string, rows_read long, rows_inserted long, cause string"
 
+FEW_CLAIMS = 20_000
+
 
 @dataclass(frozen=True)
 class BatchLoader:
@@ -129,26 +132,48 @@ class BatchLoader:
 def batches_repeating_keys(fresh: DataFrame, key: str) -> DataFrame:
     """The batches that repeat keys which no earlier one loads, with the least ``repeated_key``.
 
-    ``fresh`` holds the rows of valid batches whose key is not stored. A repeat is harmless if an
-    earlier batch loads the key, and the first to do so must hold it exactly once. So every batch is
-    presumed to load, and those whose repeats lack such a supplier are struck out until none is
-    left. Only the repeated keys take part, and there is one pass per link in the longest chain of
-    batches that fail because another did.
+    ``fresh`` holds the rows of valid batches whose key is not stored. Only the keys that some batch
+    repeats have a bearing, and they are reduced to one claim for each batch that holds them.
     """
     holdings = fresh.select(BATCH, key)
     contested = repeated_keys(holdings, [BATCH, key]).select(key).distinct()
-    claims = lookup(holdings, contested, [key], "left_semi", derived=True)
-    claims = checkpoint(claims.groupBy(BATCH, key).agg(F.expr("count(*) > 1 AS repeated")))
+    claims = lookup(holdings, contested, [key], "left_semi", derived=True).groupBy(BATCH, key)
+    claims, found = checkpoint_with_totals(
+        claims.agg(F.expr("count(*) > 1 AS repeated")), count=F.count("*")
+    )
+    settle = _settle_in_turn if found["count"] <= FEW_CLAIMS else _settle_by_elimination
+    return settle(claims, key)
+
+
+def _settle_in_turn(claims: DataFrame, key: str) -> DataFrame:
+    """Walk through at most :data:`FEW_CLAIMS` claims, however long their chains of dependence."""
+    loaded, refused = set(), []
+    for batch, own in itertools.groupby(sorted(claims.collect()), lambda claim: claim[BATCH]):
+        repeated = {claim[key]: claim["repeated"] for claim in own}
+        if unsupplied := [value for value in repeated if repeated[value] and value not in loaded]:
+            refused.append((batch, min(unsupplied)))
+        else:
+            loaded.update(repeated)
+    schema = f"{BATCH} string, repeated_key {dict(claims.dtypes)[key]}"
+    return small_frame(claims.sparkSession, refused, schema)
+
+
+def _settle_by_elimination(claims: DataFrame, key: str) -> DataFrame:
+    """Settle any number of claims on the cluster.
+
+    A repeat is harmless if an earlier batch loads the key, and the first to do so must hold it
+    exactly once. So every batch is presumed to load, and those whose repeats lack such a supplier
+    are struck out until none is left: one pass per link in the longest chain of failures.
+    """
     repeats, suppliers = claims.where("repeated"), claims.where("NOT repeated")
-
     live, struck = suppliers, 0
     while True:
         firsts = live.groupBy(key).agg(F.min(BATCH).alias("supplier"))
         too_late = f"supplier IS NULL OR supplier > {BATCH}"
-        unsupplied = repeats.join(firsts, key, "left").where(too_late)
+        unsupplied = lookup(repeats, firsts, [key], derived=True).where(too_late)
         refused, found = checkpoint_with_totals(
             unsupplied.groupBy(BATCH).agg(F.min(key).alias("repeated_key")), count=F.count("*")
         )
         if found["count"] == struck:
             return refused
-        live, struck = suppliers.join(refused, BATCH, "left_anti"), found["count"]
+        live, struck = lookup(suppliers, refused, [BATCH], "left_anti"), found["count"]

@@ -27,6 +27,7 @@ BATCH_CSV = CsvFormat(keep_empty_text=True)
 POSITION = ("_file", "_split", "_row")
 
 _FOLDER_PREFIX = "batch="
+_FOLDER_OF_EMPTY_NAME = "batch=__HIVE_DEFAULT_PARTITION__"
 
 _LANDED_NAME = """
     if(startswith(_metadata.file_name, 'part-'),
@@ -35,13 +36,15 @@ _LANDED_NAME = """
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings under which to list and scan a landing folder.
+    """Settings under which to write, list and scan a landing folder.
 
-    Spark lists each subfolder in a task of its own, and weighs every file as 4 MB at least. Among
-    thousands of small batches, that packs all parts of a large one into a single task.
+    By default Spark lets one task write many small files because their bytes are few, lists each
+    subfolder in a task of its own, and weighs every file that it reads as 4 MB at least. Among
+    thousands of small batches, the last packs all parts of a large one into a single task.
     """
     cores = spark.sparkContext.defaultParallelism
     tuned = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 32 << 10,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.files.openCostInBytes": 32 << 10,
     }
@@ -53,15 +56,19 @@ def land_batches(rows: DataFrame, folder: str) -> None:
     ordered = sort_into_files(rows.withColumnRenamed("batch_file", "batch"), ["batch", "line_no"])
     writer = ordered.drop("line_no").write.partitionBy("batch")
     writer.options(partitionOverwriteMode="dynamic", **BATCH_CSV.write_options())
-    writer.csv(folder, mode="overwrite")
+    with many_small_files(rows.sparkSession):
+        writer.csv(folder, mode="overwrite")
 
 
 def list_batches(spark: SparkSession, folder: str) -> list[str]:
     """The names of the batches in a landing folder, sorted."""
-    return sorted(
-        unquote(name.removeprefix(_FOLDER_PREFIX)) if name.startswith(_FOLDER_PREFIX) else name
-        for name in files.list_names(spark, folder)
-    )
+
+    def batch_name(entry: str) -> str:
+        if not entry.startswith(_FOLDER_PREFIX):
+            return entry
+        return "" if entry == _FOLDER_OF_EMPTY_NAME else unquote(entry.removeprefix(_FOLDER_PREFIX))
+
+    return sorted(map(batch_name, files.list_names(spark, folder)))
 
 
 def read_batches(
@@ -143,9 +150,9 @@ def with_origin(scan: DataFrame) -> DataFrame:
     )
     name = F.col("batch_file")
     # The name in a batch= folder is escaped twice: to make a folder name, and to make a URL.
-    in_folder = _unescape(F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1)), times=2)
-    batch = F.when(name.startswith(_FOLDER_PREFIX), in_folder).otherwise(_unescape(name))
-    return located.withColumn("batch_file", batch)
+    landed = _unescape(F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1)), times=2)
+    batch = F.when(name == _FOLDER_OF_EMPTY_NAME, "").when(name.startswith(_FOLDER_PREFIX), landed)
+    return located.withColumn("batch_file", batch.otherwise(_unescape(name)))
 
 
 def with_row_order(scan: DataFrame) -> DataFrame:

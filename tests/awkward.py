@@ -14,10 +14,10 @@ import pyarrow.parquet as pq
 from tests.support import dataset
 
 TEXTS = [
-    *(None, "", " ", "NA", "null", "Ann", "ann", " Ann ", "Ёж", "é", "é", "～", "😀"),
+    *(None, "", " ", "NA", "null", "Ann", "ann", " Ann ", "Ёж", "e\u0301", "é", "\uff5e", "😀"),
     *('"', '""', 'a "b", c', "a;b", "back\\", '\\"', "two\nlines", "cr\rlf\r\n"),
     *("#x", "100%", "a/b"),
-    *(" Old Town", "\tO'Hare 5", "{x}", "\x00", "я" * 100, "x" * 101, "😀" * 50, "y" * 51),
+    *("\u00a0Old\u2003Town", "\tO'Hare 5", "{x}", "\x00", "я" * 100, "x" * 101, "😀" * 50, "y" * 51),
 ]
 DAYS = [
     *(None, "", "2024-01-31", "2024-02-29", "2024-02-03", "2025-12-01", "0001-01-01", "9999-12-31"),

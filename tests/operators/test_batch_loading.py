@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from sluicebox.operators import batch_loading
 from sluicebox.operators.batch_loading import BatchLoader
 from sluicebox.operators.conform import conform
 from sluicebox.sources import catalog
@@ -18,6 +19,12 @@ def loader(spark, frame, work):
     return BatchLoader(spark, table, SPEC, work.path("journal"))
 
 
+@pytest.fixture(params=["in turn", "by elimination"])
+def either_settlement(request, monkeypatch):
+    if request.param == "by elimination":
+        monkeypatch.setattr(batch_loading, "FEW_CLAIMS", 0)
+
+
 @pytest.fixture
 def plan(frame, loader):
     def plan_batches(batches):
@@ -49,7 +56,7 @@ def load(loader, run):
 
 
 @pytest.mark.parametrize("seed", range(2))
-def test_random_batches(loader, plan, either_join, seed):
+def test_random_batches(loader, plan, either_join, either_settlement, seed):
     rng = random.Random(seed)
     batches = {
         f"b{at:03}": rng.choices([None, *range(at, at + 5)], [1, *[6] * 5], k=rng.randrange(5))
@@ -60,7 +67,7 @@ def test_random_batches(loader, plan, either_join, seed):
 
 
 @pytest.mark.parametrize("opening", [[10], [9, 9, 10]], ids=["all load", "all fail"])
-def test_a_chain_in_which_each_batch_repeats_a_key_of_the_one_before(loader, plan, opening):
+def test_each_batch_repeats_a_key_of_the_one_before(loader, plan, either_settlement, opening):
     batches = {"b10": opening} | {f"b{key + 1}": [key, key, key + 1] for key in range(10, 18)}
     load(loader, plan(batches))
     assert_as_if_loaded_in_turn(loader, batches)

@@ -13,7 +13,7 @@ def numbered(spark, folder, columns, **options):
 
 
 def test_names_nulls_and_empty_text_survive_landing(spark, frame, work):
-    names = ["plain.csv", "a b+c%41", "x/y=z:1", "_пачка", "batch=1"]
+    names = ["plain.csv", "a b+c%41", "x/y=z:1", "_пачка", "batch=1", ""]
     rows = [(name, 1, None, "") for name in names]
     batches = frame("batch_file string, line_no long, a string, b string", rows)
     landing.land_batches(batches, work.path("in"))

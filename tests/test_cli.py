@@ -44,3 +44,8 @@ def test_students_school_and_passengers(tmp_path, run):
     assert run("load-school {data} {db} {dir}/rejected") == 0
     write_file(tmp_path / "manifest.csv", "Pclass,Name,Sex", "1,Ida,f")
     assert run("pivot {dir}/manifest.csv {db}.passengers {db}.pivot {dir}/broken") == 0
+
+
+def test_any_query_by_name(spark, work, run):
+    assert run("query sales.top_orders {data} {dir}/top") == 0
+    assert spark.read.parquet(work.path("top")).count() == 3
