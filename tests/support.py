@@ -1,7 +1,6 @@
 """Helpers shared by the tests."""
 
 import contextlib
-import io
 import itertools
 import math
 import os
@@ -26,9 +25,7 @@ def bag(rows):
 
 
 def plan_of(frame):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def text_of(folder):
