@@ -165,7 +165,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = dict(setting.split("=", 1) for setting in args.conf)
     try:
         args.job(build_session(master=args.master, settings=settings), args)
-    except (DataQualityError, FileNotFoundError) as error:
+    except (DataQualityError, FileNotFoundError, FileExistsError) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
     return 0

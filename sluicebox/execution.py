@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sluicebox.sources.files import replace_output
 from sluicebox.workspace import scratch_path, shared_folder
 
 
@@ -34,7 +35,7 @@ def checkpoint_with_totals(
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet and read them back. Suits wide data with several narrow readers."""
     path = path or scratch_path(rows.sparkSession)
-    rows.write.parquet(path, mode="overwrite")
+    replace_output(rows, path, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -68,7 +68,7 @@ class BatchLoader:
             "coalesce(count, 0L) AS rows_inserted",
             f"coalesce('bad value for ' || bad_column, 'repeats {key} ' || repeated_key) AS cause",
         )
-        audit.write.parquet(self._path(run, "audit"), mode="overwrite")
+        files.replace_output(audit, self._path(run, "audit"), "parquet")
         files.mark_complete(self.spark, self._path(run, "audit"))
         return run
 

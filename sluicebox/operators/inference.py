@@ -1,12 +1,11 @@
 """Working out what undeclared text columns hold, from all of their values."""
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.parsing import is_numeral
 from sluicebox.functions.text import quote_name
+from sluicebox.operators.combine import aggregate_each
 
 # The inferred types, from the narrowest, with the SQL types that store them.
 STORED_AS = {"integer": "bigint", "number": "double", "text": "string"}
@@ -19,30 +18,25 @@ def infer_types(text: DataFrame) -> DataFrame:
     column's values, or of a text column's lengths.
     """
 
-    def measured(index: int, name: str) -> list[Column]:
+    def with_kind(name: str) -> Column:
         value = F.col(quote_name(name))
         whole = ~value.contains(".") & value.try_cast("bigint").isNotNull()
-        width = F.when(~is_numeral(value), 2).when(whole, 0).when(value.isNotNull(), 1)
-        return [value.alias(f"value_{index}"), width.alias(f"width_{index}")]
-
-    def summary(index: int, name: str) -> Column:
-        value, width = f"value_{index}", f"width_{index}"
-        kinds = ", ".join(f"'{kind}'" for kind in STORED_AS)
-        numbers = f"sum(if({width} < 2, double({value}), 0))"
-        total = f"if(max({width}) = 2, sum(length({value})), {numbers})"
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(index + 1).alias("column_no"),
-            F.expr(f"array({kinds})[coalesce(max({width}), 1)] AS inferred_type"),
-            F.expr(f"count({value}) AS present_count"),
-            F.expr(f"count(*) - count({value}) AS missing_count"),
-            F.expr(f"coalesce({total}, 0) AS total"),
-        )
-
-    columns = list(enumerate(text.columns))
-    widths = text.select(*[part for column in columns for part in measured(*column)])
-    summaries = widths.agg(F.array(*itertools.starmap(summary, columns)).alias("columns"))
-    return summaries.select(F.inline("columns"))
+        kind = F.when(~is_numeral(value), 2).when(whole, 0).when(value.isNotNull(), 1)
+        return F.struct(value.alias("text"), kind.alias("kind")).alias(name)
+
+    # A value's kind is the place of its type in STORED_AS, so the widest kind is the column's.
+    summary = aggregate_each(
+        text.select(*map(with_kind, text.columns)),
+        text.columns,
+        inferred_type=f"array{tuple(STORED_AS)}[coalesce(max({{0}}.kind), 1)]",
+        present_count="count({0}.text)",
+        missing_count="count(*) - count({0}.text)",
+        total="""if(max({0}.kind) = 2,
+                    sum(length({0}.text)),
+                    coalesce(sum(if({0}.kind < 2, double({0}.text), 0)), 0))""",
+    )
+    number = F.array_position(F.lit(text.columns), F.col("column_name")).cast("int")
+    return summary.select("column_name", number.alias("column_no"), *summary.columns[1:])
 
 
 def with_inferred_types(text: DataFrame) -> DataFrame:

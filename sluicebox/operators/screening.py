@@ -35,7 +35,7 @@ class Screened:
         if strict:
             self.require_clean()
         rejected = self.rejected.limit(0) if strict else self.rejected
-        count = count_written(rejected, lambda rows: rows.write.parquet(path, mode="overwrite"))
+        count = count_written(rejected, lambda rows: files.replace_output(rows, path, "parquet"))
         log.info("%d rows set aside in %s", count, path)
         return count
 

@@ -13,6 +13,7 @@ from sluicebox.operators.joins import lookup
 from sluicebox.operators.profile import describe
 from sluicebox.operators.ranking import top_per_group
 from sluicebox.plans.orders.model import MINIMUM_AMOUNT, ORDERS, stage_orders
+from sluicebox.sources.files import replace_output
 from sluicebox.sources.landing import BATCH_CSV
 from sluicebox.sources.reports import write_json
 
@@ -109,6 +110,5 @@ def route_batches(batches: DataFrame, folder: str) -> DataFrame:
                     ELSE 'process' END"""
     routes = materialize(counts.withColumn("route", F.expr(route)), f"{folder}/routes")
     routed = lookup(batches, routes.select("batch_file", "route"), ["batch_file"])
-    writer = routed.write.partitionBy("route").option("partitionOverwriteMode", "static")
-    writer.options(**BATCH_CSV.write_options()).csv(f"{folder}/rows", mode="overwrite")
+    replace_output(routed, f"{folder}/rows", "csv", ["route"], **BATCH_CSV.write_options())
     return routes

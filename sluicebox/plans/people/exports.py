@@ -38,8 +38,8 @@ def read_departments(spark: SparkSession, folder: str, only: str | None = None)
 
 def _write_by_department(people: DataFrame, folder: str, overwrite: str) -> None:
     routed = people.withColumn("output", _output_name(F.col("department")))
-    writer = routed.write.partitionBy("output").option("partitionOverwriteMode", overwrite)
-    writer.options(**PLAIN_CSV.write_options()).csv(folder, mode="overwrite")
+    options = {"partitionOverwriteMode": overwrite, **PLAIN_CSV.write_options()}
+    files.replace_output(routed, folder, "csv", ["output"], **options)
 
 
 def _output_name(department: Column) -> Column:

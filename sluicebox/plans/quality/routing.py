@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluicebox.execution import for_each, small_frame
 from sluicebox.plans.sales.model import INPUT_SCHEMAS
 from sluicebox.sources.delimited import read_csv
+from sluicebox.sources.files import replace_output
 from sluicebox.sources.reports import write_json
 
 # A dataset is processed if at least one of its rows qualifies. Orders are thus refused only when
@@ -31,7 +32,7 @@ def route_inputs(
     """
 
     def store(name: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{output_dir}/{name}.parquet", mode="overwrite")
+        replace_output(rows, f"{output_dir}/{name}.parquet", "parquet")
 
     def route(name: str) -> tuple[str, bool, int, int]:
         rows = read_csv(spark, f"{input_dir}/{name}.csv", INPUT_SCHEMAS[name])

@@ -9,6 +9,7 @@ from sluicebox.operators import checks
 from sluicebox.operators.checks import CheckResult, HasRows, HasSchema, RowCheck, UniqueKey
 from sluicebox.operators.combine import stack
 from sluicebox.plans.orders.model import MINIMUM_AMOUNT, ORDERS
+from sluicebox.sources.files import replace_output
 
 NO_LOW_AMOUNT = RowCheck("amount", "amount", lambda amount: amount < MINIMUM_AMOUNT)
 
@@ -32,7 +33,7 @@ def check_orders_table(
     checks.log_results(table, [*results, checks.summarize(results)])
     for result in results if findings_dir else ():
         if result.offenders is not None:
-            result.offenders.write.parquet(f"{findings_dir}/{result.name}", mode="overwrite")
+            replace_output(result.offenders, f"{findings_dir}/{result.name}", "parquet")
     return results
 
 

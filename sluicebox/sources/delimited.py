@@ -67,7 +67,7 @@ PLAIN_CSV = CsvFormat()
 def write_csv(rows: DataFrame, path: str, csv_format: CsvFormat = PLAIN_CSV) -> int:
     """Replace the output at ``path`` with one headered file per partition; return the row count."""
     options = csv_format.write_options()
-    count = count_written(rows, lambda df: df.write.options(**options).csv(path, mode="overwrite"))
+    count = count_written(rows, lambda df: files.replace_output(df, path, "csv", **options))
     log.info("%d rows written to %s", count, path)
     return count
 

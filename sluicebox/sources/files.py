@@ -1,13 +1,20 @@
-"""The few file system calls that Spark's readers and writers don't offer.
+"""Folders and their contents.
 
-They go through Hadoop, so they work on every store that Spark can read.
+All calls go through Hadoop, so they work on every store that Spark can read.
 """
 
+import itertools
+import re
 import uuid
+from collections.abc import Iterator, Sequence
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Enough to recognize a folder by, without a call into the JVM for each of a million part files.
+_NAMES_TO_INSPECT = 1_000
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,13 +27,24 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(path)
 
 
+def replace_output(
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: Any
+) -> None:
+    """Write ``rows`` in place of an earlier output at ``path``, if there is one.
+
+    Spark's overwrite clears whatever folder it is given. A mistyped path must not cost anybody
+    their files, so anything that doesn't look like Spark's own output raises ``FileExistsError``.
+    """
+    for name in itertools.islice(_visible_names(rows.sparkSession, path), _NAMES_TO_INSPECT):
+        if not re.match(r"part-\d|\w+=", name):
+            raise FileExistsError(f"{path} is no earlier output, since it holds {name}")
+    writer = rows.write.options(**{"partitionOverwriteMode": "static", **options})
+    writer.save(path, file_format, "overwrite", list(partition_by) or None)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder, without the ones that Spark's readers skip."""
-    system, target = _resolve(spark.sparkContext, folder)
-    if not system.exists(target):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(target))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, folder))
 
 
 def list_numbered(spark: SparkSession, folder: str, key: str) -> list[int]:
@@ -59,6 +77,13 @@ def make_temporary_folder(context: SparkContext, parent: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    system, target = _resolve(spark.sparkContext, folder)
+    statuses = system.listStatus(target) if system.exists(target) else []
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
 def _resolve(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
     target = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(context._jsc.hadoopConfiguration()), target

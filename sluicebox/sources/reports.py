@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from sluicebox.execution import checkpoint
 from sluicebox.functions.text import fill_template
 from sluicebox.operators.ranking import sort_into_files
+from sluicebox.sources.files import replace_output
 
 
 def write_figures(figures: DataFrame, templates: Sequence[str], path: str) -> DataFrame:
@@ -18,7 +19,7 @@ def write_figures(figures: DataFrame, templates: Sequence[str], path: str) -> Da
     """
     filled = F.posexplode(F.array(*map(fill_template, templates))).alias("index", "line")
     lines = checkpoint(figures.select(filled).selectExpr("index + 1 AS line_no", "line"))
-    lines.select("line").write.mode("overwrite").text(path)
+    replace_output(lines.select("line"), path, "text")
     return lines
 
 
@@ -27,12 +28,12 @@ def write_lines(lines: DataFrame, path: str, order_by: Sequence[Column | str]) -
 
     A long report is spread over several files, which give the lines in order when read by name.
     """
-    sort_into_files(lines, order_by).select("line").write.mode("overwrite").text(path)
+    replace_output(sort_into_files(lines, order_by).select("line"), path, "text")
 
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Replace the output with one JSON object per line. Null fields are spelled out."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    replace_output(rows, path, "json", ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

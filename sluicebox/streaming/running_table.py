@@ -32,7 +32,7 @@ class RunningTable:
         if epoch - published >= self.publish_every:
             self._fold(partial, range(published + 1, epoch), epoch)
         elif epoch > published:
-            self.combine(partial).write.parquet(self._waiting(epoch), mode="overwrite")
+            files.replace_output(self.combine(partial), self._waiting(epoch), "parquet")
             files.mark_complete(partial.sparkSession, self._waiting(epoch))
 
     def publish(self, spark: SparkSession) -> None:

@@ -83,3 +83,11 @@ def test_tables_work_in_a_folder_whose_name_needs_escaping(spark, frame, tmp_pat
 def test_sql_text_sees_tables_views_and_parameters(spark, table):
     text = f"SELECT grade FROM {table} JOIN wanted USING (id) WHERE id < :bound"
     assert bag(run_sql(spark, text, {"wanted": spark.range(9)}, {"bound": 2})) == bag([("A",)])
+    assert not spark.catalog.tableExists("wanted")
+
+
+def test_sql_text_leaves_the_callers_views_as_they_were(spark):
+    spark.range(1).createTempView("mine")
+    assert run_sql(spark, "SELECT * FROM mine", {"mine": spark.range(5)}).count() == 5
+    assert spark.table("mine").count() == 1
+    spark.catalog.dropTempView("mine")

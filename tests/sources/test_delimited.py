@@ -55,6 +55,14 @@ def test_a_wrong_header_or_type_is_an_error(spark, tmp_path, lines):
         delimited.read_csv(spark, path, "id int, name string").collect()
 
 
+def test_a_folder_with_other_peoples_files_is_never_overwritten(spark, tmp_path):
+    notes = write_file(tmp_path / "notes.txt", "keep")
+    for path in (str(tmp_path), notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            delimited.write_csv(spark.range(1), path)
+    assert (tmp_path / "notes.txt").read_text() == "keep\n"
+
+
 def test_a_missing_file_is_an_error(spark, work):
     with pytest.raises(FileNotFoundError):
         delimited.read_csv(spark, work.path("absent.csv"), "id int")
