@@ -1,7 +1,6 @@
 """A dataset is a folder that holds one ``<table>.parquet`` file or folder per table."""
 
-import contextlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,23 +27,9 @@ def run_sql(
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Run SQL text against the catalog's tables and ``views``, binding its ``:name`` markers."""
-    with contextlib.ExitStack() as scope:
-        for name, rows in (views or {}).items():
-            scope.enter_context(_known_as(rows, name))
-        return spark.sql(text, dict(parameters or {}))
-
-
-@contextlib.contextmanager
-def _known_as(rows: DataFrame, name: str) -> Iterator[None]:
-    """Lend rows a name, which afterwards means what it meant before."""
-    spark = rows.sparkSession
-    taken = spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
-    shadowed = spark.table(name) if taken else None
-    rows.createOrReplaceTempView(name)
-    try:
-        yield
-    finally:
-        if shadowed is None:
-            spark.catalog.dropTempView(name)
-        else:
-            shadowed.createOrReplaceTempView(name)
+    if views:
+        # As common table expressions, the names exist for this query alone and not session-wide.
+        named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
+        query = text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        text = f"WITH {named} ({query}\n)"
+    return spark.sql(text, dict(parameters or {}), **(views or {}))

@@ -91,3 +91,10 @@ def test_sql_text_leaves_the_callers_views_as_they_were(spark):
     assert run_sql(spark, "SELECT * FROM mine", {"mine": spark.range(5)}).count() == 5
     assert spark.table("mine").count() == 1
     spark.catalog.dropTempView("mine")
+
+
+@pytest.mark.parametrize("ending", [";\n", " -- a comment"])
+def test_sql_text_keeps_its_own_clauses_and_order(spark, ending):
+    text = "WITH own AS (SELECT id FROM given) SELECT id, '{}' FROM own ORDER BY id DESC" + ending
+    rows = run_sql(spark, text, {"given": spark.range(30)}).collect()
+    assert rows == [(number, "{}") for number in reversed(range(30))]
