@@ -104,14 +104,23 @@ def _bracketed(
     placed = placed.withColumn("merged", F.expr(f"nvl2(value, {merged}, NULL)"))
     counts = placed.groupBy(*groups, "value_count", "merged").agg(
         F.expr("count(value) AS copies"),
+        F.expr("count_if(value < merged) AS raised"),
+        F.expr("count_if(value > merged) AS lowered"),
         F.expr("sum(value - mean) AS drift"),
         F.expr("sum((value - mean) * (value - mean)) AS squares"),
     )
     ranked = running_total(counts, groups, ["merged"], "copies", "through")
+
+    def value_at(index: str) -> str:
+        # Only a value that was not moved counts, so exactness doesn't rest on trust in the sketch.
+        unmoved = f"{index} >= through - copies + raised AND {index} < through - lowered"
+        missed = "if(value_count = 0, NULL, raise_error('a quantile lies outside its bracket'))"
+        return f"coalesce(min(if({unmoved}, merged, NULL)), {missed})"
+
     picked = ranked.groupBy(*groups, "value_count").agg(
         F.expr("sum(drift) AS drift"),
         F.expr("sum(squares) AS squares"),
-        F.expr(_quantiles(shares, lambda index: f"min(if(through > {index}, merged, NULL))")),
+        F.expr(_quantiles(shares, value_at)),
     )
     return join_on(moments.drop("edges", "value_count"), picked, groups, "inner", nulls_match=True)
 
