@@ -19,7 +19,9 @@ from sluicebox.operators.combine import aggregate_each
 from sluicebox.operators.joins import join_on, lookup
 from sluicebox.operators.ranking import running_total
 
-IN_MEMORY_ROWS = 100_000
+# A task gathers up to 128 groups at once before it starts to spill, so each must be well below what
+# one task could hold.
+IN_MEMORY_ROWS = 50_000
 
 _SKETCH_ACCURACY = 2_000
 

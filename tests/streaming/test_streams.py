@@ -1,6 +1,8 @@
 """Streams that are cut into many micro-batches, stopped midway and started again."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
@@ -14,7 +16,7 @@ from sluicebox.plans.sales.sql import JOINED
 from sluicebox.sources import catalog, files
 from sluicebox.streaming import orders, sales, sql
 from sluicebox.streaming.running_table import RunningTable
-from tests.support import assert_matches_sql, run_duckdb, stopping_at
+from tests.support import assert_matches_sql, bag, run_duckdb, stopping_at, write_file
 
 before_or_after = pytest.mark.parametrize("after", [False, True], ids=["before", "after"])
 
@@ -112,3 +114,27 @@ def test_a_table_is_not_fed_from_a_second_state_folder(work, arrivals):
     orders.track_status(deliveries, table, work.path("first"))
     with pytest.raises(Exception, match="another stream"):
         orders.track_status(deliveries, table, work.path("second"))
+
+
+def test_a_running_stream_takes_batches_until_it_is_stopped(spark, work, tmp_path):
+    def land(name, *ids):
+        lines = [f"{order_id},2025-01-01 10:00:00,7,5,NEW" for order_id in ids]
+        os.rename(write_file(tmp_path / name, "header", *lines), tmp_path / "in" / name)
+
+    (tmp_path / "in").mkdir()
+    arguments = spark, work.path("in"), work.table("orders"), work.path("state"), "1 second"
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(orders.ingest_continuously, *arguments)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for name, *ids in [("1.csv", 1, 2), ("2.csv", 2, 3)]:
+                land(name, *ids)
+                # Twice, since the first wait can end with a listing from before the file landed.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    appended = running.result().select("order_id", "batch_file")
+    assert bag(appended) == bag([(1, "1.csv"), (2, "1.csv"), (3, "2.csv")])
