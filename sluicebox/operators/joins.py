@@ -107,6 +107,11 @@ def size_of(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
 
 
+def fits_in_memory(spark: SparkSession, size: int) -> bool:
+    """Whether rows of this :func:`size_of` may be broadcast."""
+    return size <= _memory_limit(spark)
+
+
 def _shuffled_join(
     facts: DataFrame, side: DataFrame, size: int, keys: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:

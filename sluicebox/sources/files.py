@@ -53,9 +53,11 @@ def list_numbered(spark: SparkSession, folder: str, key: str) -> list[int]:
     return sorted(int(number) for found, _, number in pairs if found == key)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its full address."""
     system, target = _resolve(spark.sparkContext, folder)
     system.mkdirs(target)
+    return system.makeQualified(target).toString()
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
