@@ -51,6 +51,8 @@ def prefix_entries(lines: LineSets, threshold: Fraction, shards: int, slice_size
     in_order = np.lexsort((lines.places, lines.doc_ids, digests))
     sizes[in_order[~starts_run(digests[in_order])]] = 0
     prefixes = sizes + (-sizes * threshold.numerator // threshold.denominator) + 1
+    # A repeated row brings the same line again, which is no copy of itself.
+    prefixes[in_order[~starts_run(lines.doc_ids[in_order], lines.places[in_order])]] = 0
     line, positions = owners(offsets_of(prefixes)), ranges(0, prefixes)
     tokens = lines.tokens[lines.offsets[line] + positions]
 
@@ -127,7 +129,8 @@ class _Entries:
 
     def __init__(self, columns: parcels.Parcel, threshold: Fraction):
         doc_ids, places, digests, sizes, tokens, positions, sliced, sketches = columns
-        order = np.lexsort((places, doc_ids))
+        order = np.lexsort((positions, places, doc_ids))
+        order = order[starts_run(doc_ids[order], places[order], positions[order])]
         self.doc_ids, self.places, self.digests = doc_ids[order], places[order], digests[order]
         self.sizes, self.tokens, self.positions = sizes[order], tokens[order], positions[order]
         self.sliced, self.sketches = sliced[order], sketches.view(np.uint64)
