@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,11 +47,16 @@ def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return kept.drop(*ROW_KEY).toDF(*docs.columns)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` and release the shuffles behind them, which nothing will read again."""
-    stored = checkpoint(rows)
-    rows.rdd.cleanShuffleDependencies(blocking=True)
-    return stored
+def settle(rows: DataFrame, task_rows: int = 100_000) -> DataFrame:
+    """Checkpoint ``rows`` and release the shuffles behind them, which nothing will read again.
+
+    Partitions much smaller than ``task_rows`` are read together from then on.
+    """
+    seen = Observation()
+    counted = rows.observe(seen, F.count("*").alias("rows"))
+    stored = checkpoint(counted)
+    counted.rdd.cleanShuffleDependencies(blocking=True)
+    return stored.coalesce(seen.get["rows"] // task_rows + 1)
 
 
 def map_batches(

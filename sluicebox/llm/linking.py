@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.execution import checkpoint, checkpoint_with_totals
+from sluicebox.execution import checkpoint_with_totals
 from sluicebox.functions.draws import hash_bucket
 from sluicebox.llm.arrays import run_offsets, starts_run
-from sluicebox.llm.frames import Columns, map_partitions, settle
+from sluicebox.llm.frames import Columns, map_batches, map_partitions, settle
+from sluicebox.operators.components import find_roots
 from sluicebox.operators.joins import lookup, size_of
 
 # Tests pairs of row positions. Within one call, all pairs of a tile have the same first row.
@@ -24,6 +25,7 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.RecordBatch, np.ndarray], PairTest]
 
 _ANCHORS = 4
+_EDGES_PER_TASK = 500_000
 
 
 def link_within_groups(members: DataFrame, matcher: Matcher, block: int) -> DataFrame:
@@ -39,12 +41,30 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block: int) -> Data
     whole = sized.where("slices IS NULL").withColumn("tile", F.col("group"))
     links = _search(whole, matcher)
     if found["size"]:
-        crowded = checkpoint(sized.where("slices IS NOT NULL"))
+        crowded = settle(sized.where("slices IS NOT NULL"), 10 * block)
         anchored = settle(_search(_anchored_slices(crowded), matcher, "follower"))
         strays = _search(_stray_tiles(crowded, anchored, block), matcher)
         links = links.unionByName(anchored).unionByName(strays)
     edges = links.selectExpr("greatest(id, leader) AS high", "least(id, leader) AS low")
-    return settle(edges.distinct())
+    return edges.distinct()
+
+
+def connect(edges: DataFrame) -> DataFrame:
+    """Like :func:`find_roots`, after each task has reduced its share of the edges to stars."""
+
+    def contract(batch: pa.RecordBatch) -> Columns:
+        nodes, ends = np.unique([end.to_numpy() for end in batch.columns], return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        led = nodes[roots] != nodes
+        return {"high": nodes[led], "low": nodes[roots[led]]}
+
+    shares = settle(edges, _EDGES_PER_TASK)
+    return find_roots(map_batches(shares, contract, "high long, low long", 16 * _EDGES_PER_TASK))
 
 
 def _anchored_slices(members: DataFrame) -> DataFrame:
@@ -66,7 +86,7 @@ def _stray_tiles(members: DataFrame, links: DataFrame, block: int) -> DataFrame:
     largest = followers.groupBy("group").agg(F.expr("max((count, leader)).leader AS leader"))
     crowd = lookup(links, largest, ["group", "leader"], "left_semi", derived=True)
     crowd = crowd.selectExpr("group", "explode(array(id, leader)) AS id", "true AS settled")
-    marked = checkpoint(members.join(crowd.distinct(), ["group", "id"], "left"))
+    marked = settle(members.join(crowd.distinct(), ["group", "id"], "left"), 10 * block)
 
     def blocks(condition: str):
         return F.ceil(F.expr(f"sum(if({condition}, weight, 0))") / block)

@@ -25,9 +25,8 @@ from sluicebox.llm.frames import (
     texts_of,
 )
 from sluicebox.llm.key_filter import KeyFilter
-from sluicebox.llm.linking import PairTest, link_within_groups
+from sluicebox.llm.linking import PairTest, connect, link_within_groups
 from sluicebox.llm.minhash import Signatures, shingle_sets
-from sluicebox.operators.components import find_roots
 from sluicebox.operators.joins import lookup
 
 # A set weighs as much as one signature for every so many shingles, which bounds a tile's memory.
@@ -64,7 +63,7 @@ def group_near_copies(
 
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     holders = [F.min("doc_id").alias("id"), F.count("*").alias("copies")]
-    sets = settle(linkable.groupBy(*_SAME_SET).agg(*holders))
+    sets = settle(linkable.groupBy(*_SAME_SET).agg(*holders), task_rows=8_000)
     copies = lookup(linkable, sets.where("copies > 1"), _SAME_SET, "inner")
     copies = copies.selectExpr("doc_id AS high", "id AS low").where("high > low")
 
@@ -72,7 +71,7 @@ def group_near_copies(
     similar = functools.partial(_similar_sets, scheme, Fraction(threshold).limit_denominator())
     links = link_within_groups(_with_sets(neighbours, texts, width, scheme), similar, block)
 
-    roots = find_roots(settle(links.unionByName(copies))).withColumnRenamed("node", "doc_id")
+    roots = connect(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
     return sketches.join(roots, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
     )
@@ -114,9 +113,9 @@ def _neighbourhoods(signed: DataFrame, scheme: Signatures, block: int) -> DataFr
     shared = settle(counted.where("count > 1").select("group"))
     likely = _index_keys(signed, scheme, KeyFilter(shared, "group"))
     buckets = lookup(likely, shared, ["group"], "left_semi").join(signed, "id")
-    buckets = materialize(buckets.withColumn("weight", F.lit(1)))
+    buckets = settle(buckets.withColumn("weight", F.lit(1)))
     close = link_within_groups(buckets, functools.partial(_close_signatures, scheme), block)
-    ends = find_roots(close).selectExpr("root AS group", "explode(array(node, root)) AS id")
+    ends = connect(close).selectExpr("root AS group", "explode(array(node, root)) AS id")
     return settle(ends.distinct())
 
 
@@ -148,7 +147,7 @@ def _with_sets(members: DataFrame, texts: DataFrame, width: int, scheme: Signatu
 
     schema = "id long, weight long, signature binary, shingles array<long>"
     sets = map_partitions(texts.dropna(), read, schema).where("size(shingles) > 0")
-    return settle(sets.distinct().join(members, "id"))
+    return settle(sets.distinct().join(members, "id"), task_rows=2_000)
 
 
 def _close_signatures(scheme: Signatures, rows: pa.RecordBatch, tile: np.ndarray) -> PairTest:
