@@ -23,7 +23,7 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer form
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
     replies reply share sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
@@ -55,6 +55,7 @@ class _Element(NamedTuple):
     linked: bool = False
     unseen: bool = False
     in_article: bool = False
+    in_form: bool = False
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -123,7 +124,8 @@ class _Flattener:
         if holder := self._holder:
             words = "".join(self._parts).split()
             counts = len(words), min(self._link_words, len(words))
-            self.blocks.append(Block(" ".join(words), holder.zone, holder.heading, *counts))
+            zone = FURNITURE if holder.in_form else holder.zone
+            self.blocks.append(Block(" ".join(words), zone, holder.heading, *counts))
         self._parts, self._link_words, self._holder = [], 0, None
 
     def _inside_unseen(self, name: str) -> bool:
@@ -141,6 +143,8 @@ def _child(parent: _Element, name: str, attributes: str) -> _Element:
         parent.linked or name == "a" and "href" in values,
         parent.unseen or hidden or name in _UNSEEN,
         parent.in_article or name == "article",
+        # Some sites wrap the whole page in one form.
+        name == "form" or parent.in_form and name not in ("article", "main"),
     )
 
 

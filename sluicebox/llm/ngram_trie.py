@@ -9,6 +9,7 @@ by a single successor search. Nodes carry a quantized log probability, and roots
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -90,4 +91,7 @@ class Trie:
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1).replace(" ", "%20"))
+    scheme, _, place = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), place
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(place, '/:@')}")
