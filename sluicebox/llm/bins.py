@@ -5,6 +5,7 @@ A bin is a list of item sizes. Sets of sizes are kept as the bits of an integer.
 
 import bisect
 import heapq
+import itertools
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
@@ -29,8 +30,9 @@ def best_fit(sizes: Iterable[int], capacity: int) -> list[Bin]:
 def improve(bins: list[Bin], capacity: int) -> list[Bin]:
     """Exchange items between underfull bins until none can be spared or no exchange is left.
 
-    Every exchange shifts load from an emptier bin to a fuller one. That raises the sum of squared
-    fills, so the search ends, and it gathers the free room in ever fewer bins until they are empty.
+    An exchange is one item or two for none, one or two, and shifts load from an emptier bin to a
+    fuller one. That raises the sum of squared fills, so the search ends, and it gathers the free
+    room in ever fewer bins until they are empty.
     """
     bins = [list(items) for items in bins]
     fewest = -(-sum(map(sum, bins)) // capacity)
@@ -43,66 +45,67 @@ def _sweep(bins: list[Bin], capacity: int) -> bool:
     """Top up each bin, fullest first, from those still waiting. Tells whether anything moved."""
     fills, stock, moved = [sum(items) for items in bins], _Stock(), False
     for number, items in enumerate(bins):
-        stock.add(number, items)
+        stock.offer(number, items)
     waiting = sorted((-fill, number) for number, fill in enumerate(fills))
     while waiting:
         fill, taker = heapq.heappop(waiting)
         if -fill != fills[taker] or not fill:
             continue
-        stock.remove(taker, bins[taker])
-        while exchange := _best_exchange(bins[taker], capacity - fills[taker], stock.sizes):
+        stock.offer(taker, [])
+        while exchange := _best_exchange(bins[taker], capacity - fills[taker], stock.totals):
             taken, given = exchange
-            giver = min(stock.holders[taken], key=fills.__getitem__)
-            stock.remove(giver, [taken])
-            stock.add(giver, given)
-            for source, target, sizes in ((taker, giver, given), (giver, taker, [taken])):
-                for size in sizes:
-                    bins[source].remove(size)
-                    bins[target].append(size)
+            giver = min(stock.holders[taken], key=lambda number: (fills[number], number))
+            outgoing, incoming = _take_out(given, bins[taker]), _take_out(taken, bins[giver])
+            bins[taker] += incoming
+            bins[giver] += outgoing
             fills[taker], fills[giver] = sum(bins[taker]), sum(bins[giver])
+            stock.offer(giver, bins[giver])
             heapq.heappush(waiting, (-fills[giver], giver))
             moved = True
     return moved
 
 
-def _best_exchange(items: Bin, room: int, on_offer: int) -> tuple[int, Bin] | None:
-    """The offered size, and the none, one or two items to give for it, that fill the most room."""
-    singles, totals = 0, 1
-    for size in items:
-        totals |= (singles | 1) << size
-        singles |= 1 << size
+def _totals(items: Bin) -> set[int]:
+    """What one item or two add up to."""
+    counts = Counter(items)
+    doubles = (2 * size for size, count in counts.items() if count > 1)
+    return {*counts, *doubles, *map(sum, itertools.combinations(counts, 2))}
+
+
+def _best_exchange(items: Bin, room: int, on_offer: int) -> tuple[int, int] | None:
+    """The totals to take and to give for it, the latter 0 for a move, that fill the most room."""
+    to_give = sum(1 << total for total in _totals(items)) | 1
     for gain in range(room, 0, -1):
-        if fitting := (totals << gain) & on_offer:
+        if fitting := (to_give << gain) & on_offer:
             taken = fitting.bit_length() - 1
-            return taken, _adding_up_to(taken - gain, items)
+            return taken, taken - gain
     return None
 
 
-def _adding_up_to(total: int, items: Bin) -> Bin:
+def _take_out(total: int, items: Bin) -> Bin:
     seen = {0}
     for size in items:
         if total - size in seen:
-            return [part for part in (size, total - size) if part]
+            parts = [part for part in (size, total - size) if part]
+            for part in parts:
+                items.remove(part)
+            return parts
         seen.add(size)
     return []
 
 
 class _Stock:
-    """The item sizes on offer, and the bins that hold each."""
+    """The totals that the waiting bins offer, and which bins offer each."""
 
     def __init__(self):
-        self.sizes, self.holders = 0, defaultdict(Counter)
-
-    def add(self, number: int, items: Bin) -> None:
-        for size in items:
-            self.holders[size][number] += 1
-            self.sizes |= 1 << size
-
-    def remove(self, number: int, items: Bin) -> None:
-        for size in items:
-            holders = self.holders[size]
-            holders[number] -= 1
-            if not holders[number]:
-                del holders[number]
-            if not holders:
-                self.sizes ^= 1 << size
+        self.totals, self.holders, self._offers = 0, defaultdict(set), defaultdict(set)
+
+    def offer(self, number: int, items: Bin) -> None:
+        """Replace what a bin offers."""
+        offers = _totals(items)
+        for total in offers ^ self._offers[number]:
+            holders = self.holders[total]
+            if holders <= {number}:
+                self.totals ^= 1 << total
+            holders ^= {number}
+        self._offers[number] = offers
