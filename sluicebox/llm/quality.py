@@ -52,10 +52,10 @@ RULES = (
 )
 
 # What is believed of any rule before seeing data: its shares of the three votes on good and on bad
-# texts. The belief weighs as much as a fiftieth of the corpus and a few texts more, so that "bad"
-# keeps its meaning in a corpus without bad texts.
+# texts. The belief weighs as much as half a percent of the corpus and a few texts more, so that
+# "bad" keeps its meaning in a corpus without bad texts.
 _BELIEF_ON_GOOD, _BELIEF_ON_BAD = (0.02, 0.13, 0.85), (0.45, 0.15, 0.4)
-_BELIEF_SHARE, _BELIEF_TEXTS = 0.02, 5
+_BELIEF_SHARE, _BELIEF_TEXTS = 0.005, 5
 
 
 @dataclass(frozen=True)
