@@ -7,8 +7,11 @@ measure their sides against the session's broadcast limit, and give the same res
 * The side fits: it is broadcast.
 * Only the facts' keys fit, as when a batch meets a large table: they thin the side where it lies.
 * Neither fits: both are shuffled, with the hot keys salted.
+
+A chain of joins shares one :class:`KeyCounts` of its base table, so no join runs to be measured.
 """
 
+import functools
 import re
 from collections.abc import Sequence
 
@@ -30,6 +33,45 @@ _MIN_BUCKETS = 1 << 13
 _TYPICAL_COMPRESSION = 4
 
 
+class KeyCounts:
+    """How some facts spread over hash buckets of each of their join keys, given as column lists.
+
+    All keys are counted in one pass, and only once a join turns out to need them. The counts take
+    room by the number of partitions, and not by the data.
+    """
+
+    def __init__(self, facts: DataFrame, *keys: Sequence[str]):
+        self.facts, self._keys = facts, [list(key) for key in keys]
+
+    def bucket(self, key: Sequence[str]) -> Column:
+        # Equal numbers of different types hash differently, so both sides hash in the facts' types.
+        typed = [F.col(name).try_cast(kind) for name, kind in self.facts.select(*key).dtypes]
+        buckets = max(_slices(self.facts.sparkSession), _MIN_BUCKETS)
+        return hash_bucket(buckets, *typed).alias("_bucket")
+
+    def size(self, key: Sequence[str]) -> int:
+        return self._counted[1][f"size_{self._keys.index(list(key))}"]
+
+    def hot_buckets(self, key: Sequence[str]) -> DataFrame:
+        counts, totals = self._counted
+        own = counts.where(F.col("key") == self._keys.index(list(key))).select("_bucket", "count")
+        return _hot_groups(own, totals["rows"] // len(self._keys), "_salts")
+
+    @functools.cached_property
+    def _counted(self) -> tuple[DataFrame, dict[str, int]]:
+        entries = [
+            F.struct(F.lit(at).alias("key"), self.bucket(key), _row_size(self.facts.select(*key)))
+            for at, key in enumerate(self._keys)
+        ]
+        counts = self.facts.select(F.inline(F.array(*entries))).groupBy("key", "_bucket")
+        counts = counts.agg(F.count("*").alias("count"), F.sum("size").alias("size"))
+        sizes = {
+            f"size_{number}": sum_or_zero(F.when(F.col("key") == number, F.col("size")))
+            for number in range(len(self._keys))
+        }
+        return checkpoint_with_totals(counts, rows=sum_or_zero("count"), **sizes)
+
+
 def lookup(
     facts: DataFrame,
     side: DataFrame,
@@ -39,6 +81,7 @@ def lookup(
     nulls_match: bool = False,
     derived: bool = False,
     size: int | None = None,
+    counts: KeyCounts | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a side that has few rows per key.
 
@@ -47,42 +90,50 @@ def lookup(
         nulls_match: Treat null as a key like any other.
         derived: The side is costly to compute, so checkpoint it while it is measured.
         size: The side's :func:`size_of`, or a bound on it, if the caller has already measured it.
+        counts: Of the table that the facts were joined from, with ``keys`` among its keys.
     """
     if derived:
         side, totals = checkpoint_with_totals(side, size=size_of(side))
         size = totals["size"]
     elif size is None:
-        size = side.agg(size_of(side)).first()[0]
+        size = _size_if_large(side) or side.agg(size_of(side)).first()[0]
     if size <= _memory_limit(side.sparkSession):
         return join_on(facts, F.broadcast(side), keys, how, nulls_match)
-    return _shuffled_join(facts, side, size, keys, how, nulls_match)
+    counts = counts or KeyCounts(facts, keys)
+    return _shuffled_join(facts, side, size, keys, counts, how, nulls_match)
 
 
-def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def enrich(
+    facts: DataFrame, dimension: DataFrame, key: str, counts: KeyCounts | None = None
+) -> DataFrame:
     """Add a dimension's columns to the facts, with the rules of a data frame merge.
 
     Unmatched facts stay, null keys match each other, a key that the dimension repeats multiplies
     its facts, and other columns that both sides have get the suffixes ``_x`` and ``_y``. Either
-    side may be skewed.
+    side may be skewed. ``counts`` are as in :func:`lookup`.
     """
     if shared := (set(facts.columns) & set(dimension.columns)) - {key}:
         facts = facts.withColumnsRenamed({name: f"{name}_x" for name in shared})
         dimension = dimension.withColumnsRenamed({name: f"{name}_y" for name in shared})
-    count, size = dimension.agg(F.count("*"), size_of(dimension)).first()
+    if size := _size_if_large(dimension):
+        count = dimension.count()
+    else:
+        count, size = dimension.agg(F.count("*"), size_of(dimension)).first()
     if size <= _memory_limit(dimension.sparkSession):
         return join_on(facts, F.broadcast(dimension), [key], "left", nulls_match=True)
 
+    counts = counts or KeyCounts(facts, [key])
     # The dimension rows of a crowded key are dealt into pieces, and its facts visit every piece.
     crowded = _hot_groups(dimension.groupBy(key).count(), count, "_pieces")
     crowded, found = checkpoint_with_totals(crowded, keys=F.count("*"))
     if not found["keys"]:
-        return _shuffled_join(facts, dimension, size, [key], "left", nulls_match=True)
+        return _shuffled_join(facts, dimension, size, [key], counts, "left", nulls_match=True)
     dealt = {"_piece": _one_of("_pieces", dimension, [key]), "_found": F.lit(True)}
     dimension = join_on(dimension, F.broadcast(crowded), [key], "left", nulls_match=True)
     dimension = dimension.withColumns(dealt).drop("_pieces")
     facts = join_on(facts, F.broadcast(crowded), [key], "left", nulls_match=True)
     facts = facts.withColumn("_piece", _each_of("_pieces"))
-    joined = _shuffled_join(facts, dimension, size, [key, "_piece"], "left", nulls_match=True)
+    joined = _shuffled_join(facts, dimension, size, [key], counts, "left", True, ["_piece"])
     # A crowded key always has a match, so a miss there only means that its piece stayed empty.
     return joined.where("_found OR _pieces IS NULL").drop("_pieces", "_piece", "_found")
 
@@ -100,38 +151,52 @@ def join_on(
 
 def size_of(rows: DataFrame) -> Column:
     """Aggregate: about how many bytes the rows take in memory, which file sizes don't tell."""
+    return sum_or_zero(_row_size(rows))
+
+
+def fits_in_memory(spark: SparkSession, size: int) -> bool:
+    """Whether rows of this :func:`size_of` may be broadcast."""
+    return size <= _memory_limit(spark)
+
+
+def _row_size(rows: DataFrame) -> Column:
     terms = [f"{8 * (len(rows.columns) + 1)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
             terms.append(f"coalesce(octet_length(string({quote_name(field.name)})), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
+    return F.expr(" + ".join(terms)).alias("size")
 
 
-def fits_in_memory(spark: SparkSession, size: int) -> bool:
-    """Whether rows of this :func:`size_of` may be broadcast."""
-    return size <= _memory_limit(spark)
+def _size_if_large(side: DataFrame) -> int | None:
+    """The likely size of an unfiltered table whose files alone rule out a broadcast."""
+    node = plan = side._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() == "Project":
+        node = node.child()
+    if node.nodeName() != "LogicalRelation":
+        return None
+    stored = int(plan.stats().sizeInBytes())
+    return stored * _TYPICAL_COMPRESSION if stored > _memory_limit(side.sparkSession) else None
 
 
 def _shuffled_join(
-    facts: DataFrame, side: DataFrame, size: int, keys: Sequence[str], how: str, nulls_match: bool
+    facts: DataFrame,
+    side: DataFrame,
+    size: int,
+    keys: Sequence[str],
+    counts: KeyCounts,
+    how: str,
+    nulls_match: bool,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Shuffle on the keys and a salt that is 0 for all but the hot ones.
 
-    Hot keys are found in an exact histogram of key hashes, whose size depends on the number of
-    partitions and not on the data. Only the side's rows in hot buckets are copied.
+    Only the side's rows in hot buckets are copied.
     """
-    spark, wanted = facts.sparkSession, facts.select(*keys)
-    # Equal numbers of different types hash differently, so both sides hash in the facts' types.
-    typed = [F.col(key).try_cast(sql_type) for key, sql_type in wanted.dtypes]
-    bucket = hash_bucket(max(_slices(spark), _MIN_BUCKETS), *typed).alias("_bucket")
-    histogram, totals = checkpoint_with_totals(
-        wanted.groupBy(bucket).agg(F.count("*").alias("count"), size_of(wanted).alias("size")),
-        rows=sum_or_zero("count"),
-        size=sum_or_zero("size"),
-    )
-    if totals["size"] <= _memory_limit(spark):
-        side = join_on(side, F.broadcast(wanted), keys, "left_semi", nulls_match)
-    hot = F.broadcast(_hot_groups(histogram.drop("size"), totals["rows"], "_salts"))
+    spark, bucket = facts.sparkSession, counts.bucket(keys)
+    if counts.size(keys) <= _memory_limit(spark):
+        wanted = F.broadcast(counts.facts.select(*keys))
+        side = join_on(side, wanted, keys, "left_semi", nulls_match)
+    hot = F.broadcast(counts.hot_buckets(keys))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = join_on(rows.select("*", bucket), hot, ["_bucket"], "left")
@@ -142,7 +207,7 @@ def _shuffled_join(
     if size / shuffle_partitions(spark) <= _memory_limit(spark):
         # Each task can hold its share of the side, so the facts need not be sorted.
         side = side.hint("shuffle_hash")
-    return join_on(facts, side, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    return join_on(facts, side, [*keys, *also_on, "_salt"], how, nulls_match).drop("_salt")
 
 
 def _hot_groups(counts: DataFrame, total: int, name: str) -> DataFrame:

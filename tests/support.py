@@ -1,14 +1,18 @@
 """Helpers shared by the tests."""
 
 import contextlib
+import io
 import itertools
+import json
 import math
 import os
+import tempfile
 from collections import Counter
 from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -44,6 +48,49 @@ def largest_partition_share(frame):
     return max(sizes) / sum(sizes)
 
 
+class Work:
+    """What Spark did during a block: the operators of all plans that ran, and counts of rows."""
+
+    def __init__(self):
+        self.operators = set()
+        self.jobs = self.read = self.written = self.shuffled = self.largest_read = 0
+
+    def note(self, event):
+        self.jobs += event["Event"] == "SparkListenerJobStart"
+        nodes = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
+        for node in nodes:
+            self.operators.add(node["nodeName"].strip())
+            nodes += node["children"]
+        if metrics := event.get("Task Metrics"):
+            self.read += metrics["Input Metrics"]["Records Read"]
+            self.written += metrics["Output Metrics"]["Records Written"]
+            self.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            self.largest_read = max(self.largest_read, metrics["Input Metrics"]["Records Read"])
+
+
+@contextlib.contextmanager
+def measured(spark):
+    """Gives the :class:`Work` of a block once it ends, from an event log of just that block."""
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, Work()
+    with tempfile.TemporaryDirectory() as folder:
+        conf = context.getConf().set("spark.eventLog.rolling.enabled", "false")
+        place = "work", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        scheduler = jvm.org.apache.spark.scheduler
+        log = scheduler.EventLoggingListener(*place, conf, context.hadoopConfiguration())
+        context.listenerBus().waitUntilEmpty(120_000)
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty(120_000)
+            context.removeSparkListener(log)
+            log.stop()
+        with pa.input_stream(next(Path(folder).glob("work*")), "zstd") as events:
+            for line in io.TextIOWrapper(events, "utf-8"):
+                work.note(json.loads(line))
+
+
 class Stop(Exception):
     """Stands for a lost process in tests of recovery."""
 
