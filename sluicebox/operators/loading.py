@@ -5,6 +5,7 @@ comparison with the table would give another answer once the rows are in.
 """
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from sluicebox.errors import DataQualityError
 from sluicebox.execution import checkpoint, materialize
+from sluicebox.functions.text import quote_name
 from sluicebox.operators.checks import repeated_keys
-from sluicebox.operators.joins import lookup
+from sluicebox.operators.joins import join_on
 from sluicebox.operators.ranking import first_per_key, last_per_key, number_rows
 from sluicebox.sources import catalog
 from sluicebox.spec import TableSpec
@@ -31,8 +33,14 @@ class LoadAudit:
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among the unique keys of ``stored``. Null matches nothing."""
-    return lookup(rows, stored.select(*keys), keys, "left_anti")
+    """The rows whose key is not among the unique keys of ``stored``. Null matches nothing.
+
+    Both sides come straight from their shuffles, so adaptive execution splits a hot key. Rows with
+    a null key, the likeliest crowd, go around the join.
+    """
+    keyless = F.expr(" OR ".join(f"{quote_name(key)} IS NULL" for key in keys))
+    unmatched = join_on(rows.where(~keyless), stored.select(*keys), keys, "left_anti")
+    return unmatched.union(rows.where(keyless))
 
 
 def append_unseen(rows: DataFrame, table: str, keys: Sequence[str]) -> int:
@@ -82,16 +90,19 @@ def insert_with_ids(
     key: str,
     order_by: Sequence[str],
     defaults: Mapping[str, Column] | None = None,
+    run: str | None = None,
 ) -> int:
     """Append rows under the next ids, without gaps and in the given order; return their number.
 
     ``defaults`` fill the columns that the rows lack. Ordering columns need not be in the table.
+    Readers see all of the rows or none. A ``run`` name that has been loaded adds nothing.
     """
     spark = rows.sparkSession
     numbered = number_rows(rows, order_by, key, start=last_id(spark, table, key) + 1)
     lacking = {name: value for name, value in (defaults or {}).items() if name not in rows.columns}
     helpers = set(order_by) - set(spark.table(table).columns)
-    return catalog.append_rows(numbered.withColumns(lacking).drop(*helpers), table)
+    shaped = numbered.withColumns(lacking).drop(*helpers)
+    return catalog.append_once(shaped, table, run or uuid.uuid4().hex)
 
 
 def truncate_keeping_ids(spark: SparkSession, table: str, key: str) -> None:

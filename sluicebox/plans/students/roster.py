@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,15 +37,20 @@ def insert_signups(
     loaded_at: datetime,
     quarantine: str,
     *,
+    run: str | None = None,
     unique: str | None = None,
     truncate: bool = False,
     strict: bool = False,
 ) -> tuple[DataFrame, SignupAudit]:
     """Append signups in ``signup_no`` order under new ids; return those inserted and the audit.
 
+    Readers of the table see all of the new rows or none of them.
+
     Args:
         loaded_at: The ``created_at`` of the new rows.
         quarantine: Gets the signups with text that is too long for the table.
+        run: A name for this load, which makes it safe to retry after a stop at any point: once its
+            rows are visible, it changes nothing. Its quarantine is the subfolder ``run=<name>``.
         unique: A column, such as ``email``. Signups whose value is stored or came earlier are
             skipped, which also makes a rerun harmless. Without it, all signups are appended.
         truncate: Empty the table first. Its ids are not reused.
@@ -53,6 +59,12 @@ def insert_signups(
     spark = signups.sparkSession
     catalog.create_table(spark, table, ROSTER)
     screened = screen_for_table(signups, SIGNUP)
+    if run is not None:
+        quarantine = f"{quarantine}/run={quote(run, safe='')}"
+        if catalog.has_appended(spark, table, run):
+            log.info("%s: %s is loaded already", table, run)
+            nothing_new = SignupAudit(0, 0, 0, 0, catalog.read_table(spark, table).count())
+            return screened.accepted.limit(0), nothing_new
     rows_read, set_aside = concurrently(
         spark, signups.count, lambda: screened.quarantine(quarantine, strict)
     )
@@ -63,7 +75,7 @@ def insert_signups(
         stored = catalog.read_table(spark, table)
         taken = loading.without_conflicts(taken, stored, unique, ["signup_no"])
     defaults = {"created_at": clock_time(loaded_at)}
-    inserted = loading.insert_with_ids(taken, table, ROSTER.key, ["signup_no"], defaults)
+    inserted = loading.insert_with_ids(taken, table, ROSTER.key, ["signup_no"], defaults, run)
 
     skipped = rows_read - set_aside - inserted
     audit = SignupAudit(rows_read, set_aside, skipped, inserted, spark.table(table).count())

@@ -10,7 +10,7 @@ One writer per table is assumed. Table names are SQL identifiers from the caller
 
 import logging
 import uuid
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from sluicebox.errors import SchemaMismatchError
 from sluicebox.execution import count_written, materialize
 from sluicebox.functions.text import quote_name
 from sluicebox.sources import files
-from sluicebox.spec import TableSpec
+from sluicebox.spec import ColumnSpec, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -43,13 +43,37 @@ def append_rows(rows: DataFrame, table: str) -> int:
 
     Columns that the rows lack are stored as null; columns that the table lacks are refused.
     """
-    given, stored = rows.columns, rows.sparkSession.table(table).columns
-    if unknown := [name for name in given if name not in stored]:
-        raise SchemaMismatchError(f"{table} has no column {', '.join(unknown)}")
-    ordered = rows.selectExpr(
-        *[quote_name(name) if name in given else f"NULL AS {quote_name(name)}" for name in stored]
-    )
-    return count_written(ordered, lambda df: df.write.insertInto(table))
+    return count_written(_shaped_like(rows, table), lambda df: df.write.insertInto(table))
+
+
+def append_once(rows: DataFrame, table: str, run: str) -> int:
+    """Like :func:`append_rows`, but readers see all of the rows or none, and a ``run`` only once.
+
+    The rows, which must fit the table's types, are written aside. Moving their folder into the
+    table's then both shows them and records the run. That is one step on a file system; an object
+    store without renaming shows the files one by one.
+    """
+    spark = rows.sparkSession
+    if has_appended(spark, table, run):
+        return 0
+    journal = _journal(spark, table, run)
+    attempt = f"{journal}/attempt={len(files.list_numbered(spark, journal, 'attempt'))}"
+    typed = [F.col(quote_name(name)).cast(kind) for name, kind in spark.table(table).dtypes]
+    shaped = _shaped_like(rows, table).select(*typed)
+    count = count_written(shaped, lambda df: df.write.parquet(f"{attempt}/rows"))
+    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")
+    home = files.make_folder(spark, table_location(spark, table))
+    files.mark_complete(spark, attempt)
+    files.move_folder(spark, f"{attempt}/rows", f"{home}/load-{uuid.uuid4().hex[:12]}")
+    spark.catalog.refreshTable(table)
+    return count
+
+
+def has_appended(spark: SparkSession, table: str, run: str) -> bool:
+    """Whether :func:`append_once` has shown the rows of this run."""
+    journal = _journal(spark, table, run)
+    last = f"{journal}/attempt={max(files.list_numbered(spark, journal, 'attempt'), default=0)}"
+    return files.is_complete(spark, last) and not files.exists(spark, f"{last}/rows")
 
 
 def seed_table(rows: DataFrame, table: str, spec: TableSpec) -> str:
@@ -60,7 +84,7 @@ def seed_table(rows: DataFrame, table: str, spec: TableSpec) -> str:
     spark = rows.sparkSession
     if not spark.catalog.tableExists(table):
         folder = new_version(spark, table)
-        rows.select(*spec.names).write.parquet(folder)
+        rows.select(*map(quote_name, spec.names)).write.parquet(folder)
         _register(spark, table, spec, folder)
     return table
 
@@ -136,6 +160,18 @@ def table_location(spark: SparkSession, table: str) -> str:
     return described.where(F.col("col_name") == "Location").tail(1)[0]["data_type"]
 
 
+def table_spec(spark: SparkSession, table: str) -> TableSpec:
+    """The table's columns in their declared types, lengths included."""
+    columns = spark.catalog.listColumns(table)
+    return TableSpec(tuple(ColumnSpec(column.name, column.dataType) for column in columns))
+
+
+def partition_numbers(spark: SparkSession, table: str) -> list[int]:
+    """The values of a table's one integer partition column."""
+    partitions = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return [int(name.partition("=")[2]) for (name,) in partitions]
+
+
 def table_property(spark: SparkSession, table: str, key: str) -> str | None:
     found = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == key).first()
     return found["value"] if found else None
@@ -147,9 +183,7 @@ def set_table_property(spark: SparkSession, table: str, key: str, value: str) ->
 
 def new_version(spark: SparkSession, table: str) -> str:
     """An unused folder for a table's next contents, inside the folder of its database."""
-    database, _, name = table.rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{unquote(home)}/{name}.versions/{uuid.uuid4().hex[:12]}"
+    return f"{_beside(spark, table, 'versions')}/{uuid.uuid4().hex[:12]}"
 
 
 def point_at(spark: SparkSession, table: str, folder: str) -> None:
@@ -159,6 +193,34 @@ def point_at(spark: SparkSession, table: str, folder: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def point_partition_at(
+    spark: SparkSession, table: str, column: str, value: int, folder: str
+) -> None:
+    """Make the files in ``folder`` the partition ``column = value``, which may be new."""
+    partition, place = f"PARTITION ({column} = '{value:d}')", {"folder": folder}
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION :folder", place)
+    spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION :folder", place)
+
+
+def _shaped_like(rows: DataFrame, table: str) -> DataFrame:
+    given, stored = rows.columns, rows.sparkSession.table(table).columns
+    if unknown := [name for name in given if name not in stored]:
+        raise SchemaMismatchError(f"{table} has no column {', '.join(unknown)}")
+    return rows.selectExpr(
+        *[quote_name(name) if name in given else f"NULL AS {quote_name(name)}" for name in stored]
+    )
+
+
+def _beside(spark: SparkSession, table: str, suffix: str) -> str:
+    database, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{unquote(home)}/{name}.{suffix}"
+
+
+def _journal(spark: SparkSession, table: str, run: str) -> str:
+    return f"{_beside(spark, table.lower(), 'loads')}/run={quote(run, safe='')}"
+
+
 def _register(spark: SparkSession, table: str, spec: TableSpec, folder: str) -> None:
     layout = f"PARTITIONED BY ({spec.partitioned_by})" if spec.partitioned_by else ""
     spark.sql(

@@ -3,19 +3,15 @@
 All calls go through Hadoop, so they work on every store that Spark can read.
 """
 
-import itertools
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-# Enough to recognize a folder by, without a call into the JVM for each of a million part files.
-_NAMES_TO_INSPECT = 1_000
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark.sparkContext, path)
@@ -35,7 +31,7 @@ def replace_output(
     Spark's overwrite clears whatever folder it is given. A mistyped path must not cost anybody
     their files, so anything that doesn't look like Spark's own output raises ``FileExistsError``.
     """
-    for name in itertools.islice(_visible_names(rows.sparkSession, path), _NAMES_TO_INSPECT):
+    for name in list_names(rows.sparkSession, path):
         if not re.match(r"part-\d|\w+=", name):
             raise FileExistsError(f"{path} is no earlier output, since it holds {name}")
     writer = rows.write.options(**{"partitionOverwriteMode": "static", **options})
@@ -44,7 +40,17 @@ def replace_output(
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder, without the ones that Spark's readers skip."""
-    return sorted(_visible_names(spark, folder))
+    system, target = _resolve(spark.sparkContext, folder)
+    found = _paths(spark, system.listStatus(target)) if system.exists(target) else []
+    names = (path.rpartition("/")[2] for path in found)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def folders_holding(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The names of the folders in ``parent`` that hold something matching a glob ``pattern``."""
+    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", parent)
+    system, target = _resolve(spark.sparkContext, f"{literal}/*/{pattern}")
+    return [path.split("/")[-2] for path in _paths(spark, system.globStatus(target))]
 
 
 def list_numbered(spark: SparkSession, folder: str, key: str) -> list[int]:
@@ -60,6 +66,13 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def move_folder(spark: SparkSession, folder: str, target: str) -> None:
+    """Rename a folder to an unused path, which file systems do in one step."""
+    system, source = _resolve(spark.sparkContext, folder)
+    if exists(spark, target) or not system.rename(source, _resolve(spark.sparkContext, target)[1]):
+        raise OSError(f"{folder} could not be moved to {target}")
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Note that a folder is fully written. Clusters can turn Spark's own marker off."""
     system, target = _resolve(spark.sparkContext, f"{folder}/_COMPLETE")
@@ -79,11 +92,12 @@ def make_temporary_folder(context: SparkContext, parent: str) -> str:
     return system.makeQualified(target).toString()
 
 
-def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    system, target = _resolve(spark.sparkContext, folder)
-    statuses = system.listStatus(target) if system.exists(target) else []
-    names = (status.getPath().getName() for status in statuses)
-    return (name for name in names if not name.startswith(("_", ".")))
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """The paths of a listing, fetched in one call and not in one for each of a million files."""
+    jvm = spark.sparkContext._jvm
+    paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 def _resolve(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
