@@ -1,8 +1,7 @@
 """Helpers for jobs that take more than one Spark action."""
 
-import contextlib
 import functools
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -39,6 +38,15 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with_totals(
+    rows: DataFrame, /, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, also evaluating some aggregates in the same pass."""
+    observation = Observation()
+    named = [total.alias(name) for name, total in totals.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 def count_written(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run ``write`` on ``rows`` and return their number, without a second pass."""
     observation = Observation()
@@ -66,19 +74,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextlib.contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterator[None]:
-    """Apply performance settings for the length of a block, unless the session has its own."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, str(settings[key]))
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows, such as verdicts or audit counts, as a frame that needs no Python workers."""
     struct = StructType.fromDDL(schema)

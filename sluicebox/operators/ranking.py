@@ -40,11 +40,13 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def sort_into_files(rows: DataFrame, order_by: Ordering) -> DataFrame:
+def sort_into_files(rows: DataFrame, order_by: Ordering, tasks: int | None = None) -> DataFrame:
     """Sort rows so that the files written from them are in order when taken by name."""
     # Part numbers have five digits, and part-100000 would sort before part-20000.
-    capped = [100_000] if shuffle_partitions(rows.sparkSession) > 100_000 else []
-    return rows.repartitionByRange(*capped, *order_by).sortWithinPartitions(*order_by)
+    if (tasks or shuffle_partitions(rows.sparkSession)) > 100_000:
+        tasks = 100_000
+    fixed = [tasks] if tasks else []
+    return rows.repartitionByRange(*fixed, *order_by).sortWithinPartitions(*order_by)
 
 
 def number_rows(rows: DataFrame, order_by: Ordering, name: str, start: int = 1) -> DataFrame:

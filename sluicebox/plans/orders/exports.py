@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluicebox.execution import materialize
 from sluicebox.operators.ranking import sort_into_files
-from sluicebox.sources import landing
-from sluicebox.sources.delimited import read_csv, write_csv
+from sluicebox.sources import lines
+from sluicebox.sources.delimited import read_export, write_csv
 
 
 def export_newest_first(orders: DataFrame, path: str) -> int:
@@ -17,6 +16,5 @@ def export_newest_first(orders: DataFrame, path: str) -> int:
 
 def read_in_file_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export with ``row_no``, the place of each row in its files, counted from 1."""
-    placed = landing.with_row_order(landing.with_origin(read_csv(spark, path, schema)))
-    numbered = landing.with_line_numbers(materialize(placed))
-    return numbered.select(F.col("line_no").alias("row_no"), *schema.names)
+    numbered = lines.number_scanned(lines.with_origin(read_export(spark, path, schema)), "row_no")
+    return numbered.select("row_no", *schema.names)

@@ -18,8 +18,7 @@ def pivot_materialize(
     """Land the manifests, run the pivot job, and return classes 1 to 3 of its result table."""
     work = work or Workspace.scratch(spark)
     tables = work.table("passengers"), work.table("passengers_by_class")
-    folder, line_end = _land(work, data_dir)
-    pivot = run_pivot_job(spark, folder, *tables, work.path("broken_lines"), line_end=line_end)
+    pivot = run_pivot_job(spark, _land(work, data_dir), *tables, work.path("broken_lines"))
     cells = {number: F.col(number) if number in pivot.columns else F.lit(None) for number in "123"}
     classes = [cell.cast("long").alias(f"class_{number}") for number, cell in cells.items()]
     return pivot.select(F.col("Sex").cast("string").alias("sex"), *classes)
@@ -30,7 +29,7 @@ def csv_scan_inferred(
 ) -> DataFrame:
     """Land the manifests, read them without a schema, and report every column's type and counts."""
     work = work or Workspace.scratch(spark)
-    read = records.read_leniently(spark, *_land(work, data_dir))
+    read = records.read_leniently(spark, _land(work, data_dir))
     read.quarantine(work.path("broken_lines"))
     return infer_types(read.accepted)
 
@@ -38,8 +37,7 @@ def csv_scan_inferred(
 def csv_scan_typed(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Land the manifests, and return the typed rows of those that have no bad line."""
     work = work or Workspace.scratch(spark)
-    folder, line_end = _land(work, data_dir)
-    read = records.read_typed(spark, folder, TYPED_MANIFEST, line_end)
+    read = records.read_typed(spark, _land(work, data_dir), TYPED_MANIFEST)
     write_json(read.failures, work.path("failed_manifests.json"))
     return read.rows
 
@@ -52,7 +50,8 @@ def passenger_survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_survival(passengers, held_out=F.col("line_no") % 5 == 0)
 
 
-def _land(work: Workspace, data_dir: str) -> tuple[str, str]:
-    """Write the manifests as files; return their folder and line end."""
+def _land(work: Workspace, data_dir: str) -> str:
+    """Write the manifests as files, and return their folder."""
     lines, folder = read_dataset(work.spark, data_dir, "passenger_lines"), work.path("manifests")
-    return folder, records.land_lines(lines, folder, ",".join(HEADER))
+    records.land_lines(lines, folder, ",".join(HEADER))
+    return folder

@@ -3,18 +3,25 @@
 Spark's defaults escape with backslashes, trim spaces, cut timestamps to milliseconds and break
 records at quoted line breaks. :class:`CsvFormat` sets the usual convention instead: quotes are
 doubled and every other character is kept.
+
+Delivered files, which may be huge or broken, are read with :func:`read_csv`. This library's own
+outputs are sound and come in parts of bounded size, so :func:`read_export` leaves them to Spark.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sluicebox.errors import SchemaMismatchError
 from sluicebox.execution import count_written
+from sluicebox.functions.text import empty_to_null
 from sluicebox.functions.times import to_utc
-from sluicebox.sources import files
+from sluicebox.sources import files, lines
 
 log = logging.getLogger(__name__)
 
@@ -29,14 +36,11 @@ class CsvFormat:
     Attributes:
         keep_empty_text: Write empty text as ``""`` and read that as empty text. Otherwise it is
             an empty field, which is read as null.
-        line_breaks: Fields may hold line breaks, so each file is read by one task. Turn this off
-            for very large single files that have none.
     """
 
     separator: str = ","
     encoding: str = "UTF-8"
     keep_empty_text: bool = False
-    line_breaks: bool = True
 
     def write_options(self) -> dict[str, str | bool]:
         return {
@@ -52,7 +56,7 @@ class CsvFormat:
         return {
             **self._shared_options(),
             "nullValue": _UNUSED_NULL_MARKER if self.keep_empty_text else "",
-            "multiLine": self.line_breaks,
+            "multiLine": True,
             # Left unset, this defaults to NUL, and NUL characters next to quotes are dropped.
             "charToEscapeQuoteEscaping": '"',
         }
@@ -79,17 +83,69 @@ def read_csv(
     csv_format: CsvFormat = PLAIN_CSV,
     mark_malformed: bool = False,
 ) -> DataFrame:
-    """Read files of a known layout. A wrong header is an error.
+    """Read files of a known layout: :func:`read_records`, and then :func:`parse_records`."""
+    records = read_records(spark, path, _as_struct(schema).names, csv_format)
+    return parse_records(records, schema, csv_format, mark_malformed)
+
+
+def read_records(
+    spark: SparkSession, path: str, header: Sequence[str], csv_format: CsvFormat = PLAIN_CSV
+) -> DataFrame:
+    """The ``line_text`` of every data record, as written. Empty lines are skipped.
+
+    Raises:
+        SchemaMismatchError: A file doesn't start with the ``header``.
+    """
+    scanned = lines.scan_lines(spark, path, csv_format.encoding)
+    text, separator = lines.without_return(F.col("line_text")), csv_format.separator
+    is_header = F.replace(text, F.lit('"')) == separator.join(header).replace('"', "")
+    if _has_plain_lines(scanned, is_header, separator):
+        return scanned.where(~is_header & (text != "")).select(text.alias("line_text"))
+    records = lines.assemble_records(scanned, separator)
+    if stray := records.where((F.col("line_no") == 0) & ~is_header).agg(F.min("_file")).first()[0]:
+        raise SchemaMismatchError(f"{stray} does not start with the header {', '.join(header)}")
+    return records.where("line_no > 0 AND line_text != ''").select("line_text")
+
+
+def parse_records(
+    records: DataFrame,
+    schema: StructType | str,
+    csv_format: CsvFormat = PLAIN_CSV,
+    mark_malformed: bool = False,
+) -> DataFrame:
+    """Cut each ``line_text`` into the columns of ``schema``.
 
-    So is a record of the wrong width or with a value of the wrong type, unless ``mark_malformed``
-    adds the column ``malformed``, which then holds that record as it was written.
+    A record with broken quoting, the wrong width or a value of the wrong type fails the query,
+    unless ``mark_malformed`` adds the column ``malformed``, which then holds it as it was written.
     """
+    columns = _as_struct(schema).fields
+    fields = [F.col(f"_field_{index}") for index in range(len(columns))]
+    fields = fields if csv_format.keep_empty_text else list(map(empty_to_null, fields))
+    values = [field.try_cast(column.dataType) for field, column in zip(fields, columns)]
+    sound = F.col("_width").eqNullSafe(len(columns))
+    for field, value, column in zip(fields, values, columns):
+        if column.dataType != StringType():
+            sound &= field.isNull() | value.isNotNull()
+
+    cut = lines.cut_fields(records, len(columns), csv_format.separator)
+    named = [value.alias(column.name) for value, column in zip(values, columns)]
+    if mark_malformed:
+        return cut.select(*named, F.when(~sound, F.col("line_text")).alias("malformed"))
+    complaint = F.concat(F.lit("unreadable record: "), "line_text")
+    return cut.where(F.assert_true(sound, complaint).isNull()).select(*named)
+
+
+def read_export(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    csv_format: CsvFormat = PLAIN_CSV,
+    mode: str = "FAILFAST",
+) -> DataFrame:
+    """Read what :func:`write_csv` wrote, a task for each part. A wrong header fails the query."""
     files.require(spark, path)
     reader = spark.read.options(enforceSchema=False, **csv_format.read_options())
-    if not mark_malformed:
-        return reader.csv(path, schema, mode="FAILFAST")
-    marked = StructType([*_as_struct(schema), StructField("malformed", StringType())])
-    return reader.csv(path, marked, columnNameOfCorruptRecord="malformed")
+    return reader.csv(path, schema, mode=mode)
 
 
 def schema_from_header(
@@ -108,13 +164,31 @@ def schema_from_header(
 def export_csv(rows: DataFrame, path: str, csv_format: CsvFormat = PLAIN_CSV) -> DataFrame:
     """Write rows as CSV and return them as the file's readers will see them."""
     write_csv(rows, path, csv_format)
-    return read_csv(rows.sparkSession, path, rows.schema, csv_format)
+    return read_export(rows.sparkSession, path, rows.schema, csv_format)
+
+
+def extract_csv(spark: SparkSession, source: str, target: str, known: StructType | str) -> int:
+    """Copy a source to a landing area, unchecked and with all its columns; return the row count."""
+    header = schema_from_header(spark, source, known).names
+    return write_records(read_records(spark, source, header), header, target)
+
 
+def write_records(records: DataFrame, header: Sequence[str], path: str) -> int:
+    """Replace the output at ``path`` with headered parts that hold each ``line_text`` verbatim."""
+    escaped = (name.replace('"', '""') for name in header)
+    quoted = (f'"{name}"' if set(name) & set(',"\n') else name for name in escaped)
+    top = F.lit(",".join(quoted))
+    # The lower 33 bits of a monotonically increasing id count the rows of its partition.
+    opens_part = F.monotonically_increasing_id() % (1 << 33) == 0
 
-def extract_csv(spark: SparkSession, source: str, target: str, schema: StructType | str) -> int:
-    """Copy a source's columns to a landing area as unchecked text, and return the row count."""
-    text = StructType([StructField(name, StringType()) for name in _as_struct(schema).names])
-    return write_csv(read_csv(spark, source, text, mark_malformed=True).drop("malformed"), target)
+    def write(rows: DataFrame) -> None:
+        text = rows.select(F.concat_ws("\n", F.when(opens_part, top), "line_text"))
+        files.replace_output(text, path, "text", maxRecordsPerFile=0)
+
+    if not (count := count_written(records, write)):
+        files.replace_output(records.sparkSession.range(0, 1, 1, 1).select(top), path, "text")
+    log.info("%d rows copied to %s", count, path)
+    return count
 
 
 def archive_csv(rows: DataFrame, folder: str, prefix: str, run_at: datetime) -> str:
@@ -124,8 +198,30 @@ def archive_csv(rows: DataFrame, folder: str, prefix: str, run_at: datetime) ->
     """
     path = f"{folder}/{prefix}_{to_utc(run_at):%Y%m%d_%H%M%S}"
     write_csv(rows, path)
+    files.mark_complete(rows.sparkSession, path)
     return path
 
 
+def _has_plain_lines(scanned: DataFrame, is_header: Column, separator: str) -> bool:
+    """Whether every line is a whole record, and exactly the first of each file is the header.
+
+    Such files, the usual kind, can be parsed straight from the scan.
+    """
+    marked = scanned.select(
+        "_file",
+        "_split",
+        F.monotonically_increasing_id().alias("place"),
+        is_header.alias("is_header"),
+        lines.opens_quote(F.col("line_text"), separator).alias("opens"),
+    )
+    splits = marked.groupBy("_file", "_split").agg(
+        F.expr("min(place) = min(if(is_header, place, NULL)) AS led"),
+        F.expr("count_if(is_header) AS headers"),
+        F.expr("some(opens) AS opens"),
+    )
+    odd = "count_if(opens OR if(_split = 0, headers != 1 OR NOT led, headers > 0))"
+    return splits.selectExpr(odd).first()[0] == 0
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,103 +3,103 @@
 A batch is a plain file, a folder of ``part-*`` files, or the ``batch=<name>`` folder that
 :func:`land_batches` writes. Its parts, taken in name order, form one sequence of lines, so a batch
 of any size is written and read by many tasks.
+
+A batch arrives when it is committed. Plain files and ``batch=`` folders must be moved into place
+whole. Any other folder is committed by a ``_SUCCESS`` or ``_COMPLETE`` file.
 """
 
-from collections.abc import Collection, Sequence
-from contextlib import AbstractContextManager
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from sluicebox.errors import SchemaMismatchError
-from sluicebox.execution import checkpoint_with_totals, default_settings, materialize
-from sluicebox.functions.text import quote_name
-from sluicebox.operators.joins import lookup
+from sluicebox.execution import checkpoint_with_totals, shuffle_partitions, small_frame
+from sluicebox.functions.draws import hash_bucket
+from sluicebox.operators.joins import lookup, size_of
 from sluicebox.operators.ranking import sort_into_files
-from sluicebox.sources import files
-from sluicebox.sources.delimited import PLAIN_CSV, CsvFormat
+from sluicebox.sources import files, lines
+from sluicebox.sources.batch_names import FOLDER_PREFIX, batch_of, entry_of
+from sluicebox.sources.delimited import CsvFormat
 
 BATCH_CSV = CsvFormat(keep_empty_text=True)
 
-# Sorting by these columns puts the rows of a batch in the order of its lines.
-POSITION = ("_file", "_split", "_row")
-
-_FOLDER_PREFIX = "batch="
-_FOLDER_OF_EMPTY_NAME = "batch=__HIVE_DEFAULT_PARTITION__"
-
-_LANDED_NAME = """
-    if(startswith(_metadata.file_name, 'part-'),
-       substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1),
-       _metadata.file_name)"""
-
-
-def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings under which to write, list and scan a landing folder.
-
-    By default Spark lets one task write many small files because their bytes are few, lists each
-    subfolder in a task of its own, and weighs every file that it reads as 4 MB at least. Among
-    thousands of small batches, the last packs all parts of a large one into a single task.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    tuned = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 32 << 10,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.files.openCostInBytes": 32 << 10,
-    }
-    return default_settings(spark, tuned)
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_BITMAP_BITS = 1 << 15
 
 
 def land_batches(rows: DataFrame, folder: str) -> None:
     """Write rows as one batch per ``batch_file``, in ``line_no`` order; other batches are kept."""
-    ordered = sort_into_files(rows.withColumnRenamed("batch_file", "batch"), ["batch", "line_no"])
-    writer = ordered.drop("line_no").write.partitionBy("batch")
+    # Left to itself, Spark lets one task write many small files because their bytes are few.
+    tasks = shuffle_partitions(rows.sparkSession)
+    named = rows.withColumnRenamed("batch_file", "batch")
+    writer = sort_into_files(named, ["batch", "line_no"], tasks).drop("line_no").write
     writer.options(partitionOverwriteMode="dynamic", **BATCH_CSV.write_options())
-    with many_small_files(rows.sparkSession):
-        writer.csv(folder, mode="overwrite")
+    writer.partitionBy("batch").csv(folder, mode="overwrite")
 
 
-def list_batches(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the batches in a landing folder, sorted."""
+def list_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``batch_file`` with data, its ``file_count`` and ``bytes``, and if ``committed``."""
+    files.require(spark, folder)
+    # Markers are looked up first, so that a folder that has one is listed with all of its parts.
+    marked = files.folders_holding(spark, folder, "{_SUCCESS,_COMPLETE}")
+    in_progress = files.folders_holding(spark, folder, "_temporary")
+    states = dict.fromkeys(marked, True) | dict.fromkeys(in_progress, False)
+    markers = small_frame(spark, states.items(), "entry string, finished boolean")
+
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    address = F.col("_metadata.file_path")
+    names = batch_of(address).alias("batch_file"), entry_of(address).alias("entry")
+    batches = listing.select(*names, "length", "_metadata.file_name").groupBy("batch_file")
+    sized = batches.agg(
+        F.expr("count(*) AS file_count"),
+        F.expr("sum(length) AS bytes"),
+        F.expr("max(entry) AS entry"),
+        F.expr(f"every(entry = file_name OR startswith(entry, '{FOLDER_PREFIX}')) AS moved_whole"),
+    )
+    return sized.join(markers, "entry", "left").selectExpr(
+        "batch_file", "file_count", "bytes", "coalesce(finished, moved_whole) AS committed"
+    )
 
-    def batch_name(entry: str) -> str:
-        if not entry.startswith(_FOLDER_PREFIX):
-            return entry
-        return "" if entry == _FOLDER_OF_EMPTY_NAME else unquote(entry.removeprefix(_FOLDER_PREFIX))
 
-    return sorted(map(batch_name, files.list_names(spark, folder)))
+def watch_batches(
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream with the ``batch_file`` of every file that appears. No file is opened."""
+    files.require(spark, folder)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    # Without maxFileAge, a file that is a week older than the newest one is silently skipped.
+    reader.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if files_per_trigger is not None:
+        reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.load(folder).select(batch_of(F.col("_metadata.file_path")).alias("batch_file"))
 
 
 def read_batches(
     spark: SparkSession,
     path: str,
     columns: Sequence[str],
-    only: Collection[str] | None = None,
-    csv_format: CsvFormat = BATCH_CSV,
+    only: DataFrame | None = None,
+    staging: str | None = None,
 ) -> DataFrame:
     """Read a landing folder, or one batch, by position into the text columns ``columns``.
 
-    Every row also gets its ``batch_file``, its :data:`POSITION`, and ``malformed``: the record as
-    written if it has too few or too many fields. Batches outside ``only`` are not opened.
+    Every record also gets its ``batch_file``, its ``line_no``, and ``malformed``: the record as
+    written if it is empty, has broken quoting, or has too few or too many fields. With ``only``,
+    just the batches in its ``batch_file`` column are read. The lines are kept in ``staging``.
     """
-    files.require(spark, path)
-    rows = with_origin(_scan(spark.read, path, columns, csv_format))
+    scanned = lines.scan_lines(spark, path)
     if only is not None:
-        rows = rows.where(F.col("batch_file").isin(list(only)))
-    return with_row_order(rows)
-
-
-def stream_batches(
-    spark: SparkSession, folder: str, columns: Sequence[str], files_per_trigger: int | None = None
-) -> DataFrame:
-    """Like :func:`read_batches`, as files arrive. Apply :func:`with_row_order` per micro-batch."""
-    files.require(spark, folder)
-    # Without maxFileAge, a file that is a week older than the newest one is silently skipped.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return with_origin(_scan(reader, folder, columns, BATCH_CSV))
+        may_be_wanted, size = _likely_among(only, batch_of(F.col("_file")))
+        records = lines.assemble_records(scanned.where(may_be_wanted), staging=staging)
+        records = lookup(records, only.select("batch_file"), ["batch_file"], "left_semi", size=size)
+    else:
+        records = lines.assemble_records(scanned, staging=staging)
+    values = [F.col(f"_field_{index}").alias(name) for index, name in enumerate(columns)]
+    sound = F.expr(f"_width <=> {len(columns)} AND line_text != '' AND line_no > 0")
+    malformed = F.when(~sound, F.col("line_text")).alias("malformed")
+    cut = lines.cut_fields(lines.data_records(records), len(columns))
+    return cut.select("batch_file", "line_no", *values, malformed)
 
 
 def read_mixed_layouts(
@@ -107,100 +107,47 @@ def read_mixed_layouts(
 ) -> DataFrame:
     """Read batches whose header is any one of ``layouts`` into the text columns of them all.
 
-    Columns that a file lacks are null. Each row also has its ``batch_file`` and
-    ``header_columns``, the width of its file. Any other header raises ``SchemaMismatchError``.
+    Columns that a file lacks are null, and so are empty fields. Each row also has its
+    ``batch_file`` and ``header_columns``, the width of its file. Any other header raises
+    ``SchemaMismatchError``, and a record that doesn't fit its header fails the query that reads it.
     """
-    files.require(spark, folder)
-    # One field more than the widest layout, so that a longer header can't pass for it.
-    fields = [f"field_{index}" for index in range(max(map(len, layouts)) + 1)]
-    options = {**PLAIN_CSV.read_options(), "header": False, "recursiveFileLookup": True}
-    with many_small_files(spark):
-        scan = spark.read.options(**options).csv(folder, _text_schema(fields))
-        records = materialize(with_row_order(with_origin(scan)))
-
-    padded = [[*layout, *[None] * (len(fields) - len(layout))] for layout in layouts]
-    known = F.lit(padded).cast("array<array<string>>")
-    header = F.min_by(F.array(*fields), "_row")
+    records = lines.assemble_records(lines.scan_lines(spark, folder))
+    header = F.transform(lines.split_fields(F.col("line_text")), lines.unquote_field)
+    is_known = F.array_contains(F.lit([list(layout) for layout in layouts]), F.col("header"))
     headers, found = checkpoint_with_totals(
-        records.groupBy("_file").agg(header.alias("header"), F.min("_row").alias("header_row")),
-        unknown=F.min(F.when(~F.array_contains(known, F.col("header")), F.col("_file"))),
+        records.where("line_no = 0").select("_file", header.alias("header")),
+        unknown=F.min(F.when(~is_known.eqNullSafe(True), F.col("_file"))),
     )
     if found["unknown"]:
         raise SchemaMismatchError(f"{found['unknown']} has none of the headers {layouts}")
 
     def named(name: str) -> Column:
         places = sorted({list(layout).index(name) for layout in layouts if name in layout})
-        candidates = [F.when(F.col("header")[at] == name, F.col(fields[at])) for at in places]
-        return F.coalesce(*candidates).alias(name)
+        fields = [F.when(F.get("header", at) == name, F.col(f"_field_{at}")) for at in places]
+        return F.nullif(F.coalesce(*fields), F.lit("")).alias(name)
 
+    data = lookup(records.where("line_no > 0 AND line_text != ''"), headers, ["_file"])
+    fits = "assert_true(_width <=> size(header), 'unreadable record: ' || line_text) IS NULL"
     names = dict.fromkeys(name for layout in layouts for name in layout)
-    width = F.size(F.array_compact("header")).alias("header_columns")
-    data = lookup(records, headers.select("*", width), ["_file"]).where("_row > header_row")
-    return data.select("batch_file", "header_columns", *map(named, names))
-
-
-def with_origin(scan: DataFrame) -> DataFrame:
-    """Add to a file scan the batch, the file and the byte range that each row comes from."""
-    located = scan.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_split": F.col("_metadata.file_block_start"),
-            "batch_file": F.expr(_LANDED_NAME),
-        }
-    )
-    name = F.col("batch_file")
-    # The name in a batch= folder is escaped twice: to make a folder name, and to make a URL.
-    landed = _unescape(F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1)), times=2)
-    batch = F.when(name == _FOLDER_OF_EMPTY_NAME, "").when(name.startswith(_FOLDER_PREFIX), landed)
-    return located.withColumn("batch_file", batch.otherwise(_unescape(name)))
-
+    cut = lines.cut_fields(data, max(map(len, layouts))).where(fits)
+    return cut.select("batch_file", F.size("header").alias("header_columns"), *map(named, names))
 
-def with_row_order(scan: DataFrame) -> DataFrame:
-    """Complete :data:`POSITION`. Until then, the rows of a file must not be shuffled or thinned."""
-    return scan.withColumn("_row", F.monotonically_increasing_id())
 
+def _likely_among(batches: DataFrame, name: Column) -> tuple[Column, int]:
+    """A test of fixed size that the batches' names pass, and hardly any other; and their size.
 
-def with_line_numbers(rows: DataFrame, header_lines: int = 0) -> DataFrame:
-    """Replace :data:`POSITION` with ``line_no``, which counts the data lines of a batch from 1.
-
-    ``rows`` must be materialized, since positions differ from one scan to the next. If they still
-    hold ``header_lines`` at the top of each file, those get the number 0. Only the row count of
-    each byte range is sorted; the rows stay where they are.
+    Spark applies it while it lists files. It checks the range of the names and a bitmap of hashes.
     """
-    ranges = rows.groupBy("batch_file", "_file", "_split").agg(
-        F.min("_row").alias("_first"), F.count("*").alias("_lines")
-    )
-    header = F.when(F.col("_split") == 0, header_lines).otherwise(0)
-    data_lines = F.col("_lines") - header
-    in_batch = Window.partitionBy("batch_file").orderBy("_file", "_split")
-    offsets = ranges.select(
-        "_file",
-        "_split",
-        (F.col("_first") + header).alias("_first"),
-        (F.sum(data_lines).over(in_batch) - data_lines).alias("_before"),
-    )
-    placed = lookup(rows, offsets, ["_file", "_split"], derived=True)
-    line_no = F.expr("if(_row < _first, 0, _before + _row - _first + 1)")
-    return placed.withColumn("line_no", line_no).drop(*POSITION, "_first", "_before")
-
-
-def _scan(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    columns: Sequence[str],
-    csv_format: CsvFormat,
-) -> DataFrame:
-    reader.options(recursiveFileLookup=True, columnNameOfCorruptRecord="malformed")
-    reader.options(**csv_format.read_options())
-    return reader.csv(path, _text_schema([*columns, "malformed"]))
-
-
-def _text_schema(columns: Sequence[str]) -> str:
-    return ", ".join(f"{quote_name(name)} string" for name in columns)
-
-
-def _unescape(text: Column, times: int = 1) -> Column:
-    plain = text
-    for _ in range(times):
-        plain = F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), plain).otherwise(text)
+    names = batches.select("batch_file")
+    bitmap = F.bitmap_construct_agg(hash_bucket(_BITMAP_BITS, "batch_file"))
+    first, last, bitmap, size = names.agg(
+        F.min("batch_file"), F.max("batch_file"), bitmap, size_of(names)
+    ).first()
+
+    def passes(name: Column) -> Column:
+        bit = hash_bucket(_BITMAP_BITS, name).cast("int")
+        byte = F.conv(F.hex(F.substr(F.lit(bitmap), F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10)
+        return name.between(first, last) & (F.getbit(byte.cast("int"), bit % 8) == 1)
+
+    # As a lambda's argument, the name is worked out once and not at each of its uses.
+    return F.exists(F.array(name), passes), size

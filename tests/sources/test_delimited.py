@@ -7,7 +7,7 @@ import pytest
 from sluicebox.sources import delimited, files
 from sluicebox.sources.delimited import CsvFormat
 from sluicebox.sources.reports import write_lines
-from tests.support import bag, settings, text_of, write_file
+from tests.support import bag, measured, settings, text_of, write_file
 
 # Every short string of the characters that CSV treats specially; made up to break the format.
 TRICKY = [
@@ -23,6 +23,8 @@ def test_any_text_survives_a_round_trip(frame, work, csv_format):
     read = delimited.export_csv(frame("a string, b string", rows), work.path("out"), csv_format)
     expected = rows if csv_format.keep_empty_text else [(a or None, b or None) for a, b in rows]
     assert bag(read) == bag(expected)
+    delivered = delimited.read_csv(work.spark, work.path("out"), read.schema, csv_format)
+    assert bag(delivered) == bag(expected)
 
 
 def test_files_are_spelled_as_other_tools_expect(frame, work):
@@ -48,11 +50,57 @@ def test_windows_line_ends_are_read(spark, tmp_path):
     assert bag(read) == bag([(1, "Ann"), (2, None)])
 
 
-@pytest.mark.parametrize("lines", [["name,id", "1,2"], ["id,name", "one,Ann"]])
-def test_a_wrong_header_or_type_is_an_error(spark, tmp_path, lines):
+@pytest.mark.parametrize(
+    "lines, complaint",
+    [
+        (["name,id", "1,2"], "does not start with the header"),
+        (["1,2", "id,name"], "does not start with the header"),
+        (["id,name", "one,Ann"], "unreadable record: one,Ann"),
+        (["id,name", '1,"Ann'], "unreadable record"),
+    ],
+)
+def test_a_wrong_header_type_or_quote_is_an_error(spark, tmp_path, lines, complaint):
     path = write_file(tmp_path / "in.csv", *lines)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        delimited.read_csv(spark, path, "id int, name string").collect()
+    with pytest.raises(Exception, match=complaint):
+        delimited.read_csv(spark, path, "id int, name string").count()
+
+
+def test_a_record_that_looks_like_the_header_is_kept(spark, tmp_path):
+    path = write_file(tmp_path / "in.csv", "a,b", "1,2", "a,b")
+    read = delimited.read_csv(spark, path, "a string, b string")
+    assert bag(read) == bag([("1", "2"), ("a", "b")])
+
+
+def test_a_delivered_file_may_be_in_a_code_page(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes('id;city\n1;"Старая\nРусса"\n'.encode("windows-1251"))
+    spelling = CsvFormat(";", "windows-1251")
+    read = delimited.read_csv(spark, str(tmp_path / "in.csv"), "id int, city string", spelling)
+    assert bag(read) == bag([(1, "Старая\nРусса")])
+
+
+@pytest.mark.parametrize("note", ["plain", '"two\nlines"'])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, note):
+    path = write_file(tmp_path / "in.csv", "id,note", *[f"{n},{note}" for n in range(4000)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}), measured(spark) as work:
+        read = bag(delimited.read_csv(spark, path, "id int, note string"))
+    assert read == bag((n, note.strip('"')) for n in range(4000))
+    assert work.largest_read < 2000
+
+
+def test_an_extract_keeps_every_record_as_written(spark, tmp_path):
+    lines = ["email,id,name", "j@x.test,1,Doe, Jane", "2", ',3,"open', '"",4,"two\nlines"']
+    source, copy = write_file(tmp_path / "in.csv", *lines), str(tmp_path / "copy")
+    assert delimited.extract_csv(spark, source, copy, "id int, name string") == 4
+    parts = [part.read_text() for part in tmp_path.glob("copy/part-*")]
+    assert all(part.startswith(f"{lines[0]}\n") for part in parts)
+    assert set("".join(parts).splitlines()) == set("\n".join(lines).splitlines())
+
+
+def test_a_foreign_file_is_noticed_among_thousands_of_parts(spark, tmp_path):
+    for number in range(5000):
+        (tmp_path / ("thesis.txt" if number == 3333 else f"part-{number:05}")).touch()
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        delimited.write_csv(spark.range(1), str(tmp_path))
 
 
 def test_a_folder_with_other_peoples_files_is_never_overwritten(spark, tmp_path):

@@ -1,15 +1,12 @@
 import pytest
 
 from sluicebox.errors import SchemaMismatchError
-from sluicebox.execution import materialize
 from sluicebox.sources import landing
-from sluicebox.sources.delimited import CsvFormat
 from tests.support import bag, settings, write_file
 
 
 def numbered(spark, folder, columns, **options):
-    rows = landing.read_batches(spark, str(folder), columns, **options)
-    return landing.with_line_numbers(materialize(rows)).select("batch_file", "line_no", *columns)
+    return landing.read_batches(spark, str(folder), columns, **options).drop("malformed")
 
 
 def test_names_nulls_and_empty_text_survive_landing(spark, frame, work):
@@ -17,8 +14,9 @@ def test_names_nulls_and_empty_text_survive_landing(spark, frame, work):
     rows = [(name, 1, None, "") for name in names]
     batches = frame("batch_file string, line_no long, a string, b string", rows)
     landing.land_batches(batches, work.path("in"))
-    assert landing.list_batches(spark, work.path("in")) == sorted(names)
-    assert bag(numbered(spark, work.path("in"), ["a", "b"])) == bag(rows)
+    listed = landing.list_batches(spark, work.path("in"))
+    assert bag(listed.select("batch_file", "committed")) == bag((name, True) for name in names)
+    assert bag(numbered(spark, work.path("in"), ["a", "b"], only=listed)) == bag(rows)
 
 
 def test_a_large_batch_is_cut_into_parts_that_keep_its_order(spark, tmp_path):
@@ -33,21 +31,39 @@ def test_a_large_batch_is_cut_into_parts_that_keep_its_order(spark, tmp_path):
 def test_lines_are_numbered_across_the_splits_of_one_file(spark, tmp_path):
     write_file(tmp_path / "big 1.csv", "a", *map(str, range(1, 2001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = numbered(spark, tmp_path, ["a"], csv_format=CsvFormat(line_breaks=False))
+        rows = numbered(spark, tmp_path, ["a"])
     assert bag(rows) == bag(("big 1.csv", number, str(number)) for number in range(1, 2001))
 
 
-def test_records_of_the_wrong_width_are_marked(spark, tmp_path):
-    write_file(tmp_path / "one.csv", "a,b", "1,2", "3", "4,5,6")
-    rows = landing.read_batches(spark, str(tmp_path), ["a", "b"]).collect()
-    assert [row.malformed for row in rows] == [None, "3", "4,5,6"]
+def test_empty_broken_and_misshapen_records_are_marked(spark, tmp_path):
+    write_file(tmp_path / "one.csv", "a,b", "1,2", "3", "4,5,6", "", '7,"8', "9,10")
+    rows = landing.read_batches(spark, str(tmp_path), ["a", "b"]).orderBy("line_no").collect()
+    assert [row.malformed for row in rows] == [None, "3", "4,5,6", "", '7,"8', None]
 
 
-def test_batches_that_are_not_asked_for_are_not_opened(spark, tmp_path):
-    write_file(tmp_path / "wanted.csv", "a", "1")
+def test_a_file_without_line_feeds_does_not_pass_for_an_empty_batch(spark, tmp_path):
+    write_file(tmp_path / "old.csv", "a", "1", "2", end="\r")
+    [record] = landing.read_batches(spark, str(tmp_path), ["a"]).collect()
+    assert record.malformed == "a\r1\r2"
+
+
+def test_batches_that_are_not_asked_for_are_not_opened(spark, frame, tmp_path):
+    wanted = ["a.csv", "z.csv"]
+    for name in wanted:
+        write_file(tmp_path / name, "a", "1")
     write_file(tmp_path / "other.csv.gz", "made-up text that fails as gzip if it is ever read")
-    rows = numbered(spark, tmp_path, ["a"], only=["wanted.csv"])
-    assert bag(rows) == bag([("wanted.csv", 1, "1")])
+    rows = numbered(spark, tmp_path, ["a"], only=frame("batch_file string", zip(wanted)))
+    assert bag(rows) == bag((name, 1, "1") for name in wanted)
+
+
+def test_a_folder_is_a_batch_once_it_is_committed(spark, tmp_path):
+    for name in ("done", "uploading", "rewriting"):
+        write_file(tmp_path / name / "part-0", "a", "1")
+    for marker in ("done/_SUCCESS", "rewriting/_SUCCESS", "rewriting/_temporary/0", "new/_SUCCESS"):
+        write_file(tmp_path / marker)
+    assert bag(landing.list_batches(spark, str(tmp_path))) == bag(
+        [("done", 1, 4, True), ("uploading", 1, 4, False), ("rewriting", 1, 4, False)]
+    )
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from sluicebox.errors import DataQualityError, SchemaMismatchError
 from sluicebox.operators.inference import with_inferred_types
 from sluicebox.sources import records
+from sluicebox.sources.lines import split_fields, unquote_field
 from sluicebox.spec import TableSpec
 from tests.support import bag, write_file
 
 
 def fields_of(line):
-    return F.transform(records.split_fields(line), records.unquote_field)
+    return F.transform(split_fields(line), unquote_field)
 
 
 @examples(max_examples=10, deadline=None, database=None)
@@ -95,3 +96,15 @@ def test_a_long_file_is_landed_in_headered_parts_in_order(frame, tmp_path):
     parts = [part.read_text().split() for part in sorted(tmp_path.glob("in/*/batch=f/part-*"))]
     assert [part[0] for part in parts] == ["n"] * 3
     assert [line for part in parts for line in part[1:]] == [str(n) for n in range(1, 25)]
+
+
+def test_a_quoted_line_break_neither_loses_nor_invents_a_record(spark, tmp_path):
+    lines = ["no,name,sex", '1,"Ann', "Mary", "", 'Lee",f', '2,"Bo,m', "3,Cy,m", '4,"Poe, Di",f']
+    read = records.read_leniently(spark, write_file(tmp_path / "in.csv", *lines))
+    whole = [("1", "Ann\nMary\n\nLee", "f"), ("3", "Cy", "m"), ("4", "Poe, Di", "f")]
+    assert bag(read.accepted) == bag(whole)
+    assert bag(read.rejected) == bag([("in.csv", 5, '2,"Bo,m', "broken quoting")])
+
+    spec = TableSpec.of("no int", "name string", "sex string")
+    typed = records.read_typed(spark, write_file(tmp_path / "in.csv", *lines[:5]), spec)
+    assert bag(typed.rows) == bag([("in.csv", 1, "Ann\nMary\n\nLee", "f")])

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from sluicebox.execution import concurrently, count_written, default_settings
+from sluicebox.execution import concurrently, count_written
 from sluicebox.workspace import Workspace, scratch_path, shared_folder
 
 
@@ -50,13 +50,6 @@ def test_concurrent_actions_inherit_the_callers_job_properties(spark):
     assert concurrently(spark, lambda: context.getLocalProperty("team")) == ["sales"]
 
 
-def test_default_settings_yield_to_the_session_and_are_undone(spark):
-    unset, chosen = "spark.sql.files.openCostInBytes", "spark.sql.shuffle.partitions"
-    with default_settings(spark, {unset: 5, chosen: 99}):
-        assert (spark.conf.get(unset), spark.conf.get(chosen)) == ("5", "8")
-    assert spark.conf.get(unset, None) is None
-
-
 @pytest.mark.parametrize("rows", [0, 1000])
 def test_written_rows_are_counted(spark, work, rows):
     ordered = spark.range(rows).orderBy("id", ascending=False)
