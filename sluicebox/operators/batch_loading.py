@@ -5,17 +5,19 @@ key that the table lacks at its turn. Otherwise it is ``loaded``, and adds its u
 over the batches would scan the table once for each; this takes a fixed number of passes.
 """
 
-import itertools
+import functools
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluicebox.execution import checkpoint, checkpoint_with_totals, materialize, small_frame
+from sluicebox.errors import DataQualityError
+from sluicebox.execution import checkpoint_with_totals, materialize
 from sluicebox.operators.checks import repeated_keys
-from sluicebox.operators.joins import lookup
+from sluicebox.operators.components import flatten_forest
+from sluicebox.operators.joins import lookup, size_of
 from sluicebox.operators.loading import append_unseen, unseen_rows
 from sluicebox.operators.ranking import first_per_key
 from sluicebox.sources import catalog, files
@@ -25,8 +27,7 @@ log = logging.getLogger(__name__)
 
 BATCH = "batch_file"
 AUDIT_SCHEMA = f"{BATCH} string, outcome string, rows_read long, rows_inserted long, cause string"
-
-FEW_CLAIMS = 20_000
+_FINGERPRINT = ["file_count", "bytes"]
 
 
 @dataclass(frozen=True)
@@ -44,21 +45,28 @@ class BatchLoader:
     spec: TableSpec
     folder: str
 
-    def plan(self, staged: DataFrame, names: Sequence[str] = ()) -> int:
+    def plan(self, staged: DataFrame, landed: DataFrame | None = None) -> int:
         """Decide the outcome of batches that are not yet recorded, and return the run's number.
 
         Args:
             staged: Conformed and materialized rows, with ``batch_file`` and ``bad_column``.
-            names: Batches to audit even if they have no rows.
+            landed: The ``file_count`` and ``bytes`` of the batches, which are recorded with them. A
+                batch listed here is audited even if it has no rows.
         """
         key, run = self.spec.key, self.next_run()
-        batches = checkpoint(self._count_rows(staged, names))
+        batches = self._summarize(staged, landed)
+        batches, found = checkpoint_with_totals(
+            batches, size=size_of(batches), low=F.min("low"), high=F.max("high")
+        )
         invalid = batches.where("bad_column IS NOT NULL").select(BATCH)
-        valid = lookup(staged.select(BATCH, *self.spec.names), invalid, [BATCH], "left_anti")
-        fresh = materialize(unseen_rows(valid, catalog.read_table(self.spark, self.table), [key]))
+        sent = staged.select(BATCH, *self.spec.names)
+        valid = lookup(sent, invalid, [BATCH], "left_anti", size=found["size"])
+        stored = catalog.read_table(self.spark, self.table)
+        nearby = stored.where(F.col(key).between(found["low"], found["high"]))
+        fresh = materialize(unseen_rows(valid.where(F.isnotnull(key)), nearby, [key]))
 
         refused = batches_repeating_keys(fresh, key)
-        loading = lookup(fresh, refused.select(BATCH), [BATCH], "left_anti")
+        loading = lookup(fresh, refused.select(BATCH), [BATCH], "left_anti", size=found["size"])
         added = materialize(first_per_key(loading, [key], [BATCH]), self._path(run, "rows"))
         outcomes = batches.join(refused, BATCH, "left")
         audit = outcomes.join(added.groupBy(BATCH).count(), BATCH, "left").selectExpr(
@@ -67,6 +75,7 @@ class BatchLoader:
             "rows_read",
             "coalesce(count, 0L) AS rows_inserted",
             f"coalesce('bad value for ' || bad_column, 'repeats {key} ' || repeated_key) AS cause",
+            *_FINGERPRINT,
         )
         files.replace_output(audit, self._path(run, "audit"), "parquet")
         files.mark_complete(self.spark, self._path(run, "audit"))
@@ -93,12 +102,14 @@ class BatchLoader:
         last = max(files.list_numbered(self.spark, self.folder, "run"), default=0)
         return last + 1 if files.is_complete(self.spark, self._path(last)) else last
 
-    def unrecorded(self, names: Sequence[str]) -> list[str]:
-        """Those of the named batches that no recorded run has taken, whatever its outcome."""
-        if self.next_run() == 0:
-            return list(names)
-        offered = small_frame(self.spark, zip(names), f"{BATCH} string")
-        return sorted(row[0] for row in offered.join(self.audit(), BATCH, "left_anti").collect())
+    def unrecorded(self, landed: DataFrame) -> DataFrame | None:
+        """The committed batches of a listing that no run has taken; None if there are none.
+
+        Raises:
+            DataQualityError: The files of a recorded batch have changed since.
+        """
+        pending, _ = pending_batches(landed, self._records(range(self.next_run())))
+        return pending
 
     def audit(self, run: int | None = None) -> DataFrame:
         """The outcome and row counts of every recorded batch, or of those in one planned run.
@@ -106,20 +117,30 @@ class BatchLoader:
         A refused batch has one of its faults as the ``cause``.
         """
         runs = range(self.next_run()) if run is None else [run]
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(*[self._path(n, "audit") for n in runs])
+        return self._records(runs).drop(*_FINGERPRINT)
 
     def origins(self) -> DataFrame:
         """Every key that a recorded run inserted, with the batch that brought it."""
         return self._rows(range(self.next_run())).select(self.spec.key, BATCH)
 
-    def _count_rows(self, staged: DataFrame, names: Sequence[str]) -> DataFrame:
-        zeros = [(name, 0, None) for name in names]
-        unread = small_frame(self.spark, zeros, f"{BATCH} string, rows long, bad_column string")
-        rows = staged.selectExpr(BATCH, "1L AS rows", "bad_column").union(unread)
-        by_fault = rows.groupBy(BATCH, "bad_column").agg(F.expr("sum(rows) AS rows"))
-        return by_fault.groupBy(BATCH).agg(
-            F.expr("sum(rows) AS rows_read"), F.expr("min(bad_column) AS bad_column")
+    def _summarize(self, staged: DataFrame, landed: DataFrame | None) -> DataFrame:
+        """Per batch: its rows, its first fault, the range of its keys, and its fingerprint."""
+        key = self.spec.key
+        parts = staged.groupBy(BATCH, "bad_column").agg(
+            F.count("*").alias("rows"), F.min(key).alias("low"), F.max(key).alias("high")
         )
+        parts = parts.withColumns(dict.fromkeys(_FINGERPRINT, F.lit(None).cast("long")))
+        if landed is not None:
+            parts = parts.unionByName(landed.select(BATCH, *_FINGERPRINT), allowMissingColumns=True)
+        return parts.groupBy(BATCH).agg(
+            F.expr("coalesce(sum(rows), 0) AS rows_read"),
+            *[F.min(name).alias(name) for name in ("bad_column", "low")],
+            *[F.max(name).alias(name) for name in ("high", *_FINGERPRINT)],
+        )
+
+    def _records(self, runs: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{AUDIT_SCHEMA}, file_count long, bytes long")
+        return reader.parquet(*[self._path(run, "audit") for run in runs])
 
     def _rows(self, runs: Sequence[int]) -> DataFrame:
         schema = f"{self.spark.table(self.table).schema.toDDL()}, {BATCH} string"
@@ -129,6 +150,29 @@ class BatchLoader:
         return "/".join([self.folder, f"run={run}", *inside])
 
 
+def pending_batches(landed: DataFrame, recorded: DataFrame) -> tuple[DataFrame | None, int]:
+    """The committed batches that are not ``recorded``, if any, and how many are not committed yet.
+
+    Raises:
+        DataQualityError: The ``file_count`` or ``bytes`` of a recorded batch have changed.
+    """
+    fingerprint = F.struct(*_FINGERPRINT)
+    known = landed.join(recorded.select(BATCH, fingerprint.alias("recorded")), BATCH, "left")
+    is_new = F.isnull("recorded")
+    changed = F.isnotnull("recorded.bytes") & (F.col("recorded") != fingerprint)
+    news, found = checkpoint_with_totals(
+        known.where(is_new | changed),
+        changed=F.min(F.when(~is_new, F.col(BATCH))),
+        ready=F.count_if("committed"),
+        unfinished=F.count_if(~F.col("committed")),
+    )
+    if found["changed"] is not None:
+        raise DataQualityError(f"{found['changed']} has changed since it was recorded")
+    log.info("%(ready)d new batches are committed, and %(unfinished)d not yet", found)
+    pending = news.where("committed").select(BATCH, *_FINGERPRINT)
+    return pending if found["ready"] else None, found["unfinished"]
+
+
 def batches_repeating_keys(fresh: DataFrame, key: str) -> DataFrame:
     """The batches that repeat keys which no earlier one loads, with the least ``repeated_key``.
 
@@ -138,42 +182,53 @@ def batches_repeating_keys(fresh: DataFrame, key: str) -> DataFrame:
     holdings = fresh.select(BATCH, key)
     contested = repeated_keys(holdings, [BATCH, key]).select(key).distinct()
     claims = lookup(holdings, contested, [key], "left_semi", derived=True).groupBy(BATCH, key)
-    claims, found = checkpoint_with_totals(
-        claims.agg(F.expr("count(*) > 1 AS repeated")), count=F.count("*")
-    )
-    settle = _settle_in_turn if found["count"] <= FEW_CLAIMS else _settle_by_elimination
-    return settle(claims, key)
+    claims = claims.agg(F.expr("count(*) > 1 AS repeated"))
 
+    # A batch that repeats nothing loads for sure, and settles all later claims to its keys.
+    marked = claims.withColumn("risky", F.some("repeated").over(Window.partitionBy(BATCH)))
+    unsettled = F.every("risky").over(Window.partitionBy(key).orderBy(BATCH))
+    return _settle(marked.withColumn("open", unsettled).where("open").drop("open", "risky"), key)
 
-def _settle_in_turn(claims: DataFrame, key: str) -> DataFrame:
-    """Walk through at most :data:`FEW_CLAIMS` claims, however long their chains of dependence."""
-    loaded, refused = set(), []
-    for batch, own in itertools.groupby(sorted(claims.collect()), lambda claim: claim[BATCH]):
-        repeated = {claim[key]: claim["repeated"] for claim in own}
-        if unsupplied := [value for value in repeated if repeated[value] and value not in loaded]:
-            refused.append((batch, min(unsupplied)))
-        else:
-            loaded.update(repeated)
-    schema = f"{BATCH} string, repeated_key {dict(claims.dtypes)[key]}"
-    return small_frame(claims.sparkSession, refused, schema)
 
-
-def _settle_by_elimination(claims: DataFrame, key: str) -> DataFrame:
-    """Settle any number of claims on the cluster.
+def _settle(claims: DataFrame, key: str) -> DataFrame:
+    """Strike out the batches whose repeats have no supplier, until none is left.
 
     A repeat is harmless if an earlier batch loads the key, and the first to do so must hold it
-    exactly once. So every batch is presumed to load, and those whose repeats lack such a supplier
-    are struck out until none is left: one pass per link in the longest chain of failures.
+    exactly once. Every batch is presumed to load. One with a repeat that has a single supplier
+    falls with it, and such chains are followed by pointer jumping. Each pass looks again only at
+    the keys that still have both a repeat and a supplier before it.
     """
-    repeats, suppliers = claims.where("repeated"), claims.where("NOT repeated")
-    live, struck = suppliers, 0
+    earlier = Window.partitionBy(key).orderBy(BATCH)
+    supplier = F.when(~F.col("repeated"), F.col(BATCH))
+    supplied = F.col("repeated") & (F.col("suppliers") > 0)
+    unsupplied = []
     while True:
-        firsts = live.groupBy(key).agg(F.min(BATCH).alias("supplier"))
-        too_late = f"supplier IS NULL OR supplier > {BATCH}"
-        unsupplied = lookup(repeats, firsts, [key], derived=True).where(too_late)
-        refused, found = checkpoint_with_totals(
-            unsupplied.groupBy(BATCH).agg(F.min(key).alias("repeated_key")), count=F.count("*")
+        counted = claims.withColumns(
+            {"suppliers": F.count(supplier).over(earlier), "latest": F.max(supplier).over(earlier)}
+        )
+        counted, found = checkpoint_with_totals(
+            counted.withColumn("open", F.some(supplied).over(Window.partitionBy(key))),
+            lacking=F.expr("count_if(repeated AND suppliers = 0)"),
+            supplied=F.count_if(supplied),
         )
-        if found["count"] == struck:
-            return refused
-        live, struck = lookup(suppliers, refused, [BATCH], "left_anti"), found["count"]
+        unsupplied.append(counted.where("repeated AND suppliers = 0").select(BATCH, key))
+        if not (found["lacking"] and found["supplied"]):
+            lacking = functools.reduce(lambda a, b: a.union(b), unsupplied)
+            return lacking.groupBy(BATCH).agg(F.min(key).alias("repeated_key"))
+        struck = _falling_together(counted).withColumn("struck", F.lit(True))
+        still_open = counted.where("open AND suppliers > 0").join(struck, BATCH, "left")
+        claims = still_open.where("repeated OR struck IS NULL").select(BATCH, key, "repeated")
+
+
+def _falling_together(counted: DataFrame) -> DataFrame:
+    """The batches with an unsupplied repeat, and those that hang on them by single suppliers."""
+    batches = counted.where("repeated").groupBy(F.col(BATCH).alias("node"))
+    batches = batches.agg(
+        F.expr("some(suppliers = 0) AS fails"),
+        F.expr("max(if(suppliers = 1, latest, NULL)) AS root"),
+    )
+    batches, found = checkpoint_with_totals(batches, size=size_of(batches))
+    failing = batches.where("fails").select("node")
+    hanging = batches.where("NOT fails AND root IS NOT NULL").drop("fails")
+    fallen = flatten_forest(hanging, found["size"]).join(failing.toDF("root"), "root", "left_semi")
+    return failing.union(fallen.select("node")).toDF(BATCH)

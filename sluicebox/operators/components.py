@@ -45,7 +45,7 @@ def find_roots(edges: DataFrame) -> DataFrame:
         F.expr("min(low) AS root"), F.expr("max(low) > min(low) AS forks")
     )
     hooks, found = checkpoint_with_totals(hooks, size=size_of(hooks), forks=F.count_if("forks"))
-    roots = _flatten(hooks.drop("forks"), found["size"])
+    roots = flatten_forest(hooks.drop("forks"), found["size"])
     if not found["forks"]:
         return roots
 
@@ -58,8 +58,8 @@ def find_roots(edges: DataFrame) -> DataFrame:
     return checkpoint(_relabel(roots, "root", merged).unionByName(merged))
 
 
-def _flatten(parents: DataFrame, size: int) -> DataFrame:
-    """Point every node of a forest at the top of its tree, halving the depth with each join."""
+def flatten_forest(parents: DataFrame, size: int) -> DataFrame:
+    """Point each ``node``'s ``root`` at the top of its tree, halving the depth with each join."""
     while size:
         jumped = _relabel(parents.withColumn("before", F.col("root")), "root", parents, size)
         jumped, found = checkpoint_with_totals(jumped, moved=F.expr("count_if(root != before)"))

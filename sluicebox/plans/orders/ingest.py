@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.errors import DataQualityError
-from sluicebox.execution import concurrently, materialize
+from sluicebox.execution import concurrently, materialize, small_frame
 from sluicebox.operators.batch_loading import BatchLoader
 from sluicebox.operators.checks import CheckResult, verdict
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.loading import LoadAudit, load_incrementally
 from sluicebox.plans.orders.generate import generate_orders
 from sluicebox.plans.orders.inspection import write_profile
-from sluicebox.plans.orders.model import MINIMUM_AMOUNT, ORDERS, stage_orders
+from sluicebox.plans.orders.model import DELIVERY_ORDER, MINIMUM_AMOUNT, ORDERS, stage_orders
 from sluicebox.plans.quality.suite import check_orders_table
-from sluicebox.sources import catalog, files, landing
+from sluicebox.sources import catalog, landing
 from sluicebox.sources.delimited import archive_csv
 from sluicebox.workspace import scratch_path
 
@@ -34,23 +34,23 @@ def ingest_orders(
     """Profile and load the batches in a landing folder that no earlier run has recorded.
 
     Returns the audit of all batches so far. After a stop at any point, running this again gives
-    the table that an undisturbed run would have given.
+    the table that an undisturbed run would have given. A batch that is still being written is left
+    for a later run, and one that changes after it was recorded raises ``DataQualityError``.
 
     Args:
         journal_dir: Keeps the audit and each run's profile; ``_journal/<table>`` in the landing
             folder by default. A refused batch is not tried again unless it comes under a new name.
         expected: Batches whose absence is an error.
     """
-    files.require(spark, landing_dir)
     landed = landing.list_batches(spark, landing_dir)
-    if absent := sorted(set(expected) - set(landed)):
-        raise FileNotFoundError(f"{landing_dir} lacks {', '.join(absent)}")
+    if expected:
+        due = small_frame(spark, zip(expected), "batch_file string")
+        if absent := due.join(landed.where("committed"), "batch_file", "left_anti").first():
+            raise FileNotFoundError(f"{landing_dir} lacks {absent.batch_file}")
 
     loader = order_loader(spark, table, journal_dir or f"{landing_dir}/_journal/{table}")
-    pending = loader.unrecorded(landed)
-    log.info("%d of the %d batches in %s are new", len(pending), len(landed), landing_dir)
-    if pending:
-        staged = stage_landed(spark, landing_dir, None if pending == landed else pending)
+    if (pending := loader.unrecorded(landed)) is not None:
+        staged = stage_landed(spark, landing_dir, pending)
         profile_dir = f"{loader.folder}/profiles/run={loader.next_run()}"
         run, _ = concurrently(
             spark, lambda: loader.plan(staged, pending), lambda: _profile(staged, profile_dir)
@@ -130,11 +130,10 @@ def order_loader(spark: SparkSession, table: str, journal_dir: str) -> BatchLoad
     return loader
 
 
-def stage_landed(spark: SparkSession, path: str, only: Collection[str] | None = None) -> DataFrame:
+def stage_landed(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
     """Parse landed batches once, keeping each row both typed and, in ``sent``, as written."""
-    with landing.many_small_files(spark):
-        text = landing.read_batches(spark, path, ORDERS.names, only)
-        return materialize(stage_orders(text.withColumn("sent", F.struct(*ORDERS.names))))
+    text = landing.read_batches(spark, path, ORDERS.names, only)
+    return materialize(stage_orders(text.withColumn("sent", F.struct(*ORDERS.names))))
 
 
 def read_any_layout(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -144,5 +143,4 @@ def read_any_layout(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _profile(staged: DataFrame, folder: str) -> None:
-    as_sent = staged.select("batch_file", *landing.POSITION, "sent.*")
-    write_profile(as_sent, folder, landing.POSITION)
+    write_profile(staged.select(*DELIVERY_ORDER, "sent.*"), folder, ["line_no"])

@@ -2,12 +2,11 @@ import random
 
 import pytest
 
-from sluicebox.operators import batch_loading
-from sluicebox.operators.batch_loading import BatchLoader
+from sluicebox.operators.batch_loading import BatchLoader, batches_repeating_keys
 from sluicebox.operators.conform import conform
 from sluicebox.sources import catalog
 from sluicebox.spec import TableSpec
-from tests.support import bag
+from tests.support import bag, measured
 
 SPEC = TableSpec.of("id bigint not null", "origin string", key="id")
 STORED = {0: "stored", 1: "stored"}
@@ -19,10 +18,9 @@ def loader(spark, frame, work):
     return BatchLoader(spark, table, SPEC, work.path("journal"))
 
 
-@pytest.fixture(params=["in turn", "by elimination"])
-def either_settlement(request, monkeypatch):
-    if request.param == "by elimination":
-        monkeypatch.setattr(batch_loading, "FEW_CLAIMS", 0)
+def listing(frame, names):
+    schema = "batch_file string, file_count long, bytes long, committed boolean"
+    return frame(schema, [(name, 1, 100, True) for name in names])
 
 
 @pytest.fixture
@@ -30,7 +28,7 @@ def plan(frame, loader):
     def plan_batches(batches):
         rows = [(name, key, name) for name, keys in batches.items() for key in keys]
         staged = conform(frame(f"batch_file string, {SPEC.ddl}", rows), SPEC)
-        return loader.plan(staged, list(batches))
+        return loader.plan(staged, listing(frame, batches))
 
     return plan_batches
 
@@ -56,7 +54,7 @@ def load(loader, run):
 
 
 @pytest.mark.parametrize("seed", range(2))
-def test_random_batches(loader, plan, either_join, either_settlement, seed):
+def test_random_batches(loader, plan, either_join, seed):
     rng = random.Random(seed)
     batches = {
         f"b{at:03}": rng.choices([None, *range(at, at + 5)], [1, *[6] * 5], k=rng.randrange(5))
@@ -67,7 +65,7 @@ def test_random_batches(loader, plan, either_join, either_settlement, seed):
 
 
 @pytest.mark.parametrize("opening", [[10], [9, 9, 10]], ids=["all load", "all fail"])
-def test_each_batch_repeats_a_key_of_the_one_before(loader, plan, either_settlement, opening):
+def test_each_batch_repeats_a_key_of_the_one_before(loader, plan, opening):
     batches = {"b10": opening} | {f"b{key + 1}": [key, key, key + 1] for key in range(10, 18)}
     load(loader, plan(batches))
     assert_as_if_loaded_in_turn(loader, batches)
@@ -82,7 +80,18 @@ def test_a_stopped_run_ends_as_an_undisturbed_one(frame, loader, plan, written):
     assert loader.audit().isEmpty()
 
     loader.recover()
-    assert loader.unrecorded(["a", "b", "c"]) == ["c"]
+    assert bag(loader.unrecorded(listing(frame, "abc"))) == bag([("c", 1, 100)])
     load(loader, plan({"c": [7, 7, 8]}))
     assert_as_if_loaded_in_turn(loader, batches | {"c": [7, 7, 8]})
     assert bag(loader.origins()) == bag([(5, "b"), (7, "b"), (8, "c")])
+
+
+def test_a_chain_of_failures_takes_jobs_by_the_logarithm_of_its_length(spark, frame):
+    def jobs_for(length):
+        rows = [(f"b{at:03}", key) for at in range(length) for key in (at, at, at + 1)]
+        with measured(spark) as work:
+            refused = bag(batches_repeating_keys(frame("batch_file string, id long", rows), "id"))
+        assert refused == bag((f"b{at:03}", at) for at in range(length))
+        return work.jobs
+
+    assert jobs_for(200) < 1.5 * jobs_for(20)
