@@ -11,7 +11,7 @@ from sluicebox.operators.checks import CheckResult, log_results
 from sluicebox.operators.combine import bag_differences
 from sluicebox.plans.people.model import PEOPLE_SCHEMA
 from sluicebox.sources import files
-from sluicebox.sources.delimited import PLAIN_CSV, read_csv, schema_from_header
+from sluicebox.sources.delimited import PLAIN_CSV, read_csv, read_export, schema_from_header
 from sluicebox.sources.reports import read_json
 
 
@@ -30,7 +30,7 @@ def rewrite_department(people: DataFrame, folder: str, department: str) -> None:
 
 def read_departments(spark: SparkSession, folder: str, only: str | None = None) -> DataFrame:
     """The rows of all department outputs, or of a single one without opening the others."""
-    rows = read_csv(spark, folder, PEOPLE_SCHEMA)
+    rows = read_export(spark, folder, PEOPLE_SCHEMA)
     if only is not None:
         rows = rows.where(F.col("output") == _output_name(F.lit(only)))
     return rows.drop("output")
@@ -75,15 +75,17 @@ def _read_branch(spark: SparkSession, kind: str, path: str) -> tuple[list[CheckR
     names = [f"{kind} output exists", f"{kind} has rows", f"{kind} has all columns"]
     if not files.exists(spark, path):
         return list(map(CheckResult, names, [1, None, None])), nothing
+    expected = StructType.fromDDL(PEOPLE_SCHEMA).names
     if kind == "csv":
         rows = read_csv(spark, path, schema_from_header(spark, path, PEOPLE_SCHEMA))
-        empty, columns = rows.isEmpty(), rows.columns
+        empty, lacking = rows.isEmpty(), len(set(expected) - set(rows.columns))
     else:
-        # JSON has no header; its first record stands in, since null fields are spelled out.
-        first = spark.read.text(path).select(F.json_object_keys("value")).first()
+        # JSON has no header. Null fields are spelled out, so every record must name every column.
+        records = spark.read.text(path).where("trim(value) != ''")
+        named = records.select(F.json_object_keys("value").alias("keys"))
+        holders = [F.count_if(F.array_contains("keys", name)) for name in expected]
+        total, *counts = named.agg(F.count("*"), *holders).first()
         rows = read_json(spark, path, PEOPLE_SCHEMA)
-        empty, columns = first is None, first[0] if first else rows.columns
-    expected = StructType.fromDDL(PEOPLE_SCHEMA).names
-    lacking = len(set(expected) - set(columns))
+        empty, lacking = total == 0, sum(count < total for count in counts)
     results = list(map(CheckResult, names, [0, int(empty), lacking]))
     return results, nothing if lacking else rows.select(*expected)

@@ -75,6 +75,9 @@ def test_an_absent_or_misshapen_branch_is_reported(spark, work):
     assert compare() == (["json has all columns"], 5)
     write_json(people, work.path("json"))
     assert compare() == ([], 0)
+    with open(work.path("json/part-99999.json"), "w") as last_part:
+        last_part.write('{"id": 6}\n')
+    assert compare() == (["json has all columns"], 5)
 
 
 def test_generated_people_follow_their_rules(spark):
