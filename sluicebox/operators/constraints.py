@@ -4,13 +4,13 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sluicebox.execution import checkpoint_with_totals
 from sluicebox.functions.numbers import first_label
 from sluicebox.operators.conform import conform, split_conformed
-from sluicebox.operators.joins import lookup
+from sluicebox.operators.joins import KeyCounts, lookup
 from sluicebox.operators.loading import require_unique
 from sluicebox.operators.screening import Screened, screen
 from sluicebox.sources import catalog, files
@@ -47,9 +47,11 @@ def load_with_constraints(
     spark, parents = rows.sparkSession, parents or {}
     catalog.create_table(spark, table, spec)
     marked = conform(rows.select(*spec.names), spec, keep_source=True)
-    for column, holder in {**parents, spec.key: table}.items():
+    holders = {**parents, spec.key: table}
+    key_counts = KeyCounts(marked, *[[column] for column in holders])
+    for column, holder in holders.items():
         known = catalog.read_table(spark, holder).selectExpr(column, f"true AS _known_{column}")
-        marked = lookup(marked, known, [column])
+        marked = lookup(marked, known, [column], counts=key_counts)
 
     dangling = "{0} IS NOT NULL AND _known_{0} IS NULL"
     orphaned = first_label({f"unknown {name}": F.expr(dangling.format(name)) for name in parents})
@@ -79,20 +81,24 @@ def replace_with_fitting_rows(
 ) -> int:
     """Make the rows that fit ``spec`` all rows of the table, and return their number.
 
-    The others go to ``quarantine``, or with ``strict`` raise before the table is touched. ``rows``
-    are computed only once: a single write sorts them into two folders, and the table takes one.
+    The others go to ``quarantine``, or with ``strict`` raise before anything is written. A single
+    write sorts the rows into two folders, and the table takes one.
     """
     spark = rows.sparkSession
+    staged, seen = conform(rows.select(*spec.names), spec, keep_source=True), Observation()
+    if strict:
+        split_conformed(staged).require_clean()
     folder = catalog.new_version(spark, table)
-    staged = conform(rows.select(*spec.names), spec, keep_source=True)
-    staged.withColumn("fits", F.isnull("bad_column")).write.partitionBy("fits").parquet(folder)
+    marked = staged.withColumn("fits", F.isnull("bad_column"))
+    counted = marked.observe(seen, F.count_if("fits").alias("fitting"))
+    counted.write.partitionBy("fits").parquet(folder)
     files.make_folder(spark, f"{folder}/fits=false")
     misfits = spark.read.schema(staged.schema).parquet(f"{folder}/fits=false")
-    split_conformed(misfits).quarantine(quarantine, strict)
+    split_conformed(misfits).quarantine(quarantine)
     catalog.create_table(spark, table, spec)
     catalog.require_columns(staged, table)
     catalog.point_at(spark, table, f"{folder}/fits=true")
-    loaded = spark.table(table).count()
+    loaded = seen.get["fitting"]
     log.info("%s now holds %d rows", table, loaded)
     return loaded
 

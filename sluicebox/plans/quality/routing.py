@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.execution import for_each, small_frame
-from sluicebox.plans.sales.model import INPUT_SCHEMAS
-from sluicebox.sources.delimited import read_csv
+from sluicebox.plans.sales.inputs import open_input
 from sluicebox.sources.files import replace_output
 from sluicebox.sources.reports import write_json
 
@@ -26,16 +25,18 @@ def route_inputs(
     """Hand each fit dataset to its branch; record the routes in ``routes.json`` and return them.
 
     Args:
-        input_dir: Holds ``customers.csv`` and ``orders.csv``.
+        input_dir: Holds ``customers.csv`` and ``orders.csv``. Columns are found by their header,
+            and a missing one stops the job before anything is written.
         process: Called with the name and rows of every selected dataset. By default it stores
             them as Parquet in ``output_dir``.
     """
+    inputs = for_each(spark, QUALIFYING_ROWS, lambda name: open_input(spark, input_dir, name))
 
     def store(name: str, rows: DataFrame) -> None:
         replace_output(rows, f"{output_dir}/{name}.parquet", "parquet")
 
     def route(name: str) -> tuple[str, bool, int, int]:
-        rows = read_csv(spark, f"{input_dir}/{name}.csv", INPUT_SCHEMAS[name])
+        rows = inputs[name].rows()
         counts = rows.selectExpr("count(*)", f"count_if({QUALIFYING_ROWS[name]})")
         total, qualifying = counts.first()
         if qualifying:

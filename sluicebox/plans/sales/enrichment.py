@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.parsing import parse_month
 from sluicebox.operators.checks import screen_with_checks
 from sluicebox.operators.constraints import replace_with_fitting_rows
-from sluicebox.operators.joins import enrich, join_on, lookup
+from sluicebox.operators.joins import KeyCounts, enrich, join_on, lookup
 from sluicebox.plans.sales.model import CUSTOMER_ORDERS, READABLE_ORDER_DATE, Sales
 from sluicebox.sources.delimited import export_csv
 
@@ -16,8 +16,9 @@ def enrich_orders(sales: Sales) -> DataFrame:
 
     An order appears once for every combination of the customer and product rows that have its ids.
     """
-    with_customers = enrich(sales.orders, sales.customers, "customer_id")
-    with_products = enrich(with_customers, sales.products, "product_id")
+    counts = KeyCounts(sales.orders, ["customer_id"], ["product_id"])
+    with_customers = enrich(sales.orders, sales.customers, "customer_id", counts)
+    with_products = enrich(with_customers, sales.products, "product_id", counts)
     derived = {"total_spent": F.col("amount"), "order_month": parse_month(F.col("order_date"))}
     return with_products.withColumns(derived)
 
@@ -33,12 +34,17 @@ def load_customer_orders(
     enriched: DataFrame, table: str, quarantine: str, strict: bool = False
 ) -> int:
     """Make the enriched orders that fit its types the rows of ``table``; return their number."""
-    shaped = enriched.withColumns(
-        {"product": F.col("product_name"), "order_month": F.expr("int(replace(order_month, '-'))")}
-    )
+    shaped = as_customer_orders(enriched)
     return replace_with_fitting_rows(shaped, table, CUSTOMER_ORDERS, quarantine, strict)
 
 
+def as_customer_orders(enriched: DataFrame) -> DataFrame:
+    """Enriched orders under the column names of the typed table, not yet in its types."""
+    month = F.expr("int(replace(order_month, '-'))")
+    shaped = enriched.withColumns({"product": F.col("product_name"), "order_month": month})
+    return shaped.select(*CUSTOMER_ORDERS.names)
+
+
 def reconcile_stages(sales: Sales) -> DataFrame:
     """What each join of the enrichment does to the rows and the revenue, without carrying it out.
 

@@ -2,20 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.execution import checkpoint, concurrently, for_each
+from sluicebox.execution import checkpoint, concurrently, for_each, materialize
 from sluicebox.operators import checks
 from sluicebox.operators.checks import CheckResult
-from sluicebox.plans.sales.enrichment import enrich_orders, load_customer_orders
-from sluicebox.plans.sales.metrics import sales_metrics
+from sluicebox.operators.conform import screen_for_table
+from sluicebox.operators.screening import Screened
+from sluicebox.plans.sales import metrics
+from sluicebox.plans.sales.enrichment import as_customer_orders, enrich_orders, load_customer_orders
+from sluicebox.plans.sales.inputs import SalesInput, open_input
 from sluicebox.plans.sales.model import (
     CUSTOMER_CHECKS,
-    INPUT_SCHEMAS,
+    CUSTOMER_ORDERS,
     ORDER_CHECKS,
     READABLE_ORDER_DATE,
     Sales,
 )
 from sluicebox.plans.sales.reports import write_detail_report, write_summary_report
-from sluicebox.sources.delimited import extract_csv, read_csv, write_csv
+from sluicebox.sources.delimited import write_csv, write_records
 
 # In the order in which their failures are reported.
 ADMISSION_CHECKS = {
@@ -30,48 +33,51 @@ def run_sales_job(
 ) -> DataFrame:
     """Run the job and return its one row of metrics. A rerun replaces every output.
 
+    The inputs are parsed once and joined once, and all that can stop the job is checked before the
+    first output is replaced.
+
     Args:
         input_dir: Holds ``orders.csv``, ``customers.csv`` and ``products.csv``, files or folders.
+            Columns are found by their header, and extra ones are carried into ``enriched.csv``.
         output_dir: Gets ``extracted/``, ``quarantine/``, ``enriched.csv`` and the two reports.
         table: Gets the enriched orders that fit its types.
         strict: Stop at the first failed check instead of setting rows aside. Empty customers or
             orders stop the job either way.
     """
 
-    def take_in(name: str) -> DataFrame:
-        source, schema = f"{input_dir}/{name}.csv", INPUT_SCHEMAS[name]
-        rows = read_csv(spark, source, schema, mark_malformed=True)
-        screened, _ = concurrently(
-            spark,
-            lambda: checks.admit(rows, ADMISSION_CHECKS[name], strict),
-            lambda: extract_csv(spark, source, f"{output_dir}/extracted/{name}.csv", schema),
-        )
-        screened.quarantine(f"{output_dir}/quarantine/{name}")
-        return screened.accepted
+    def take_in(name: str) -> tuple[SalesInput, Screened]:
+        source = open_input(spark, input_dir, name)
+        rows = source.rows(mark_malformed=True)
+        return source, checks.admit(rows, ADMISSION_CHECKS[name], strict)
 
-    sales = Sales(**for_each(spark, ADMISSION_CHECKS, take_in))
+    taken = for_each(spark, ADMISSION_CHECKS, take_in)
+    sales = Sales(**{name: screened.accepted for name, (_, screened) in taken.items()})
+    enriched, totals = concurrently(
+        spark, lambda: materialize(enrich_orders(sales)), lambda: metrics.total_sales(sales)
+    )
+    if strict:
+        screen_for_table(as_customer_orders(enriched), CUSTOMER_ORDERS).require_clean()
 
-    def publish_rows() -> None:
-        enriched = enrich_orders(sales)
-        misfits = f"{output_dir}/quarantine/customer_orders"
-        concurrently(
-            spark,
-            lambda: write_csv(enriched, f"{output_dir}/enriched.csv"),
-            lambda: load_customer_orders(enriched, table, misfits, strict),
-        )
+    def publish_input(name: str) -> None:
+        source, screened = taken[name]
+        write_records(source.records, source.schema.names, f"{output_dir}/extracted/{name}.csv")
+        screened.quarantine(f"{output_dir}/quarantine/{name}")
 
     def publish_summary() -> DataFrame:
-        metrics = checkpoint(sales_metrics(sales))
-        write_summary_report(metrics, f"{output_dir}/summary_report.txt")
-        return metrics
+        figures = checkpoint(metrics.sales_metrics(totals))
+        write_summary_report(figures, f"{output_dir}/summary_report.txt")
+        return figures
 
-    metrics, *_ = concurrently(
+    largest = metrics.largest_enriched(enriched)
+    misfits = f"{output_dir}/quarantine/customer_orders"
+    return concurrently(
         spark,
         publish_summary,
-        publish_rows,
-        lambda: write_detail_report(sales, f"{output_dir}/detail_report.txt"),
-    )
-    return metrics
+        lambda: write_detail_report(totals, largest, f"{output_dir}/detail_report.txt"),
+        lambda: load_customer_orders(enriched, table, misfits),
+        lambda: write_csv(enriched, f"{output_dir}/enriched.csv"),
+        lambda: for_each(spark, taken, publish_input),
+    )[0]
 
 
 def check_inputs(customers: DataFrame, orders: DataFrame) -> list[list[CheckResult]]:

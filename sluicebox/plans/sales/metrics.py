@@ -5,51 +5,84 @@ product id would multiply an order, the order is weighted instead, so no pairs a
 customer with a third of all orders is one row by the time of the join.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.execution import checkpoint, concurrently
+from sluicebox.execution import checkpoint, concurrently, materialize
 from sluicebox.functions.numbers import sum_or_zero
 from sluicebox.functions.parsing import parse_month
 from sluicebox.operators.checks import repeated_keys
 from sluicebox.operators.combine import side_by_side
-from sluicebox.operators.joins import join_on, lookup
+from sluicebox.operators.joins import KeyCounts, join_on, lookup
 from sluicebox.operators.pivot import widen
 from sluicebox.operators.ranking import top_per_group, top_rows
 from sluicebox.plans.sales.model import Sales
 
+LEADER_COLUMNS = ("order_id", "order_date", "name", "product_name", "amount")
+
+
+@dataclass(frozen=True)
+class SalesTotals:
+    """The sums that both reports are made from."""
+
+    by_customer_id: DataFrame
+    by_product_id: DataFrame
+    by_day: DataFrame
+    by_name: DataFrame
+    by_product_name: DataFrame
+
 
 def weigh_orders(sales: Sales) -> DataFrame:
     """The orders with ``customer_copies`` and ``product_copies``: how each join multiplies them."""
-    orders = sales.orders
+    orders, counts = sales.orders, KeyCounts(sales.orders, ["customer_id"], ["product_id"])
     for side, dimension in (("customer", sales.customers), ("product", sales.products)):
-        copies = repeated_keys(dimension, [f"{side}_id"]).toDF(f"{side}_id", f"{side}_copies")
-        orders = lookup(orders, copies, [f"{side}_id"], nulls_match=True, derived=True)
+        key = f"{side}_id"
+        copies = repeated_keys(dimension, [key]).toDF(key, f"{side}_copies")
+        orders = lookup(orders, copies, [key], nulls_match=True, derived=True, counts=counts)
     return orders.fillna(1, ["customer_copies", "product_copies"])
 
 
-def sales_metrics(sales: Sales) -> DataFrame:
-    """One row: orders, revenue, distinct ids, and the best customer and product by name."""
-    weighted = weigh_orders(sales)
-    by_customer, by_product = concurrently(
-        weighted.sparkSession,
-        lambda: _totals(weighted, ["customer_id"], "product_copies"),
-        lambda: _totals(weighted, ["product_id", "product_copies"], "customer_copies"),
+def total_sales(sales: Sales) -> SalesTotals:
+    """Sum the orders per customer, product and day in one pass, and credit the sums to names."""
+    weighted = weigh_orders(sales).selectExpr(
+        "order_id",
+        "amount",
+        """stack(3, 'customer', customer_id, NULL, NULL, product_copies,
+                    'product', product_id, product_copies, NULL, customer_copies,
+                    'day', NULL, NULL, order_date, customer_copies * product_copies)
+           AS (kind, id, copies, day, weight)""",
     )
-    overall = by_product.selectExpr(
+    identified = F.expr("sum(nvl2(order_id, weight, 0)) AS order_count")
+    sums = weighted.groupBy("kind", "id", "copies", "day").agg(*_sums("weight"), identified)
+    sums = materialize(sums.withColumnsRenamed({"copies": "product_copies", "day": "order_date"}))
+    customers, products, days = (
+        sums.where(F.col("kind") == kind).withColumnRenamed("id", f"{kind}_id")
+        for kind in ("customer", "product", "day")
+    )
+    named = concurrently(
+        sums.sparkSession,
+        lambda: checkpoint(_by_name(customers, sales.customers, "customer_id", "name")),
+        lambda: _by_name(products, sales.products, "product_id", "product_name"),
+    )
+    return SalesTotals(customers, products, days, *named)
+
+
+def sales_metrics(totals: SalesTotals) -> DataFrame:
+    """One row: orders, revenue, distinct ids, and the best customer and product by name."""
+    overall = totals.by_product_id.selectExpr(
         "coalesce(sum(order_rows * product_copies), 0) AS total_orders",
         "coalesce(sum(revenue * product_copies), 0) AS total_revenue",
         "sum(priced_orders * product_copies) AS priced_orders",
         "count(product_id) AS unique_products",
         "coalesce(sum(nvl2(product_id, order_rows * product_copies, 0)), 0) AS total_products",
     )
-    customers = _by_name(by_customer, sales.customers, "customer_id", "name")
-    products = _by_name(by_product, sales.products, "product_id", "product_name")
     return side_by_side(
         overall,
-        by_customer.selectExpr("count(customer_id) AS unique_customers"),
-        _best(customers, "name").toDF("top_customer", "top_customer_spending"),
-        _best(products, "product_name").toDF("top_product", "top_product_revenue"),
+        totals.by_customer_id.selectExpr("count(customer_id) AS unique_customers"),
+        _best(totals.by_name, "name").toDF("top_customer", "top_customer_spending"),
+        _best(totals.by_product_name, "product_name").toDF("top_product", "top_product_revenue"),
     ).selectExpr(
         "total_orders",
         "total_revenue",
@@ -65,10 +98,9 @@ def sales_metrics(sales: Sales) -> DataFrame:
 
 
 def largest_orders(sales: Sales, count: int = 3) -> DataFrame:
-    """The enriched orders with the largest amounts, by ``place``.
+    """What :func:`largest_enriched` gives, without enriching all orders.
 
-    Ties go to the smallest id, date, name and product name. Only the leading orders are joined,
-    and each with no more names than can take a place.
+    Only the leading orders are joined, and each with no more names than can take a place.
     """
     rank = ["amount", "order_id", "order_date"]
     order = [F.desc("amount"), *map(F.asc_nulls_last, rank[1:])]
@@ -84,27 +116,37 @@ def largest_orders(sales: Sales, count: int = 3) -> DataFrame:
         wanted = lookup(dimension.select(key, name), ids, [key], "left_semi", nulls_match=True)
         names = top_per_group(wanted, [key], count, [F.asc_nulls_last(name)]).drop("place")
         named = join_on(named, names, [key], "left", nulls_match=True)
-    shown = named.select("order_id", "order_date", "name", "product_name", "amount")
-    return top_rows(shown, count, [*order, *map(F.asc_nulls_last, ["name", "product_name"])])
+    return largest_enriched(named, count)
 
 
-def monthly_totals(orders: DataFrame, weight: str = "1L") -> DataFrame:
+def largest_enriched(enriched: DataFrame, count: int = 3) -> DataFrame:
+    """The largest amounts, by ``place``. Ties go to the least id, date, name and product name."""
+    order = [F.desc("amount"), *map(F.asc_nulls_last, LEADER_COLUMNS[:-1])]
+    return top_rows(enriched.where("amount IS NOT NULL").select(*LEADER_COLUMNS), count, order)
+
+
+def monthly_totals(orders: DataFrame) -> DataFrame:
     """Orders that have an id, and revenue, per month. Undated orders are in no month."""
     # Summing per spelling of the date first leaves only a few dates to parse.
-    daily = orders.groupBy("order_date").agg(
-        F.expr(f"sum(nvl2(order_id, {weight}, 0)) AS order_count"),
-        F.expr(f"sum(amount * {weight}) AS revenue"),
-    )
+    figures = F.count("order_id").alias("order_count"), F.sum("amount").alias("revenue")
+    return sum_months(orders.groupBy("order_date").agg(*figures))
+
+
+def sum_months(daily: DataFrame) -> DataFrame:
     monthly = daily.groupBy(parse_month(F.col("order_date")).alias("order_month")).agg(
         F.sum("order_count").alias("order_count"), sum_or_zero("revenue").alias("revenue")
     )
     return monthly.where("order_month IS NOT NULL")
 
 
-def spending_by_customer(orders: DataFrame, customers: DataFrame, weight: str = "1L") -> DataFrame:
+def spending_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Priced orders, their total and their mean for every customer name; namesakes merge."""
-    totals = _by_name(_totals(orders, ["customer_id"], weight), customers, "customer_id", "name")
-    return totals.selectExpr(
+    by_id = _totals(orders, ["customer_id"])
+    return with_means(_by_name(by_id, customers, "customer_id", "name"))
+
+
+def with_means(by_name: DataFrame) -> DataFrame:
+    return by_name.selectExpr(
         "name",
         "priced_orders",
         "revenue AS total_amount",
@@ -132,20 +174,23 @@ def orders_by_category_and_month(orders: DataFrame, products: DataFrame) -> Data
     return widen(cells, "category", "order_month", "orders")
 
 
-def _totals(orders: DataFrame, keys: list[str], weight: str = "1L") -> DataFrame:
-    totals = orders.groupBy(*keys).agg(
+def _totals(orders: DataFrame, keys: list[str]) -> DataFrame:
+    return checkpoint(orders.groupBy(*keys).agg(*_sums("1L")))
+
+
+def _sums(weight: str) -> list[Column]:
+    return [
         F.expr(f"sum({weight}) AS order_rows"),
         F.expr(f"sum(nvl2(amount, {weight}, 0)) AS priced_orders"),
         F.expr(f"coalesce(sum(amount * {weight}), 0) AS revenue"),
-    )
-    return checkpoint(totals)
+    ]
 
 
 def _by_name(totals: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
     """Credit an id's totals to every dimension row that has it, and add them up per name."""
     named = dimension.select(key, name).where(F.col(name).isNotNull())
-    credited = lookup(named, totals, [key], "inner", nulls_match=True)
     figures = ("order_rows", "priced_orders", "revenue")
+    credited = lookup(named, totals.select(key, *figures), [key], "inner", nulls_match=True)
     return credited.groupBy(name).agg(*[F.expr(f"sum({figure}) AS {figure}") for figure in figures])
 
 

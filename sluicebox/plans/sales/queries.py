@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.execution import for_each, small_frame
+from sluicebox.execution import concurrently, for_each, small_frame
 from sluicebox.functions.numbers import sum_or_zero
 from sluicebox.functions.parsing import parse_month
 from sluicebox.operators import checks, profile, sketches
@@ -17,7 +17,7 @@ from sluicebox.plans.sales import enrichment, job, metrics, reports
 from sluicebox.plans.sales.model import INPUT_SCHEMAS, Sales
 from sluicebox.sources import catalog, files
 from sluicebox.sources.datasets import read_dataset
-from sluicebox.sources.delimited import archive_csv, extract_csv, read_csv, write_csv
+from sluicebox.sources.delimited import archive_csv, extract_csv, read_export, write_csv
 from sluicebox.workspace import Workspace
 
 # Two runs, the second of which is retried.
@@ -84,7 +84,7 @@ def sales_report_text(
 ) -> DataFrame:
     """The lines of the summary report over all orders, unvalidated."""
     work = work or Workspace.scratch(spark)
-    figures = metrics.sales_metrics(read_sales(spark, data_dir))
+    figures = metrics.sales_metrics(metrics.total_sales(read_sales(spark, data_dir)))
     return reports.write_summary_report(figures, work.path("summary_report.txt"))
 
 
@@ -93,7 +93,11 @@ def sales_detail_report(
 ) -> DataFrame:
     """The lines of the detailed report over all orders, unvalidated."""
     work = work or Workspace.scratch(spark)
-    return reports.write_detail_report(read_sales(spark, data_dir), work.path("detail_report.txt"))
+    sales = read_sales(spark, data_dir)
+    totals, largest = concurrently(
+        spark, lambda: metrics.total_sales(sales), lambda: metrics.largest_orders(sales)
+    )
+    return reports.write_detail_report(totals, largest, work.path("detail_report.txt"))
 
 
 def top_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +163,7 @@ def csv_extract(spark: SparkSession, data_dir: str, work: Workspace | None = Non
     def extract(name: str) -> DataFrame:
         copy, schema = work.path(f"extracted/{name}.csv"), INPUT_SCHEMAS[name]
         extracted = extract_csv(spark, f"{sources}/{name}.csv", copy, schema)
-        return profile.count_rows(read_csv(spark, copy, schema)).selectExpr(
+        return profile.count_rows(read_export(spark, copy, schema)).selectExpr(
             f"{extracted}L AS rows_extracted", "row_count AS rows_in_copy", "* EXCEPT (row_count)"
         )
 
@@ -180,7 +184,7 @@ def csv_batch_sink(
         archive_csv(orders, folder, "orders", datetime.fromisoformat(run_at))
     figures = [F.count("*").alias("row_count"), sum_or_zero("amount").alias("amount_sum")]
     archives = {
-        name: read_csv(spark, f"{folder}/{name}", orders.schema).agg(*figures)
+        name: read_export(spark, f"{folder}/{name}", orders.schema).agg(*figures)
         for name in files.list_names(spark, folder)
     }
     return stack(archives, "archive_name")

@@ -9,7 +9,6 @@ from sluicebox.functions.text import fill_template
 from sluicebox.operators.combine import stack
 from sluicebox.operators.ranking import number_rows
 from sluicebox.plans.sales import metrics
-from sluicebox.plans.sales.model import Sales
 from sluicebox.sources.reports import write_figures, write_lines
 
 RULE = "=" * 30
@@ -45,17 +44,17 @@ def write_summary_report(sales_metrics: DataFrame, path: str) -> DataFrame:
     return write_figures(printable, SUMMARY_LINES, path)
 
 
-def write_detail_report(sales: Sales, path: str) -> DataFrame:
+def write_detail_report(totals: metrics.SalesTotals, largest: DataFrame, path: str) -> DataFrame:
     """Write the largest orders, the orders per month and every customer's mean order.
 
     Returns the lines below the headings, numbered within their ``section``.
     """
-    spark, weighted = sales.orders.sparkSession, metrics.weigh_orders(sales)
+    spark = largest.sparkSession
     sections = concurrently(
         spark,
-        lambda: _top_order_lines(sales),
-        lambda: _month_lines(weighted),
-        lambda: _customer_lines(weighted, sales.customers),
+        lambda: _top_order_lines(largest),
+        lambda: _month_lines(totals.by_day),
+        lambda: _customer_lines(totals.by_name),
     )
     body = stack(dict(zip(DETAIL_HEADINGS, sections, strict=True)), "section")
     frame = [("title", -1, DETAIL_TITLE), ("title", 0, RULE)]
@@ -68,20 +67,20 @@ def write_detail_report(sales: Sales, path: str) -> DataFrame:
     return body
 
 
-def _top_order_lines(sales: Sales) -> DataFrame:
-    orders = checkpoint(metrics.largest_orders(sales)).withColumnRenamed("place", "line_no")
+def _top_order_lines(largest: DataFrame) -> DataFrame:
+    orders = checkpoint(largest).withColumnRenamed("place", "line_no")
     line = "{order_id}: {amount} ({order_date}, {name}, {product_name})"
     return _section(orders, "order_id", "amount", line)
 
 
-def _month_lines(weighted: DataFrame) -> DataFrame:
-    months = metrics.monthly_totals(weighted, "customer_copies * product_copies").drop("revenue")
+def _month_lines(by_day: DataFrame) -> DataFrame:
+    months = metrics.sum_months(by_day).drop("revenue")
     numbered = number_rows(months, ["order_month"], "line_no")
     return _section(numbered, "order_month", "order_count", "{order_month}: {order_count}")
 
 
-def _customer_lines(weighted: DataFrame, customers: DataFrame) -> DataFrame:
-    means = metrics.spending_by_customer(weighted, customers, "product_copies")
+def _customer_lines(by_name: DataFrame) -> DataFrame:
+    means = metrics.with_means(by_name)
     numbered = number_rows(means.select("name", "mean_amount"), ["name"], "line_no")
     printable = numbered.withColumn("printed", format_fixed(F.col("mean_amount")))
     return _section(printable, "name", "mean_amount", "{name}: {printed}")

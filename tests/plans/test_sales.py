@@ -4,10 +4,11 @@ from unittest import mock
 
 import pytest
 
-from sluicebox.errors import DataQualityError
+from sluicebox.errors import DataQualityError, SchemaMismatchError
+from sluicebox.plans.quality.routing import route_inputs
 from sluicebox.plans.sales import enrichment, job, metrics, queries
 from sluicebox.plans.sales.model import INPUT_SCHEMAS, Sales
-from tests.support import bag, dataset, plan_of, text_of, write_file
+from tests.support import bag, dataset, measured, plan_of, settings, text_of, write_file
 
 ORDERS = [
     "order_id,customer_id,product_id,amount,order_date",
@@ -74,6 +75,44 @@ def test_a_strict_run_names_the_first_failed_check_customers_first(run):
         run([*ORDERS, ",,,,"], [*CUSTOMERS, "9,,,"], strict=True)
 
 
+def test_a_failed_strict_load_leaves_no_output_and_no_table_version(run, tmp_path):
+    with pytest.raises(DataQualityError, match="bad value for amount"):
+        run([*ORDERS, "7,1,10,100000000,"], strict=True)
+    assert {path.parent.name for path in tmp_path.rglob("*") if path.is_file()} == {"in"}
+
+
+def test_columns_are_found_by_name_and_a_missing_one_replaces_nothing(spark, work, run):
+    def rearranged(lines, extra):
+        extras = [extra, *["x"] * len(lines)]
+        return [",".join([more, *reversed(line.split(","))]) for line, more in zip(lines, extras)]
+
+    figures = run(rearranged(ORDERS, "name"), rearranged(CUSTOMERS, "origin"))
+    assert bag(figures) == bag([(8, 2433, 304.125, 4, "Ida", 1463, 3, 8, "Loom", 950)])
+    enriched = text_of(work.path("out/enriched.csv"))
+    assert "amount,order_date,name_orders,name,email,join_date,origin,product_name" in enriched
+    routes = route_inputs(spark, work.path("in"), work.path("routed"))
+    assert [route.qualifying_rows for route in routes.collect()] == [3, 5, None]
+
+    with pytest.raises(SchemaMismatchError, match="has no column order_date"):
+        run([line.rpartition(",")[0] for line in ORDERS])
+    assert text_of(work.path("out/enriched.csv")) == enriched
+
+
+def test_each_order_is_shuffled_once_per_join(spark):
+    sales = queries.read_sales(spark, dataset("sf0.1"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as work:
+        rows = enrichment.enrich_orders(sales).count()
+    # The rest is the dimensions and the key counts, whose size doesn't follow the orders.
+    assert 1.9 * rows < work.shuffled < 2.4 * rows
+
+
+def test_the_job_reads_its_input_fewer_than_ten_times_over(spark):
+    sales = queries.read_sales(spark, dataset("sf0.01"))
+    with measured(spark) as work:
+        queries.sales_report(spark, dataset("sf0.01")).collect()
+    assert work.read < 10 * sum(table.count() for table in vars(sales).values())
+
+
 def test_the_gate_raises_on_the_first_failed_check(frame):
     customers = frame(INPUT_SCHEMAS["customers"], [(1, " ", None, None)])
     orders = frame(INPUT_SCHEMAS["orders"], [(1, 1, 1, 1, None), (2, 1, None, None, None)])
@@ -97,7 +136,7 @@ def test_figures_do_not_build_the_rows_that_repeated_ids_would_multiply(spark):
         customers=copies.selectExpr("1L AS customer_id", "'Ida' AS name"),
         products=copies.selectExpr("1L AS product_id", "'Kiln' AS product_name"),
     )
-    figures = metrics.sales_metrics(sales).first()
+    figures = metrics.sales_metrics(metrics.total_sales(sales)).first()
     assert (figures.total_orders, figures.top_customer_spending) == (10**15, 2 * 10**15)
     stages = enrichment.reconcile_stages(sales).collect()
     assert [stage.row_count for stage in stages] == [10**5, 10**10, 10**15]
