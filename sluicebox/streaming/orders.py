@@ -1,19 +1,30 @@
-"""Order batches as they arrive: the load, each order's status, and hourly totals."""
+"""Order batches as they arrive: the load, each order's status, and hourly totals.
+
+No order is ever forgotten, so the state grows without end. It is laid out by ``order_id``, and a
+micro-batch reads and writes only the ranges that its own orders lie in.
+"""
+
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.execution import checkpoint, concurrently, materialize
 from sluicebox.functions.times import start_of_hour
+from sluicebox.operators.batch_loading import pending_batches
 from sluicebox.operators.conform import split_conformed
-from sluicebox.operators.joins import lookup
+from sluicebox.operators.key_ranges import near_keys
 from sluicebox.operators.loading import append_unseen, unseen_rows
 from sluicebox.operators.ranking import first_per_key
 from sluicebox.plans.orders.model import DELIVERY_ORDER, ORDERS, stage_orders
 from sluicebox.sources import catalog, files, landing
 from sluicebox.spec import TableSpec
 from sluicebox.streaming.runner import run_stream
-from sluicebox.streaming.running_table import RunningTable
+from sluicebox.streaming.running_table import RANGE_START, RangedTable, RunningTable
+
+RANGE_ROWS = 250_000
+
+_TAKEN_BATCHES = "batch_file string, file_count long, bytes long, step int"
 
 # Each status comes with the line that brought it, so batches may arrive in any order.
 ORDER_STATUS = TableSpec.of(
@@ -27,6 +38,13 @@ ORDER_STATUS = TableSpec.of(
     key="order_id",
 )
 
+# The row that each order is counted with.
+COUNTED_ORDERS = TableSpec.of(
+    "order_id bigint",
+    "sent struct<batch_file:string,line_no:bigint,hour_start:timestamp_ntz,amount:decimal(12,2)>",
+    key="order_id",
+)
+
 HOURLY_TOTALS = TableSpec.of(
     "hour_start timestamp_ntz",
     "order_count bigint",
@@ -45,37 +63,93 @@ def ingest_continuously(
 ) -> DataFrame:
     """Append the first valid row of every unseen order, as batches land in name order.
 
-    Invalid rows go to ``quarantine`` in ``state_dir``. Returns all orders that the stream has
-    appended, each with the ``batch_file`` that brought it.
+    The unit of arrival is the committed batch: a file that appears brings its whole batch, and any
+    with an earlier name, however the stream is cut. Invalid rows go to ``quarantine`` in
+    ``state_dir``. Returns all orders that the stream has appended, each with its ``batch_file``.
     """
     catalog.create_table(spark, table, ORDERS)
-    journal = f"{state_dir}/appended"
-    files.make_folder(spark, journal)
-
-    def handle(text: DataFrame, epoch: int) -> None:
-        session, planned = text.sparkSession, f"{journal}/epoch={epoch}"
-        if files.is_complete(session, planned):
-            # A replay: some of the rows may be in the table already, and would now look re-sent.
-            append_unseen(session.read.parquet(planned).drop("batch_file"), table, [ORDERS.key])
-            return
-        staged = materialize(stage_orders(landing.with_row_order(text), keep_source=True))
-        screened = split_conformed(landing.with_line_numbers(staged))
-        valid = screened.accepted.select(*ORDERS.names, *DELIVERY_ORDER)
-        unseen = unseen_rows(valid, catalog.read_table(session, table), [ORDERS.key])
-        firsts = first_per_key(unseen, [ORDERS.key], DELIVERY_ORDER).drop("line_no")
-        fresh, _ = concurrently(
-            session,
-            lambda: materialize(firsts, planned),
-            lambda: screened.quarantine(f"{state_dir}/quarantine/epoch={epoch}"),
+    intake = _Intake(spark, landing_dir, table, state_dir)
+
+    def handle(names: DataFrame, epoch: int) -> None:
+        intake.take(names.agg(F.max("batch_file")).first()[0])
+
+    arriving = landing.watch_batches(spark, landing_dir, files_per_trigger)
+    run_stream(arriving, handle, state_dir, every, meanwhile=intake.take_overdue)
+    if every is None:
+        intake.take_overdue()
+    return intake.appended()
+
+
+class _Intake:
+    """Loads whole batches in numbered steps, each stored before the table is touched."""
+
+    def __init__(self, spark: SparkSession, landing_dir: str, table: str, state_dir: str):
+        self.spark, self.landing_dir, self.table, self.folder = spark, landing_dir, table, state_dir
+        self._lock, self._overdue = threading.Lock(), True
+        for part in ("appended", "taken"):
+            files.make_folder(spark, f"{state_dir}/{part}")
+
+    def take(self, up_to: str | None = None) -> None:
+        """Load the new committed batches, if ``up_to`` is given only as far as that name."""
+        with self._lock:
+            step, landed = self._next_step(), landing.list_batches(self.spark, self.landing_dir)
+            if up_to is not None:
+                due = F.col("committed") & (F.col("batch_file") <= up_to)
+                landed = landed.withColumn("committed", due)
+            reader = self.spark.read.schema(_TAKEN_BATCHES)
+            taken = reader.parquet(f"{self.folder}/taken").where(F.col("step") < step)
+            pending, self._overdue = pending_batches(landed, taken)
+            if pending is not None:
+                self._load(pending, step)
+
+    def take_overdue(self) -> None:
+        """A batch may be committed after its last file has appeared, which no stream reports."""
+        if self._overdue:
+            self.take()
+
+    def appended(self) -> DataFrame:
+        columns = catalog.read_table(self.spark, self.table).schema.toDDL()
+        schema = f"{columns}, batch_file string"
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/appended").drop("step")
+
+    def _next_step(self) -> int:
+        """The number of the next step, once the one before has been completed if it was stored."""
+        last = max(files.list_numbered(self.spark, f"{self.folder}/taken", "step"), default=0)
+        if not files.is_complete(self.spark, self._path("taken", last)):
+            return last
+        if not files.is_complete(self.spark, planned := self._path("appended", last)):
+            # Some of the rows may be in the table already, and would now look re-sent.
+            rows = self.spark.read.parquet(planned).drop("batch_file")
+            append_unseen(rows, self.table, [ORDERS.key])
+            files.mark_complete(self.spark, planned)
+        return last + 1
+
+    def _load(self, batches: DataFrame, step: int) -> None:
+        # Every step reuses these two folders, so an endless stream doesn't fill the store.
+        lines, rows = f"{self.folder}/staging/lines", f"{self.folder}/staging/rows"
+        text = landing.read_batches(self.spark, self.landing_dir, ORDERS.names, batches, lines)
+        screened = split_conformed(materialize(stage_orders(text, keep_source=True), rows))
+        valid = screened.accepted.select(*ORDERS.names, *DELIVERY_ORDER).dropna(subset=ORDERS.key)
+
+        def plan() -> DataFrame:
+            stored = near_keys(catalog.read_table(self.spark, self.table), valid, ORDERS.key)
+            unseen = unseen_rows(valid, stored, [ORDERS.key])
+            firsts = first_per_key(unseen, [ORDERS.key], DELIVERY_ORDER).drop("line_no")
+            by_key = firsts.sortWithinPartitions(ORDERS.key)
+            return materialize(by_key, self._path("appended", step))
+
+        fresh, *_ = concurrently(
+            self.spark,
+            plan,
+            lambda: screened.quarantine(self._path("quarantine", step)),
+            lambda: files.replace_output(batches, self._path("taken", step), "parquet"),
         )
-        files.mark_complete(session, planned)
-        catalog.append_rows(fresh.drop("batch_file"), table)
+        files.mark_complete(self.spark, self._path("taken", step))
+        catalog.append_rows(fresh.drop("batch_file"), self.table)
+        files.mark_complete(self.spark, self._path("appended", step))
 
-    with landing.many_small_files(spark):
-        arriving = landing.stream_batches(spark, landing_dir, ORDERS.names, files_per_trigger)
-        run_stream(arriving, handle, state_dir, every)
-    schema = catalog.read_table(spark, table).selectExpr("*", "'' AS batch_file").schema
-    return spark.read.schema(schema).parquet(journal).drop("epoch")
+    def _path(self, part: str, step: int) -> str:
+        return f"{self.folder}/{part}/step={step}"
 
 
 def track_status(
@@ -83,16 +157,22 @@ def track_status(
     table: str,
     state_dir: str,
     every: str | None = None,
-    publish_every: int = 10,
+    range_rows: int = RANGE_ROWS,
 ) -> DataFrame:
     """Keep a row per order in ``table``, from a stream of batch rows; return the current statuses.
 
-    The table has as many rows as there are orders, so it is rewritten only once in
-    ``publish_every`` micro-batches, and when the stream ends.
+    Every micro-batch is visible in the table once it ends. The table is partitioned into ranges of
+    at most about ``range_rows`` orders.
     """
-    spark = deliveries.sparkSession
-    catalog.create_table(spark, table, ORDER_STATUS)
-    statuses = RunningTable(table, f"{state_dir}/statuses", _combine_statuses, publish_every)
+    spark, folder = deliveries.sparkSession, f"{state_dir}/statuses"
+    statuses = RangedTable(table, ORDER_STATUS, folder, _combine_statuses, range_rows)
+    statuses.create(spark)
+
+    def handle(rows: DataFrame, epoch: int) -> None:
+        statuses.add(rows, epoch)
+        # A micro-batch has a session of its own, and the caller's would go on showing old files.
+        spark.catalog.refreshTable(table)
+
     line = "if(status != '', struct(batch_file, line_no), NULL)"
     singles = deliveries.where("order_id IS NOT NULL").selectExpr(
         "order_id",
@@ -103,40 +183,43 @@ def track_status(
         f"{line} AS first_status_line",
         f"{line} AS current_status_line",
     )
-    run_stream(singles, statuses.add, state_dir, every)
-    statuses.publish(spark)
-    return spark.table(table).drop("first_status_line", "current_status_line")
+    run_stream(singles, handle, state_dir, every)
+    return spark.table(table).drop("first_status_line", "current_status_line", RANGE_START)
 
 
 def total_by_hour(
-    deliveries: DataFrame, table: str, state_dir: str, every: str | None = None
+    deliveries: DataFrame,
+    table: str,
+    state_dir: str,
+    every: str | None = None,
+    range_rows: int = RANGE_ROWS,
 ) -> DataFrame:
     """Keep orders and revenue per hour of ``order_ts`` in ``table``, and return it.
 
     An order counts once, with its first valid row. Should an earlier row of it arrive after a later
-    one, the hour that had counted it gives it back.
+    one, the hour that had counted it gives it back. The counted rows are kept in
+    ``<table>_counted``.
     """
     spark = deliveries.sparkSession
     catalog.create_table(spark, table, HOURLY_TOTALS)
     totals = RunningTable(table, f"{state_dir}/totals", _combine_hours)
-    journal = f"{state_dir}/counted"
-    files.make_folder(spark, journal)
+    counted = RangedTable(
+        f"{table}_counted", COUNTED_ORDERS, f"{state_dir}/counted", _earliest_rows, range_rows
+    )
+    counted.create(spark)
 
     def handle(rows: DataFrame, epoch: int) -> None:
-        earliest = rows.groupBy("order_id").agg(F.min("sent").alias("sent"))
-        arrived = checkpoint(earliest.where("sent IS NOT NULL"))
-        history = rows.sparkSession.read.schema(arrived.selectExpr("*", "0L AS epoch").schema)
-        counted = history.parquet(journal).where(F.col("epoch") < epoch)
-        resent = lookup(counted, arrived.select("order_id"), ["order_id"], "left_semi")
-        previous = resent.groupBy("order_id").agg(F.min("sent").alias("replaced"))
+        arrived = checkpoint(_earliest_rows(rows).where("sent IS NOT NULL"))
+        previous = counted.near(arrived).withColumnRenamed("sent", "replaced")
         firsts = arrived.join(previous, "order_id", "left")
-        firsts = firsts.where("replaced IS NULL OR sent < replaced")
-        changes = materialize(firsts, f"{journal}/epoch={epoch}").selectExpr(
+        changes = firsts.where("replaced IS NULL OR sent < replaced").selectExpr(
             """stack(2, sent.hour_start, 1L, sent.amount,
                         replaced.hour_start, -1L, -replaced.amount)
                AS (hour_start, order_count, revenue)"""
         )
+        # The totals go first: they can only be worked out from the rows counted before this epoch.
         totals.add(changes.where("hour_start IS NOT NULL"), epoch)
+        counted.add(arrived, epoch)
 
     hour = start_of_hour(F.col("order_ts")).alias("hour_start")
     sent = F.when(F.isnull("bad_column"), F.struct(*DELIVERY_ORDER, hour, "amount")).alias("sent")
@@ -144,6 +227,10 @@ def total_by_hour(
     return catalog.read_table(spark, table)
 
 
+def _earliest_rows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id").agg(F.min("sent").alias("sent"))
+
+
 def _combine_statuses(rows: DataFrame) -> DataFrame:
     return rows.groupBy("order_id").agg(
         F.expr("sum(deliveries) AS deliveries"),

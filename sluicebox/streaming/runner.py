@@ -1,50 +1,38 @@
 """Running a stream into a function that handles one micro-batch at a time."""
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 Handler = Callable[[DataFrame, int], object]
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_changing_partitions = threading.Lock()
+_IDLE_SECONDS = 5
 
 
-def run_stream(stream: DataFrame, handle: Handler, state_dir: str, every: str | None) -> None:
+def run_stream(
+    stream: DataFrame,
+    handle: Handler,
+    state_dir: str,
+    every: str | None,
+    mode: str = "append",
+    meanwhile: Callable[[], object] = lambda: None,
+) -> None:
     """Feed the stream to ``handle(rows, epoch)``, resuming from the checkpoint in ``state_dir``.
 
     With an interval such as ``"1 minute"`` as ``every``, this runs until the query is stopped.
     Without one, it takes what has arrived and returns. After a failure, the unfinished epoch is
     handed over again with the same rows.
-    """
-    _writer(stream, handle, state_dir, every).start().awaitTermination()
-
-
-def run_small_aggregate(
-    totals: DataFrame, handle: Handler, state_dir: str, every: str | None, stores: int = 4
-) -> None:
-    """Like :func:`run_stream` for an aggregate with few keys, which is handed over whole each time.
 
-    Spark keeps a state store per shuffle partition and commits all of them in every epoch. A query
-    copies that setting as it starts, so it is lowered to ``stores`` for just that moment.
+    Args:
+        mode: ``complete`` hands over all rows of an aggregate each time.
+        meanwhile: Called every few seconds while an endless stream runs, beside ``handle``.
     """
-    conf = totals.sparkSession.conf
-    writer = _writer(totals, handle, state_dir, every).outputMode("complete")
-    with _changing_partitions:
-        partitions = conf.get(_PARTITIONS_SETTING)
-        conf.set(_PARTITIONS_SETTING, stores)
-        try:
-            query = writer.start()
-        finally:
-            conf.set(_PARTITIONS_SETTING, partitions)
-    query.awaitTermination()
-
-
-def _writer(
-    stream: DataFrame, handle: Handler, state_dir: str, every: str | None
-) -> DataStreamWriter:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{state_dir}/checkpoint")
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger).outputMode(mode)
+    query = writer.option("checkpointLocation", f"{state_dir}/checkpoint").start()
+    try:
+        while not query.awaitTermination(_IDLE_SECONDS):
+            if every:
+                meanwhile()
+    finally:
+        query.stop()

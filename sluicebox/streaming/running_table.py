@@ -1,55 +1,44 @@
-"""A stored table of aggregates that micro-batches add to exactly once."""
+"""Stored tables of aggregates that every micro-batch adds to exactly once, and at once."""
 
+import hashlib
+import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluicebox.execution import checkpoint_with_totals
 from sluicebox.sources import catalog, files
+from sluicebox.spec import ColumnSpec, TableSpec
+
+RANGE_START = "range_start"
+
+_LOWEST_KEY = -(1 << 63)
+_OWNER_PROPERTY = "sluicebox.kept_in"
 
 
 @dataclass(frozen=True)
 class RunningTable:
-    """Folds each epoch's partial aggregates into ``table``, whose versions live in ``folder``.
+    """Folds each epoch's partial aggregates into a small ``table``, versioned in ``folder``.
 
     A version is named after the last epoch that it includes, so switching the table to it commits
     the rows and the progress together, and a replayed epoch is recognized.
 
     Attributes:
         combine: Reduces rows of the table's shape to one per key.
-        publish_every: Rewrite the table once in this many epochs. In between, partial aggregates
-            only wait in files, so an epoch's cost doesn't depend on the size of the table.
     """
 
     table: str
     folder: str
     combine: Callable[[DataFrame], DataFrame]
-    publish_every: int = 1
 
     def add(self, partial: DataFrame, epoch: int) -> None:
-        published = self._published(partial.sparkSession)
-        if epoch - published >= self.publish_every:
-            self._fold(partial, range(published + 1, epoch), epoch)
-        elif epoch > published:
-            files.replace_output(self.combine(partial), self._waiting(epoch), "parquet")
-            files.mark_complete(partial.sparkSession, self._waiting(epoch))
-
-    def publish(self, spark: SparkSession) -> None:
-        """Fold in the epochs that are still waiting. Call this once the stream has stopped."""
-        first = last = self._published(spark) + 1
-        while files.is_complete(spark, self._waiting(last)):
-            last += 1
-        if last > first:
-            self._fold(spark.table(self.table).limit(0), range(first, last), last - 1)
-        spark.catalog.refreshTable(self.table)
-
-    def _fold(self, partial: DataFrame, waiting: range, through: int) -> None:
         spark = partial.sparkSession
-        rows = catalog.read_table(spark, self.table).unionByName(partial)
-        if waiting:
-            rows = rows.unionByName(spark.read.parquet(*map(self._waiting, waiting)))
-        catalog.replace_rows(self.combine(rows), self.table, f"{self.folder}/through-{through}")
+        if epoch > self._published(spark):
+            rows = catalog.read_table(spark, self.table).unionByName(partial)
+            catalog.replace_rows(self.combine(rows), self.table, f"{self.folder}/through-{epoch}")
 
     def _published(self, spark: SparkSession) -> int:
         location = catalog.table_location(spark, self.table)
@@ -58,5 +47,94 @@ class RunningTable:
             raise ValueError(f"{self.table} is kept by another stream, in {location}")
         return int(version[1]) if version else -1
 
-    def _waiting(self, epoch: int) -> str:
-        return f"{self.folder}/waiting-{epoch}"
+
+@dataclass(frozen=True)
+class RangedTable:
+    """Like :class:`RunningTable` for a table with a row for each of very many integer keys.
+
+    The table is partitioned into ranges of its key, and an epoch reads and rewrites only those that
+    it touches. Ranges are split as they outgrow ``range_rows``. All of an epoch's ranges are
+    written before the first is switched to, so a stop in between is mended by switching the rest.
+    """
+
+    table: str
+    spec: TableSpec
+    folder: str
+    combine: Callable[[DataFrame], DataFrame]
+    range_rows: int
+
+    def create(self, spark: SparkSession) -> None:
+        """Create the table if there is none, and make sure that no other stream keeps it."""
+        columns = (*self.spec.columns, ColumnSpec(RANGE_START, "bigint"))
+        catalog.create_table(spark, self.table, TableSpec(columns, self.spec.key, RANGE_START))
+        # A digest, since Spark hides the value of a property that holds a word such as "url".
+        home = hashlib.sha256(files.make_folder(spark, self.folder).encode()).hexdigest()
+        owner = catalog.table_property(spark, self.table, _OWNER_PROPERTY)
+        if owner is None:
+            # A catalog that was lost, or never lasted, gets back what the folder holds.
+            for epoch in files.list_numbered(spark, self.folder, "epoch"):
+                if files.is_complete(spark, self._path(epoch)):
+                    self._publish(spark, epoch)
+            catalog.set_table_property(spark, self.table, _OWNER_PROPERTY, home)
+        elif owner != home:
+            raise ValueError(f"{self.table} is kept by another stream than that in {self.folder}")
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of all ranges that the keys of ``rows`` fall into."""
+        return self._read(rows, self._starts(rows.sparkSession))
+
+    def add(self, partial: DataFrame, epoch: int) -> None:
+        """Fold in ``partial``, which is read twice."""
+        spark, written = partial.sparkSession, self._path(epoch)
+        if not files.is_complete(spark, written):
+            starts = self._starts(spark)
+            merged = self.combine(self._read(partial, starts).unionByName(partial))
+            merged, found = checkpoint_with_totals(merged, rows=F.count("*"))
+            if found["rows"] > self.range_rows:
+                starts = sorted({*starts, *self._splits(merged, starts)})
+            ranged = merged.withColumn(RANGE_START, self._range_of(starts))
+            by_range = ranged.hint("rebalance", RANGE_START)
+            files.replace_output(by_range, written, "parquet", [RANGE_START])
+            files.mark_complete(spark, written)
+        self._publish(spark, epoch)
+
+    def _starts(self, spark: SparkSession) -> list[int]:
+        return sorted({_LOWEST_KEY, *catalog.partition_numbers(spark, self.table)})
+
+    def _read(self, rows: DataFrame, starts: Sequence[int]) -> DataFrame:
+        stored = catalog.read_table(rows.sparkSession, self.table)
+        if len(starts) > 1:
+            touched = rows.agg(F.collect_set(self._range_of(starts))).first()[0]
+            stored = stored.where(F.col(RANGE_START).isin(touched))
+        return stored.drop(RANGE_START)
+
+    def _range_of(self, starts: Sequence[int]) -> Column:
+        """The last of the ascending ``starts`` that is not above the key, by binary search."""
+        known = f"array({', '.join(f'{start}L' for start in starts)})"
+        steps = [1 << power for power in reversed(range(len(starts).bit_length()))]
+        further = f"if(get({known}, at + step) <= {self.spec.key}, at + step, at)"
+        return F.expr(f"{known}[aggregate(array({str(steps)[1:-1]}), 0, (at, step) -> {further})]")
+
+    def _splits(self, merged: DataFrame, starts: Sequence[int]) -> list[int]:
+        """Keys that cut the overfull ranges into about half-full ones."""
+        ranged = merged.select(self.spec.key, self._range_of(starts).alias(RANGE_START))
+        sizes = ranged.groupBy(RANGE_START).agg(F.count("*").alias("rows"), F.min(self.spec.key))
+        overfull = sizes.where(F.col("rows") > self.range_rows).collect()
+        if not overfull:
+            return []
+        names, counts, lowest = zip(*overfull)
+        pieces = math.ceil(2 * sum(counts) / self.range_rows)
+        shares = [piece / pieces for piece in range(1, pieces)]
+        cuts = F.percentile_approx(self.spec.key, shares, max(10 * pieces, 1000))
+        # Every piece keeps at least one row, so each is written and replaces what it was cut from.
+        found = ranged.where(F.col(RANGE_START).isin(*names)).agg(cuts).first()[0]
+        return [key for key in found if key not in lowest]
+
+    def _publish(self, spark: SparkSession, epoch: int) -> None:
+        written = self._path(epoch)
+        for start in reversed(files.list_numbered(spark, written, RANGE_START)):
+            folder = f"{written}/{RANGE_START}={start}"
+            catalog.point_partition_at(spark, self.table, RANGE_START, start, folder)
+
+    def _path(self, epoch: int) -> str:
+        return f"{self.folder}/epoch={epoch}"

@@ -9,7 +9,7 @@ from sluicebox.plans.sales.enrichment import enrich_orders
 from sluicebox.plans.sales.model import ORDER_CHECKS, Sales
 from sluicebox.sources import catalog
 from sluicebox.spec import TableSpec
-from sluicebox.streaming.runner import run_small_aggregate, run_stream
+from sluicebox.streaming.runner import run_stream
 from sluicebox.streaming.running_table import RunningTable
 
 # What the failures of the sales job's order checks are called, by the column that is checked.
@@ -70,7 +70,7 @@ def monitor_quality(
     def publish(rows: DataFrame, epoch: int) -> None:
         catalog.replace_rows(rows, table)
 
-    run_small_aggregate(verdicts, publish, state_dir, every)
+    run_stream(verdicts, publish, state_dir, every, mode="complete")
     return catalog.read_table(orders.sparkSession, table)
 
 

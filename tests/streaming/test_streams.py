@@ -1,5 +1,6 @@
 """Streams that are cut into many micro-batches, stopped midway and started again."""
 
+import contextlib
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -9,14 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from sluicebox.operators.conform import without_empty_text
+from sluicebox.operators.screening import Screened
 from sluicebox.plans.orders.queries import land_dataset
 from sluicebox.plans.sales.model import Sales
 from sluicebox.plans.sales.queries import read_sales
 from sluicebox.plans.sales.sql import JOINED
 from sluicebox.sources import catalog, files
 from sluicebox.streaming import orders, sales, sql
-from sluicebox.streaming.running_table import RunningTable
-from tests.support import assert_matches_sql, bag, run_duckdb, stopping_at, write_file
+from tests.support import assert_matches_sql, bag, measured, run_duckdb, stopping_at, write_file
 
 before_or_after = pytest.mark.parametrize("after", [False, True], ids=["before", "after"])
 
@@ -39,7 +40,7 @@ def arrivals(spark, awkward_dataset, tmp_path):
 @pytest.mark.parametrize(
     "owner, step, after",
     [
-        (files, "mark_complete", False),
+        (Screened, "quarantine", True),
         (catalog, "append_rows", False),
         (catalog, "append_rows", True),
     ],
@@ -64,20 +65,114 @@ def test_ingest(spark, work, awkward_dataset, tmp_path, owner, step, after):
     assert spark.read.parquet(work.path("state/quarantine")).count() == invalid.num_rows
 
 
-@before_or_after
-@pytest.mark.parametrize("stopped_epoch", [1, 2], ids=["waiting", "published"])
-def test_status(work, awkward_dataset, arrivals, stopped_epoch, after):
+def order_line(order_id, status="NEW", amount="5"):
+    return f"{order_id},2025-01-01 10:00:00,7,{amount},{status}"
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, None])
+def test_a_batch_arrives_whole_and_only_once_committed(spark, work, tmp_path, files_per_trigger):
+    parts = [[order_line(1, "FIRST"), order_line(2)], [order_line(1), order_line(3, amount="x")]]
+    for number, lines in enumerate(parts):
+        part = write_file(tmp_path / f"in/orders_1/part-{number}", "header", *lines)
+        os.utime(part, (1000 - 100 * number,) * 2)
+
+    def run():
+        places = work.path("in"), work.table("orders"), work.path("state")
+        appended = orders.ingest_continuously(spark, *places, None, files_per_trigger)
+        return bag(appended.select("order_id", "status"))
+
+    if files_per_trigger is None:
+        assert not run()
+    write_file(tmp_path / "in/orders_1/_SUCCESS")
+    assert run() == bag([(1, "FIRST"), (2, "NEW")])
+    assert bag(spark.read.parquet(work.path("state/quarantine")).select("line_no")) == bag([(4,)])
+
+
+@pytest.mark.parametrize(
+    "owner, step, call",
+    [(files, "mark_complete", 2), (catalog, "point_partition_at", 5)],
+    ids=["while writing", "while switching"],
+)
+def test_status(work, awkward_dataset, arrivals, owner, step, call):
     deliveries = arrivals("order_batches")
 
     def run():
-        return orders.track_status(deliveries, work.table("status"), work.root, publish_every=3)
+        return orders.track_status(deliveries, work.table("status"), work.root, range_rows=12)
 
-    with stopping_at(RunningTable, "add", call=stopped_epoch + 1, after=after):
+    with stopping_at(owner, step, call=call):
         run()
     run()
     assert_matches_sql(run(), sql.ORDER_STATUSES, awkward_dataset)
 
 
+def deliver(spark, folder, name, ids):
+    """Add a batch of the given orders to a folder, and return the folder as a stream."""
+    rows = spark.range(ids.start, ids.stop, 1, 1).selectExpr(
+        f"'{name}' AS batch_file",
+        "id AS line_no",
+        "id AS order_id",
+        "'2025-01-01 10:00:00' AS order_ts",
+        "7L AS customer_id",
+        "'5' AS amount",
+        f"'{name}' AS status",
+    )
+    rows.write.parquet(folder, mode="append")
+    return spark.readStream.schema(rows.schema).parquet(folder)
+
+
+@contextlib.contextmanager
+def running(spark, job, *arguments):
+    """Runs an endless stream during a block, and gives the function that waits for it."""
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(job, *arguments, "1 second")
+        while not (spark.streams.active or outcome.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            # Twice, since the first wait can end with a listing from before the file landed.
+            yield lambda: (query.processAllAvailable(), query.processAllAvailable())
+        finally:
+            query.stop()
+    outcome.result()
+
+
+def test_statuses_are_current_after_every_epoch_of_a_running_stream(spark, work):
+    deliveries, table = deliver(spark, work.path("in"), "a", range(0, 2)), work.table("status")
+    with running(spark, orders.track_status, deliveries, table, work.path("state")) as wait:
+        for name, ids, expected in [("b", range(1, 3), "abb"), ("c", range(2, 4), "abcc")]:
+            deliver(spark, work.path("in"), name, ids)
+            wait()
+            current = spark.table(table).select("order_id", "current_status")
+            assert bag(current) == bag(enumerate(expected))
+
+
+@pytest.mark.parametrize("job", [orders.track_status, orders.total_by_hour])
+def test_a_small_epoch_costs_no_more_on_a_tenfold_history(spark, work, job):
+    def cost(name, ids):
+        deliveries = deliver(spark, work.path("in"), name, ids)
+        with measured(spark) as done:
+            job(deliveries, work.table("kept"), work.path("state"), range_rows=1000)
+        return done.read + done.written
+
+    cost("a", range(1200))
+    before = cost("b", range(100, 110))
+    cost("c", range(1200, 12_000))
+    assert cost("d", range(9000, 9010)) < 1.5 * before
+
+
+def test_a_small_batch_does_not_read_the_whole_orders_table(spark, work, tmp_path):
+    def cost(name, ids):
+        write_file(tmp_path / "in" / name, "header", *map(order_line, ids))
+        with measured(spark) as done:
+            places = work.path("in"), work.table("orders"), work.path("state")
+            orders.ingest_continuously(spark, *places)
+        return done.read + done.written
+
+    cost("1.csv", range(10, 10_000))
+    assert cost("2.csv", [1, 2, 20_000]) < 200
+    assert spark.table(work.table("orders")).count() == 9993
+
+
 @before_or_after
 def test_hourly_totals(work, awkward_dataset, arrivals, after):
     deliveries, table = arrivals("order_batches"), work.table("hourly")
@@ -117,24 +212,12 @@ def test_a_table_is_not_fed_from_a_second_state_folder(work, arrivals):
 
 
 def test_a_running_stream_takes_batches_until_it_is_stopped(spark, work, tmp_path):
-    def land(name, *ids):
-        lines = [f"{order_id},2025-01-01 10:00:00,7,5,NEW" for order_id in ids]
-        os.rename(write_file(tmp_path / name, "header", *lines), tmp_path / "in" / name)
-
     (tmp_path / "in").mkdir()
-    arguments = spark, work.path("in"), work.table("orders"), work.path("state"), "1 second"
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(orders.ingest_continuously, *arguments)
-        while not (spark.streams.active or running.done()):
-            time.sleep(0.1)
-        [query] = spark.streams.active
-        try:
-            for name, *ids in [("1.csv", 1, 2), ("2.csv", 2, 3)]:
-                land(name, *ids)
-                # Twice, since the first wait can end with a listing from before the file landed.
-                query.processAllAvailable()
-                query.processAllAvailable()
-        finally:
-            query.stop()
-    appended = running.result().select("order_id", "batch_file")
+    arguments = spark, work.path("in"), work.table("orders"), work.path("state")
+    with running(spark, orders.ingest_continuously, *arguments) as wait:
+        for name, *ids in [("1.csv", 1, 2), ("2.csv", 2, 3)]:
+            written = write_file(tmp_path / name, "header", *map(order_line, ids))
+            os.rename(written, tmp_path / "in" / name)
+            wait()
+    appended = orders.ingest_continuously(*arguments).select("order_id", "batch_file")
     assert bag(appended) == bag([(1, "1.csv"), (2, "1.csv"), (3, "2.csv")])
