@@ -29,3 +29,19 @@ def format_utc(time: Column, separator: str = "T") -> Column:
     text = F.replace(time.cast("string"), F.lit(" "), F.lit(separator))
     padded = F.when(text.contains("."), F.rpad(text, len("yyyy-MM-ddTHH:mm:ss.SSSSSS"), "0"))
     return F.concat(padded.otherwise(text), F.lit("+00:00"))
+
+
+def compact_stamp(time: Column) -> Column:
+    """Clock time as ``yyyyMMdd_HHmmss``; the fraction is dropped."""
+    return F.translate(F.substring_index(time.cast("string"), ".", 1), " -:", "_")
+
+
+def epoch_micros(time: Column) -> Column:
+    """The microseconds from the start of 1970 to a UTC clock time."""
+    seconds = (time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(19,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
+def epoch_millis(time: Column) -> Column:
+    """Like :func:`epoch_micros` in milliseconds, cut toward zero."""
+    return F.call_function("div", epoch_micros(time), F.lit(1000))

@@ -1,6 +1,5 @@
 """Reading a time column whose layout is undeclared and may differ from one file to the next."""
 
-import itertools
 import json
 from typing import NamedTuple
 
@@ -12,30 +11,47 @@ from sluicebox.operators.joins import lookup
 
 
 class Layout(NamedTuple):
-    """A way to write a time or a part of it, and how to rewrite that as ISO 8601."""
+    """A way to write a part of a time, and how to list its fields, each followed by a bar."""
 
     layout: str
     pattern: str
     rewrite: str
 
 
-# In order of preference, so 01/02/2024 is in January unless the day gives it away.
+_MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+_MONTH = f"((?i:{'|'.join(_MONTHS)}))[A-Za-z]{{0,6}}"
+
+# Year, month and day. In order of preference, so 01/02/2024 is in January unless the day gives it
+# away. Days, months and hours may have one digit or two.
 DATES = (
-    Layout("yyyy-MM-dd", r"(\d{4})-(\d\d)-(\d\d)", "$1-$2-$3"),
-    Layout("yyyy/MM/dd", r"(\d{4})/(\d\d)/(\d\d)", "$1-$2-$3"),
-    Layout("yyyyMMdd", r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3"),
-    Layout("MM/dd/yyyy", r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2"),
-    Layout("dd/MM/yyyy", r"(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1"),
-    Layout("dd.MM.yyyy", r"(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1"),
+    Layout("yyyy-MM-dd", r"(\d{4})-(\d\d?)-(\d\d?)", "$1|$2|$3|"),
+    Layout("yyyy/MM/dd", r"(\d{4})/(\d\d?)/(\d\d?)", "$1|$2|$3|"),
+    Layout("yyyy.MM.dd", r"(\d{4})\.(\d\d?)\.(\d\d?)", "$1|$2|$3|"),
+    Layout("yyyyMMdd", r"(\d{4})(\d\d)(\d\d)", "$1|$2|$3|"),
+    Layout("MM/dd/yyyy", r"(\d\d?)/(\d\d?)/(\d{4})", "$3|$1|$2|"),
+    Layout("dd/MM/yyyy", r"(\d\d?)/(\d\d?)/(\d{4})", "$3|$2|$1|"),
+    Layout("MM-dd-yyyy", r"(\d\d?)-(\d\d?)-(\d{4})", "$3|$1|$2|"),
+    Layout("dd-MM-yyyy", r"(\d\d?)-(\d\d?)-(\d{4})", "$3|$2|$1|"),
+    Layout("dd.MM.yyyy", r"(\d\d?)\.(\d\d?)\.(\d{4})", "$3|$2|$1|"),
+    Layout("dd MMM yyyy", rf"(\d\d?) {_MONTH} (\d{{4}})", "$3|$2|$1|"),
+    Layout("MMM dd, yyyy", rf"{_MONTH} (\d\d?), (\d{{4}})", "$3|$1|$2|"),
 )
-SEPARATORS = (Layout(" ", " ", " "), Layout("'T'", "T", " "))
+SEPARATORS = (Layout(" ", " ", ""), Layout("'T'", "T", ""))
+# The hour, the rest of the clock time, and the half of the day.
 TIMES = (
-    Layout("HH:mm:ss.S", r"(\d\d:\d\d:\d\d\.\d{1,6})\d{0,3}", "$4"),
-    Layout("HH:mm:ss", r"(\d\d:\d\d:\d\d)", "$4"),
-    Layout("HH:mm", r"(\d\d:\d\d)", "$4:00"),
+    Layout("HH:mm:ss.S", r"(\d\d?)(:\d\d:\d\d\.\d{1,6})\d{0,3}()", "$4|$5|$6|"),
+    Layout("HH:mm:ss", r"(\d\d?)(:\d\d:\d\d)()", "$4|$5|$6|"),
+    Layout("HH:mm", r"(\d\d?)(:\d\d)()", "$4|$5:00|$6|"),
+    Layout("hh:mm:ss a", r"(0?[1-9]|1[0-2])(:\d\d:\d\d) ?([AaPp])[Mm]", "$4|$5|$6|"),
+    Layout("hh:mm a", r"(0?[1-9]|1[0-2])(:\d\d) ?([AaPp])[Mm]", "$4|$5:00|$6|"),
+)
+ZONES = (
+    Layout("XXX", r"(Z|[+-]\d\d:\d\d)", "$7"),
+    Layout("XX", r"([+-]\d\d)(\d\d)", "$7:$8"),
+    Layout("X", r"([+-]\d\d)", "$7:00"),
+    Layout("", "", ""),
 )
-ZONES = (Layout("XXX", r"(Z|[+-]\d\d:\d\d)", "$5"), Layout("", "", ""))
-MIDNIGHT = Layout("", "", " 00:00:00")
+MIDNIGHT = Layout("", "", "0|:00:00||")
 
 
 def parse_guessed_times(
@@ -52,28 +68,42 @@ def parse_guessed_times(
     openers = candidates.groupBy(group).agg(F.min_by(text, order_by).alias(column))
     guesses = openers.select(group, _guess(text).alias("_guess"))
     guessed = lookup(rows, guesses, [group], nulls_match=True, derived=True)
-    rewritten = guessed.withColumn(name, _as_iso(text, F.col("_guess")))
-    return rewritten.select(*rows.columns, "_guess.layout", parse_instant(F.col(name)).alias(name))
+    # One step at a time, so that each is computed once for all its uses.
+    guessed = guessed.withColumn(name, _fields(text, F.col("_guess")))
+    guessed = guessed.withColumn(name, _as_iso(F.col(name)))
+    return guessed.select(*rows.columns, "_guess.layout", parse_instant(F.col(name)).alias(name))
 
 
 def _guess(text: Column) -> Column:
     """The first layout that reads the text or, for an impossible date, the first of its shape."""
-    clocks = [*map(_chain, itertools.product(SEPARATORS, TIMES, ZONES)), MIDNIGHT]
+    clocks = [_chain(gap, time, zone) for gap in SEPARATORS for time in TIMES for zone in ZONES]
     start, end = Layout("", r"\A", ""), Layout("", r"\z", "")
-    known = [_chain((start, *parts, end))._asdict() for parts in itertools.product(DATES, clocks)]
+    known = [_chain(start, date, clock, end) for date in DATES for clock in (*clocks, MIDNIGHT)]
     schema = "array<struct<layout: string, pattern: string, rewrite: string>>"
-    layouts = F.from_json(F.lit(json.dumps(known)), schema)
+    layouts = F.from_json(F.lit(json.dumps([layout._asdict() for layout in known])), schema)
     shaped = F.filter(layouts, lambda layout: F.regexp_like(text, layout["pattern"]))
-    readable = F.filter(shaped, lambda layout: parse_instant(_as_iso(text, layout)).isNotNull())
-    return F.coalesce(F.get(readable, 0), F.get(shaped, 0))
+
+    def reads(layout: Column) -> Column:
+        return parse_instant(_as_iso(_fields(text, layout))).isNotNull()
+
+    return F.coalesce(F.get(F.filter(shaped, reads), 0), F.get(shaped, 0))
+
+
+def _fields(text: Column, layout: Column) -> Column:
+    listed = F.regexp_replace(text, layout["pattern"], layout["rewrite"])
+    return F.when(F.regexp_like(text, layout["pattern"]), F.split(F.lower(listed), r"\|"))
 
 
-def _as_iso(text: Column, layout: Column) -> Column:
-    rewritten = F.regexp_replace(text, layout["pattern"], layout["rewrite"])
-    return F.when(F.regexp_like(text, layout["pattern"]), rewritten)
+def _as_iso(fields: Column) -> Column:
+    year, month, day, hour, rest, half, zone = (F.get(fields, place) for place in range(7))
+    month = F.coalesce(month.try_cast("long"), F.array_position(F.lit(_MONTHS), month))
+    hour = hour.cast("int")
+    hour = F.when(half == "", hour).when(half == "a", hour % 12).otherwise(hour % 12 + 12)
+    month, day, hour = (F.lpad(number.cast("string"), 2, "0") for number in (month, day, hour))
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), hour, rest, F.upper(zone))
 
 
-def _chain(parts: tuple[Layout, ...]) -> Layout:
+def _chain(*parts: Layout) -> Layout:
     return Layout(*map("".join, zip(*parts, strict=True)))
 
 

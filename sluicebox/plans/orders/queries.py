@@ -3,14 +3,16 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluicebox.execution import concurrently
+from sluicebox.functions import times
 from sluicebox.operators.loading import unseen_rows
 from sluicebox.operators.sketches import describe_roughly
 from sluicebox.operators.time_layouts import parse_guessed_times
-from sluicebox.plans.orders import exports, ingest, inspection, merging
+from sluicebox.plans.orders import exports, history, ingest, inspection, merging
 from sluicebox.plans.orders.model import DELIVERY_ORDER, ORDERS, stage_orders
-from sluicebox.sources import catalog
+from sluicebox.sources import catalog, files
 from sluicebox.sources.datasets import read_dataset, run_sql
 from sluicebox.sources.delimited import CsvFormat, export_csv
 from sluicebox.sources.landing import land_batches
@@ -44,14 +46,15 @@ def ledger_table(work: Workspace, data_dir: str) -> str:
 
 
 def land_dataset(work: Workspace, data_dir: str) -> tuple[str, str]:
-    """Land the dataset's batches as CSV; return their folder and the :func:`ledger_table`."""
-    folder = work.path("order_batches")
-    table, _ = concurrently(
-        work.spark,
-        lambda: ledger_table(work, data_dir),
-        lambda: land_batches(read_batches(work.spark, data_dir), folder),
-    )
-    return folder, table
+    """Land the dataset's batches as CSV, once; return their folder and the :func:`ledger_table`."""
+    spark, folder = work.spark, work.path("order_batches")
+
+    def land() -> None:
+        if not files.is_complete(spark, folder):
+            land_batches(read_batches(spark, data_dir), folder)
+            files.mark_complete(spark, folder)
+
+    return folder, concurrently(spark, lambda: ledger_table(work, data_dir), land)[0]
 
 
 def orders_ingest(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
@@ -113,6 +116,16 @@ def orders_upsert(spark: SparkSession, data_dir: str, work: Workspace | None = N
     return merging.merge_latest(batches, table, work.path("invalid_orders"))
 
 
+def order_change_history(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None
+) -> DataFrame:
+    """Every version of every order, with the batches that began and ended it."""
+    work = work or Workspace.scratch(spark)
+    tables = ledger_table(work, data_dir), work.table("order_history")
+    batches = read_batches(spark, data_dir)
+    return history.extend_history(batches, *tables, work.path("invalid_orders"))
+
+
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-sent orders that differ from the stored ones."""
     return merging.find_changed_resends(read_batches(spark, data_dir), read_ledger(spark, data_dir))
@@ -145,8 +158,25 @@ def batch_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamp_guessed_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order time, read in the layout that the first value of its batch suggests."""
-    times = read_batches(spark, data_dir).select(*DELIVERY_ORDER, "order_ts")
-    return parse_guessed_times(times, "order_ts", "batch_file", "line_no", "parsed_ts")
+    sent = read_batches(spark, data_dir).select(*DELIVERY_ORDER, "order_ts")
+    return parse_guessed_times(sent, "order_ts", "batch_file", "line_no", "parsed_ts")
+
+
+def partner_times_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time in the partners' exports, read in the layout that its file's first suggests."""
+    sent = read_dataset(spark, data_dir, "partner_times")
+    return parse_guessed_times(sent, "order_ts", "batch_file", "line_no", "parsed_ts")
+
+
+def format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored order's time as a compact stamp, ISO text and epoch milliseconds."""
+    time = F.col("order_ts")
+    return read_ledger(spark, data_dir).select(
+        "order_id",
+        times.compact_stamp(time).alias("compact_stamp"),
+        times.format_utc(time).alias("iso_text"),
+        times.epoch_millis(time).alias("epoch_ms"),
+    )
 
 
 def batch_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

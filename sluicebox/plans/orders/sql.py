@@ -200,3 +200,27 @@ SELECT status, count(*) AS order_count, sum(amount)::DECIMAL(22,2) AS revenue,
        ((revenue * 1000)::HUGEINT // order_count * 0.001)::DECIMAL(12,2) AS mean_amount
 FROM order_ledger GROUP BY status
 """
+
+ORDER_VERSIONS = f"""
+WITH {STAGED},
+sent AS (
+    SELECT {ORDER_COLUMNS}, NULL AS batch_file, 0 AS delivery FROM order_ledger
+    UNION ALL
+    SELECT {ORDER_COLUMNS}, batch_file, delivery FROM valid
+),
+changes AS (
+    FROM sent
+    QUALIFY ({ORDER_COLUMNS}) IS DISTINCT FROM
+            lag(({ORDER_COLUMNS})) OVER (PARTITION BY order_id ORDER BY delivery)
+)
+SELECT order_id, row_number() OVER later AS version_no, order_ts, customer_id, amount, status,
+       batch_file AS from_batch, lead(batch_file) OVER later AS until_batch
+FROM changes WINDOW later AS (PARTITION BY order_id ORDER BY delivery)
+"""
+
+PRINTED_TIMES = """
+SELECT order_id, strftime(order_ts, '%Y%m%d_%H%M%S') AS compact_stamp,
+       replace(strftime(order_ts, '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS iso_text,
+       epoch_us(order_ts) // 1000 AS epoch_ms
+FROM order_ledger
+"""

@@ -1,7 +1,9 @@
 from datetime import UTC, datetime
 
+import dateutil.parser
+
 from sluicebox.operators.time_layouts import parse_guessed_times
-from sluicebox.plans.orders.queries import parse_timestamp_guessed_format
+from sluicebox.plans.orders.queries import parse_timestamp_guessed_format, partner_times_parsed
 from tests.support import bag, dataset, run_duckdb
 
 # For each layout: the texts of a file in order, with what they should become.
@@ -20,6 +22,17 @@ FILES = {
     "MM/dd/yyyy": {"01/02/2024": datetime(2024, 1, 2), "13/02/2024": None},
     "dd/MM/yyyy": {"13/02/2024": datetime(2024, 2, 13), "01/02/2024": datetime(2024, 2, 1)},
     "dd.MM.yyyy HH:mm": {"31.12.2024 23:59": datetime(2024, 12, 31, 23, 59), "31.12.2024": None},
+    "MM/dd/yyyy HH:mm": {"1/2/2024 10:00": datetime(2024, 1, 2, 10), "1/2/2024 24:00": None},
+    "MM-dd-yyyy": {"02-01-2024": datetime(2024, 2, 1), "02-30-2024": None},
+    "dd MMM yyyy": {"2 Jan 2024": datetime(2024, 1, 2), "30 SEPTEMBER 2024": datetime(2024, 9, 30)},
+    "MM/dd/yyyy hh:mm a": {
+        "01/02/2024 03:04 PM": datetime(2024, 1, 2, 15, 4),
+        "01/02/2024 12:04 AM": datetime(2024, 1, 2, 0, 4),
+        "01/02/2024 12:04 pm": datetime(2024, 1, 2, 12, 4),
+        "01/02/2024 13:04 PM": None,
+    },
+    "yyyy-MM-dd HH:mm:ssXX": {"2024-01-02 10:00:00+0330": datetime(2024, 1, 2, 6, 30)},
+    "yyyy-MM-dd HH:mm:ssX": {"2024-01-02 10:00:00-03": datetime(2024, 1, 2, 13)},
     None: {"soon": None, "": None},
 }
 
@@ -42,3 +55,12 @@ def test_the_sample_batches_agree_with_python(spark):
     for row in parsed:
         written = datetime.fromisoformat(row.order_ts)
         assert row.parsed_ts.replace(tzinfo=UTC) == written.replace(tzinfo=written.tzinfo or UTC)
+
+
+def test_the_partners_exports_agree_with_a_general_parser(spark):
+    rows = partner_times_parsed(spark, dataset("sf0.01"))
+    parsed = rows.where("year(parsed_ts) BETWEEN 1000 AND 9998").collect()
+    assert len(parsed) > 0.7 * rows.count()
+    for row in parsed:
+        written = dateutil.parser.parse(row.order_ts, dayfirst=row.layout.startswith("dd"))
+        assert row.parsed_ts.replace(tzinfo=UTC) == written.replace(tzinfo=written.tzinfo or UTC)

@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import datetime, timedelta
 
@@ -6,9 +7,19 @@ import pytest
 from sluicebox.errors import DataQualityError
 from sluicebox.operators.batch_loading import BatchLoader
 from sluicebox.operators.loading import LoadAudit
-from sluicebox.plans.orders import exports, ingest, inspection, merging, queries
+from sluicebox.plans.orders import exports, history, ingest, inspection, merging, queries, sql
 from sluicebox.plans.orders.model import stage_orders_strictly
-from tests.support import bag, dataset, run_duckdb, settings, stopping_at, text_of, write_file
+from sluicebox.sources import catalog
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    dataset,
+    run_duckdb,
+    settings,
+    stopping_at,
+    text_of,
+    write_file,
+)
 
 HEADER = "order_id,order_ts,customer_id,amount,status"
 
@@ -56,6 +67,70 @@ def test_a_landing_folder_is_profiled_and_loaded_batch_by_batch(spark, work, tmp
     assert stored(spark, table) == {3: None} | dict.fromkeys(range(4, 10), "")
 
 
+def test_a_batch_is_left_pending_until_it_is_committed_and_then_must_not_change(work, tmp_path):
+    def run():
+        return bag(ingest.ingest_orders(work.spark, work.path("in"), work.table("orders")))
+
+    batch = tmp_path / "in/orders_1"
+    (batch / "_temporary").mkdir(parents=True)
+    assert not run()
+    write_file(batch / "part-0", HEADER, order(1))
+    (batch / "_temporary").rmdir()
+    assert not run()
+    write_file(batch / "part-1", HEADER, order(2))
+    write_file(batch / "_SUCCESS")
+    assert run() == bag([("orders_1", "loaded", 2, 2, None)])
+    write_file(batch / "part-2", HEADER, order(3))
+    with pytest.raises(DataQualityError, match="orders_1 has changed"):
+        run()
+
+
+def test_an_unclosed_quote_or_an_empty_line_makes_a_batch_invalid(spark, work, tmp_path):
+    write_file(tmp_path / "in/1.csv", HEADER, order(1), order(2, status='"NEW'), order(3))
+    write_file(tmp_path / "in/2.csv", HEADER, order(4), "", order(5))
+    write_file(tmp_path / "in/3.csv", HEADER, order(6, status='"ON\n\nHOLD"'), order(7))
+    audit = ingest.ingest_orders(spark, work.path("in"), work.table("orders")).drop("cause")
+    assert bag(audit) == bag(
+        [("1.csv", "invalid", 3, 0), ("2.csv", "invalid", 3, 0), ("3.csv", "loaded", 2, 2)]
+    )
+    assert stored(spark, work.table("orders")) == {6: "ON\n\nHOLD", 7: "NEW"}
+
+
+def test_a_rerun_over_thousands_of_batches_opens_only_the_new_ones(spark, work, tmp_path):
+    (tmp_path / "in").mkdir()
+    recorded = [tmp_path / f"in/{number:05}.csv.gz" for number in range(1, 3001)]
+    for number, file in enumerate(recorded, 1):
+        file.write_bytes(gzip.compress(f"{HEADER}\n{order(number)}\n".encode()))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1000"}):
+        ingest.ingest_orders(spark, work.path("in"), work.table("orders"))
+        # Corrupted on purpose and at the same size: these fail if they are ever opened again.
+        for file in recorded:
+            file.write_bytes(b"x" * file.stat().st_size)
+        for number in (0, 3001):
+            write_file(tmp_path / f"in/{number:05}.csv", HEADER, order(number), order(7))
+        audit = ingest.ingest_orders(spark, work.path("in"), work.table("orders"))
+    assert bag(audit.select("outcome", "rows_inserted")) == {("loaded", 1): 3002}
+
+
+def test_a_history_built_in_stopped_and_repeated_runs_equals_one_run(spark, work, awkward_dataset):
+    batches, table = queries.read_batches(spark, awkward_dataset), work.table("history")
+
+    def run(rows):
+        ledger = queries.ledger_table(work, awkward_dataset)
+        return history.extend_history(rows, ledger, table, work.path("invalid"))
+
+    early = bag(run(batches.where("batch_file < 'orders_15'")))
+    with stopping_at(catalog, "point_at"):
+        run(batches)
+    assert bag(catalog.read_table(spark, table)) == early
+    for _ in range(2):
+        assert_matches_sql(run(batches), sql.ORDER_VERSIONS, awkward_dataset)
+    invalid = run_duckdb(f"WITH {sql.STAGED} FROM staged WHERE bad_column > ''", awkward_dataset)
+    assert spark.read.parquet(work.path("invalid")).count() == invalid.num_rows
+    with pytest.raises(DataQualityError, match="comes too late"):
+        run(batches.selectExpr("'0' || batch_file AS batch_file", "* EXCEPT (batch_file)"))
+
+
 def test_a_missing_folder_or_batch_is_an_error(spark, work):
     with pytest.raises(FileNotFoundError):
         ingest.ingest_orders(spark, work.path("absent"), work.table("orders"))
