@@ -14,7 +14,9 @@ from pyspark.sql import SparkSession
 from sluicebox.errors import DataQualityError
 from sluicebox.execution import materialize
 from sluicebox.operators import checks
+from sluicebox.plans.orders.history import applied_batches, extend_history
 from sluicebox.plans.orders.ingest import generate_and_load, ingest_orders
+from sluicebox.plans.orders.model import ORDERS
 from sluicebox.plans.passengers.manifests import run_pivot_job
 from sluicebox.plans.people.generate import generate_staff
 from sluicebox.plans.people.job import run_people_job
@@ -25,6 +27,7 @@ from sluicebox.plans.school.database import TABLES, load_school
 from sluicebox.plans.students.reports import export_headline_figures
 from sluicebox.plans.students.roster import insert_signups
 from sluicebox.session import build_session
+from sluicebox.sources import backups, landing
 from sluicebox.sources.datasets import read_dataset
 from sluicebox.sources.delimited import write_csv
 from sluicebox.streaming.orders import ingest_continuously
@@ -39,6 +42,8 @@ _ARGUMENTS = {
     "output": {"help": "output folder"},
     "table": {"help": "catalog table"},
     "pivot_table": {"help": "catalog table for the result"},
+    "history_table": {"help": "catalog table for all versions of the orders"},
+    "tables": {"nargs": "+", "help": "catalog tables"},
     "database": {"help": "existing catalog database"},
     "quarantine": {"help": "folder for the rows that are set aside"},
     "rows": {"type": int, "help": "number of rows to generate"},
@@ -49,6 +54,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running and look for new files at this interval, e.g. '1 minute'"},
     "--findings": {"help": "folder for the rows that fail a check"},
     "--run-all": {"action": "store_true", "help": "don't skip the checks behind a failed gate"},
+    "--run": {"help": "name of this load, which makes it safe to retry"},
     "--unique": {"help": "skip rows whose value in this column is already taken"},
 }
 
@@ -85,6 +91,24 @@ def _stream_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_continuously(spark, args.source, args.table, args.output, args.every)
 
 
+def _order_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the committed batches of a landing folder to the history of all orders."""
+    committed = landing.list_batches(spark, args.source).where("committed")
+    new = committed.join(applied_batches(spark, args.history_table), "batch_file", "left_anti")
+    batches = landing.read_batches(spark, args.source, ORDERS.names, materialize(new))
+    extend_history(batches, args.table, args.history_table, args.quarantine)
+
+
+def _back_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save tables as one dated CSV backup."""
+    print(backups.back_up(spark, args.tables, args.output, args.at or datetime.now(UTC)))
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Verify the newest complete backup, and restore the tables of the same names from it."""
+    backups.restore(spark, args.source, {name.rpartition(".")[2]: name for name in args.tables})
+
+
 def _check_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the quality suite on the orders table."""
     checks.require(check_orders_table(spark, args.table, args.findings, gated=not args.run_all))
@@ -98,9 +122,8 @@ def _route(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load_students(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append Parquet signups to the student table under new ids."""
     signups, loaded_at = spark.read.parquet(args.source), args.at or datetime.now(UTC)
-    insert_signups(
-        signups, args.table, loaded_at, args.quarantine, unique=args.unique, strict=args.strict
-    )
+    options = {"run": args.run, "unique": args.unique, "strict": args.strict}
+    insert_signups(signups, args.table, loaded_at, args.quarantine, **options)
 
 
 def _report_students(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,9 +158,12 @@ _COMMANDS: dict[str, tuple[Job, str]] = {
     "generate-orders": (_generate_orders, "rows output table --seed --at"),
     "load-orders": (_load_orders, "source table --journal"),
     "stream-orders": (_stream_orders, "source table output --every"),
+    "order-history": (_order_history, "source table history_table quarantine"),
+    "back-up": (_back_up, "output tables --at"),
+    "restore": (_restore, "source tables"),
     "check-orders": (_check_orders, "table --findings --run-all"),
     "route": (_route, "source output"),
-    "load-students": (_load_students, "source table quarantine --at --unique --strict"),
+    "load-students": (_load_students, "source table quarantine --at --run --unique --strict"),
     "report-students": (_report_students, "table output"),
     "load-school": (_load_school, "source database quarantine --strict"),
     "pivot": (_pivot, "source table pivot_table quarantine --strict"),

@@ -10,6 +10,8 @@ from pyspark.sql.types import NumericType
 from sluicebox.execution import small_frame
 from sluicebox.functions.parsing import parse_number
 from sluicebox.functions.text import quote_name
+from sluicebox.functions.times import epoch_micros
+from sluicebox.operators.combine import aggregate_each
 from sluicebox.operators.quantiles import summarize_columns
 from sluicebox.operators.ranking import top_per_group
 
@@ -49,17 +51,19 @@ def count_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def count_values(rows: DataFrame) -> DataFrame:
+def count_values(rows: DataFrame, empty_is_missing: bool = True) -> DataFrame:
     """For every column: the table's rows, its present values, and how many of those differ.
 
-    Null and empty text are not present. All columns share one scan, and one shuffle of narrow rows
-    that have a slot per type rather than per column.
+    Null is not present, and by default neither is empty text. All columns share one scan, and one
+    shuffle of narrow rows that have a slot per type rather than per column.
     """
     types = list(dict.fromkeys(sql_type for _, sql_type in rows.dtypes))
     slots = [f"slot_{index}" for index in range(len(types))]
 
     def cell(number: int, name: str, sql_type: str) -> str:
-        value = f"nullif({quote_name(name)}, '')" if sql_type == "string" else quote_name(name)
+        value = quote_name(name)
+        if sql_type == "string" and empty_is_missing:
+            value = f"nullif({value}, '')"
         filled = [value if other == sql_type else f"CAST(NULL AS {other})" for other in types]
         fields = ", ".join(f"{text} AS {slot}" for text, slot in zip(filled, slots, strict=True))
         return f"struct({number} AS column_no, {fields})"
@@ -78,6 +82,26 @@ def count_values(rows: DataFrame) -> DataFrame:
     return counted.select("column_name", *totals.columns)
 
 
+def control_figures(rows: DataFrame) -> DataFrame:
+    """Exact figures to compare two copies of a table by: a row per column, with counts and a total.
+
+    In the total, text counts as its length, and a date or a time as the days or the microseconds
+    since the start of 1970. Empty text is a value.
+    """
+    measures = {"string": F.length, "date": F.unix_date, "timestamp_ntz": epoch_micros}
+    numbers = [
+        measures.get(kind, F.positive)(F.col(quote_name(name))).cast("decimal(28,2)").alias(name)
+        for name, kind in rows.dtypes
+    ]
+    totals = aggregate_each(rows.select(*numbers), rows.columns, total="coalesce(sum({0}), 0)")
+    return (
+        count_values(rows, empty_is_missing=False)
+        .join(totals, "column_name")
+        .withColumn("present_count", F.expr("row_count - present_count"))
+        .withColumnRenamed("present_count", "null_count")
+    )
+
+
 def most_frequent(rows: DataFrame, columns: Sequence[str], count: int = 5) -> DataFrame:
     """The ``count`` most frequent present values of each text column; ties go to the smallest."""
     values = rows.unpivot([], list(columns), "column_name", "top_value").where("top_value != ''")

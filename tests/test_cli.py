@@ -20,7 +20,10 @@ def test_orders_from_generation_to_the_checks(spark, work, run):
     assert run("load-orders {dir}/in {db}.orders") == 0
     assert run("stream-orders {dir}/in {db}.streamed {dir}/state") == 0
     assert run("check-orders {db}.orders") == 0
-    for table in ("generated", "orders", "streamed"):
+    assert run("order-history {dir}/in {db}.orders {db}.history {dir}/invalid") == 0
+    assert run("back-up {dir}/backups {db}.orders {db}.history") == 0
+    assert run("restore {dir}/backups {db}.orders {db}.history") == 0
+    for table in ("generated", "orders", "streamed", "history"):
         assert spark.table(work.table(table)).count() == 50
 
 
