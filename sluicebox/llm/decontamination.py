@@ -63,8 +63,8 @@ def flag_contaminated(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, and ``n_items`` by :func:`find_leaks`.
 
-    ``coverage``, ``item_id`` and ``tiles`` are those of the best covered item, on a tie the one with
-    the smallest id; a clean row has 0 and nulls. With an empty benchmark all rows are clean.
+    ``coverage``, ``item_id`` and ``tiles`` are those of the best covered item, on a tie the one
+    with the smallest id; a clean row has 0 and nulls. With an empty benchmark all rows are clean.
     """
     excerpts, leaks = _search(docs, benchmark, min_match, min_coverage)
     best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "tiles"))
@@ -177,7 +177,8 @@ def _seed_index(seeds: DataFrame, width: int, min_coverage: float) -> DataFrame:
             "needed": F.greatest(F.floor(words * min_coverage), F.lit(1)).cast("int"),
         }
     )
-    cut = measured.withColumn("cut", F.expr("explode(array(sort_array(by_word, false)[needed - 1]))"))
+    last_needed = F.expr("explode(array(sort_array(by_word, false)[needed - 1]))")
+    cut = measured.withColumn("cut", last_needed)
     return (
         cut.withColumn("lacking", F.expr("needed - size(filter(by_word, spread -> spread > cut))"))
         .select("item", "lacking", "cut", F.inline("seeds"))

@@ -91,7 +91,8 @@ class EliasFano:
     def _count_up_to(self, highs: np.ndarray) -> np.ndarray:
         """How many values have these high bits or smaller ones."""
         cell = np.searchsorted(self._zeros_before, highs, "right") - 1
-        return 64 * cell + _nth_set_bit(~self._highs[cell], highs - self._zeros_before[cell]) - highs
+        bit = 64 * cell + _nth_set_bit(~self._highs[cell], highs - self._zeros_before[cell])
+        return bit - highs
 
 
 def _cell_and_shift(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

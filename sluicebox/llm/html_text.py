@@ -65,9 +65,9 @@ def extract_main_text(
 ) -> DataFrame:
     """``page_id``, ``url`` and ``text``: the page's content blocks in order, one per line.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are left
-    out. Null or empty ``html``, or a page without content, gives empty text. Repeated rows and rows
-    with a null id or address get a row each, and no rows give no rows.
+    Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are
+    left out. Null or empty ``html``, or a page without content, gives empty text. Repeated rows and
+    rows with a null id or address get a row each, and no rows give no rows.
     """
     tree = tree or train_block_tree(labelled_blocks(pages.sparkSession))
     nodes = tree.toDebugString.splitlines()[1:]

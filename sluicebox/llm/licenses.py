@@ -20,8 +20,8 @@ from sluicebox.llm.words import ALPHANUMERIC
 class Notice(NamedTuple):
     """A phrase that marks a license.
 
-    ``edits`` characters of it may be inserted, deleted or replaced. The words in ``exact`` are those
-    that tell it from a similar license, and must be found unchanged.
+    ``edits`` characters of it may be inserted, deleted or replaced. The words in ``exact`` are
+    those that tell it from a similar license, and must be found unchanged.
     """
 
     label: str
@@ -66,9 +66,10 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
 
     Texts and phrases are compared as their words joined by one space, with A to Z in lower case. A
     word is a run of ASCII letters, digits and characters outside ASCII. A match spans whole words;
-    it has its ``label``, ``phrase``, number of ``edits``, first ``word`` (from 0), and ``start`` and
-    ``end`` in code points of the text. Matches are ordered by word. Every exact one is reported, and
-    an inexact one unless it overlaps a better or, on a tie, an earlier match of its notice.
+    it has its ``label``, ``phrase``, number of ``edits``, first ``word`` (from 0), and ``start``
+    and ``end`` in code points of the text. Matches are ordered by word. Every exact one is
+    reported, and an inexact one unless it overlaps a better or, on a tie, an earlier match of its
+    notice.
 
     Null or empty text has no words and no matches. Repeated rows and null ids get a row each.
     """

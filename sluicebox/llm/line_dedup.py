@@ -67,7 +67,8 @@ def find_repeated_lines(
     found = settle(parcels.map_shards(entries, lambda _, got: search_shard(got, ratio), FINDINGS))
     likeliest = settle(found.select(*_LINE, *_PARTNER).dropna().distinct())
     listed = materialize(found.where("listed").drop("copy", "listed", *_PARTNER))
-    wanted = listed.select(*_LINE).union(likeliest.select(*_LINE)).union(likeliest.select(*_PARTNER))
+    paired = likeliest.select(*_LINE).union(likeliest.select(*_PARTNER))
+    wanted = listed.select(*_LINE).union(paired)
     sets = materialize(_sets_of(wanted, texts, rarity))
 
     repeats = settle(found.where("copy").select(*_LINE).union(_verified(likeliest, sets, ratio)))
@@ -97,7 +98,7 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """
     rewritten = _rewritten(docs, options).where((F.size("removed") == 0) | F.col("worded"))
     text = docs.columns.index("text")
-    names = ["text" if position == text else f"c{position}" for position in range(len(docs.columns))]
+    names = ["text" if at == text else f"c{at}" for at in range(len(docs.columns))]
     return rewritten.select(*names).toDF(*docs.columns)
 
 

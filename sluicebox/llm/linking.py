@@ -133,7 +133,8 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _leaders(tile: np.ndarray, matches: PairTest) -> np.ndarray:
     """The first row of each row's component, by a graph search that runs in all tiles at once.
 
-    Each step tests one reached row per tile against the rows not reached yet, and against no others.
+    Each step tests one reached row per tile against the rows not reached yet, and against no
+    others.
     """
     leaders, pivots = np.arange(len(tile)), np.zeros(tile[-1] + 1, np.int64)
     unreached, frontier = leaders.copy(), leaders[:0]

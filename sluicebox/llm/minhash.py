@@ -41,8 +41,8 @@ class Signatures:
     """Signatures of ``chunks`` times ``chunk_length`` symbols, each ``bits`` bits of a minimum.
 
     Two signatures that differ in at most ``radius`` symbols have a chunk that differs in at most
-    ``errors`` (Norouzi, Punjani and Fleet, 2012). Blanking every choice of that many symbols in every
-    chunk therefore gives them a key in common, without fail.
+    ``errors`` (Norouzi, Punjani and Fleet, 2012). Blanking every choice of that many symbols in
+    every chunk therefore gives them a key in common, without fail.
     """
 
     chunks: int

@@ -41,7 +41,7 @@ _TOKEN_BITS, _SIZE_BITS, _DIGEST_BITS = 32, 20, 11
 
 
 def prefix_entries(lines: LineSets, threshold: Fraction, shards: int, slice_size: int) -> Columns:
-    """Parcels of the lines' entries. A token that may have over ``slice_size`` is dealt in slices."""
+    """Parcels of the lines' entries. A token that may have over ``slice_size`` is sliced."""
     sizes = np.diff(lines.offsets)
     digests = reduce_rows(np.add, mix(lines.tokens), lines.offsets)
     cells, sketches = _cell_counts(sizes), _sketches(lines)

@@ -26,7 +26,8 @@ BASE_PHRASES = ["under the mit license", "apache license version 2", "cc by nc"]
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds half or more of a benchmark item, and where."""
-    return flag_contaminated(_documents(spark, data_dir), read_dataset(spark, data_dir, "benchmark"))
+    benchmark = read_dataset(spark, data_dir, "benchmark")
+    return flag_contaminated(_documents(spark, data_dir), benchmark)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of labelled documents.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Rows with a null in either are ignored, and an id
-    with several labels is toxic if any says so. Null text is empty, and repeated rows count once.
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Rows with a null in either are ignored, and an
+    id with several labels is toxic if any says so. Null text is empty, and repeated rows count
+    once.
 
     Args:
         max_rows: The sample's bound. Of more labelled ids, those with the smallest hash are taken.
@@ -68,7 +69,8 @@ def train_toxicity_model(
 
     lexicons = _learn_lexicons(sample, share, max_terms)
     # The sample's features are a few megabytes. In one ordered partition they train repeatably.
-    featured = checkpoint(_with_features(sample, lexicons).repartition(1).sortWithinPartitions("lot"))
+    featured = _with_features(sample, lexicons)
+    featured = checkpoint(featured.repartition(1).sortWithinPartitions("lot"))
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=128, stepSize=0.2, seed=0)
     boosted = booster.fit(featured.where(for_trees))
 
@@ -120,7 +122,7 @@ def _learn_lexicons(sample: DataFrame, share: float, max_terms: int) -> dict[int
     counts = map_batches(sample, count, schema, _BATCH_BYTES).groupBy("term")
     counts = counts.agg(*[F.sum(name).alias(name) for name in columns])
     views = ", ".join(
-        f"struct({fold} AS fold, {outside(fold, 'toxic')} AS toxic, {outside(fold, 'clean')} AS clean)"
+        f"({fold} AS fold, {outside(fold, 'toxic')} AS toxic, {outside(fold, 'clean')} AS clean)"
         for fold in range(_FOLDS + 1)
     )
     by_fold = counts.where(f"{outside(_NO_FOLD, 'toxic')} > 1")
