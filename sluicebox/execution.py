@@ -31,22 +31,16 @@ def checkpoint_with_totals(
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` as Parquet and read them back. Suits wide data with several narrow readers."""
+def materialize(rows: DataFrame, path: str | None = None, by: str | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet and read them back. Suits wide data with several narrow readers.
+
+    ``by`` names a column with a few values, whose readers then each scan only their own rows.
+    """
     path = path or scratch_path(rows.sparkSession)
-    replace_output(rows, path, "parquet")
+    replace_output(rows, path, "parquet", [by] if by else [])
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with_totals(
-    rows: DataFrame, /, **totals: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also evaluating some aggregates in the same pass."""
-    observation = Observation()
-    named = [total.alias(name) for name, total in totals.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
-
-
 def count_written(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run ``write`` on ``rows`` and return their number, without a second pass."""
     observation = Observation()

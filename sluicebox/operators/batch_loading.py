@@ -201,23 +201,27 @@ def _settle(claims: DataFrame, key: str) -> DataFrame:
     earlier = Window.partitionBy(key).orderBy(BATCH)
     supplier = F.when(~F.col("repeated"), F.col(BATCH))
     supplied = F.col("repeated") & (F.col("suppliers") > 0)
+    lacking = F.col("repeated") & (F.col("suppliers") == 0)
     unsupplied = []
     while True:
         counted = claims.withColumns(
             {"suppliers": F.count(supplier).over(earlier), "latest": F.max(supplier).over(earlier)}
         )
+        counted = counted.withColumn("open", F.some(supplied).over(Window.partitionBy(key)))
         counted, found = checkpoint_with_totals(
-            counted.withColumn("open", F.some(supplied).over(Window.partitionBy(key))),
-            lacking=F.expr("count_if(repeated AND suppliers = 0)"),
-            supplied=F.count_if(supplied),
+            counted.withColumn("fails", F.some(lacking).over(Window.partitionBy(BATCH))),
+            lost_suppliers=F.expr("count_if(fails AND open AND NOT repeated)"),
         )
-        unsupplied.append(counted.where("repeated AND suppliers = 0").select(BATCH, key))
-        if not (found["lacking"] and found["supplied"]):
-            lacking = functools.reduce(lambda a, b: a.union(b), unsupplied)
-            return lacking.groupBy(BATCH).agg(F.min(key).alias("repeated_key"))
-        struck = _falling_together(counted).withColumn("struck", F.lit(True))
-        still_open = counted.where("open AND suppliers > 0").join(struck, BATCH, "left")
-        claims = still_open.where("repeated OR struck IS NULL").select(BATCH, key, "repeated")
+        unsupplied.append(counted.where(lacking).select(BATCH, key))
+        if not found["lost_suppliers"]:
+            repeats = functools.reduce(lambda a, b: a.union(b), unsupplied)
+            return repeats.groupBy(BATCH).agg(F.min(key).alias("repeated_key"))
+        # Chains are worth following only once a failure has led to another.
+        if len(unsupplied) > 1:
+            fallen = _falling_together(counted).withColumn("fails", F.lit(True))
+            counted = counted.drop("fails").join(fallen, BATCH, "left").fillna(False, ["fails"])
+        live = counted.where("open AND suppliers > 0 AND (repeated OR NOT fails)")
+        claims = live.select(BATCH, key, "repeated")
 
 
 def _falling_together(counted: DataFrame) -> DataFrame:

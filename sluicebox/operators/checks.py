@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.errors import DataQualityError
-from sluicebox.execution import checkpoint_with_totals
+from sluicebox.execution import checkpoint_with_totals, materialize
 from sluicebox.functions.numbers import first_label, sum_or_zero
 from sluicebox.functions.text import is_missing_text
 from sluicebox.operators.combine import stack
@@ -21,7 +21,6 @@ from sluicebox.operators.joins import lookup
 from sluicebox.operators.screening import Screened, screen
 from sluicebox.sources.catalog import read_table
 from sluicebox.spec import ColumnSpec, TableSpec
-from sluicebox.workspace import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -244,13 +243,11 @@ def admit(rows: DataFrame, checks: Sequence[Check], strict: bool = False) -> Scr
         checks = [RowCheck("the record is readable", "malformed", F.isnotnull), *checks]
     mendable = [c for c in checks if not strict and isinstance(c, RowCheck) and c.column in columns]
     marked = rows.withColumn("reject_reason", _first_failure(mendable))
-    # In two folders, so that whoever reads the few rejected rows doesn't scan all the others.
-    spark, folder = rows.sparkSession, scratch_path(rows.sparkSession)
-    sorted_out = marked.withColumn("_rejected", F.isnotnull("reject_reason"))
-    sorted_out.write.partitionBy("_rejected").parquet(folder)
-    stored = spark.read.schema(sorted_out.schema).parquet(folder)
+    marked = marked.withColumn("_rejected", F.isnotnull("reject_reason"))
+    stored = materialize(marked, by="_rejected")
 
     fatal = [check for check in checks if check not in mendable]
+    # A partitioned write leaves files only where there are rows.
     if stored.inputFiles():
         fatal = [check for check in fatal if not isinstance(check, HasRows)]
     require(run_checks(stored.drop("reject_reason", "_rejected"), fatal), first_only=True)

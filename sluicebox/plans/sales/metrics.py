@@ -56,7 +56,8 @@ def total_sales(sales: Sales) -> SalesTotals:
     )
     identified = F.expr("sum(nvl2(order_id, weight, 0)) AS order_count")
     sums = weighted.groupBy("kind", "id", "copies", "day").agg(*_sums("weight"), identified)
-    sums = materialize(sums.withColumnsRenamed({"copies": "product_copies", "day": "order_date"}))
+    sums = sums.withColumnsRenamed({"copies": "product_copies", "day": "order_date"})
+    sums = materialize(sums, by="kind")
     customers, products, days = (
         sums.where(F.col("kind") == kind).withColumnRenamed("id", f"{kind}_id")
         for kind in ("customer", "product", "day")

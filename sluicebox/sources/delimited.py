@@ -99,11 +99,12 @@ def read_records(
     scanned = lines.scan_lines(spark, path, csv_format.encoding)
     text, separator = lines.without_return(F.col("line_text")), csv_format.separator
     is_header = F.replace(text, F.lit('"')) == separator.join(header).replace('"', "")
-    if _has_plain_lines(scanned, is_header, separator):
+    stray, irregular = _probe(scanned, is_header, separator)
+    if stray:
+        raise SchemaMismatchError(f"{stray} does not start with the header {', '.join(header)}")
+    if not irregular:
         return scanned.where(~is_header & (text != "")).select(text.alias("line_text"))
     records = lines.assemble_records(scanned, separator)
-    if stray := records.where((F.col("line_no") == 0) & ~is_header).agg(F.min("_file")).first()[0]:
-        raise SchemaMismatchError(f"{stray} does not start with the header {', '.join(header)}")
     return records.where("line_no > 0 AND line_text != ''").select("line_text")
 
 
@@ -202,10 +203,10 @@ def archive_csv(rows: DataFrame, folder: str, prefix: str, run_at: datetime) ->
     return path
 
 
-def _has_plain_lines(scanned: DataFrame, is_header: Column, separator: str) -> bool:
-    """Whether every line is a whole record, and exactly the first of each file is the header.
+def _probe(scanned: DataFrame, is_header: Column, separator: str) -> tuple[str | None, bool | None]:
+    """A file that lacks the header, and whether any record spans lines or looks like the header.
 
-    Such files, the usual kind, can be parsed straight from the scan.
+    If none does, as is usual, the records can be parsed straight from the scan.
     """
     marked = scanned.select(
         "_file",
@@ -215,12 +216,14 @@ def _has_plain_lines(scanned: DataFrame, is_header: Column, separator: str) -> b
         lines.opens_quote(F.col("line_text"), separator).alias("opens"),
     )
     splits = marked.groupBy("_file", "_split").agg(
-        F.expr("min(place) = min(if(is_header, place, NULL)) AS led"),
+        F.expr("min(place) <=> min(if(is_header, place, NULL)) AS led"),
         F.expr("count_if(is_header) AS headers"),
         F.expr("some(opens) AS opens"),
     )
-    odd = "count_if(opens OR if(_split = 0, headers != 1 OR NOT led, headers > 0))"
-    return splits.selectExpr(odd).first()[0] == 0
+    return splits.selectExpr(
+        "min(_file) FILTER (WHERE _split = 0 AND NOT led)",
+        "some(opens OR headers > if(_split = 0, 1, 0))",
+    ).first()
 
 
 def _as_struct(schema: StructType | str) -> StructType:
