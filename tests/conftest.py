@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "sluicebox-tests",
         "local[*]",
         {
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
