@@ -10,6 +10,7 @@ Heafield, Koehn and Lavie, 2012). Each token thus takes one lookup in one shard:
 to the shards, and no task ever holds more of the model than the shard that it is searching.
 """
 
+import functools
 import itertools
 import math
 import uuid
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.execution import small_frame
+from sluicebox.execution import shuffle_partitions, small_frame
 from sluicebox.llm import parcels
 from sluicebox.llm.arrays import combine, mix, offsets_of, owners, ranges, run_offsets
 from sluicebox.llm.frames import Columns, keyed_texts, map_batches, map_partitions, settle, texts_of
@@ -41,6 +42,9 @@ _HEAD_WORDS = (1 << 16) - 1
 _ID_SPARSITY = 64
 _NO_ID = -(1 << 63)
 _BATCH_BYTES = 6 << 20
+# Unigram scores are added up as whole multiples of this, so the order of adding doesn't matter.
+_FINE_QUANTUM = 2.0**-32
+_TEXTS_PER_SHARD = 200_000
 
 _DESCRIPTION = """
     weights array<double>, tokens long, vocabulary long, shards long,
@@ -50,7 +54,7 @@ _DESCRIPTION = """
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What every task must know of a model: its totals, its commonest words, and where its tries are.
+    """What every task must know of a model: its totals, commonest words and folder of tries.
 
     ``tokens`` and ``vocabulary`` are the numbers of all and of distinct training tokens.
     ``head_counts`` starts with the count of the end token, which is the number of texts.
@@ -128,18 +132,18 @@ def train_language_model(
     shards = max(math.ceil(tokens / shard_tokens), 1)
     tries = files.make_folder(spark, f"{folder}/tries-{uuid.uuid4().hex[:12]}")
     fields = (list(map(float, weights)), tokens, vocabulary, shards, head_words, head_counts, tries)
-    model = LanguageModel(*fields)
+    model, order = LanguageModel(*fields), len(weights) + 1
 
     def count(batch: pa.RecordBatch) -> Columns:
         ngrams, _ = model.ngrams(batch["text"])
-        counted = _summed([*ngrams, np.ones(len(ngrams[0]), np.int64)])
-        return parcels.deal(model.shards_of(*counted[:2]), lambda at: [c[at] for c in counted])
+        counted = _summed([*ngrams, np.ones(len(ngrams[0]), np.int64)], order)
+        return parcels.deal_columns(model.shards_of(*counted[:2]), counted)
 
     def announce(batch: pa.RecordBatch) -> Columns:
-        return parcels.deal(batch["id"].to_numpy(), lambda at: [at[:0]] * (len(weights) + 2))
+        return parcels.deal(batch["id"].to_numpy(), lambda at: [at[:0]] * (order + 1))
 
     def build(shard: int, received: Iterator[parcels.Parcel]) -> Columns:
-        _build_trie(model, shard, _summed_as_they_come(received, 2 * shard_tokens))
+        _build_trie(model, shard, _summed_as_they_come(received, order, 2 * shard_tokens))
         return {"shard": [shard]}
 
     # Every shard gets a file, so that a missing one is an error and never an empty shard.
@@ -154,10 +158,10 @@ def train_language_model(
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    Both scores are the log10 probability of the whole text: ``base_score`` under the add-one unigram
-    model, and ``score`` under the n-gram model, off by at most half a ``QUANTUM`` per token. A token
-    is known if it occurs in training. Null or empty text is the end token alone. Repeated rows and
-    null ids get a row each, and no rows give no rows.
+    Both scores are the log10 probability of the whole text: ``base_score`` under the add-one
+    unigram model, and ``score`` under the n-gram model, off by at most half a ``QUANTUM`` per
+    token. A token is known if it occurs in training. Null or empty text is the end token alone.
+    Repeated rows and null ids get a row each, and no rows give no rows.
     """
 
     def ask(batch: pa.RecordBatch) -> Columns:
@@ -174,26 +178,34 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             received = zip(batch["shard"].to_pylist(), batch["parcel"].to_pylist())
-            for shard, some in itertools.groupby(received, lambda row: row[0]):
-                yield _look_up(model, shard, parcels.merge(parcels.unwrap(row[1]) for row in some))
+            sums = parcels.merge(
+                _look_up(model, shard, parcels.merge(parcels.unwrap(row[1]) for row in some))
+                for shard, some in itertools.groupby(received, lambda row: row[0])
+            )
+            askers = combine(mix(sums[0]), sums[1])
+            yield parcels.deal_columns(askers % np.uint64(text_shards), sums)
 
     texts = keyed_texts(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
+    text_shards = max(texts.count() // _TEXTS_PER_SHARD, shuffle_partitions(docs.sparkSession))
     questions = map_batches(texts, ask, parcels.PARCELS, _BATCH_BYTES)
     # Any task can open any trie, so a shard that is asked too much may be split.
     routed = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-    sums = "n_tokens int, n_known int, copies int, steps long, base_score double"
-    answers = map_partitions(routed, answer, f"doc_id long, version int, {sums}")
-    totals = answers.groupBy("doc_id", "version").agg(
-        *[F.sum(name).alias(name) for name in answers.columns[2:]]
-    )
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return parcels.map_shards(map_partitions(routed, answer, parcels.PARCELS), _scores, schema)
+
+
+def _scores(shard: int, answers: Iterator[parcels.Parcel]) -> Columns:
+    doc_ids, _, copies, *sums = _summed(_summed_as_they_come(answers, 2, 3 * _TEXTS_PER_SHARD), 2)
     # Identical rows were summed together, and each brought one end token.
-    return totals.withColumn("copy", F.expr("explode(sequence(1, copies))")).select(
-        F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
-        F.expr("n_tokens div copies AS n_tokens"),
-        F.expr("n_known div copies AS n_known"),
-        F.expr("base_score / copies AS base_score"),
-        (F.expr("least(steps div copies, 0)") * QUANTUM).alias("score"),
-    )
+    tokens, unknown, base, steps = (np.repeat(total // copies, copies) for total in sums)
+    doc_ids = np.repeat(doc_ids, copies)
+    return {
+        "doc_id": pa.array(doc_ids, mask=doc_ids == _NO_ID),
+        "n_tokens": tokens,
+        "n_known": tokens - unknown,
+        "base_score": -base * _FINE_QUANTUM,
+        "score": np.minimum(-steps, 0) * QUANTUM,
+    }
 
 
 def _count_words(texts: DataFrame) -> tuple[int, int, np.ndarray, np.ndarray]:
@@ -215,26 +227,25 @@ def _count_words(texts: DataFrame) -> tuple[int, int, np.ndarray, np.ndarray]:
     return tokens or 0, vocabulary, head["word"].to_numpy(), head_counts
 
 
-def _summed(counted: parcels.Parcel) -> parcels.Parcel:
-    """Add up the counts, which are the last column, of equal n-grams."""
-    *ngrams, counts = counted
-    hashes = mix(ngrams[0])
-    for context in ngrams[1:]:
-        hashes = combine(hashes, context)
-    order = np.argsort(hashes)
-    ngrams = [column[order] for column in ngrams]
-    starts = run_offsets(*ngrams)[:-1]
-    return [*(column[starts] for column in ngrams), np.add.reduceat(counts[order], starts)]
+def _summed(columns: parcels.Parcel, keys: int) -> parcels.Parcel:
+    """One record for each distinct value of the first ``keys`` columns, with the others' sums."""
+    order = np.argsort(functools.reduce(combine, columns[1:keys], mix(columns[0])))
+    columns = [column[order] for column in columns]
+    starts = run_offsets(*columns[:keys])[:-1]
+    sums = [np.add.reduceat(column, starts) for column in columns[keys:]]
+    return [column[starts] for column in columns[:keys]] + sums
 
 
-def _summed_as_they_come(received: Iterator[parcels.Parcel], room: int) -> parcels.Parcel:
+def _summed_as_they_come(
+    received: Iterator[parcels.Parcel], keys: int, room: int
+) -> parcels.Parcel:
     """Merge parcels, summing whenever ``room`` more have come, so that repeats take no memory."""
     held, fresh = [], 0
     for parcel in received:
         held.append(parcel)
         fresh += len(parcel[0])
         if fresh > room:
-            held, fresh = [_summed(parcels.merge(held))], 0
+            held, fresh = [_summed(parcels.merge(held), keys)], 0
     return parcels.merge(held)
 
 
@@ -255,8 +266,8 @@ def _build_trie(model: LanguageModel, shard: int, counted: parcels.Parcel) -> No
     write_trie(model.path(shard), roots, root_counts, levels)
 
 
-def _look_up(model: LanguageModel, shard: int, questions: parcels.Parcel) -> Columns:
-    """For each run of tokens from one text, their sums."""
+def _look_up(model: LanguageModel, shard: int, questions: parcels.Parcel) -> parcels.Parcel:
+    """For each run of tokens from one text: its key, ends, tokens, unknown ones, and two costs."""
     doc_ids, versions, lengths, *ngrams = questions
     trie, order = Trie(model.path(shard)), np.argsort(ngrams[0])
     words, *contexts = (column[order] for column in ngrams)
@@ -265,14 +276,8 @@ def _look_up(model: LanguageModel, shard: int, questions: parcels.Parcel) -> Col
     above, below = model.unigram_terms(words, counts)
     steps = trie.descend(roots, contexts, _quantized(above / below))
     run = owners(offsets_of(lengths))[order]
-    tallies = {"n_known": counts > 0, "copies": words == _END, "steps": steps}
-    return {
-        "doc_id": doc_ids,
-        "version": versions,
-        "n_tokens": lengths,
-        "base_score": np.bincount(run, np.log10(above)),
-        **{name: np.bincount(run, values).astype(np.int64) for name, values in tallies.items()},
-    }
+    tallies = words == _END, None, counts == 0, -np.log10(above) / _FINE_QUANTUM, -steps
+    return [doc_ids, versions, *(np.rint(np.bincount(run, t)).astype(np.int64) for t in tallies)]
 
 
 def _quantized(ratios: np.ndarray) -> np.ndarray:

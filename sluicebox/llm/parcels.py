@@ -28,6 +28,10 @@ def deal(shards: np.ndarray, contents: Callable[[np.ndarray], Parcel]) -> Column
     return {"shard": shards[order[bounds[:-1]]].astype(np.int64), "parcel": parcels}
 
 
+def deal_columns(shards: np.ndarray, columns: Parcel) -> Columns:
+    return deal(shards, lambda at: [column[at] for column in columns])
+
+
 def unwrap(parcel: bytes) -> list[np.ndarray]:
     """The columns of a parcel, as signed 64-bit integers."""
     data = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(parcel), np.uint8)
