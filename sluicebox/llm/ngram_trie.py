@@ -28,7 +28,7 @@ class Level(NamedTuple):
 
 
 def write_trie(path: str, roots: np.ndarray, counts: np.ndarray, levels: Sequence[Level]) -> None:
-    """Write a trie as an Arrow file. It appears whole, and a repeated task writes the same bytes."""
+    """Write a trie as an Arrow file. It appears whole, and a retry writes the same bytes."""
     parts, width = [EliasFano.encode(roots), EliasFano.encode(offsets_of(counts))], len(roots)
     for parents, ids, values in levels:
         pointers = offsets_of(np.bincount(parents, minlength=width))
@@ -70,12 +70,13 @@ class Trie:
         nodes, found = self._roots.successor(words[runs[:-1]])
         counts = np.zeros(len(nodes), np.int64)
         counts[found] = self._totals.take(nodes[found] + 1) - self._totals.take(nodes[found])
-        return np.repeat(np.where(found, nodes, -1), np.diff(runs)), np.repeat(counts, np.diff(runs))
+        repeats = np.diff(runs)
+        return np.repeat(np.where(found, nodes, -1), repeats), np.repeat(counts, repeats)
 
     def descend(
         self, roots: np.ndarray, contexts: Sequence[np.ndarray], defaults: np.ndarray
     ) -> np.ndarray:
-        """The value of the deepest node that each root and its context lead to, else the default."""
+        """The value of the deepest node that each root and context lead to, else the default."""
         result, alive = defaults.copy(), np.flatnonzero(roots >= 0)
         nodes = roots[alive]
         for (pointers, ids, values, raised), context in zip(self._levels, contexts):
@@ -83,9 +84,14 @@ class Trie:
             parents, repeats = nodes[runs[:-1]], np.diff(runs)
             bases = ids.take(pointers.take(parents).view(np.int64)).view(np.int64)
             ends = pointers.take(parents + 1).view(np.int64)
-            places, equal = ids.successor(np.repeat(bases, repeats) + context[alive] + 1)
-            found = equal & (places <= np.repeat(ends, repeats))
-            alive, nodes = alive[found], places[found] - 1
+            targets = np.repeat(bases, repeats) + context[alive] + 1
+            # In order, searches stay close to one another in memory, and equal ones are made once.
+            order = np.argsort(targets, kind="stable")
+            runs = run_offsets(targets[order])
+            searched = ids.successor(targets[order[runs[:-1]]])
+            places, equal = (np.repeat(outcome, np.diff(runs)) for outcome in searched)
+            found = equal & (places <= np.repeat(ends, repeats)[order])
+            alive, nodes = alive[order[found]], places[found] - 1
             result[alive] = values.take(nodes).view(np.int64) - raised
         return result
 
