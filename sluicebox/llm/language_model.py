@@ -27,6 +27,7 @@ from sluicebox.execution import shuffle_partitions, small_frame
 from sluicebox.llm import parcels
 from sluicebox.llm.arrays import combine, mix, offsets_of, owners, ranges, run_offsets
 from sluicebox.llm.frames import Columns, keyed_texts, map_batches, map_partitions, settle, texts_of
+from sluicebox.llm.key_filter import KeyFilter
 from sluicebox.llm.ngram_trie import Level, Trie, write_trie
 from sluicebox.llm.words import split_words
 from sluicebox.sources import files
@@ -164,9 +165,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Repeated rows and null ids get a row each, and no rows give no rows.
     """
 
-    def ask(batch: pa.RecordBatch) -> Columns:
-        ngrams, offsets = model.ngrams(batch["text"])
-        rows, keys = owners(offsets), [batch[name].to_numpy() for name in ("doc_id", "version")]
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        may_repeat = repeated_ids.load()
+        for batch in batches:
+            # An id that is unique needs no version, which would travel to every shard and back.
+            doc_ids = batch["doc_id"].to_numpy()
+            yield ask(batch["text"], [doc_ids, batch["version"].to_numpy() * may_repeat(doc_ids)])
+
+    def ask(texts: pa.Array, keys: Sequence[np.ndarray]) -> Columns:
+        ngrams, offsets = model.ngrams(texts)
+        rows = owners(offsets)
 
         def contents(at: np.ndarray) -> parcels.Parcel:
             runs = run_offsets(rows[at])
@@ -187,7 +195,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     texts = keyed_texts(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
     text_shards = max(texts.count() // _TEXTS_PER_SHARD, shuffle_partitions(docs.sparkSession))
-    questions = map_batches(texts, ask, parcels.PARCELS, _BATCH_BYTES)
+    repeated_ids = KeyFilter(texts.groupBy("doc_id").count().where("count > 1"), "doc_id")
+    questions = map_partitions(texts, ask_all, parcels.PARCELS, _BATCH_BYTES)
     # Any task can open any trie, so a shard that is asked too much may be split.
     routed = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"

@@ -37,16 +37,17 @@ def test_scores_are_those_of_plain_counting(spark, corpus, work, monkeypatch, we
     texts = [" ".join(plain.invented_words(seed, 3 * seed, longest=2)) for seed in range(60)]
     training = [*enumerate(texts[:50]), (50, None), (51, "a a a a"), *[(None, "Ka LO\tmi")] * 2]
     unseen = [*enumerate(texts[50:], 100), (200, "never met"), (201, plain.prose(99, 30_000))]
+    unseen += [(200, "the same id again"), (None, "another text without an id")]
     train_language_model(corpus(training), work.path("a model"), weights, shard_tokens=800)
     model = LanguageModel.load(spark, work.path("a model"))
     assert model.shards == 5
 
     expected = plain.ngram_scorer([text for _, text in training], weights)
     rows = score_texts(corpus(training + unseen), model).collect()
-    assert len(rows) == len(training + unseen)
-    for row in rows:
-        n_tokens, n_known, base_score, score = expected(dict(training + unseen)[row.doc_id])
-        assert row[1:4] == (n_tokens, n_known, pytest.approx(base_score))
+    wanted = [(doc_id, *expected(text)) for doc_id, text in training + unseen]
+    in_order = (sorted(found, key=lambda row: repr(row[:2])) for found in (rows, wanted))
+    for row, (doc_id, n_tokens, n_known, base_score, score) in zip(*in_order, strict=True):
+        assert row[:4] == (doc_id, n_tokens, n_known, pytest.approx(base_score))
         assert row.score == pytest.approx(score, abs=n_tokens * QUANTUM / 2)
 
 
