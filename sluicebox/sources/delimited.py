@@ -130,10 +130,14 @@ def parse_records(
 
     cut = lines.cut_fields(records, len(columns), csv_format.separator)
     named = [value.alias(column.name) for value, column in zip(values, columns)]
+    unsound = F.when(~sound, F.col("line_text"))
     if mark_malformed:
-        return cut.select(*named, F.when(~sound, F.col("line_text")).alias("malformed"))
-    complaint = F.concat(F.lit("unreadable record: "), "line_text")
-    return cut.where(F.assert_true(sound, complaint).isNull()).select(*named)
+        return cut.select(*named, unsound.alias("malformed"))
+    # Without the generator, the filter gets its own copy of every conversion. That makes one method
+    # too long for the JVM to compile, and parsing several times slower.
+    parsed = cut.select(*named, unsound.alias("_unsound")).select(F.inline(F.array(F.struct("*"))))
+    readable = "assert_true(_unsound IS NULL, 'unreadable record: ' || _unsound) IS NULL"
+    return parsed.where(readable).drop("_unsound")
 
 
 def read_export(

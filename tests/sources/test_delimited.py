@@ -1,4 +1,5 @@
 import itertools
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -27,6 +28,16 @@ def test_any_text_survives_a_round_trip(frame, work, csv_format):
     assert bag(delivered) == bag(expected)
 
 
+def test_the_strict_parser_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    write_file(tmp_path / "numbers.csv", "a,b,c,d,e", "1,2,3,4,5")
+    schema = ", ".join(f"{name} long" for name in "abcde")
+    rows = delimited.read_csv(spark, str(tmp_path / "numbers.csv"), schema)
+    rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) <= 8000
+    assert bag(rows) == bag([(1, 2, 3, 4, 5)])
+
+
 def test_files_are_spelled_as_other_tools_expect(frame, work):
     row = (datetime(2024, 1, 2, 3, 4, 5, 6), Decimal("7.50"), ' a;"b" ', None)
     rows = frame("at timestamp_ntz, amount decimal(5,2), note string, none int", [row])
