@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sluicebox.execution import checkpoint, checkpoint_with_totals, materialize
 from sluicebox.functions.parsing import matches
 from sluicebox.functions.text import empty_to_null
-from sluicebox.operators.joins import lookup, size_of
+from sluicebox.operators.joins import fits_in_memory, lookup, size_of
 from sluicebox.sources import files
 from sluicebox.sources.batch_names import batch_of
 
@@ -60,8 +60,9 @@ def assemble_records(
     """The records of a :func:`scan_lines`: ``batch_file``, ``line_no`` and ``line_text``.
 
     The header of each ``_file`` has the number 0. Any other record has that of its first line among
-    the data lines of its batch, from 1. Lines are shuffled only if some record spans several.
-    They are stored once, in the folder ``staging`` or else in scratch space.
+    the data lines of its batch, from 1. Lines are stored once, in the folder ``staging`` or else in
+    scratch space. Only those of records that span several are shuffled, as long as their numbers
+    are few enough to broadcast.
     """
     text, opens = F.col("line_text"), opens_quote(F.col("line_text"), separator)
     stored = _stored(lines.withColumn("_opens", opens), staging)
@@ -198,7 +199,10 @@ def _trace(steps: DataFrame, groups: list[str], order: str, place: Column) -> Da
 
 
 def _joined(lines: DataFrame, spanned: DataFrame) -> DataFrame:
-    marked = lines.join(checkpoint(spanned), ["_file", "_line"], "left")
+    spanned, found = checkpoint_with_totals(spanned, size=size_of(spanned))
+    if fits_in_memory(lines.sparkSession, found["size"]):
+        spanned = F.broadcast(spanned)
+    marked = lines.join(spanned, ["_file", "_line"], "left")
     parts = F.sort_array(F.collect_list(F.struct("_line", "line_text")))["line_text"]
     records = marked.where("_start IS NOT NULL").groupBy("batch_file", "_file", "_start")
     whole = records.agg(

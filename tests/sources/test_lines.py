@@ -32,7 +32,7 @@ def assembled(spark, folder, split_bytes):
         return bag(lines.assemble_records(lines.scan_lines(spark, str(folder))).drop("_file"))
 
 
-def test_records_are_the_same_wherever_the_splits_fall(spark, tmp_path):
+def test_records_are_the_same_wherever_the_splits_fall(spark, tmp_path, either_join):
     draw = random.Random(0)
     files = {
         "noise": ["".join(draw.choices('a,""', k=draw.randrange(5))) for _ in range(200)],
