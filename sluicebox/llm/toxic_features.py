@@ -25,7 +25,7 @@ SECOND_PERSON = """
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 _DISGUISED = r"\pL[013457@$*._!]+\pL|^[013457@]\pL{3}"
 
-_STEM_LENGTHS = (4, 5, 7)
+_STEM_LENGTHS = range(3, 8)
 _NEAR = 3
 
 FEATURES = """

@@ -24,7 +24,7 @@ _FOLDS = 5
 _CALIBRATION_FOLD = 0
 # The lexicon that leaves out this fold, which has no rows, is the one learned from all of them.
 _NO_FOLD = _FOLDS
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 4 << 20
 
 # A term is learned if its log likelihood ratio is this high, and if it raises the share of toxic
 # texts at least halfway from that of the sample to all.

@@ -32,6 +32,13 @@ def test_features():
     assert {name: features[name][:-1].tolist() for name in expected} == expected
 
 
+@pytest.mark.parametrize("length", range(3, 8))
+def test_a_learned_stem_marks_words_never_seen_whole(length):
+    lexicon = Lexicon(pa.array(["zörblaxian"[:length] + " "]), np.array([1.0]))
+    features = Vocabulary(pa.array(["a Zörblaxish remark", "a zöology remark"])).features(lexicon)
+    assert features["stem_hits"].tolist() == [1, 0]
+
+
 def test_unlisted_insults_are_learned_and_found_in_unseen_texts(corpus, frame):
     draw, insults = random.Random(0), ["zorblax", "quuxhead", "frobnit", "xyzzoid"]
 
