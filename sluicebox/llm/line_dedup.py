@@ -11,10 +11,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sluicebox.execution import materialize, shuffle_partitions
+from sluicebox.functions.numbers import sum_or_zero
 from sluicebox.llm import parcels
 from sluicebox.llm.arrays import offsets_of, ranges, to_lists
 from sluicebox.llm.frames import (
@@ -30,7 +31,7 @@ from sluicebox.llm.frames import (
 from sluicebox.llm.key_filter import KeyFilter
 from sluicebox.llm.line_sets import LINE_BITS, Rarity
 from sluicebox.llm.prefix_join import FINDINGS, prefix_entries, search_shard
-from sluicebox.operators.joins import join_on, lookup
+from sluicebox.operators.joins import KeyCounts, join_on, lookup
 
 _LINE = ["doc_id", "place"]
 _PARTNER = ["partner_id", "partner_place"]
@@ -69,10 +70,12 @@ def find_repeated_lines(
     listed = materialize(found.where("listed").drop("copy", "listed", *_PARTNER))
     paired = likeliest.select(*_LINE).union(likeliest.select(*_PARTNER))
     wanted = listed.select(*_LINE).union(paired)
-    sets = materialize(_sets_of(wanted, texts, rarity))
+    sets, size = _stored_with_size(_sets_of(wanted, texts, rarity))
 
-    repeats = settle(found.where("copy").select(*_LINE).union(_verified(likeliest, sets, ratio)))
-    repeats = repeats.union(_verified(_other_pairs(listed, repeats, ratio), sets, ratio))
+    copies = found.where("copy").select(*_LINE)
+    repeats = settle(copies.union(_verified(likeliest, sets, size, ratio)))
+    others = settle(_other_pairs(listed, repeats, ratio))
+    repeats = repeats.union(_verified(others, sets, size, ratio))
     version = F.shiftright("place", LINE_BITS).alias("version")
     number = F.col("place").bitwiseAND((1 << LINE_BITS) - 1).cast("int")
     numbers = F.sort_array(F.collect_set(number)).alias("removed")
@@ -134,6 +137,12 @@ def _sets_of(lines: DataFrame, texts: DataFrame, rarity: Rarity) -> DataFrame:
     return map_partitions(texts, read, "doc_id long, place long, tokens array<long>")
 
 
+def _stored_with_size(sets: DataFrame) -> tuple[DataFrame, int]:
+    """The sets on shared storage, and about how many bytes they take in memory."""
+    seen, size = Observation(), sum_or_zero(F.expr("8L * size(tokens) + 48"))
+    return materialize(sets.observe(seen, size.alias("size"))), seen.get["size"]
+
+
 def _other_pairs(listed: DataFrame, repeats: DataFrame, ratio: Fraction) -> DataFrame:
     """All pairs that pass the filters, for the open entries of lines that still stand."""
     standing = listed.where("open").join(repeats, _LINE, "left_anti").drop("open")
@@ -154,10 +163,14 @@ def _other_pairs(listed: DataFrame, repeats: DataFrame, ratio: Fraction) -> Data
     return pairs.select(*_LINE, *_PARTNER).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The lines of those pairs whose whole sets are similar enough."""
+def _verified(pairs: DataFrame, sets: DataFrame, size: int, ratio: Fraction) -> DataFrame:
+    """The lines of those pairs whose whole sets are similar enough.
+
+    The earliest line of a crowd is the partner of all its others, so partners are a skewed key.
+    """
     sets = sets.dropDuplicates(_LINE)
-    both = pairs.join(sets.toDF(*_PARTNER, "others"), _PARTNER).join(sets, _LINE)
+    partners, counts = sets.toDF(*_PARTNER, "others"), KeyCounts(pairs, _PARTNER)
+    both = lookup(pairs.join(sets, _LINE), partners, _PARTNER, "inner", size=size, counts=counts)
     shared = F.size(F.array_intersect("tokens", "others")).cast("long")
     sizes = (F.size("tokens") + F.size("others")).cast("long")
     similar = shared * (ratio.denominator + ratio.numerator) >= sizes * ratio.numerator

@@ -30,6 +30,13 @@ def test_repeats_are_those_of_comparing_all_pairs(corpus, threshold, slice_size)
     assert removed == plain.repeated_lines(docs, threshold)
 
 
+def test_a_crowd_of_near_copies_loses_all_but_its_earliest_line(corpus, either_join):
+    shared = " ".join(f"word{n}" for n in range(40))
+    crowd = [(n, f"{shared} own{n}\nline{n}") for n in range(3_000)]
+    found = dedup_lines(corpus(crowd)).select("doc_id", "removed")
+    assert dict(found.collect()) == {n: [0] if n else [] for n, _ in crowd}
+
+
 def test_odd_rows(corpus):
     long_line = plain.prose(0, 50_000)
     many_lines = "\n".join(f"n{n % 20_000}" for n in range(50_000))
