@@ -17,8 +17,6 @@ DEFAULT_SETTINGS = {
     # Allows CSV in code pages such as windows-1251.
     "spark.sql.legacy.javaCharsets": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM only interprets longer methods, so wide rows are better off without whole-stage code.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job here is dozens of short queries: keep their compiled code, and don't have every column
     # expression look up its Python call site.
     "spark.sql.codegen.cache.maxEntries": "1000",
