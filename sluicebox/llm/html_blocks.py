@@ -1,6 +1,7 @@
 """Flattening a web page into its blocks of visible text."""
 
 import html
+import itertools
 import re
 from collections import Counter
 from typing import NamedTuple
@@ -20,7 +21,8 @@ _SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Element names, roles and the words of classes and ids, by what they mark.
-_MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
+_MAIN_WORDS = _ARTICLE_WORDS | {"content", "main"}
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer
@@ -28,7 +30,14 @@ _FURNITURE_WORDS = frozenset(
     replies reply share sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # Classes such as "has-sidebar" or "tag-menu" describe what an element holds, not what it is.
-_DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|no|and|tag|category)[-_]\S*")
+_DESCRIPTIVE = re.compile(r"\b(?:has|with|no|and|tag|category)[-_]")
+_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+# What names such as "sitefooter" or "commentlist" have around the word that matters.
+_AFFIXES = re.compile(
+    "^(?:left|main|page|reader|right|site|sub|top|user)"
+    "|(?:area|bar|block|box|container|links|list|section|wrap|wrapper)$"
+)
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
@@ -54,7 +63,8 @@ class _Element(NamedTuple):
     heading: bool = False
     linked: bool = False
     unseen: bool = False
-    in_article: bool = False
+    # The number of the innermost article, from 1 in page order.
+    article: int = 0
     in_form: bool = False
 
 
@@ -62,8 +72,25 @@ def split_blocks(page: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space collapsed.
 
     Every tag that is not inline ends a block. Unclosed and stray tags are tolerated.
+
+    A layout class such as "sidebar-right", or an advert left unclosed, makes furniture of the
+    article inside it. On a page without any other main part, an article with a headline is main
+    all the same, provided that it has more prose than the rest of the page.
     """
-    flattener, position = _Flattener(), 0
+    flat = _flatten(page)
+    if flat.buried_article and all(block.zone != MAIN for block in flat.blocks):
+        blocks = _flatten(page, flat.buried_article).blocks
+        if _prose_words(blocks) > 2 * _prose_words(flat.blocks):
+            return blocks
+    return flat.blocks
+
+
+def _prose_words(blocks: list[Block]) -> int:
+    return sum(block.words - block.link_words for block in blocks if block.zone != FURNITURE)
+
+
+def _flatten(page: str, main_article: int = 0) -> "_Flattener":
+    flattener, position = _Flattener(main_article), 0
     while markup := _MARKUP.search(page, position):
         flattener.text(page[position : markup.start()])
         position = markup.end()
@@ -79,12 +106,13 @@ def split_blocks(page: str) -> list[Block]:
             flattener.open(name, attributes)
     flattener.text(page[position:])
     flattener.end_block()
-    return flattener.blocks
+    return flattener
 
 
 class _Flattener:
-    def __init__(self):
+    def __init__(self, main_article: int):
         self.blocks, self._stack, self._open = [], [_Element()], Counter()
+        self.buried_article, self._main_article, self._articles = 0, main_article, 0
         self._parts, self._link_words, self._holder = [], 0, None
 
     def text(self, text: str) -> None:
@@ -108,7 +136,14 @@ class _Flattener:
             return
         if self._open["p"] and name not in _INLINE and not self._inside_unseen(name):
             self.close("p")
-        self._stack.append(_child(self._stack[-1], name, attributes))
+        element = _child(self._stack[-1], name, attributes)
+        if name == "article":
+            self._articles += 1
+            zone = MAIN if self._articles == self._main_article else element.zone
+            element = element._replace(article=self._articles, zone=zone)
+        elif name == "h1" and element.zone == FURNITURE and not self._open["aside"]:
+            self.buried_article = self.buried_article or element.article
+        self._stack.append(element)
         self._open[name] += 1
 
     def close(self, name: str) -> None:
@@ -134,15 +169,15 @@ class _Flattener:
 
 
 def _child(parent: _Element, name: str, attributes: str) -> _Element:
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return _Element(
         name,
         _zone(parent, name, values),
         parent.heading or name in _HEADINGS,
         parent.linked or name == "a" and "href" in values,
         parent.unseen or hidden or name in _UNSEEN,
-        parent.in_article or name == "article",
+        parent.article,
         # Some sites wrap the whole page in one form.
         name == "form" or parent.in_form and name not in ("article", "main"),
     )
@@ -151,16 +186,26 @@ def _child(parent: _Element, name: str, attributes: str) -> _Element:
 def _zone(parent: _Element, name: str, values: dict[str, str]) -> str:
     if name in _INLINE or name in ("html", "body"):
         return parent.zone
-    if name == "main" or values.get("role") == "main":
+    if name == "main" or values.get("role", "").lower() == "main":
         return MAIN
     words = {name}
     if values:
         # A heading's id is usually made from its text.
         keys = ("class", "role") if name in _HEADINGS else ("class", "role", "id", "itemprop")
-        named = _DESCRIPTIVE.sub("", " ".join(values.get(key, "") for key in keys))
-        words.update(re.findall("[a-z]+", named))
+        for label in " ".join(values.get(key, "") for key in keys).split():
+            words |= _words_of(label)
     # An article's own header holds its headline.
-    page_header = "header" in words and not parent.in_article
+    page_header = "header" in words and not (parent.article or words & _ARTICLE_WORDS)
     if parent.zone == FURNITURE or page_header or words & _FURNITURE_WORDS:
         return FURNITURE
     return MAIN if words & _MAIN_WORDS else parent.zone
+
+
+def _words_of(label: str) -> set[str]:
+    """The words of a class, role or id, be it "cookieBanner", "side_bar" or "topnav"."""
+    label = _HUMP.sub("-", label).lower()
+    if _DESCRIPTIVE.search(label):
+        return set()
+    words = re.findall("[a-z]+", label)
+    cores = (_AFFIXES.sub("", word) for word in words)
+    return {*words, *cores, *map("".join, itertools.pairwise(words))}

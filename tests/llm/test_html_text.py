@@ -27,6 +27,16 @@ LAYOUTS = [
     f"<form id=page><nav>{MENU}</nav><article>{BODY}</article></form>",
     f"<article><header>{BODY[:16]}</header>{BODY[16:]}",
     BODY,
+    f"""<div class=cookieBanner>{OTHER}</div><div id=topnav>{OTHER}</div><div id=maincontent>{BODY}
+    <div class=adbox>{OTHER}</div><ol class=commentlist><li>{OTHER}</ol>
+    <div class=side_bar>{OTHER}</div><p style="Visibility: hidden">{OTHER}</div>""",
+    f"<div class=hasSidebar>{BODY}</div><div class=userComments>{OTHER}</div>",
+    f"<div class=post><div class=entry-header>{BODY[:16]}</div>{BODY[16:]}</div>",
+    f"""<div class="layout sidebar-right"><article>{BODY}<div class=ad>{OTHER}</div></article>
+    <div class=comments><article><p>{OTHER}</article></div></div>""",
+    f"<nav>{MENU}</nav><div class=ad>{OTHER}<article>{BODY}</article>",
+    f"<div class=promo><article><h1>Teaser</h1>{OTHER * 4}</article></div><article>{BODY}",
+    f"<div>{BODY}</div><div class=related><article><h1>Teaser</h1>{OTHER}</article></div>",
 ]
 
 
@@ -44,8 +54,9 @@ def tree(spark):
         ("<p title='a>b'>1 < 2 <3</p><svg><text>no</text></svg><p class=", ["1 < 2 <3"]),
         ("<p>a<button>no</button>b<select><option>no</select>c<svg/>d", ["abcd"]),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000 + "<!--" * 50_000, ["deep"]),
+        (f"<div class={'x' * 500_000}>a", ["a"]),
     ],
-    ids=["blocks", "references", "unseen", "brackets", "controls", "hostile"],
+    ids=["blocks", "references", "unseen", "brackets", "controls", "hostile", "long class"],
 )
 def test_blocks(page, blocks):
     assert [block.text for block in split_blocks(page)] == blocks
