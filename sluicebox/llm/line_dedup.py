@@ -166,11 +166,12 @@ def _other_pairs(listed: DataFrame, repeats: DataFrame, ratio: Fraction) -> Data
 def _verified(pairs: DataFrame, sets: DataFrame, size: int, ratio: Fraction) -> DataFrame:
     """The lines of those pairs whose whole sets are similar enough.
 
-    The earliest line of a crowd is the partner of all its others, so partners are a skewed key.
+    Both keys are skewed: the earliest line of a crowd is the partner of all its others, and a line
+    that just misses a crowd is paired with every member.
     """
-    sets = sets.dropDuplicates(_LINE)
-    partners, counts = sets.toDF(*_PARTNER, "others"), KeyCounts(pairs, _PARTNER)
-    both = lookup(pairs.join(sets, _LINE), partners, _PARTNER, "inner", size=size, counts=counts)
+    sets, counts = sets.dropDuplicates(_LINE), KeyCounts(pairs, _LINE, _PARTNER)
+    own = lookup(pairs, sets, _LINE, "inner", size=size, counts=counts)
+    both = lookup(own, sets.toDF(*_PARTNER, "others"), _PARTNER, "inner", size=size, counts=counts)
     shared = F.size(F.array_intersect("tokens", "others")).cast("long")
     sizes = (F.size("tokens") + F.size("others")).cast("long")
     similar = shared * (ratio.denominator + ratio.numerator) >= sizes * ratio.numerator

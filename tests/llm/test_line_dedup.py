@@ -33,8 +33,13 @@ def test_repeats_are_those_of_comparing_all_pairs(corpus, threshold, slice_size)
 def test_a_crowd_of_near_copies_loses_all_but_its_earliest_line(corpus, either_join):
     shared = " ".join(f"word{n}" for n in range(40))
     crowd = [(n, f"{shared} own{n}\nline{n}") for n in range(3_000)]
-    found = dedup_lines(corpus(crowd)).select("doc_id", "removed")
-    assert dict(found.collect()) == {n: [0] if n else [] for n, _ in crowd}
+    # The first of these matches only the crowd's last member, and the second just misses them all.
+    fringe = [
+        (3_000, " ".join([shared, "own2999", *(f"near{n}" for n in range(10))])),
+        (3_001, " ".join([shared, *(f"far{n}" for n in range(10))])),
+    ]
+    found = dedup_lines(corpus(crowd + fringe)).select("doc_id", "removed")
+    assert dict(found.collect()) == {n: [0] if 0 < n <= 3_000 else [] for n, _ in crowd + fringe}
 
 
 def test_odd_rows(corpus):
