@@ -21,6 +21,10 @@ DEFAULT_SETTINGS = {
     # expression look up its Python call site.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars to a session, and a class loader per session slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan to listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
