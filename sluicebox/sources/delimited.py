@@ -25,6 +25,10 @@ from sluicebox.sources import files, lines
 
 log = logging.getLogger(__name__)
 
+# Spark can't split a file whose fields may span lines, and one writing task may hold any share of a
+# table. Starting a new part after this many rows keeps reading tasks small at every table size.
+PART_ROWS = 500_000
+
 # Unicode noncharacters: a null marker that no text holds, so that "" is read as empty text.
 _UNUSED_NULL_MARKER = "\ufdd0\ufdd1\ufdd2"
 
@@ -42,9 +46,10 @@ class CsvFormat:
     encoding: str = "UTF-8"
     keep_empty_text: bool = False
 
-    def write_options(self) -> dict[str, str | bool]:
+    def write_options(self) -> dict[str, str | bool | int]:
         return {
             **self._shared_options(),
+            "maxRecordsPerFile": PART_ROWS,
             "emptyValue": '""' if self.keep_empty_text else "",
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
@@ -69,7 +74,7 @@ PLAIN_CSV = CsvFormat()
 
 
 def write_csv(rows: DataFrame, path: str, csv_format: CsvFormat = PLAIN_CSV) -> int:
-    """Replace the output at ``path`` with one headered file per partition; return the row count."""
+    """Replace the output at ``path`` with headered parts of bounded size; return the row count."""
     options = csv_format.write_options()
     count = count_written(rows, lambda df: files.replace_output(df, path, "csv", **options))
     log.info("%d rows written to %s", count, path)
@@ -147,7 +152,7 @@ def read_export(
     csv_format: CsvFormat = PLAIN_CSV,
     mode: str = "FAILFAST",
 ) -> DataFrame:
-    """Read what :func:`write_csv` wrote, a task for each part. A wrong header fails the query."""
+    """Read what :func:`write_csv` wrote, splitting no part. A wrong header fails the query."""
     files.require(spark, path)
     reader = spark.read.options(enforceSchema=False, **csv_format.read_options())
     return reader.csv(path, schema, mode=mode)
@@ -184,11 +189,11 @@ def write_records(records: DataFrame, header: Sequence[str], path: str) -> int:
     quoted = (f'"{name}"' if set(name) & set(',"\n') else name for name in escaped)
     top = F.lit(",".join(quoted))
     # The lower 33 bits of a monotonically increasing id count the rows of its partition.
-    opens_part = F.monotonically_increasing_id() % (1 << 33) == 0
+    opens_part = F.monotonically_increasing_id() % (1 << 33) % PART_ROWS == 0
 
     def write(rows: DataFrame) -> None:
         text = rows.select(F.concat_ws("\n", F.when(opens_part, top), "line_text"))
-        files.replace_output(text, path, "text", maxRecordsPerFile=0)
+        files.replace_output(text, path, "text", maxRecordsPerFile=PART_ROWS)
 
     if not (count := count_written(records, write)):
         files.replace_output(records.sparkSession.range(0, 1, 1, 1).select(top), path, "text")

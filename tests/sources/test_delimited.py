@@ -149,3 +149,18 @@ def test_a_long_report_is_in_order_across_its_files(spark, tmp_path):
         write_lines(lines, str(tmp_path / "report"), ["line_no"])
     assert len(list(tmp_path.glob("report/part-*"))) > 1
     assert text_of(tmp_path / "report").split() == [str(number) for number in range(500)]
+
+
+@pytest.mark.parametrize(
+    "write",
+    [delimited.write_csv, lambda rows, path: delimited.write_records(rows, rows.columns, path)],
+    ids=["rows", "records"],
+)
+def test_what_one_task_wrote_is_read_back_in_bounded_parts(spark, work, write):
+    rows = spark.range(0, 1_100_000, 1, 1).selectExpr("string(id) AS line_text")
+    assert write(rows, work.path("out")) == 1_100_000
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), measured(spark) as reading:
+        read = delimited.read_export(spark, work.path("out"), "line_text long")
+        totals = read.selectExpr("count(*)", "sum(line_text)").first()
+    assert totals == (1_100_000, sum(range(1_100_000)))
+    assert reading.largest_read == 500_000
