@@ -47,7 +47,7 @@ def list_batches(spark: SparkSession, folder: str) -> DataFrame:
     states = dict.fromkeys(marked, True) | dict.fromkeys(in_progress, False)
     markers = small_frame(spark, states.items(), "entry string, finished boolean")
 
-    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    listing = files.read_tree(spark, folder, "binaryFile")
     address = F.col("_metadata.file_path")
     names = batch_of(address).alias("batch_file"), entry_of(address).alias("entry")
     batches = listing.select(*names, "length", "_metadata.file_name").groupBy("batch_file")

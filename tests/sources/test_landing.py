@@ -1,8 +1,10 @@
 import pytest
 
 from sluicebox.errors import SchemaMismatchError
-from sluicebox.sources import landing
-from tests.support import bag, settings, write_file
+from sluicebox.sources import landing, lines
+from tests.support import bag, measured, settings, write_file
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def numbered(spark, folder, columns, **options):
@@ -79,3 +81,21 @@ def test_an_unknown_header_is_refused(spark, tmp_path, header):
     write_file(tmp_path / "stray.csv", header)
     with pytest.raises(SchemaMismatchError, match="stray.csv"):
         landing.read_mixed_layouts(spark, str(tmp_path), ["ab", "abc"])
+
+
+@pytest.mark.parametrize("read", [landing.list_batches, lines.scan_lines])
+def test_many_folders_are_listed_by_a_few_tasks_unless_the_session_says_more(spark, tmp_path, read):
+    cores = spark.sparkContext.defaultParallelism
+    batches = 8 * cores + 40
+    for number in range(batches):
+        write_file(tmp_path / f"batch={number}" / "part-0", "a")
+    with measured(spark) as listing:
+        rows = read(spark, str(tmp_path))
+    assert listing.tasks <= 4 * cores
+    assert rows.count() == batches
+    assert spark.conf.get(LISTING_TASKS, None) is None
+
+    with settings(spark, {LISTING_TASKS: str(5 * cores)}), measured(spark) as listing:
+        read(spark, str(tmp_path))
+        assert spark.conf.get(LISTING_TASKS) == str(5 * cores)
+    assert listing.tasks == 5 * cores

@@ -53,10 +53,11 @@ class Work:
 
     def __init__(self):
         self.operators = set()
-        self.jobs = self.read = self.written = self.shuffled = self.largest_read = 0
+        self.jobs = self.tasks = self.read = self.written = self.shuffled = self.largest_read = 0
 
     def note(self, event):
         self.jobs += event["Event"] == "SparkListenerJobStart"
+        self.tasks += event["Event"] == "SparkListenerTaskEnd"
         nodes = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
         for node in nodes:
             self.operators.add(node["nodeName"].strip())
