@@ -91,7 +91,7 @@ def replace_with_fitting_rows(
     folder = catalog.new_version(spark, table)
     marked = staged.withColumn("fits", F.isnull("bad_column"))
     counted = marked.observe(seen, F.count_if("fits").alias("fitting"))
-    counted.write.partitionBy("fits").parquet(folder)
+    counted.write.partitionBy("fits").parquet(folder, compression="zstd")
     files.make_folder(spark, f"{folder}/fits=false")
     misfits = spark.read.schema(staged.schema).parquet(f"{folder}/fits=false")
     split_conformed(misfits).quarantine(quarantine)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.execution import checkpoint, concurrently, for_each, materialize
+from sluicebox.execution import checkpoint, concurrently, for_each
 from sluicebox.operators import checks
 from sluicebox.operators.checks import CheckResult
 from sluicebox.operators.conform import screen_for_table
@@ -18,7 +18,7 @@ from sluicebox.plans.sales.model import (
     Sales,
 )
 from sluicebox.plans.sales.reports import write_detail_report, write_summary_report
-from sluicebox.sources.delimited import write_csv, write_records
+from sluicebox.sources.delimited import export_csv, write_records
 
 # In the order in which their failures are reported.
 ADMISSION_CHECKS = {
@@ -33,8 +33,10 @@ def run_sales_job(
 ) -> DataFrame:
     """Run the job and return its one row of metrics. A rerun replaces every output.
 
-    The inputs are parsed once and joined once, and all that can stop the job is checked before the
-    first output is replaced.
+    The inputs are parsed once, and all that can stop the job is checked before the first output is
+    replaced. The join runs straight into ``enriched.csv``, from which the table and the largest
+    orders are taken, so the widest rows need no working copy. A strict run joins once more, to
+    check beforehand that all of them fit the table.
 
     Args:
         input_dir: Holds ``orders.csv``, ``customers.csv`` and ``products.csv``, files or folders.
@@ -52,11 +54,12 @@ def run_sales_job(
 
     taken = for_each(spark, ADMISSION_CHECKS, take_in)
     sales = Sales(**{name: screened.accepted for name, (_, screened) in taken.items()})
-    enriched, totals = concurrently(
-        spark, lambda: materialize(enrich_orders(sales)), lambda: metrics.total_sales(sales)
+    joined, totals = concurrently(
+        spark, lambda: enrich_orders(sales), lambda: metrics.total_sales(sales)
     )
     if strict:
-        screen_for_table(as_customer_orders(enriched), CUSTOMER_ORDERS).require_clean()
+        screen_for_table(as_customer_orders(joined), CUSTOMER_ORDERS).require_clean()
+    enriched = export_csv(joined, f"{output_dir}/enriched.csv")
 
     def publish_input(name: str) -> None:
         source, screened = taken[name]
@@ -75,7 +78,6 @@ def run_sales_job(
         publish_summary,
         lambda: write_detail_report(totals, largest, f"{output_dir}/detail_report.txt"),
         lambda: load_customer_orders(enriched, table, misfits),
-        lambda: write_csv(enriched, f"{output_dir}/enriched.csv"),
         lambda: for_each(spark, taken, publish_input),
     )[0]
 

@@ -113,6 +113,26 @@ def test_the_job_reads_its_input_fewer_than_ten_times_over(spark):
     assert work.read < 10 * sum(table.count() for table in vars(sales).values())
 
 
+def test_enriched_rows_are_written_only_to_their_file_and_their_table(spark, work, run):
+    orders = [ORDERS[0], *[f"{number},1,10,5,2025-03-01" for number in range(100)]]
+    with measured(spark) as job_work:
+        run(orders, [CUSTOMERS[0], *[CUSTOMERS[1]] * 100])
+    table = spark.table(work.table("sales"))
+    assert table.count() == 10_000
+    assert 20_000 < job_work.written < 21_000
+    assert all(path.endswith(".zstd.parquet") for path in table.inputFiles())
+
+
+def test_the_table_gets_every_name_as_it_was_delivered(spark, work, run):
+    names = [" Ida ", 'O"le, \\', "a\nb", "a\r\nb", "#\0", "null", " ", '""']
+    quoted = ['"' + name.replace('"', '""') + '"' for name in names]
+    customers = [f"{number},{name},,,x" for number, name in enumerate(quoted)]
+    orders = [f"1,{number},10,5," for number in range(len(names))]
+    run([ORDERS[0], *orders], [f"{CUSTOMERS[0]},Tel. no", *customers])
+    stored = spark.table(work.table("sales")).select("customer_id", "name")
+    assert bag(stored) == bag(enumerate(names))
+
+
 def test_the_gate_raises_on_the_first_failed_check(frame):
     customers = frame(INPUT_SCHEMAS["customers"], [(1, " ", None, None)])
     orders = frame(INPUT_SCHEMAS["orders"], [(1, 1, 1, 1, None), (2, 1, None, None, None)])
