@@ -6,6 +6,8 @@ from tests.support import bag, largest_partition_share, plan_of, settings
 # Shuffle every join, and leave the partitions as the join made them.
 SHUFFLED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
+TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def skewed(spark, name, hot="NULL"):
     """Half of these rows are exact copies with one key."""
@@ -54,6 +56,20 @@ def test_a_hot_key_of_the_dimension_is_spread_too(spark):
         assert bag(enriched) == bag(facts.join(dimension, "key", "left"))
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("own, other", [("long", "long"), ("int", "long"), ("string", "string")])
+def test_a_large_enrichment_gets_more_tasks_and_the_same_rows(spark, own, other, adaptive):
+    facts = skewed(spark, "fact").selectExpr(f"CAST(key AS {own})", "fact").coalesce(4)
+    dimension = skewed(spark, "x", "1").union(spark.sql("VALUES (NULL, 7), (4294967299, 8)"))
+    dimension = dimension.where("x != 5").selectExpr(f"CAST(key AS {other})", "x").coalesce(4)
+    expected = bag(join_on(facts, dimension, ["key"], "left", nulls_match=True))
+    with settings(spark, {**SHUFFLED, TASK_SIZE: "48k", "spark.sql.adaptive.enabled": adaptive}):
+        enriched = enrich(facts, dimension, "key")
+        assert enriched.dtypes == [*facts.dtypes, ("x", "bigint")]
+        assert bag(enriched) == expected
+        assert enriched.rdd.getNumPartitions() >= 20
+
+
 def test_keys_of_different_types_still_meet_when_salted(spark):
     facts = skewed(spark, "fact", "0").selectExpr("int(key)", "fact")
     with settings(spark, SHUFFLED):

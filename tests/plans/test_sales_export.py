@@ -1,4 +1,6 @@
-"""The shop and its customer are made up for the test."""
+"""The shop and its customers are made up for the tests."""
+
+import pytest
 
 from sluicebox.plans.sales.enrichment import export_enriched
 from sluicebox.plans.sales.model import INPUT_SCHEMAS, Sales
@@ -16,3 +18,26 @@ def test_no_task_reads_back_a_whole_partition_of_enriched_orders(spark, frame, w
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), measured(spark) as reading:
         assert bag(enriched.groupBy("name").count()) == bag([("Ida\nOle", 600_000)])
     assert reading.largest_read == 500_000
+
+
+@pytest.mark.parametrize("orders", [20_000, 80_000])
+def test_a_join_task_fetches_no_more_rows_as_the_shop_grows(spark, frame, work, orders):
+    buyer = "if(id % 10 = 0, 0, id div 10) AS customer_id"
+    values = buyer, "10L AS product_id", "2L AS amount", "'2025-01-01' AS order_date"
+    details = "string(id) AS name", "string(NULL) AS email", "'2024-01-01' AS join_date"
+    sales = Sales(
+        orders=spark.range(0, orders, 1, 1).selectExpr("id AS order_id", *values),
+        customers=spark.range(orders // 10).selectExpr("id AS customer_id", *details),
+        products=frame(INPUT_SCHEMAS["products"], [(10, "Kiln", "Tools", 900)]),
+    )
+    small_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, small_tasks), measured(spark) as joining:
+        enriched = export_enriched(sales, work.path("out"), work.path("undated"))
+    expected = [(order, str(order // 10 if order % 10 else 0)) for order in range(orders)]
+    assert bag(enriched.select("order_id", "name")) == bag(expected)
+    assert joining.largest_fetch < 3_000
+    assert joining.shuffled < 1.5 * orders

@@ -54,6 +54,7 @@ class Work:
     def __init__(self):
         self.operators = set()
         self.jobs = self.tasks = self.read = self.written = self.shuffled = self.largest_read = 0
+        self.largest_fetch = 0
 
     def note(self, event):
         self.jobs += event["Event"] == "SparkListenerJobStart"
@@ -67,6 +68,8 @@ class Work:
             self.written += metrics["Output Metrics"]["Records Written"]
             self.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             self.largest_read = max(self.largest_read, metrics["Input Metrics"]["Records Read"])
+            fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            self.largest_fetch = max(self.largest_fetch, fetched)
 
 
 @contextlib.contextmanager
