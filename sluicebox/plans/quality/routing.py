@@ -30,17 +30,16 @@ def route_inputs(
         process: Called with the name and rows of every selected dataset. By default it stores
             them as Parquet in ``output_dir``.
     """
-    inputs = for_each(spark, QUALIFYING_ROWS, lambda name: open_input(spark, input_dir, name))
+    rules = {name: ("true", qualifies) for name, qualifies in QUALIFYING_ROWS.items()}
+    inputs = for_each(spark, rules, lambda name: open_input(spark, input_dir, name, rules[name]))
 
     def store(name: str, rows: DataFrame) -> None:
         replace_output(rows, f"{output_dir}/{name}.parquet", "parquet")
 
     def route(name: str) -> tuple[str, bool, int, int]:
-        rows = inputs[name].rows()
-        counts = rows.selectExpr("count(*)", f"count_if({QUALIFYING_ROWS[name]})")
-        total, qualifying = counts.first()
+        total, qualifying = inputs[name].count(rules[name])
         if qualifying:
-            (process or store)(name, rows)
+            (process or store)(name, inputs[name].rows())
         return f"process_{name}_branch", qualifying > 0, total, qualifying
 
     routes = list(for_each(spark, QUALIFYING_ROWS, route).values())

@@ -1,5 +1,6 @@
 """The delivered sales files, whose columns may come in any order and among others."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,12 @@ from pyspark.sql.types import StructField, StructType
 from sluicebox.errors import SchemaMismatchError
 from sluicebox.functions.text import quote_name
 from sluicebox.plans.sales.model import INPUT_SCHEMAS
-from sluicebox.sources.delimited import parse_records, read_records, schema_from_header
+from sluicebox.sources.delimited import (
+    inspect_lines,
+    parse_records,
+    read_records,
+    schema_from_header,
+)
 
 INPUT_COLUMNS = {
     name: [column.split()[0] for column in schema.split(",")]
@@ -21,11 +27,12 @@ _TAKEN = {"total_spent", "order_month", "malformed", "reject_reason"}.union(*INP
 
 @dataclass(frozen=True)
 class SalesInput:
-    """The columns that a file's header names, and its records as written."""
+    """The columns that a file's header names, its records as written, and any counts of them."""
 
     name: str
     schema: StructType
     records: DataFrame
+    counts: Mapping[str, int]
 
     def rows(self, mark_malformed: bool = False) -> DataFrame:
         """The known columns in their usual order, and then the extra ones as text.
@@ -42,11 +49,26 @@ class SalesInput:
         parsed = parse_records(self.records, schema, mark_malformed=mark_malformed)
         return parsed.select(*map(quote_name, dict.fromkeys([*known, *parsed.columns])))
 
+    def count(self, conditions: Sequence[str]) -> list[int]:
+        """How many rows meet each SQL condition. They are read only if opening them didn't tell."""
+        if all(condition in self.counts for condition in conditions):
+            return [self.counts[condition] for condition in conditions]
+        counts = [f"count_if({condition})" for condition in conditions]
+        return list(self.rows().selectExpr(*counts).first())
 
-def open_input(spark: SparkSession, input_dir: str, name: str) -> SalesInput:
-    """Open ``<name>.csv``, or raise ``SchemaMismatchError`` naming the columns that it lacks."""
-    path = f"{input_dir}/{name}.csv"
-    schema = schema_from_header(spark, path, INPUT_SCHEMAS[name])
+
+def open_input(
+    spark: SparkSession, input_dir: str, name: str, conditions: Sequence[str] = ()
+) -> SalesInput:
+    """Open ``<name>.csv``, or raise ``SchemaMismatchError`` naming the columns that it lacks.
+
+    The pass that checks its layout also counts the rows that meet each of the ``conditions``,
+    which are SQL on the known columns.
+    """
+    path, known = f"{input_dir}/{name}.csv", INPUT_SCHEMAS[name]
+    schema = schema_from_header(spark, path, known)
     if missing := [column for column in INPUT_COLUMNS[name] if column not in schema.names]:
         raise SchemaMismatchError(f"{path} has no column {', '.join(missing)}")
-    return SalesInput(name, schema, read_records(spark, path, schema.names))
+    inspection = inspect_lines(spark, path, schema.names, known=known, conditions=conditions)
+    records = read_records(spark, path, schema.names, inspection=inspection)
+    return SalesInput(name, schema, records, inspection.counts)

@@ -9,13 +9,13 @@ outputs are sound and come in parts of bounded size, so :func:`read_export` leav
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from sluicebox.errors import SchemaMismatchError
 from sluicebox.execution import count_written
@@ -73,6 +73,22 @@ class CsvFormat:
 PLAIN_CSV = CsvFormat()
 
 
+@dataclass(frozen=True)
+class Inspection:
+    """The lines of delivered files, and what one pass over them has shown.
+
+    Attributes:
+        irregular: Some record spans lines or looks like the header. If none does, as is usual, the
+            records can be parsed straight from the scan.
+        counts: How many records meet each condition that was asked about. Empty if the lines alone
+            don't tell, because the files are irregular or a record is unreadable.
+    """
+
+    scanned: DataFrame
+    irregular: bool
+    counts: Mapping[str, int]
+
+
 def write_csv(rows: DataFrame, path: str, csv_format: CsvFormat = PLAIN_CSV) -> int:
     """Replace the output at ``path`` with headered parts of bounded size; return the row count."""
     options = csv_format.write_options()
@@ -93,23 +109,72 @@ def read_csv(
     return parse_records(records, schema, csv_format, mark_malformed)
 
 
+def inspect_lines(
+    spark: SparkSession,
+    path: str,
+    header: Sequence[str],
+    csv_format: CsvFormat = PLAIN_CSV,
+    known: StructType | str | None = None,
+    conditions: Sequence[str] = (),
+) -> Inspection:
+    """Check the layout of delivered files, and count records in the same pass.
+
+    Args:
+        known: Those of the header's columns that have a type or that the conditions use.
+        conditions: SQL on the ``known`` columns; the records that meet each are counted.
+
+    Raises:
+        SchemaMismatchError: A file doesn't start with the ``header``.
+    """
+    scanned, line = lines.scan_lines(spark, path, csv_format.encoding), F.col("line_text")
+    text, separator = lines.without_return(line), csv_format.separator
+    marked = scanned.select(
+        "_file",
+        "_split",
+        F.monotonically_increasing_id().alias("_place"),
+        _is_header(text, header, separator).alias("_is_header"),
+        lines.opens_quote(line, separator).alias("_opens"),
+        text.alias("line_text"),
+    )
+    counted = []
+    if conditions:
+        types = {field.name: field.dataType for field in _as_struct(known)}
+        layout = [types.get(name, StringType()) for name in header]
+        values, sound = _typed_fields(layout, csv_format)
+        typed = {name: value for name, value in zip(header, values) if name in types}
+        marked = lines.cut_fields(marked, len(header), separator).withColumns(typed)
+        is_record = ~F.col("_is_header") & (line != "")
+        counted = [is_record & test for test in (~sound, *map(F.expr, conditions))]
+
+    stray, irregular, *found = _probe(marked, counted)
+    if stray:
+        raise SchemaMismatchError(f"{stray} does not start with the header {', '.join(header)}")
+    unreadable, *matching = found or [0]
+    counts = {} if irregular or unreadable else dict(zip(conditions, matching, strict=True))
+    return Inspection(scanned, bool(irregular), counts)
+
+
 def read_records(
-    spark: SparkSession, path: str, header: Sequence[str], csv_format: CsvFormat = PLAIN_CSV
+    spark: SparkSession,
+    path: str,
+    header: Sequence[str],
+    csv_format: CsvFormat = PLAIN_CSV,
+    inspection: Inspection | None = None,
 ) -> DataFrame:
     """The ``line_text`` of every data record, as written. Empty lines are skipped.
 
+    Args:
+        inspection: The files' :func:`inspect_lines`, if the caller has already run it.
+
     Raises:
         SchemaMismatchError: A file doesn't start with the ``header``.
     """
-    scanned = lines.scan_lines(spark, path, csv_format.encoding)
+    inspection = inspection or inspect_lines(spark, path, header, csv_format)
     text, separator = lines.without_return(F.col("line_text")), csv_format.separator
-    is_header = F.replace(text, F.lit('"')) == separator.join(header).replace('"', "")
-    stray, irregular = _probe(scanned, is_header, separator)
-    if stray:
-        raise SchemaMismatchError(f"{stray} does not start with the header {', '.join(header)}")
-    if not irregular:
-        return scanned.where(~is_header & (text != "")).select(text.alias("line_text"))
-    records = lines.assemble_records(scanned, separator)
+    if not inspection.irregular:
+        is_record = ~_is_header(text, header, separator) & (text != "")
+        return inspection.scanned.where(is_record).select(text.alias("line_text"))
+    records = lines.assemble_records(inspection.scanned, separator)
     return records.where("line_no > 0 AND line_text != ''").select("line_text")
 
 
@@ -125,14 +190,7 @@ def parse_records(
     unless ``mark_malformed`` adds the column ``malformed``, which then holds it as it was written.
     """
     columns = _as_struct(schema).fields
-    fields = [F.col(f"_field_{index}") for index in range(len(columns))]
-    fields = fields if csv_format.keep_empty_text else list(map(empty_to_null, fields))
-    values = [field.try_cast(column.dataType) for field, column in zip(fields, columns)]
-    sound = F.col("_width").eqNullSafe(len(columns))
-    for field, value, column in zip(fields, values, columns):
-        if column.dataType != StringType():
-            sound &= field.isNull() | value.isNotNull()
-
+    values, sound = _typed_fields([column.dataType for column in columns], csv_format)
     cut = lines.cut_fields(records, len(columns), csv_format.separator)
     named = [value.alias(column.name) for value, column in zip(values, columns)]
     unsound = F.when(~sound, F.col("line_text"))
@@ -212,28 +270,37 @@ def archive_csv(rows: DataFrame, folder: str, prefix: str, run_at: datetime) ->
     return path
 
 
-def _probe(scanned: DataFrame, is_header: Column, separator: str) -> tuple[str | None, bool | None]:
-    """A file that lacks the header, and whether any record spans lines or looks like the header.
-
-    If none does, as is usual, the records can be parsed straight from the scan.
-    """
-    marked = scanned.select(
-        "_file",
-        "_split",
-        F.monotonically_increasing_id().alias("place"),
-        is_header.alias("is_header"),
-        lines.opens_quote(F.col("line_text"), separator).alias("opens"),
-    )
+def _probe(marked: DataFrame, counted: Sequence[Column]) -> Row:
+    """A file that lacks the header, whether any is irregular, and the lines that pass each test."""
+    counts = {f"count_{index}": F.count_if(test) for index, test in enumerate(counted)}
     splits = marked.groupBy("_file", "_split").agg(
-        F.expr("min(place) <=> min(if(is_header, place, NULL)) AS led"),
-        F.expr("count_if(is_header) AS headers"),
-        F.expr("some(opens) AS opens"),
+        F.expr("min(_place) <=> min(if(_is_header, _place, NULL)) AS led"),
+        F.expr("count_if(_is_header) AS headers"),
+        F.expr("some(_opens) AS opens"),
+        *[count.alias(name) for name, count in counts.items()],
     )
     return splits.selectExpr(
         "min(_file) FILTER (WHERE _split = 0 AND NOT led)",
         "some(opens OR headers > if(_split = 0, 1, 0))",
+        *[f"coalesce(sum({name}), 0)" for name in counts],
     ).first()
 
 
+def _is_header(text: Column, header: Sequence[str], separator: str) -> Column:
+    return F.replace(text, F.lit('"')) == separator.join(header).replace('"', "")
+
+
+def _typed_fields(types: Sequence[DataType], csv_format: CsvFormat) -> tuple[list[Column], Column]:
+    """The fields of :func:`lines.cut_fields` in their types, and whether the record fits them."""
+    fields = [F.col(f"_field_{index}") for index in range(len(types))]
+    fields = fields if csv_format.keep_empty_text else list(map(empty_to_null, fields))
+    values = [field.try_cast(data_type) for field, data_type in zip(fields, types)]
+    sound = F.col("_width").eqNullSafe(len(types))
+    for field, value, data_type in zip(fields, values, types):
+        if data_type != StringType():
+            sound &= field.isNull() | value.isNotNull()
+    return values, sound
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
