Put multi-line CSV records together in small tasks

Symptom: csv_scan_multiline spilled on large files, because each task held a fixed share of all lines.
Evidence: Every line carried its file's path through a sort-merge join and an aggregate in the session's shuffle partitions, and finding the header ran both again and gathered the result in one task of 168 MB.
Fix: Lines carry a file number and are shuffled once, in blocks of whole records, to as many tasks as their size needs. The header comes straight from the scan unless it spans lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1213 -> 803 s, shuffle 5.56 -> 1.13 GB, spill 0.41 -> 0.00 GB, read 3.73 -> 2.73 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 872 -> 67 MB; at 6 GB of input CPU 4860 -> 2470 s, shuffle 33.57 -> 6.76 GB, spill 4.34 -> 0.00 GB, read 22.51 -> 16.25 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 1141 -> 168 MB; with hot keys, at 1 GB of input CPU 1096 -> 769 s, shuffle 5.53 -> 1.12 GB, spill 0.35 -> 0.00 GB, read 3.71 -> 2.72 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 1141 -> 67 MB.

@@ -172,6 +172,19 @@ def fits_in_memory(spark: SparkSession, size: int) -> bool:
     return size <= _memory_limit(spark)
 
 
+def tasks_for(spark: SparkSession, size: int) -> int | None:
+    """Enough tasks to give each the session's advisory size, or None if this ``size`` is small.
+
+    Adaptive execution merges partitions by their compressed size and never adds any to an even
+    shuffle, so left to it, every task takes a fixed share of a growing table.
+    """
+    task_size = _byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    tasks = math.ceil(size / task_size)
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return None
+    return max(tasks, shuffle_partitions(spark))
+
+
 def _row_size(rows: DataFrame) -> Column:
     terms = [f"{8 * (len(rows.columns) + 1)}L"]
     for field in rows.schema:
@@ -194,21 +207,13 @@ def _size_if_large(side: DataFrame) -> int | None:
 def _tasks_needed(
     facts: DataFrame, side_size: int, keys: Sequence[str], counts: KeyCounts
 ) -> int | None:
-    """Enough tasks to give each the session's advisory size in rows, or None for a small join.
-
-    Adaptive execution merges partitions by their compressed size and never adds any to an even
-    shuffle, so left to it, every task takes a fixed share of a growing table.
-    """
+    """The :func:`tasks_for` the rows of both sides, or None for a small join."""
     spark = facts.sparkSession
     if fits_in_memory(spark, counts.size(keys)):
         return None
     varying = sum(isinstance(field.dataType, _VARYING_LENGTH) for field in facts.schema)
     size = counts.rows() * (8 * (len(facts.columns) + 1) + _TYPICAL_LENGTH * varying) + side_size
-    task_size = _byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    tasks = math.ceil(size / task_size)
-    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
-        return None
-    return max(tasks, shuffle_partitions(spark))
+    return tasks_for(spark, size)
 
 
 def _shuffled_join(

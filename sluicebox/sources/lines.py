@@ -6,13 +6,16 @@ size. A line that ends inside a quoted field is joined to the following ones if
 field properly, and otherwise stays a broken record of its own, at no cost to any other line.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluicebox.execution import checkpoint, checkpoint_with_totals, materialize
+from sluicebox.execution import checkpoint, checkpoint_with_totals, materialize, shuffle_partitions
+from sluicebox.functions.numbers import sum_or_zero
 from sluicebox.functions.parsing import matches
 from sluicebox.functions.text import empty_to_null
-from sluicebox.operators.joins import fits_in_memory, lookup, size_of
+from sluicebox.operators.joins import fits_in_memory, lookup, size_of, tasks_for
 from sluicebox.sources import files
 from sluicebox.sources.batch_names import batch_of
 
@@ -20,11 +23,30 @@ from sluicebox.sources.batch_names import batch_of
 # would make one record of everything between them.
 MAX_RECORD_LINES = 100_000
 
+# Blocks of lines are hashed to tasks; several to each fall more evenly than one.
+_BLOCKS_PER_TASK = 16
+# A bound on the bytes that the numbers of one line, span or split take in a row.
+_NUMBERS_SIZE = 64
+
 _SPLIT = ["_file", "_split"]
+_BLOCK = ["_file_id", "_block"]
 # Possessive throughout, so that fields of any length need neither backtracking nor stack.
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 
 
+@dataclass(frozen=True)
+class _Splits:
+    """A row for every split of some stored lines, the ``size`` of those rows, and their totals."""
+
+    rows: DataFrame
+    size: int
+    count: int
+    lines: int
+    quoted_lines: int
+    open_lines: int
+    text_bytes: int
+
+
 def scan_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """The ``line_text`` of all files under ``path``, with the ``_file`` and ``_split`` of each.
 
@@ -61,21 +83,26 @@ def assemble_records(
     The header of each ``_file`` has the number 0. Any other record has that of its first line among
     the data lines of its batch, from 1. Lines are stored once, in the folder ``staging`` or else in
     scratch space. Only those of records that span several are shuffled, as long as their numbers
-    are few enough to broadcast.
+    are few enough to broadcast. Otherwise all are shuffled once, to as many tasks as they need.
     """
-    text, opens = F.col("line_text"), opens_quote(F.col("line_text"), separator)
-    stored = _stored(lines.withColumn("_opens", opens), staging)
-    splits = _offsets(stored, 1, F.some("_opens").alias("_any_open"))
-    splits, found = checkpoint_with_totals(splits, size=size_of(splits), open=F.some("_any_open"))
-    numbered = lookup(stored, splits, _SPLIT, size=found["size"]).select(
+    text = F.col("line_text")
+    marks = {
+        "_opens": opens_quote(text, separator),
+        "_has_quote": text.contains('"'),
+        "_bytes": F.octet_length(text),
+    }
+    stored = _stored(lines.withColumns(marks), staging)
+    splits = _measure_splits(stored)
+    numbered = lookup(stored, splits.rows, _SPLIT, size=splits.size).select(
         "batch_file",
         "_file",
+        "_file_id",
         F.expr("_row + _in_file AS _line"),
         F.expr("if(_row + _in_file = 0, 0, _row + _in_batch) AS line_no"),
         text,
     )
-    if found["open"]:
-        numbered = _joined(numbered, _spanned_lines(stored, splits, found["size"], separator))
+    if splits.open_lines:
+        numbered = _joined(numbered, _spanned_lines(stored, splits, separator), splits)
     record = without_return(text).alias("line_text")
     return numbered.select("batch_file", "_file", "line_no", record)
 
@@ -150,8 +177,29 @@ def _offsets(stored: DataFrame, header_lines: int, *figures: Column) -> DataFram
     )
 
 
-def _spanned_lines(stored: DataFrame, splits: DataFrame, size: int, separator: str) -> DataFrame:
-    """Every ``_line`` of a record that has several, with the line of its ``_start``.
+def _measure_splits(stored: DataFrame) -> _Splits:
+    """The :func:`_offsets` of headered files, with a ``_split_id`` and a ``_file_id``.
+
+    A file's path is often longer than its lines, so the ids stand in for it in sorts and shuffles.
+    """
+    figures = {
+        "lines": F.count("*"),
+        "quoted_lines": F.count_if("_has_quote"),
+        "open_lines": F.count_if("_opens"),
+        "text_bytes": F.sum("_bytes"),
+    }
+    named = [figure.alias(name) for name, figure in figures.items()]
+    splits = _offsets(stored, 1, F.min("_row").alias("_split_id"), *named)
+    file_id = F.min("_split_id").over(Window.partitionBy("batch_file", "_file"))
+    splits = splits.withColumn("_file_id", file_id)
+    totals = {name: sum_or_zero(name) for name in figures}
+    size = size_of(splits.drop(*figures))
+    splits, found = checkpoint_with_totals(splits, size=size, count=F.count("*"), **totals)
+    return _Splits(splits.drop(*figures), **found)
+
+
+def _spanned_lines(stored: DataFrame, splits: _Splits, separator: str) -> DataFrame:
+    """The ``_file_id`` and the ``_start`` and ``_end`` line of every record that has several.
 
     Most lines leave a reader inside or outside quotes as they found it. Of the others, one that can
     both close and open a field flips that state, and any other sets it. A whole split acts in the
@@ -160,28 +208,39 @@ def _spanned_lines(stored: DataFrame, splits: DataFrame, size: int, separator: s
     text, (comma, field) = F.col("line_text"), _syntax(separator)
     resumed = F.concat(F.lit('"'), text)
     closes = matches(resumed, rf"{field}(?:{comma}{field})*+\r?")
-    events = stored.where(text.contains('"') & ~opens_quote(resumed, separator))
-    events = events.select(*_SPLIT, "_row", "_opens", closes.alias("_closes")).selectExpr(
-        "*",
+    events = stored.where(F.col("_has_quote") & ~opens_quote(resumed, separator))
+    events = events.select(*_SPLIT, "_row", "_opens", closes.alias("_closes"))
+    events = lookup(events, splits.rows, _SPLIT, size=splits.size).selectExpr(
+        "_split_id",
+        "_row",
+        "_closes",
         "int(_opens AND _closes) AS _flips",
         "if(_opens AND _closes, NULL, int(_opens)) AS _sets",
     )
-    events = checkpoint(_trace(events, _SPLIT, "_row", F.col("_row")))
-
-    state_after = "coalesce(_sets, _base + _flipped + _flips) AS _sets"
-    last = F.expr(f"max(struct(_row, _flipped + _flips AS _flips, {state_after})) AS _last")
-    summed = splits.join(events.groupBy(*_SPLIT).agg(last), _SPLIT, "left").selectExpr(
-        *_SPLIT, "_in_file", "_last._row", "_last._sets", "coalesce(_last._flips, 0) AS _flips"
+    if tasks := tasks_for(stored.sparkSession, splits.quoted_lines * _NUMBERS_SIZE):
+        events = events.repartition(tasks, "_split_id")
+    events = checkpoint(_trace(events, ["_split_id"], "_row", F.col("_row")))
+
+    state_after = "coalesce(_sets, _base + _flipped + _flips)"
+    last = events.groupBy("_split_id").agg(
+        F.expr("max(_row) AS _row"),
+        F.expr("sum(_flips) AS _flips"),
+        F.expr(f"max_by({state_after}, _row) AS _sets"),
     )
-    entered = _trace(summed, ["_file"], "_split", F.expr("_row + _in_file")).selectExpr(
-        *_SPLIT, "_in_file", "coalesce(_base, 0) + _flipped AS _entered", "_previous AS _pending"
+    summed = splits.rows.join(last, "_split_id", "left").fillna(0, "_flips")
+    entered = _trace(summed, ["_file_id"], "_split", F.expr("_row + _in_file")).selectExpr(
+        "_split_id",
+        "_file_id",
+        "_in_file",
+        "coalesce(_base, 0) + _flipped AS _entered",
+        "_previous AS _pending",
     )
-    closers = lookup(events.where("_closes"), entered, _SPLIT, size=size)
+    closers = events.where("_closes")
+    closers = lookup(closers, entered, ["_split_id"], size=splits.count * _NUMBERS_SIZE)
     spans = closers.where("pmod(coalesce(_base, _entered) + _flipped, 2) = 1").selectExpr(
-        "_file", "coalesce(_previous + _in_file, _pending) AS _start", "_row + _in_file AS _end"
+        "_file_id", "coalesce(_previous + _in_file, _pending) AS _start", "_row + _in_file AS _end"
     )
-    bounded = spans.where(F.col("_end") - F.col("_start") < MAX_RECORD_LINES)
-    return bounded.selectExpr("_file", "_start", "explode(sequence(_start, _end)) AS _line")
+    return spans.where(F.col("_end") - F.col("_start") < MAX_RECORD_LINES)
 
 
 def _trace(steps: DataFrame, groups: list[str], order: str, place: Column) -> DataFrame:
@@ -197,14 +256,51 @@ def _trace(steps: DataFrame, groups: list[str], order: str, place: Column) -> Da
     )
 
 
-def _joined(lines: DataFrame, spanned: DataFrame) -> DataFrame:
-    spanned, found = checkpoint_with_totals(spanned, size=size_of(spanned))
-    if fits_in_memory(lines.sparkSession, found["size"]):
-        spanned = F.broadcast(spanned)
-    marked = lines.join(spanned, ["_file", "_line"], "left")
+def _joined(lines: DataFrame, spans: DataFrame, splits: _Splits) -> DataFrame:
+    """Make one record of the lines of each span, and one of every other line."""
+    spanned_lines = sum_or_zero(F.expr("_end - _start + 1"))
+    spans, found = checkpoint_with_totals(spans, lines=spanned_lines)
+    if fits_in_memory(lines.sparkSession, found["lines"] * _NUMBERS_SIZE):
+        spanned = spans.selectExpr("_file_id", "_end", "explode(sequence(_start, _end)) AS _line")
+        marked = lines.join(F.broadcast(spanned), ["_file_id", "_line"], "left")
+        whole = _concatenated(marked.where("_end IS NOT NULL"), ["batch_file", "_file"])
+        return marked.where("_end IS NULL").select(*whole.columns).union(whole)
+    whole = _concatenated(_in_blocks(lines, spans, splits), _BLOCK)
+    names = splits.rows.where("_split_id = _file_id").select("_file_id", "batch_file", "_file")
+    return lookup(whole, names, ["_file_id"], size=splits.size)
+
+
+def _in_blocks(lines: DataFrame, spans: DataFrame, splits: _Splits) -> DataFrame:
+    """Deal the lines to tasks in blocks of whole records, and add each record's ``_end``."""
+    spark = lines.sparkSession
+    tasks = tasks_for(spark, splits.text_bytes + splits.lines * _NUMBERS_SIZE)
+    length = splits.lines // (_BLOCKS_PER_TASK * (tasks or shuffle_partitions(spark))) + 1
+    spans = spans.withColumn("_block", F.expr(f"_start div {length}"))
+    lines = lines.drop("batch_file", "_file").withColumn("_block", F.expr(f"_line div {length}"))
+
+    # At most one record reaches into a block from before; its lines go to where it starts.
+    overhangs = spans.where(f"_end div {length} > _block").selectExpr(
+        "_file_id",
+        "_block AS _home",
+        "_end",
+        f"explode(sequence(_block + 1, _end div {length})) AS _block",
+    )
+    lines = lookup(lines, overhangs, _BLOCK, size=splits.lines // length * _NUMBERS_SIZE)
+    lines = lines.withColumn("_block", F.expr("if(_line <= _end, _home, _block)"))
+
+    # Sorted in just ahead of its first line, a span passes its end on to all of its lines.
+    starts = spans.withColumnRenamed("_start", "_line")
+    mixed = lines.drop("_home", "_end").unionByName(starts, allowMissingColumns=True)
+    if tasks:
+        mixed = mixed.repartition(tasks, *_BLOCK)
+    in_order = Window.partitionBy(*_BLOCK).orderBy("_line", F.asc_nulls_last("_end"))
+    reach = F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return mixed.withColumn("_end", F.greatest(reach, "_line")).where("line_no IS NOT NULL")
+
+
+def _concatenated(lines: DataFrame, groups: list[str]) -> DataFrame:
+    """One record of the lines of a group that share an ``_end``."""
     parts = F.sort_array(F.collect_list(F.struct("_line", "line_text")))["line_text"]
-    records = marked.where("_start IS NOT NULL").groupBy("batch_file", "_file", "_start")
-    whole = records.agg(
+    return lines.groupBy(*groups, "_end").agg(
         F.min("line_no").alias("line_no"), F.array_join(parts, "\n").alias("line_text")
     )
-    return marked.where("_start IS NULL").drop("_line").unionByName(whole)

@@ -3,12 +3,21 @@
 import random
 import re
 
+import pytest
+
 from sluicebox.sources import lines
-from tests.support import bag, settings, write_file
+from sluicebox.sources.records import read_leniently
+from tests.support import bag, measured, settings, write_file
 
 QUOTED = '"(?:[^"]|"")*+'
 FIELD = f'(?:{QUOTED}"|[^,"]*)'
 
+SMALL_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 def read_in_turn(texts):
     """The number and text of every record, from a reader that goes line by line."""
@@ -52,3 +61,39 @@ def test_two_stray_quotes_far_apart_do_not_swallow_the_lines_between(spark, tmp_
     write_file(tmp_path / "f", "h", '"a', "b", "c", 'd"', '"e', "f", 'g"')
     texts = {text for *_, text in assembled(spark, tmp_path, 1000)}
     assert texts == {"h", '"a', "b", "c", 'd"', '"e\nf\ng"'}
+
+
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_a_task_holds_no_more_lines_as_the_file_grows(spark, tmp_path, count):
+    records = [f'{number},"' + "a\n" * 19 + 'z"' for number in range(count)]
+    write_file(tmp_path / "f", "id,note", *records)
+    with settings(spark, SMALL_TASKS), measured(spark) as work:
+        found = assembled(spark, tmp_path, 30_000)
+    expected = [("f", 20 * number + 1, text) for number, text in enumerate(records)]
+    assert found == bag([("f", 0, "id,note"), *expected])
+    assert work.largest_fetch < 5000
+    assert work.shuffled < 1.3 * 20 * count
+
+
+def test_long_repeated_and_empty_records_survive_being_dealt_to_tasks(spark, tmp_path):
+    texts = ["h", "", *['1,"a', "", '"'] * 200, '2,"', *[""] * 2000, '"', ",", '3,"open', "4,z"]
+    for name in ("one", "two"):
+        write_file(tmp_path / name, *texts)
+    write_file(tmp_path / "empty")
+    expected = [(name, *record) for record in read_in_turn(texts) for name in ("one", "two")]
+    with settings(spark, SMALL_TASKS):
+        assert assembled(spark, tmp_path, 1000) == bag(expected)
+
+
+def test_finding_the_header_shuffles_no_lines(spark, tmp_path):
+    path = write_file(tmp_path / "f", "id,note", *['1,"' + "a\n" * 19 + 'z"'] * 500)
+    with settings(spark, SMALL_TASKS), measured(spark) as work:
+        assert read_leniently(spark, path).accepted.count() == 500
+    assert work.shuffled < 1.3 * 20 * 500
+
+
+@pytest.mark.parametrize("name", ["note", "a,b", "long\nnote"])
+def test_a_header_may_be_quoted_and_span_lines(spark, tmp_path, name):
+    path = write_file(tmp_path / "f", f'id,"{name}"', '1,"a\nb"', ",", end="\r\n")
+    rows = read_leniently(spark, path).accepted
+    assert (rows.columns, bag(rows)) == (["id", name], bag([("1", "a\nb"), (None, None)]))
