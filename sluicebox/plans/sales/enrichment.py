Find the largest orders without parsing the export again

Symptom: sales_report read all of enriched.csv twice, the second time only to list three orders.
Evidence: That scan parsed 2,999,400 rows and took 6 task seconds, the fourth costliest stage of the job.
Fix: While writing the export, note an amount that the three largest orders must reach. Read just those amounts from the loaded table and its quarantine, where Parquet skips the other columns and pages.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1168 -> 1063 s, shuffle 1.16 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 14.46 -> 9.91 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5102 -> 4443 s, shuffle 7.05 -> 6.98 GB, spill 3.33 -> 3.33 GB, read 89.30 -> 61.33 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1151 -> 1046 s, shuffle 1.16 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 14.24 -> 9.75 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.parsing import parse_month
 from sluicebox.operators.checks import screen_with_checks
+from sluicebox.operators.conform import screen_for_table
 from sluicebox.operators.constraints import replace_with_fitting_rows
 from sluicebox.operators.joins import KeyCounts, enrich, join_on, lookup
 from sluicebox.plans.sales.model import CUSTOMER_ORDERS, READABLE_ORDER_DATE, Sales
+from sluicebox.sources.catalog import table_location
 from sluicebox.sources.delimited import export_csv
 
 
@@ -38,6 +40,28 @@ def load_customer_orders(
     return replace_with_fitting_rows(shaped, table, CUSTOMER_ORDERS, quarantine, strict)
 
 
+def read_large_orders(
+    enriched: DataFrame, table: str, quarantine: str, floor: int | None
+) -> DataFrame:
+    """The orders that :func:`load_customer_orders` stored or set aside, from a positive ``floor``.
+
+    Both places hold Parquet, whose statistics let a scan skip the smaller amounts.
+    """
+    spark = enriched.sparkSession
+    loaded = screen_for_table(as_customer_orders(enriched), CUSTOMER_ORDERS)
+
+    def read(path: str, layout: DataFrame) -> DataFrame:
+        # A floor that is too large for the stored type becomes null, which no amount reaches.
+        least = F.lit(floor).try_cast(layout.schema["amount"].dataType)
+        large = spark.read.schema(layout.schema).parquet(path).where(F.col("amount") >= least)
+        return large.selectExpr(
+            "order_id", "string(order_date)", "name", "product AS product_name", "bigint(amount)"
+        )
+
+    stored = read(table_location(spark, table), loaded.accepted)
+    return stored.union(read(quarantine, loaded.rejected))
+
+
 def as_customer_orders(enriched: DataFrame) -> DataFrame:
     """Enriched orders under the column names of the typed table, not yet in its types."""
     month = F.expr("int(replace(order_month, '-'))")

@@ -1,6 +1,6 @@
 """The whole sales job, from three CSV inputs to a table and two reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from sluicebox.execution import checkpoint, concurrently, for_each
 from sluicebox.operators import checks
@@ -8,7 +8,12 @@ from sluicebox.operators.checks import CheckResult
 from sluicebox.operators.conform import screen_for_table
 from sluicebox.operators.screening import Screened
 from sluicebox.plans.sales import metrics
-from sluicebox.plans.sales.enrichment import as_customer_orders, enrich_orders, load_customer_orders
+from sluicebox.plans.sales.enrichment import (
+    as_customer_orders,
+    enrich_orders,
+    load_customer_orders,
+    read_large_orders,
+)
 from sluicebox.plans.sales.inputs import SalesInput, open_input
 from sluicebox.plans.sales.model import (
     CUSTOMER_CHECKS,
@@ -34,9 +39,9 @@ def run_sales_job(
     """Run the job and return its one row of metrics. A rerun replaces every output.
 
     The inputs are parsed once, and all that can stop the job is checked before the first output is
-    replaced. The join runs straight into ``enriched.csv``, from which the table and the largest
-    orders are taken, so the widest rows need no working copy. A strict run joins once more, to
-    check beforehand that all of them fit the table.
+    replaced. The join runs straight into ``enriched.csv``, which is read once to load the table,
+    so the widest rows need no working copy. A strict run joins once more, to check beforehand that
+    all of them fit the table.
 
     Args:
         input_dir: Holds ``orders.csv``, ``customers.csv`` and ``products.csv``, files or folders.
@@ -59,6 +64,8 @@ def run_sales_job(
     )
     if strict:
         screen_for_table(as_customer_orders(joined), CUSTOMER_ORDERS).require_clean()
+    exported = Observation()
+    joined = joined.observe(exported, metrics.floor_of_largest().alias("floor"))
     enriched = export_csv(joined, f"{output_dir}/enriched.csv")
 
     def publish_input(name: str) -> None:
@@ -71,14 +78,15 @@ def run_sales_job(
         write_summary_report(figures, f"{output_dir}/summary_report.txt")
         return figures
 
-    largest = metrics.largest_enriched(enriched)
-    misfits = f"{output_dir}/quarantine/customer_orders"
+    def publish_orders() -> None:
+        misfits = f"{output_dir}/quarantine/customer_orders"
+        load_customer_orders(enriched, table, misfits)
+        large = read_large_orders(enriched, table, misfits, exported.get["floor"])
+        largest = metrics.largest_enriched(large)
+        write_detail_report(totals, largest, f"{output_dir}/detail_report.txt")
+
     return concurrently(
-        spark,
-        publish_summary,
-        lambda: write_detail_report(totals, largest, f"{output_dir}/detail_report.txt"),
-        lambda: load_customer_orders(enriched, table, misfits),
-        lambda: for_each(spark, taken, publish_input),
+        spark, publish_summary, publish_orders, lambda: for_each(spark, taken, publish_input)
     )[0]
 
 

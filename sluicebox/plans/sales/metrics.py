@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.execution import checkpoint, concurrently, materialize
+from sluicebox.functions.draws import hash_bucket
 from sluicebox.functions.numbers import sum_or_zero
 from sluicebox.functions.parsing import parse_month
 from sluicebox.operators.checks import repeated_keys
@@ -126,6 +127,16 @@ def largest_enriched(enriched: DataFrame, count: int = 3) -> DataFrame:
     return top_rows(enriched.where("amount IS NOT NULL").select(*LEADER_COLUMNS), count, order)
 
 
+def floor_of_largest(count: int = 3) -> Column:
+    """Aggregate: an amount that no row of :func:`largest_enriched` is below.
+
+    The rows are dealt into ``count`` shares, so that many reach the least of the shares' maxima.
+    """
+    share, amount = hash_bucket(count, "order_id"), F.col("amount")
+    maxima = [F.max(F.when(share == number, amount)) for number in range(count)]
+    return F.array_min(F.array(*[F.coalesce(largest, F.min(amount)) for largest in maxima]))
+
+
 def monthly_totals(orders: DataFrame) -> DataFrame:
     """Orders that have an id, and revenue, per month. Undated orders are in no month."""
     # Summing per spelling of the date first leaves only a few dates to parse.

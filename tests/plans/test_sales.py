@@ -123,6 +123,40 @@ def test_enriched_rows_are_written_only_to_their_file_and_their_table(spark, wor
     assert all(path.endswith(".zstd.parquet") for path in table.inputFiles())
 
 
+def test_the_enriched_rows_are_read_back_only_once(spark, run):
+    orders = [ORDERS[0], *[f"{number},1,10,5,2025-03-01" for number in range(1000)]]
+    orders += [f"{number},2,10,{number}," for number in range(1000, 1030)]
+    with measured(spark) as job_work:
+        run(orders, [*CUSTOMERS, *[CUSTOMERS[1]] * 99])
+    assert 100_000 < job_work.read < 150_000
+
+
+@pytest.mark.parametrize(
+    "orders, largest",
+    [
+        ([",1,10,5,"], []),
+        (["1,9,12,5,"], ["1: 5 (, , )"]),
+        (
+            ["1,1,10,2,", "1,1,10,7,", "1,1,10,7,", "1,1,10,3,0001-01-01"],
+            [*["1: 7 (, Ida, Kiln)"] * 2, "1: 3 (0001-01-01, Ida, Kiln)"],
+        ),
+        (
+            [*[f"{number},2,11,8," for number in range(30)], "40,4,10,9,", "41,1,10,100000000,"],
+            ["41: 100000000 (, Ida, Kiln)", "40: 9 (, Una, Kiln)", "0: 8 (, Ole, Loom)"],
+        ),
+        (
+            [*[f"{number},1,10,{10**12}," for number in range(30)], "40,1,10,5,"],
+            [f"{number}: {10**12} (, Ida, Kiln)" for number in range(3)],
+        ),
+    ],
+    ids=["none", "unmatched", "one id", "ties and misfits", "misfits only"],
+)
+def test_the_largest_orders_need_not_be_distinct_or_fit_the_table(work, run, orders, largest):
+    run([ORDERS[0], *orders], [*CUSTOMERS, "4,Una,,never"])
+    section = text_of(work.path("out/detail_report.txt")).split("\n\n")[1]
+    assert section.splitlines()[1:] == largest
+
+
 def test_the_table_gets_every_name_as_it_was_delivered(spark, work, run):
     names = [" Ida ", 'O"le, \\', "a\nb", "a\r\nb", "#\0", "null", " ", '""']
     quoted = ['"' + name.replace('"', '""') + '"' for name in names]
