Plan the sales joins from counts that the totals already have

Symptom: sales_report read its orders, customers and totals over again only to size its joins and find their hot keys.
Evidence: The key histogram scanned the 2,962,290 orders that the totals also group by the same ids, two identical stages counted customers per id, and the stored totals were read back to be measured.
Fix: The totals now come first and hand their counts per id, the repeated ids and their own size to the joins. Callers without totals count as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1168 -> 1063 s, shuffle 1.16 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 14.46 -> 9.91 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5102 -> 4443 s, shuffle 7.05 -> 6.98 GB, spill 3.33 -> 3.33 GB, read 89.30 -> 61.33 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1151 -> 1046 s, shuffle 1.16 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 14.24 -> 9.75 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -42,11 +42,12 @@ class KeyCounts:
     """How some facts spread over hash buckets of each of their join keys, given as column lists.
 
     All keys are counted in one pass, and only once a join turns out to need them. The counts take
-    room by the number of partitions, and not by the data.
+    room by the number of partitions, and not by the data. A caller that has already grouped the
+    facts spares that pass with ``tallies``: for each key, its values and the ``count`` of each.
     """
 
-    def __init__(self, facts: DataFrame, *keys: Sequence[str]):
-        self.facts, self._keys = facts, [list(key) for key in keys]
+    def __init__(self, facts: DataFrame, *keys: Sequence[str], tallies: Sequence[DataFrame] = ()):
+        self.facts, self._keys, self._tallies = facts, [list(key) for key in keys], tallies
         self._buckets = max(_slices(shuffle_partitions(facts.sparkSession)), _MIN_BUCKETS)
 
     def bucket(self, key: Sequence[str]) -> Column:
@@ -73,8 +74,17 @@ class KeyCounts:
             F.struct(F.lit(at).alias("key"), self.bucket(key), _row_size(self.facts.select(*key)))
             for at, key in enumerate(self._keys)
         ]
-        counts = self.facts.select(F.inline(F.array(*entries))).groupBy("key", "_bucket")
-        counts = counts.agg(F.count("*").alias("count"), F.sum("size").alias("size"))
+        if self._tallies:
+            parts = [
+                tally.select(entry.alias("entry"), "count").select("entry.*", "count")
+                for tally, entry in zip(self._tallies, entries, strict=True)
+            ]
+            bucketed = functools.reduce(lambda a, b: a.union(b), parts)
+            count, size = F.sum("count"), F.expr("sum(size * count)")
+        else:
+            bucketed = self.facts.select(F.inline(F.array(*entries)))
+            count, size = F.count("*"), F.sum("size")
+        counts = bucketed.groupBy("key", "_bucket").agg(count.alias("count"), size.alias("size"))
         sizes = {
             f"size_{number}": sum_or_zero(F.when(F.col("key") == number, F.col("size")))
             for number in range(len(self._keys))
@@ -114,14 +124,19 @@ def lookup(
 
 
 def enrich(
-    facts: DataFrame, dimension: DataFrame, key: str, counts: KeyCounts | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    counts: KeyCounts | None = None,
+    repeats: DataFrame | None = None,
 ) -> DataFrame:
     """Add a dimension's columns to the facts, with the rules of a data frame merge.
 
     Unmatched facts stay, null keys match each other, a key that the dimension repeats multiplies
     its facts, and other columns that both sides have get the suffixes ``_x`` and ``_y``. Either
     side may be skewed, and larger sides get more tasks instead of larger ones. ``counts`` are as in
-    :func:`lookup`.
+    :func:`lookup`. ``repeats`` are the keys that the dimension repeats and how often, if the caller
+    has already found them.
     """
     if shared := (set(facts.columns) & set(dimension.columns)) - {key}:
         facts = facts.withColumnsRenamed({name: f"{name}_x" for name in shared})
@@ -137,7 +152,8 @@ def enrich(
     tasks = _tasks_needed(facts, size, [key], counts)
     partitions = tasks or shuffle_partitions(facts.sparkSession)
     # The dimension rows of a crowded key are dealt into pieces, and its facts visit every piece.
-    crowded = _hot_groups(dimension.groupBy(key).count(), count, "_pieces", partitions)
+    per_key = dimension.groupBy(key).count() if repeats is None else repeats.toDF(key, "count")
+    crowded = _hot_groups(per_key, count, "_pieces", partitions)
     crowded, found = checkpoint_with_totals(crowded, keys=F.count("*"))
     if not found["keys"]:
         return _shuffled_join(facts, dimension, size, [key], counts, "left", True, tasks=tasks)

@@ -8,21 +8,30 @@ from sluicebox.operators.checks import screen_with_checks
 from sluicebox.operators.conform import screen_for_table
 from sluicebox.operators.constraints import replace_with_fitting_rows
 from sluicebox.operators.joins import KeyCounts, enrich, join_on, lookup
+from sluicebox.plans.sales.metrics import SalesTotals
 from sluicebox.plans.sales.model import CUSTOMER_ORDERS, READABLE_ORDER_DATE, Sales
 from sluicebox.sources.catalog import table_location
 from sluicebox.sources.delimited import export_csv
 
 
-def enrich_orders(sales: Sales) -> DataFrame:
+def enrich_orders(sales: Sales, totals: SalesTotals | None = None) -> DataFrame:
     """Every order with its customer's and product's columns, ``total_spent`` and ``order_month``.
 
     An order appears once for every combination of the customer and product rows that have its ids.
+    The ``totals`` of the same sales show the joins their hot keys, which are otherwise counted.
     """
-    counts = KeyCounts(sales.orders, ["customer_id"], ["product_id"])
-    with_customers = enrich(sales.orders, sales.customers, "customer_id", counts)
-    with_products = enrich(with_customers, sales.products, "product_id", counts)
+    dimensions = {"customer_id": sales.customers, "product_id": sales.products}
+    tallies, repeats = [], {}
+    if totals:
+        by_id = {"customer_id": totals.by_customer_id, "product_id": totals.by_product_id}
+        tallies = [sums.selectExpr(key, "order_count AS count") for key, sums in by_id.items()]
+        repeats = totals.repeats
+    counts = KeyCounts(sales.orders, ["customer_id"], ["product_id"], tallies=tallies)
+    orders = sales.orders
+    for key, dimension in dimensions.items():
+        orders = enrich(orders, dimension, key, counts, repeats.get(key))
     derived = {"total_spent": F.col("amount"), "order_month": parse_month(F.col("order_date"))}
-    return with_products.withColumns(derived)
+    return orders.withColumns(derived)
 
 
 def export_enriched(sales: Sales, path: str, quarantine: str, strict: bool = False) -> DataFrame:

@@ -59,9 +59,8 @@ def run_sales_job(
 
     taken = for_each(spark, ADMISSION_CHECKS, take_in)
     sales = Sales(**{name: screened.accepted for name, (_, screened) in taken.items()})
-    joined, totals = concurrently(
-        spark, lambda: enrich_orders(sales), lambda: metrics.total_sales(sales)
-    )
+    totals = metrics.total_sales(sales)
+    joined = enrich_orders(sales, totals)
     if strict:
         screen_for_table(as_customer_orders(joined), CUSTOMER_ORDERS).require_clean()
     exported = Observation()

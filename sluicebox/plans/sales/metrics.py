@@ -5,49 +5,65 @@ product id would multiply an order, the order is weighted instead, so no pairs a
 customer with a third of all orders is one row by the time of the join.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sluicebox.execution import checkpoint, concurrently, materialize
+from sluicebox.execution import checkpoint, checkpoint_with_totals, concurrently, materialize
 from sluicebox.functions.draws import hash_bucket
 from sluicebox.functions.numbers import sum_or_zero
 from sluicebox.functions.parsing import parse_month
 from sluicebox.operators.checks import repeated_keys
 from sluicebox.operators.combine import side_by_side
-from sluicebox.operators.joins import KeyCounts, join_on, lookup
+from sluicebox.operators.joins import KeyCounts, join_on, lookup, size_of
 from sluicebox.operators.pivot import widen
 from sluicebox.operators.ranking import top_per_group, top_rows
 from sluicebox.plans.sales.model import Sales
 
 LEADER_COLUMNS = ("order_id", "order_date", "name", "product_name", "amount")
 
+# The bytes of a row that holds an id and its three sums.
+_TOTALS_ROW_SIZE = 40
+
 
 @dataclass(frozen=True)
 class SalesTotals:
-    """The sums that both reports are made from."""
+    """The sums that both reports are made from.
+
+    Their ``order_count`` is, per id, the orders before any join multiplies them, and per day, the
+    enriched orders that have an id. ``repeats`` are as in :func:`weigh_orders`.
+    """
 
     by_customer_id: DataFrame
     by_product_id: DataFrame
     by_day: DataFrame
     by_name: DataFrame
     by_product_name: DataFrame
+    repeats: Mapping[str, DataFrame]
+
 
+def weigh_orders(sales: Sales) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The orders with ``customer_copies`` and ``product_copies``: how each join multiplies them.
 
-def weigh_orders(sales: Sales) -> DataFrame:
-    """The orders with ``customer_copies`` and ``product_copies``: how each join multiplies them."""
+    Also returns, for each join's key, the ids that its dimension repeats and their copies.
+    """
     orders, counts = sales.orders, KeyCounts(sales.orders, ["customer_id"], ["product_id"])
+    repeats = {}
     for side, dimension in (("customer", sales.customers), ("product", sales.products)):
         key = f"{side}_id"
         copies = repeated_keys(dimension, [key]).toDF(key, f"{side}_copies")
-        orders = lookup(orders, copies, [key], nulls_match=True, derived=True, counts=counts)
-    return orders.fillna(1, ["customer_copies", "product_copies"])
+        copies, found = checkpoint_with_totals(copies, size=size_of(copies))
+        orders = lookup(orders, copies, [key], nulls_match=True, size=found["size"], counts=counts)
+        repeats[key] = copies
+    return orders.fillna(1, ["customer_copies", "product_copies"]), repeats
 
 
 def total_sales(sales: Sales) -> SalesTotals:
     """Sum the orders per customer, product and day in one pass, and credit the sums to names."""
-    weighted = weigh_orders(sales).selectExpr(
+    orders, repeats = weigh_orders(sales)
+    weighted = orders.selectExpr(
         "order_id",
         "amount",
         """stack(3, 'customer', customer_id, NULL, NULL, product_copies,
@@ -55,20 +71,25 @@ def total_sales(sales: Sales) -> SalesTotals:
                     'day', NULL, NULL, order_date, customer_copies * product_copies)
            AS (kind, id, copies, day, weight)""",
     )
-    identified = F.expr("sum(nvl2(order_id, weight, 0)) AS order_count")
-    sums = weighted.groupBy("kind", "id", "copies", "day").agg(*_sums("weight"), identified)
+    counted = F.expr("sum(if(kind = 'day', nvl2(order_id, weight, 0), 1)) AS order_count")
+    sums = weighted.groupBy("kind", "id", "copies", "day").agg(*_sums("weight"), counted)
     sums = sums.withColumnsRenamed({"copies": "product_copies", "day": "order_date"})
-    sums = materialize(sums, by="kind")
+    ids = Observation()
+    distinct = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("customer", "product")]
+    sums = materialize(sums.observe(ids, *distinct), by="kind")
+    customer_ids, product_ids = ids.get["customer"], ids.get["product"]
     customers, products, days = (
         sums.where(F.col("kind") == kind).withColumnRenamed("id", f"{kind}_id")
         for kind in ("customer", "product", "day")
     )
     named = concurrently(
         sums.sparkSession,
-        lambda: checkpoint(_by_name(customers, sales.customers, "customer_id", "name")),
-        lambda: _by_name(products, sales.products, "product_id", "product_name"),
+        lambda: checkpoint(
+            _by_name(customers, sales.customers, "customer_id", "name", customer_ids)
+        ),
+        lambda: _by_name(products, sales.products, "product_id", "product_name", product_ids),
     )
-    return SalesTotals(customers, products, days, *named)
+    return SalesTotals(customers, products, days, *named, repeats)
 
 
 def sales_metrics(totals: SalesTotals) -> DataFrame:
@@ -198,11 +219,17 @@ def _sums(weight: str) -> list[Column]:
     ]
 
 
-def _by_name(totals: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
-    """Credit an id's totals to every dimension row that has it, and add them up per name."""
+def _by_name(
+    totals: DataFrame, dimension: DataFrame, key: str, name: str, ids: int | None = None
+) -> DataFrame:
+    """Credit an id's totals to every dimension row that has it, and add them up per name.
+
+    With their number of ``ids``, the totals need not be read to be measured.
+    """
     named = dimension.select(key, name).where(F.col(name).isNotNull())
     figures = ("order_rows", "priced_orders", "revenue")
-    credited = lookup(named, totals.select(key, *figures), [key], "inner", nulls_match=True)
+    sums, size = totals.select(key, *figures), None if ids is None else ids * _TOTALS_ROW_SIZE
+    credited = lookup(named, sums, [key], "inner", nulls_match=True, size=size)
     return credited.groupBy(name).agg(*[F.expr(f"sum({figure}) AS {figure}") for figure in figures])
 
 
